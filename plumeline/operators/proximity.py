@@ -21,7 +21,7 @@ from plumeline.scratch import materialize
 WITNESSES = 16
 
 # Each coordinate, and the cube index along it.
-_AXES = {"x": "i", "y": "j", "z": "k"}
+_AXES = {"x": "_x_cube", "y": "_y_cube", "z": "_z_cube"}
 _INDEX = tuple(_AXES.values())
 
 

@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType, TimestampType
 
+from plumeline.functions.columns import all_present
 from plumeline.functions.times import parse_instant
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_faulty",
+}
 
 # How `from_json` renders a number, boolean, array or object that stands where text is declared.
 _MAY_NOT_BE_TEXT = r"^(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*+)\z)"
@@ -35,15 +40,19 @@ def flatten_json(
     the optional column `readable_flag` is false. Fields that no path names are skipped unparsed.
     """
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    # `from_json` salvages what precedes a syntax error and ignores what follows the object. Only
-    # a well-formed payload lets the parser reach a closing field that is put behind it.
-    framed = F.concat(F.lit('{"body":'), text, F.lit(',"_complete":true}'))
-    frame = StructType().add("body", _wire_type(schema, paths.values())).add("_complete", "boolean")
+    # `from_json` ignores whatever follows the object, so it is made to read on to a closing field.
+    framed = F.concat(F.lit('{"body":'), text, F.lit(',"_closed":true}'))
+    frame = StructType().add("body", _wire_type(schema, paths.values()))
+    frame = frame.add("_closed", "boolean").add("_faulty", "string")
     # A generator keeps later filters from being pushed below it, each with a parse of its own.
     parsed = messages.withColumn(
         "_frame", F.explode(F.array(F.from_json(framed, frame, _STANDARD_JSON)))
     )
-    readable = F.isnotnull("_frame._complete") & F.isnotnull("_frame.body")
+    # It also steps over syntax errors as it does over mistyped fields. A second, strict parse of
+    # the few faulty payloads tells the two apart.
+    well_formed = F.isnull("_frame._faulty") | F.try_parse_json(framed).isNotNull()
+    readable = F.col("_readable")
+    parsed = parsed.withColumn("_readable", all_present("_frame._closed", "_frame.body") & well_formed)
 
     def field(path: str) -> Column:
         value = F.col(f"_frame.body.{path}")

@@ -29,3 +29,8 @@ def preview(rows: DataFrame, count: int = 20, show: bool = False) -> DataFrame:
     if show:
         few.show(count, truncate=False)
     return few
+
+
+def preview_table(spark: SparkSession, source: str, count: int = 20) -> DataFrame:
+    """Any few rows of a Parquet table, however large it is."""
+    return preview(spark.read.parquet(source), count)

@@ -29,7 +29,7 @@ def start_quarantining_cleaner(
     quarantine: str,
     checkpoint: str,
     every: str | None = None,
-) -> list[StreamingQuery]:
+) -> dict[str, StreamingQuery]:
     """Publish only answers with an event time, and store all others with the reason.
 
     Each output has its own query and read position. The verdict depends on the message alone, so
@@ -38,10 +38,10 @@ def start_quarantining_cleaner(
     messages = topic_at(source).stream(spark)
     usable = codec.to_messages(codec.usable_answers(messages))
     failed = codec.failed_answers(messages)
-    return [
-        topic_at(sink).publish_stream(usable, f"{checkpoint}/clean", every),
-        Store.at(quarantine).append_stream(failed, f"{checkpoint}/quarantine", every),
-    ]
+    return {
+        "clean": topic_at(sink).publish_stream(usable, f"{checkpoint}/clean", every),
+        "quarantine": Store.at(quarantine).append_stream(failed, f"{checkpoint}/quarantine", every),
+    }
 
 
 def message_texts(messages: DataFrame) -> DataFrame:

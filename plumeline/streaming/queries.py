@@ -28,7 +28,8 @@ def quarantine_failed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every service answer with the verdict that sent it to the clean topic or the quarantine."""
     work = scratch_folder(spark, "quarantine")
     source, topic, quarantine = table_path(data_dir, "api_messages"), f"{work}/ok", f"{work}/failed"
-    await_all(feed.start_quarantining_cleaner(spark, source, topic, quarantine, f"{work}/checkpoint"))
+    queries = feed.start_quarantining_cleaner(spark, source, topic, quarantine, f"{work}/positions")
+    await_all(queries.values())
     published = codec.from_messages(FolderTopic(topic).read(spark), ["message_id"], ["timestamp"])
     failed = Store.at(quarantine).read(spark, codec.QUARANTINE)
     return published.select("message_id", F.lit("ok").alias("verdict"), "timestamp").unionByName(
