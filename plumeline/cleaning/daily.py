@@ -1,28 +1,26 @@
-"""Typing and judging the lines of a raw daily delivery. All of it is row by row, with no shuffle."""
+"""Typing and judging the lines of a raw daily delivery. It is all row by row, with no shuffle."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.functions.columns import all_of, all_present, empty_to_null
-from plumeline.functions.numbers import parse_number
+from plumeline.functions.columns import all_of, empty_to_null
+from plumeline.functions.numbers import is_numeral, parse_number
 from plumeline.functions.times import parse_date
 from plumeline.schemas import MEASURE_COLUMNS, PLACE_COLUMNS
 
 OK = "ok"
 
 
-def typed_columns() -> list[Column]:
-    """The 22 clean columns over a raw delivery. Whatever is missing or doesn't convert is null."""
-    return [
+def convert_daily(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every raw line as the 22 clean columns. Whatever is missing or doesn't convert is null."""
+    return raw.select(
         *(empty_to_null(name).alias(name) for name in PLACE_COLUMNS),
         parse_date("date_local").alias("date_local"),
-        *(parse_number(raw).alias(clean) for clean, raw in MEASURE_COLUMNS.items()),
-    ]
-
-
-def convert_daily(raw: DataFrame) -> DataFrame:
-    """Every raw line in the types of the clean table, however much of it is missing."""
-    return raw.select(*typed_columns())
+        *(parse_number(text).alias(clean) for clean, text in MEASURE_COLUMNS.items()),
+        *keep,
+    )
 
 
 def clean_daily(raw: DataFrame) -> DataFrame:
@@ -35,20 +33,15 @@ def clean_daily(raw: DataFrame) -> DataFrame:
 
 
 def judge_daily(raw: DataFrame) -> DataFrame:
-    """Every line typed, with a `verdict` and, in the struct `raw`, the text that it came as.
-
-    The verdict is the first that applies of `incomplete`, `bad_date`, `bad_number` and `ok`.
-    """
+    """The raw lines with a `verdict`: `incomplete`, else `bad_date`, else `bad_number`, else `ok`."""
     verdict = (
-        F.when(~F.col("_complete").eqNullSafe(True), "incomplete")
-        .when(F.isnull("date_local"), "bad_date")
-        .when(~all_present(*MEASURE_COLUMNS), "bad_number")
+        F.when(~_is_complete().eqNullSafe(True), "incomplete")
+        .when(parse_date("date_local").isNull(), "bad_date")
+        .when(~all_of(map(is_numeral, MEASURE_COLUMNS.values())), "bad_number")
         .otherwise(OK)
     )
-    typed = raw.select(
-        *typed_columns(), _is_complete().alias("_complete"), F.struct(*raw.columns).alias("raw")
-    )
-    return typed.withColumn("verdict", verdict).drop("_complete")
+    # As a generator, the verdict isn't worked out once more by a later filter on it.
+    return raw.withColumn("verdict", F.explode(F.array(verdict)))
 
 
 def _is_complete() -> Column:

@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.cleaning.daily import OK, clean_daily, judge_daily
+from plumeline.cleaning.daily import OK, clean_daily, convert_daily, judge_daily
 from plumeline.cleaning.deliveries import HistoryTable, yearly_table
 from plumeline.cleaning.long_table import pollutant_long_table
 from plumeline.errors import RowsLostError
 from plumeline.functions.numbers import finite
-from plumeline.schemas import DAILY, SITE, TABLES
+from plumeline.schemas import SITE, TABLES
 from plumeline.sources.datasets import read_clean
 from plumeline.sources.raw_csv import read_raw_csv
 from plumeline.sources.stores import Store
 
 
 def read_delivery(spark: SparkSession, source: str) -> DataFrame:
-    """A raw delivery: a table of text if `source` ends in `.parquet`, else a folder of CSV files."""
+    """A raw delivery: a table of text if `source` ends in `.parquet`, else a folder of CSVs."""
     if source.rstrip("/").endswith(".parquet"):
         return Store.at(source).read(spark, TABLES["daily_raw"])
     return read_raw_csv(spark, source)
@@ -31,15 +31,16 @@ def clean_delivery_strictly(
 ) -> DataFrame:
     """Replace the clean table by the faultless lines, and the quarantine by all the others.
 
-    Quarantined lines keep their raw text and verdict. Returns the rows of both with their verdict.
+    Quarantined lines stay raw text, so that they can be repaired and delivered again. Returns the
+    rows of both, typed and with their verdict.
     """
     raw = read_delivery(spark, source)
     judged = judge_daily(raw)
     is_ok = F.col("verdict") == OK
-    clean = Store.at(output).replace(judged.where(is_ok).select(*DAILY.names))
+    clean = Store.at(output).replace(convert_daily(judged.where(is_ok)))
     refused = Store.at(quarantine).replace(judged.where(~is_ok))
 
-    stored = clean.withColumn("verdict", F.lit(OK)).unionByName(refused.drop("raw"))
+    stored = clean.withColumn("verdict", F.lit(OK)).unionByName(convert_daily(refused, ["verdict"]))
     delivered_rows, stored_rows = raw.count(), stored.count()
     if stored_rows != delivered_rows:
         raise RowsLostError(f"{source} has {delivered_rows} lines, but {stored_rows} were stored")

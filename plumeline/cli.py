@@ -10,7 +10,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from plumeline import schemas
+from plumeline import catalog, schemas
 from plumeline.cleaning import jobs as cleaning
 from plumeline.counters import grow_only
 from plumeline.models import aqi_imputation, ozone_forecast, site_types, trends, weather
@@ -28,6 +28,7 @@ from plumeline.streaming.running import await_all
 
 # Jobs take the locations of their inputs and outputs.
 JOBS: dict[str, Callable | Report] = {
+    "query": catalog.run_query,
     "land-files": landing.land_files,
     "clean": cleaning.clean_delivery,
     "clean-strictly": cleaning.clean_delivery_strictly,
@@ -206,6 +207,6 @@ def _run(command: Callable | Report, spark: SparkSession, options: dict[str, Any
     if command not in ANALYSES:
         return command(spark, **options)
     output = options.pop("output")
-    tables = {name: read(spark, options[name]) for name, read in _READERS.items() if name in options}
-    result = command(**{**options, **tables})
+    tables = {name: _READERS[name](spark, options[name]) for name in options.keys() & _READERS}
+    result = command(**options | tables)
     return Store.at(output).replace(result) if output else result

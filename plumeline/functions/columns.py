@@ -38,7 +38,7 @@ def is_missing(text: ColumnOrName) -> Column:
 
 
 def empty_to_null(text: ColumnOrName) -> Column:
-    return F.nullif(text, F.lit(""))
+    return F.when(as_column(text) != "", as_column(text))
 
 
 def ascending(names: Iterable[str]) -> list[Column]:

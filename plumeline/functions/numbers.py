@@ -14,10 +14,13 @@ from plumeline.functions.columns import ColumnOrName, as_column
 NUMERAL = r"(?i)^\s*+(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf(?:inity)?)|nan)\s*+\z"
 
 
+def is_numeral(text: ColumnOrName) -> Column:
+    return as_column(text).rlike(NUMERAL)
+
+
 def parse_number(text: ColumnOrName) -> Column:
     """Text as a double, or null if it is no numeral. Never fails, in ANSI mode or not."""
-    text = as_column(text)
-    return F.when(text.rlike(NUMERAL), text.try_cast("double"))
+    return F.when(is_numeral(text), as_column(text).try_cast("double"))
 
 
 def is_finite(value: ColumnOrName) -> Column:

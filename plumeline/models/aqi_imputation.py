@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from plumeline.cleaning.daily import convert_daily
 from plumeline.cleaning.jobs import read_delivery
-from plumeline.functions.columns import all_present
 from plumeline.functions.numbers import finite
-from plumeline.operators.relational import by_pollutant, union_all
-from plumeline.schemas import POLLUTANTS, SITE_DAY
+from plumeline.operators.relational import by_pollutant
+from plumeline.schemas import SITE_DAY
 from plumeline.scratch import materialize
 from plumeline.sources.stores import Store
 
@@ -22,12 +21,18 @@ from plumeline.sources.stores import Store
 PEAK_RESOLUTION = 0.00025
 
 
-def learn_aqi_curves(lines: DataFrame) -> dict[str, IsotonicRegressionModel]:
+def peaks_of(raw: DataFrame) -> DataFrame:
+    """One row per raw line and pollutant with a finite `day_max`, and its `aqi` if that is finite."""
+    return by_pollutant(
+        convert_daily(raw),
+        SITE_DAY,
+        lambda p: {"day_max": finite(f"{p}_day_max"), "aqi": finite(f"{p}_aqi")},
+    ).where(F.isnotnull("day_max"))
+
+
+def learn_aqi_curves(examples: DataFrame) -> dict[str, IsotonicRegressionModel]:
     """For each pollutant that has examples, its AQI as a never-falling function of the peak."""
     peak = F.col("day_max")
-    examples = by_pollutant(
-        lines, [], lambda p: {"day_max": finite(f"{p}_day_max"), "aqi": finite(f"{p}_aqi")}
-    ).where(all_present(peak, "aqi"))
     points = materialize(
         examples.groupBy("pollutant", F.sign(peak), F.floor(F.log(F.abs(peak)) / PEAK_RESOLUTION))
         .agg(F.min(peak).alias("day_max"), F.avg("aqi").alias("aqi"), F.count("*").alias("lines"))
@@ -35,8 +40,8 @@ def learn_aqi_curves(lines: DataFrame) -> dict[str, IsotonicRegressionModel]:
     )
     curve = IsotonicRegression(featuresCol="day_max", labelCol="aqi", weightCol="lines")
     return {
-        row.pollutant: curve.fit(points.where(F.col("pollutant") == row.pollutant))
-        for row in points.select("pollutant").distinct().collect()
+        name: curve.setPredictionCol(name).fit(points.where(F.col("pollutant") == name))
+        for (name,) in points.select("pollutant").distinct().collect()
     }
 
 
@@ -45,20 +50,13 @@ def estimate_missing_aqi(raw: DataFrame) -> DataFrame:
 
     The estimate is null for a pollutant that has no line to learn from.
     """
-    lines = convert_daily(raw)
-    curves = learn_aqi_curves(lines)
-
-    def estimates(pollutant: str) -> DataFrame:
-        peak = finite(f"{pollutant}_day_max")
-        lacking = lines.where(finite(f"{pollutant}_aqi").isNull() & peak.isNotNull()).select(
-            *SITE_DAY, F.lit(pollutant).alias("pollutant"), peak.alias("day_max")
-        )
-        if pollutant not in curves:
-            return lacking.withColumn("estimated_aqi", F.lit(None).cast("double"))
-        estimate = F.greatest("prediction", F.lit(0.0)).alias("estimated_aqi")
-        return curves[pollutant].transform(lacking).select(*lacking.columns, estimate)
-
-    return union_all([estimates(pollutant) for pollutant in POLLUTANTS])
+    peaks = peaks_of(raw)
+    lacking, estimate = peaks.where(F.isnull("aqi")), F.lit(None).cast("double")
+    for name, curve in learn_aqi_curves(peaks.where(F.isnotnull("aqi"))).items():
+        lacking = curve.transform(lacking)
+        at_least_zero = F.greatest(name, F.lit(0.0))
+        estimate = F.when(F.col("pollutant") == name, at_least_zero).otherwise(estimate)
+    return lacking.select(*SITE_DAY, "pollutant", "day_max", estimate.alias("estimated_aqi"))
 
 
 def impute_aqi(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """A forecast of each site's ozone AQI for the next day.
 
 One linear model for all sites predicts the change from today. Ozone falls back towards the site's
-recent level and follows the season, so the inputs are today's value, trailing means and the time of
-year. They all look backwards only: later rows never change a forecast.
+recent level and follows the season, so the inputs are today's value, a trailing mean and the time of
+year. They look back a month and never ahead: forecasting reads little, and later rows never change
+a forecast.
 """
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,10 @@ from plumeline.schemas import SITE, SITE_DAY
 from plumeline.sources.datasets import read_clean
 from plumeline.sources.stores import Store
 
-INPUTS = ("o3_aqi", "mean_7d", "mean_30d", "mean_so_far", "season_sin", "season_cos")
+INPUTS = ("o3_aqi", "recent_mean", "season_sin", "season_cos")
+
+# How many days before today the recent mean reaches back.
+LOOK_BACK_DAYS = 29
 
 # With fewer examples than this, the model is to repeat today's value.
 MIN_EXAMPLES = 100
@@ -34,9 +38,7 @@ def ozone_series(daily: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "next_o3_aqi": F.max("o3_aqi").over(days.rangeBetween(1, 1)),
-                "mean_7d": F.avg("o3_aqi").over(days.rangeBetween(-6, 0)),
-                "mean_30d": F.avg("o3_aqi").over(days.rangeBetween(-29, 0)),
-                "mean_so_far": F.avg("o3_aqi").over(days),
+                "recent_mean": F.avg("o3_aqi").over(days.rangeBetween(-LOOK_BACK_DAYS, 0)),
                 "season_sin": F.sin(angle),
                 "season_cos": F.cos(angle),
             }
@@ -55,7 +57,7 @@ def forecast(daily: DataFrame, change: LinearModel, start: date) -> DataFrame:
     """A finite `forecast` for every site-day from `start` on, beside what the next day brought."""
     predicted = F.coalesce(finite(F.col("o3_aqi") + change.predict()), "o3_aqi")
     return (
-        ozone_series(daily)
+        ozone_series(daily.where(F.col("date_local") >= start - timedelta(LOOK_BACK_DAYS)))
         .where(F.col("date_local") >= start)
         .select(*SITE_DAY, "o3_aqi", "next_o3_aqi", predicted.alias("forecast"))
     )

@@ -2,7 +2,6 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,27 +35,19 @@ def flatten_json(
     """The columns `keep`, then one column per dotted path into the JSON object in `payload`.
 
     A field that is missing or not of the type that `schema` declares is null and leaves the other
-    fields alone. If the payload isn't one complete JSON object in UTF-8, all fields are null and
-    the optional column `readable_flag` is false. Fields that no path names are skipped unparsed.
+    fields alone. If the payload isn't one complete JSON object in UTF-8, all fields are null, and
+    so is the otherwise true column `readable_flag`. Fields that no path names are skipped unparsed.
     """
     text = F.try_validate_utf8(F.col("payload").cast("string"))
     # `from_json` ignores whatever follows the object, so it is made to read on to a closing field.
     framed = F.concat(F.lit('{"body":'), text, F.lit(',"_closed":true}'))
     frame = StructType().add("body", _wire_type(schema, paths.values()))
     frame = frame.add("_closed", "boolean").add("_faulty", "string")
-    # A generator keeps later filters from being pushed below it, each with a parse of its own.
-    parsed = messages.withColumn(
-        "_frame", F.explode(F.array(F.from_json(framed, frame, _STANDARD_JSON)))
-    )
-    # It also steps over syntax errors as it does over mistyped fields. A second, strict parse of
-    # the few faulty payloads tells the two apart.
-    well_formed = F.isnull("_frame._faulty") | F.try_parse_json(framed).isNotNull()
-    readable = F.col("_readable")
-    parsed = parsed.withColumn("_readable", all_present("_frame._closed", "_frame.body") & well_formed)
-
-    def field(path: str) -> Column:
-        value = F.col(f"_frame.body.{path}")
-        declared = reduce(lambda struct, name: struct[name].dataType, path.split("."), schema)
+
+    def field(body: Column, path: str) -> Column:
+        value, declared = body, schema
+        for name in path.split("."):
+            value, declared = value[name], declared[name].dataType
         if isinstance(declared, TimestampType):
             return parse_instant(value)
         if isinstance(declared, StringType):
@@ -65,11 +56,18 @@ def flatten_json(
             return F.when(value.isNotNull() & is_text, value)
         return value
 
-    return parsed.select(
-        *keep,
-        *(F.when(readable, field(path)).alias(name) for name, path in paths.items()),
-        *([readable.alias(readable_flag)] if readable_flag else []),
-    )
+    def record(parsed: Column) -> Column:
+        # `from_json` steps over some syntax errors as it does over mistyped fields. A second,
+        # strict parse of the few faulty payloads tells the two apart.
+        well_formed = parsed["_faulty"].isNull() | F.try_parse_json(framed).isNotNull()
+        fields = [field(parsed["body"], path).alias(name) for name, path in paths.items()]
+        flag = [F.lit(True).alias(readable_flag)] if readable_flag else []
+        readable = all_present(parsed["_closed"], parsed["body"]) & well_formed
+        return F.when(readable, F.struct(*fields, *flag))
+
+    # As one generator, the parse can't be repeated by filters that are later pushed towards it.
+    once = F.array(F.from_json(framed, frame, _STANDARD_JSON))
+    return messages.select(*keep, F.inline(F.transform(once, record)))
 
 
 def encode_json(fields: Sequence[str], instant: str) -> Column:

@@ -1,18 +1,15 @@
 """Checks on the values themselves: unreadable, repeated, implausible or stuck."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeline.functions.columns import all_of, all_present, any_of, is_missing, sort_key
 from plumeline.functions.numbers import count_true, finite, is_clock_hour, is_finite, parse_number
-from plumeline.operators.relational import (
-    aggregate_by_pollutant,
-    by_pollutant,
-    one_per_key,
-    small_table,
-)
+from plumeline.operators.relational import by_pollutant, one_per_key, small_table
 from plumeline.operators.series import number_runs
-from plumeline.schemas import MEASURE_COLUMNS, MEASURES, POLLUTANTS, SITE, SITE_DAY
+from plumeline.schemas import MEASURE_COLUMNS, MEASURES, SITE, SITE_DAY
 from plumeline.sources.datasets import read_clean
 from plumeline.sources.stores import Store
 
@@ -51,7 +48,7 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
 
 
 def one_per_site_day(daily: DataFrame) -> DataFrame:
-    """The smallest whole row of each site-day, with its rows as `copies` and distinct `versions`."""
+    """Each site-day's smallest whole row, with its number of `copies` and distinct `versions`."""
     values = [name for name in daily.columns if name not in SITE_DAY]
     return (
         daily.groupBy(*daily.columns)
@@ -70,9 +67,9 @@ def one_per_site_day(daily: DataFrame) -> DataFrame:
     )
 
 
-def broken_rules(pollutant: str) -> dict[str, Column]:
-    """The plausibility rules, each true for a row whose measures of `pollutant` break it."""
-    mean, day_max, hour_max, aqi = (finite(f"{pollutant}_{name}") for name in MEASURES)
+def broken_rules() -> dict[str, Column]:
+    """The plausibility rules for one pollutant's four measures, each true where it is broken."""
+    mean, day_max, hour_max, aqi = map(finite, MEASURES)
     return {
         "not_finite": ~all_present(mean, day_max, hour_max, aqi),
         "negative": F.least(mean, day_max, aqi) < 0,
@@ -83,26 +80,20 @@ def broken_rules(pollutant: str) -> dict[str, Column]:
 
 def rule_violations(daily: DataFrame) -> DataFrame:
     """Each offending row once per pollutant concerned, with the names of the `broken_rules`."""
-    rules = {p: broken_rules(p) for p in POLLUTANTS}
-
-    def listed(pollutant: str) -> dict[str, Column]:
-        names = [F.when(broken, name) for name, broken in rules[pollutant].items()]
-        return {"broken_rules": F.array_compact(F.array(*names))}
-
-    offending = daily.where(any_of(broken for p in POLLUTANTS for broken in rules[p].values()))
-    return by_pollutant(offending, daily.columns, listed).where(F.size("broken_rules") > 0)
+    rules = broken_rules()
+    names = F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
+    return (
+        _readings(daily, keep=daily.columns)
+        .where(any_of(rules.values()))
+        .select(*daily.columns, "pollutant", names.alias("broken_rules"))
+    )
 
 
 def rule_counts(daily: DataFrame) -> DataFrame:
     """Per state and pollutant, the number of rows and how many of them break each rule."""
-    return aggregate_by_pollutant(
-        daily,
-        ["state"],
-        lambda p: {
-            "row_count": F.count("*"),
-            **{name: F.count_if(broken) for name, broken in broken_rules(p).items()},
-        },
-    )
+    counts = [F.count_if(broken).alias(name) for name, broken in broken_rules().items()]
+    groups = _readings(daily, keep=["state"]).groupBy("state", "pollutant")
+    return groups.agg(F.count("*").alias("row_count"), *counts)
 
 
 def check_measures(spark: SparkSession, source: str, review: str) -> DataFrame:
@@ -135,3 +126,7 @@ def stuck_sensor_runs(daily: DataFrame, pollutant: str = "no2", min_days: int =
         .where(F.col("run_days") >= min_days)
         .drop("run")
     )
+
+
+def _readings(daily: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return by_pollutant(daily, keep, lambda p: {name: f"{p}_{name}" for name in MEASURES})

@@ -43,23 +43,19 @@ def read_raw_csv(spark: SparkSession, folder: str, block_bytes: int = 4 << 20) -
         )
     )
 
-    header = F.regexp_replace(decode_text(F.col("header")), r"^﻿|\r?\n\z", "")
-    positions = F.transform(
-        F.lit(list(RAW_COLUMNS)), lambda name: F.array_position("names", name).cast("int") - 1
-    )
+    header = F.regexp_replace(decode_text(F.col("header")), r"^\ufeff|\r?\n\z", "")
+    positions = F.array(*(F.array_position("names", name).cast("int") - 1 for name in RAW_COLUMNS))
+    lines = F.array_remove(F.split(decode_text(F.col("block")), r"\r?\n"), "")
+
+    def by_name(fields: Column) -> Column:
+        picked = (F.get(fields, F.get("positions", index)) for index in range(len(RAW_COLUMNS)))
+        return F.struct(*(empty_to_null(text).alias(n) for text, n in zip(picked, RAW_COLUMNS)))
+
+    # As one generator, the splitting can't be repeated by filters that are later pushed towards it.
     return (
         blocks.withColumn("names", split_fields(F.translate(F.lower(header), " ", "_")))
         .withColumn("positions", positions)
-        .withColumn("line", F.explode(F.split(decode_text(F.col("block")), r"\r?\n")))
-        .where(F.col("line") != "")
-        .withColumn("fields", split_fields(F.col("line")))
-        .select(
-            "file_path",
-            *(
-                empty_to_null(F.get("fields", F.col("positions")[index])).alias(name)
-                for index, name in enumerate(RAW_COLUMNS)
-            ),
-        )
+        .select("file_path", F.inline(F.transform(F.transform(lines, split_fields), by_name)))
     )
 
 

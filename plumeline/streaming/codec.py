@@ -45,7 +45,7 @@ def failed_answers(messages: DataFrame) -> DataFrame:
     answers = flatten_json(messages, SERVICE_ANSWER, paths, [*ENVELOPE, "payload"], "readable")
     is_error = ~F.col("status").eqNullSafe("success")
     verdict = (
-        F.when(~F.col("readable"), "unreadable")
+        F.when(F.isnull("readable"), "unreadable")
         .when(is_error, "api_error")
         .otherwise("no_timestamp")
     )

@@ -16,11 +16,11 @@ from tests.builders import add_file, at
 NOT_NUMBERS = [None, None, math.nan, math.inf, -math.inf]
 
 # The last two sort one way by code point and the other way in UTF-16.
-STATES = ["North", "north", "Süd", "Ａ", "\U0001f600"]
+STATES = ["North", "north", "Süd", "\uff21", "\U0001f600"]
 CITIES = ["Ash", "ASH", " Ash", 'O"Hara, Mt', "Peña\\", RURAL, ""]
 
 ODD_NUMERALS = [
-    *(None, "", " ", "n/a", "<4", "3,5", "1d", "2F", "0x1p3", "1e", ".", "+NaN", "1_0", "٣"),
+    *(None, "", " ", "n/a", "<4", "3,5", "1d", "2F", "0x1p3", "1e", ".", "+NaN", "1_0", "\u0663"),
     *(" 7 ", "\t8\n", "+.5", "5.", "-1.5E+2", "nan", "NaN", "-inf", "+Infinity", "1e999"),
 ]
 ODD_DATES = [None, "", "2015-02-30", "2015-1-5", " 2015-01-05", "2015-01-05T00", "20150105"]

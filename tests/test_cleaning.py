@@ -43,7 +43,7 @@ def test_strict_cleaning_quarantines_faulty_lines_with_their_text(spark, tmp_pat
     assert spark.read.parquet(clean).columns == DAILY.names
     assert_same_rows(spark.read.parquet(clean).select("co_aqi"), [(1.0,)])
     assert_same_rows(
-        spark.read.parquet(quarantine).select("verdict", "raw.co_aqi"),
+        spark.read.parquet(quarantine).select("verdict", "co_aqi"),
         [("incomplete", ""), ("bad_number", "abc"), ("bad_date", " ")],
     )
 

@@ -1,18 +1,8 @@
 """Every query copes with tables that have no rows."""
 
-import importlib
-import inspect
-
 import pytest
 
-PACKAGES = ("cleaning", "counters", "models", "plans", "quality", "reports", "streaming")
-
-QUERIES = [
-    function
-    for module in (importlib.import_module(f"plumeline.{name}.queries") for name in PACKAGES)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-]
+from plumeline.catalog import all_queries, run_query
 
 # The results that have a fixed number of rows.
 FIXED_ROWS = {
@@ -24,6 +14,6 @@ FIXED_ROWS = {
 }
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_on_empty_tables(spark, empty_dir, query):
-    assert len(query(spark, empty_dir).collect()) == FIXED_ROWS.get(query.__name__, 0)
+@pytest.mark.parametrize("name", all_queries())
+def test_query_on_empty_tables(spark, empty_dir, name):
+    assert len(run_query(spark, name, empty_dir).collect()) == FIXED_ROWS.get(name, 0)

@@ -20,7 +20,7 @@ def read(spark, folder, files, **options):
 def test_every_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
         "a.csv": "State,NO2 1st Max Value\nA,1\n",
-        "x/y/z/deep/a.csv": '﻿"no2 1st max value",Remark,STATE\r\n2,why,B',
+        "x/y/z/deep/a.csv": '\ufeff"no2 1st max value",Remark,STATE\r\n2,why,B',
         "lacking.csv": "County,State\nC,D\n",
     }
     expected = [("a.csv", "A", "1"), ("x/y/z/deep/a.csv", "B", "2"), ("lacking.csv", "D", None)]

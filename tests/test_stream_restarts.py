@@ -187,7 +187,7 @@ def test_the_subscriber_skips_the_backlog_once_and_keeps_text_as_it_is(spark, tm
     stream.deliver(message_rows(["later"], 6))
     assert_same_rows(
         spark.read.parquet(stream.output).drop("received_at"),
-        list(enumerate(["same", "same", "", None, "a�b", "later"], 1)),
+        list(enumerate(["same", "same", "", None, "a\ufffdb", "later"], 1)),
     )
 
 
