@@ -33,7 +33,7 @@ def clean_daily(raw: DataFrame) -> DataFrame:
 
 
 def judge_daily(raw: DataFrame) -> DataFrame:
-    """The raw lines with a `verdict`: `incomplete`, else `bad_date`, else `bad_number`, else `ok`."""
+    """Raw lines with the first `verdict` to apply: incomplete, bad_date, bad_number or ok."""
     verdict = (
         F.when(~_is_complete().eqNullSafe(True), "incomplete")
         .when(parse_date("date_local").isNull(), "bad_date")

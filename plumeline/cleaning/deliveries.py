@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumeline.functions.columns import all_present
+from plumeline.operators.relational import join_summary
 from plumeline.schemas import DAILY, SITE_DAY
 from plumeline.sources.stores import Store
 from plumeline.sources.tables import PartitionedTable, cached
@@ -16,8 +17,11 @@ TRACKED_DAILY = StructType(list(DAILY)).add("delivery", "string").add("change",
 
 
 def yearly_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """A clean table split by calendar year. Rows without a date have a split of their own."""
-    return PartitionedTable(spark, path, DAILY, "year", F.year("date_local"))
+    """A clean table split by calendar year. Rows without a date have a split of their own.
+
+    Years are so few that every task can write a sizeable file for each, without a shuffle.
+    """
+    return PartitionedTable(spark, path, DAILY, "year", F.year("date_local"), regroup=False)
 
 
 class HistoryTable:
@@ -62,19 +66,15 @@ class HistoryTable:
 
 
 def replace_site_days(stored: DataFrame, delivered: DataFrame, delivery: str) -> DataFrame:
-    """The tracked rows of `stored`, with the delivered rows in place of those of their site-days.
-
-    Each join has distinct keys on its right side, so adaptive execution can split the left side
-    where one site-day has a great many copies.
-    """
+    """The tracked rows `stored`, with the delivered ones in place of those of their site-days."""
     inserted_before = (F.col("delivery") == delivery) & (F.col("change") == "inserted")
     known = (
         stored.where(~inserted_before.eqNullSafe(True))
         .select(*SITE_DAY, F.lit("updated").alias("change"))
         .distinct()
     )
-    kept = stored.join(delivered.select(*SITE_DAY).distinct(), list(SITE_DAY), "left_anti")
-    incoming = delivered.join(known, list(SITE_DAY), "left").withColumns(
+    kept = join_summary(stored, delivered.select(*SITE_DAY).distinct(), SITE_DAY, "left_anti")
+    incoming = join_summary(delivered, known, SITE_DAY, "left").withColumns(
         {"change": F.coalesce("change", F.lit("inserted")), "delivery": F.lit(delivery)}
     )
     return kept.unionByName(incoming).select(*TRACKED_DAILY.names)

@@ -38,6 +38,22 @@ def finite_mean(value: ColumnOrName) -> Column:
     return F.avg(finite(value))
 
 
+def has_exponent(value: ColumnOrName) -> Column:
+    """Whether Spark writes a double in scientific notation."""
+    size = F.abs(value)
+    return is_finite(value) & (size > 0) & ((size < 1e-3) | (size >= 1e7))
+
+
+def plain_decimal(value: Column) -> Column:
+    """A finite, non-zero double with the fewest decimals, at least one, that read back equal."""
+    fewest = F.greatest(F.floor(-F.log10(F.abs(value))), F.lit(1))
+    forms = F.transform(
+        F.sequence(fewest, fewest + 18),
+        lambda decimals: F.printf(F.concat(F.lit("%."), decimals, F.lit("f")), value),
+    )
+    return F.get(F.filter(forms, lambda form: form.cast("double") == value), 0)
+
+
 def varies(value: ColumnOrName) -> Column:
     """The aggregate test for two different values.
 

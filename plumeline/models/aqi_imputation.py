@@ -22,7 +22,7 @@ PEAK_RESOLUTION = 0.00025
 
 
 def peaks_of(raw: DataFrame) -> DataFrame:
-    """One row per raw line and pollutant with a finite `day_max`, and its `aqi` if that is finite."""
+    """One row per raw line and pollutant with a finite `day_max`, and its `aqi` if finite."""
     return by_pollutant(
         convert_daily(raw),
         SITE_DAY,

@@ -1,9 +1,9 @@
 """A forecast of each site's ozone AQI for the next day.
 
 One linear model for all sites predicts the change from today. Ozone falls back towards the site's
-recent level and follows the season, so the inputs are today's value, a trailing mean and the time of
-year. They look back a month and never ahead: forecasting reads little, and later rows never change
-a forecast.
+recent level and follows the season, so the inputs are today's value, a trailing mean and the time
+of year. They look back a month and never ahead: forecasting reads little, and later rows never
+change a forecast.
 """
 
 import math

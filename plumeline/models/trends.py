@@ -27,7 +27,7 @@ _SEASONAL_FIT = (
 
 
 def robust_state_trend(daily: DataFrame, pollutant: str = "no2", delta: float = 10.0) -> DataFrame:
-    """Each state's AQI trend in points per day. Days more than `delta` off the line pull no harder."""
+    """Each state's AQI trend in points per day. Days over `delta` off the line pull no harder."""
     aqi = F.col(f"{pollutant}_aqi")
     usable = daily.where(all_present("state", "date_local") & is_finite(aqi))
     return huber_lines(usable, ["state"], _days_since_origin(), aqi, delta)

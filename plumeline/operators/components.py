@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumeline.operators.relational import join_summary
 from plumeline.scratch import materialize
 from plumeline.settings import MERGE_EDGES
 
@@ -33,14 +34,14 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     labelled = nodes.withColumn("component", F.col("node"))
     for roots in _merge_passes(links):
         step = roots.select(F.col("node").alias("component"), F.col("root").alias("_root"))
-        labelled = labelled.join(step, "component", "left").select(
+        labelled = join_summary(labelled, step, ["component"], "left").select(
             *nodes.columns, F.coalesce("_root", "component").alias("component")
         )
     return labelled
 
 
 def least_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For the nodes 0 to `count - 1`, the least node that the links `first[i]`-`second[i]` reach."""
+    """For each node below `count`, the least node that the links `first[i]`-`second[i]` reach."""
     root = np.arange(count)
     while (apart := root[first] != root[second]).any():
         first, second = root[first[apart]], root[second[apart]]

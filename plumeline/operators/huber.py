@@ -24,7 +24,9 @@ TOLERANCE = 1e-11
 MAX_PASSES = 200
 
 
-def huber_lines(rows: DataFrame, keys: Sequence[str], x: Column, y: Column, delta: float) -> DataFrame:
+def huber_lines(
+    rows: DataFrame, keys: Sequence[str], x: Column, y: Column, delta: float
+) -> DataFrame:
     """`n_rows`, `intercept`, `slope` and the least `mean_loss` of each group whose `x` varies.
 
     A residual `r` costs `r * r / 2` up to `delta` and `delta * (|r| - delta / 2)` beyond it. Keys
@@ -36,10 +38,11 @@ def huber_lines(rows: DataFrame, keys: Sequence[str], x: Column, y: Column, delt
     trials = materialize(_flat_lines(points, keys))
     finished = []
     for _ in range(MAX_PASSES):
-        open_groups = trials.count()
-        if finished and not open_groups:
+        trial_count = trials.count()
+        if finished and not trial_count:
             return union_all(finished)
-        scored = materialize(_best_trial(points, broadcast_if_small(trials, open_groups), keys, delta))
+        tried = points.join(broadcast_if_small(trials, trial_count), list(keys))
+        scored = materialize(_best_trial(tried, keys, delta))
         finished.append(
             scored.where(_is_settled()).select(
                 *keys,
@@ -59,7 +62,7 @@ def huber_lines(rows: DataFrame, keys: Sequence[str], x: Column, y: Column, delt
 
 
 def _flat_lines(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first trial. A line is held as its `level` at the `centre` of x, for good conditioning."""
+    """The first trial. A line is held as its `level` at the `centre` of x, for accuracy."""
     n = F.col("n")
     return (
         points.groupBy(*keys)
@@ -80,7 +83,7 @@ def _flat_lines(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _best_trial(points: DataFrame, trials: DataFrame, keys: Sequence[str], delta: float) -> DataFrame:
+def _best_trial(tried: DataFrame, keys: Sequence[str], delta: float) -> DataFrame:
     """Each group's trial line with the least loss, with the sums that give the next steps."""
     n, offset = F.col("n"), F.col("x") - F.col("centre")
     residual = F.col("y") - F.col("level") - F.col("slope") * offset
@@ -98,8 +101,7 @@ def _best_trial(points: DataFrame, trials: DataFrame, keys: Sequence[str], delta
     }
     line = ["damping", "centre", "level", "slope", "loss_before"]
     return (
-        points.join(trials, list(keys))
-        .groupBy(*keys, *line)
+        tried.groupBy(*keys, *line)
         .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
         .groupBy(*keys)
         .agg(F.min(F.struct(*sums, *line)).alias("best"))

@@ -63,7 +63,7 @@ def period_effects(cells: DataFrame, unit: Sequence[str]) -> DataFrame:
 
 
 def _sum_shares(periods: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The non-zero entries of one task's share: period overlaps, with the right side as last column."""
+    """The non-zero entries of one task's share: period overlaps, then the right-hand side."""
     sums = np.zeros((len(periods), len(periods) + 1))
     for batch in batches:
         owner = batch["cells"].value_parent_indices().to_numpy()

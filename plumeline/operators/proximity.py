@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.numbers import row_sum
 from plumeline.operators.components import node_id, with_components
-from plumeline.operators.relational import top_per_group, union_all
+from plumeline.operators.relational import join_summary, top_per_group, union_all
 from plumeline.scratch import materialize
 
 WITNESSES = 16
@@ -74,7 +74,7 @@ def _links_by_level(
         unsettled = unsettled.join(links, ["node", "other"], "left_anti")
         involved = unsettled.select(F.explode(F.array("node", "other")).alias("node")).distinct()
         side /= 2
-        halves = _cubes(positions.join(involved, "node", "left_semi"), keys, side)
+        halves = _cubes(join_summary(positions, involved, ["node"], "left_semi"), keys, side)
         pairs = _child_pairs(unsettled, halves)
 
 

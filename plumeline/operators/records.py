@@ -5,9 +5,10 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructType, TimestampType
 
 from plumeline.functions.columns import all_present
+from plumeline.functions.numbers import has_exponent, plain_decimal
 from plumeline.functions.times import parse_instant
 
 _STANDARD_JSON = {
@@ -70,22 +71,31 @@ def flatten_json(
     return messages.select(*keep, F.inline(F.transform(once, record)))
 
 
-def encode_json(fields: Sequence[str], instant: str) -> Column:
-    """Columns as one compact JSON object in UTF-8, without the null ones.
+def encode_json(schema: StructType) -> Column:
+    """The columns of a flat schema as one compact JSON object in UTF-8, without the null ones.
 
-    The timestamp column `instant` is written in UTC, to the millisecond unless that loses digits.
+    Times are in UTC, to the millisecond unless that loses digits. Numbers have no exponent.
     """
 
+    def named(kind: type[DataType]) -> list[str]:
+        return [field.name for field in schema if isinstance(field.dataType, kind)]
+
     def encoded(fraction: str) -> Column:
         options = {
             "ignoreNullFields": "true",
             "timeZone": "UTC",
             "timestampFormat": f"yyyy-MM-dd'T'HH:mm:ss.{fraction}'Z'",
         }
-        return F.to_json(F.struct(*fields), options)
-
-    needs_micros = F.unix_micros(instant) % 1000 != 0
-    return F.when(needs_micros, encoded("SSSSSS")).otherwise(encoded("SSS")).cast("binary")
+        return F.to_json(F.struct(*schema.names), options)
+
+    text = encoded("SSS")
+    for name in named(TimestampType):
+        text = F.when(F.unix_micros(name) % 1000 != 0, encoded("SSSSSS")).otherwise(text)
+    for name in named(DoubleType):
+        key, number = F.lit(f'"{name}":'), F.col(name)
+        written, wanted = F.concat(key, number.cast("string")), F.concat(key, plain_decimal(number))
+        text = F.when(has_exponent(number), F.replace(text, written, wanted)).otherwise(text)
+    return text.cast("binary")
 
 
 def _wire_type(declared: DataType, paths: Iterable[str]) -> DataType:

@@ -41,7 +41,7 @@ def one_per_key(
 def mean_of_means(
     rows: DataFrame, inner: Sequence[str], outer: Sequence[str], value: str
 ) -> DataFrame:
-    """Per `outer` group, the mean of `value` in which each of its `inner` groups weighs the same."""
+    """Per `outer` group, the mean of `value` in which each `inner` group weighs the same."""
     means = rows.groupBy(*merged_keys(outer, inner)).agg(F.avg(value).alias(value))
     return means.groupBy(*outer).agg(F.avg(value).alias(value))
 
@@ -65,6 +65,18 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows with an aggregate by `keys`, such that a key with very many rows can be split.
+
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
+    An aggregate would be finished inside the join's own stage and so prevent that. Rebalancing it,
+    which is cheap with one row per key, gives it a stage of its own.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -15,7 +15,7 @@ from plumeline.functions.columns import all_present
 from plumeline.functions.numbers import is_finite
 from plumeline.functions.times import month_number, month_start
 from plumeline.operators.panel import MAX_PERIODS, period_effects
-from plumeline.operators.relational import broadcast_if_small, one_per_key
+from plumeline.operators.relational import broadcast_if_small, join_summary, one_per_key
 from plumeline.schemas import SITE, SITE_DAY
 from plumeline.scratch import materialize
 
@@ -92,7 +92,7 @@ def site_departures(daily: DataFrame, pollutant: str) -> DataFrame:
     states = own.groupBy("state", "period").agg(
         F.sum(unusual).alias("state_sum"), F.count("*").alias("state_sites")
     )
-    return own.join(states, ["state", "period"]).select(
+    return join_summary(own, states, ["state", "period"]).select(
         *SITE, "period", "days", (unusual - peers).alias("departure")
     )
 
@@ -105,14 +105,15 @@ def _fit_onsets(departures: DataFrame, min_months: int) -> DataFrame:
     """
     site = Window.partitionBy(*SITE)
     later = site.orderBy(F.desc("period")).rowsBetween(Window.unboundedPreceding, -1)
-    w, t, y, weight = F.sqrt("days"), F.col("t"), F.col("y"), F.col("weight")
+    w = F.sqrt("days")
+    departure, weight, t, y = map(F.col, ("departure", "weight", "t", "y"))
     centred = departures.withColumns(
         {
             "months_observed": F.count("*").over(site),
             "last_period": F.max("period").over(site),
             "weight": F.sum(w).over(site),
             "t": F.col("period") - F.min("period").over(site),
-            "y": F.col("departure") - F.sum(w * F.col("departure")).over(site) / F.sum(w).over(site),
+            "y": departure - F.sum(w * departure).over(site) / F.sum(w).over(site),
         }
     ).where(F.col("months_observed") >= max(min_months, MIN_DRIFT_MONTHS + 1))
 

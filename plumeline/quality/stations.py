@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.columns import all_present
 from plumeline.operators.components import node_id, with_components
+from plumeline.operators.relational import join_summary
 from plumeline.operators.series import number_runs
 from plumeline.schemas import SITE, SITE_DAY
 from plumeline.scratch import materialize
@@ -59,7 +60,7 @@ def site_identity_groups(daily: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("other"), F.count("*").alias("sites"))
         .where(F.col("sites") > 1)
     )
-    links = addressed.join(shared, address).select("node", "other")
+    links = join_summary(addressed, shared, address).select("node", "other")
 
     sites = stays.groupBy(*SITE, "node").agg(F.sum("rows").alias("rows"))
     members = with_components(sites, links)
@@ -68,6 +69,6 @@ def site_identity_groups(daily: DataFrame) -> DataFrame:
         F.count("*").alias("station_sites"),
         F.sum("rows").alias("station_rows"),
     )
-    return members.join(stations, "component").select(
+    return join_summary(members, stations, ["component"]).select(
         *SITE, "station_num", "station_sites", "station_rows"
     )

@@ -57,7 +57,7 @@ def top_cities(
     site_key: Sequence[str] = SITE_NUMBER,
     by: Sequence[str] = CITY_NAME,
 ) -> DataFrame:
-    """The cities with the highest mean AQI of a pollutant, each of their sites weighing the same."""
+    """The cities with the highest mean AQI of a pollutant, all their sites weighing the same."""
     aqi = f"{pollutant}_aqi"
     site_day = [*site_key, "date_local"]
     readings = daily.where(in_named_city()).select(*merged_keys(site_day, by), aqi)

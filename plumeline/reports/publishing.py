@@ -23,7 +23,9 @@ class Report:
     def name(self) -> str:
         return self.build.__name__
 
-    def publish(self, spark: SparkSession, source: str, output: str | Store, **options) -> DataFrame:
+    def publish(
+        self, spark: SparkSession, source: str, output: str | Store, **options: object
+    ) -> DataFrame:
         """Replace the result at `output` by the report on the clean table at `source`.
 
         Stores keep no order, so the rows are sorted as they are read back.

@@ -8,12 +8,13 @@ from plumeline.functions.geo import cartesian_km, chord_km
 from plumeline.functions.times import utc_date
 from plumeline.operators.proximity import with_clusters
 from plumeline.operators.records import flatten_json
+from plumeline.operators.relational import join_summary
 from plumeline.schemas import CITY, SERVICE_ANSWER
 from plumeline.streaming.codec import ANSWER_PATHS
 
 
 def polluted_cities(messages: DataFrame, threshold: int) -> DataFrame:
-    """Per UTC date, the cities whose AQI rose above `threshold`, at their last reported position."""
+    """Per UTC date, the cities whose AQI rose above `threshold`, at their last position."""
     paths = {name: ANSWER_PATHS[name] for name in (*CITY, "timestamp", "aqi")}
     answers = flatten_json(
         messages, SERVICE_ANSWER, {**paths, "position": "data.location.coordinates"}, ["message_id"]
@@ -48,6 +49,6 @@ def smog_regions(messages: DataFrame, threshold: int = 50, reach_km: float = 50.
         first["city"].alias("region_city"),
         F.count("*").alias("region_cities"),
     )
-    return members.join(regions, "component").select(
+    return join_summary(members, regions, ["component"]).select(
         "observed_on", *CITY, "max_aqi", "region_state", "region_city", "region_cities"
     )

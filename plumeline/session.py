@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even if the step after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are built per state and year. With room for that many groups they are combined in a
     # hash map; at Spark's default of 128 every input row would be sorted first.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",

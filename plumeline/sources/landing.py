@@ -69,9 +69,11 @@ def claim_names(unseen: DataFrame, claims: DataFrame) -> DataFrame:
         .when(F.isnotnull("winner"), "pending")
         .otherwise("conflict")
     )
-    return named.join(
-        winners.select("winner"), F.col("file_path") == F.col("winner"), "left"
-    ).select("file_path", "file_name", outcome.alias("outcome"))
+    # Spark can't estimate the size of a listing, and would broadcast it however long it is.
+    shuffled = winners.select("winner").hint("merge")
+    return named.join(shuffled, F.col("file_path") == F.col("winner"), "left").select(
+        "file_path", "file_name", outcome.alias("outcome")
+    )
 
 
 def landing_log(spark: SparkSession, log: str) -> DataFrame:

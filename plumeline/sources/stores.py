@@ -1,15 +1,22 @@
 """Places for results: a Parquet folder, a folder of JSON lines or a MongoDB collection."""
 
+import re
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from plumeline.sources.paths import StoragePath
+
 MONGODB_SCHEMES = ("mongodb://", "mongodb+srv://")
 JSON_PREFIX = "json:"
 
+# What a batch write leaves in its folder: data files, partitions, markers and staging folders.
+_RESULT_ENTRY = re.compile(r"part-.+|\w+=.*|_SUCCESS|_temporary|_pending|__magic.*|\.spark-.+")
+
 
 @dataclass(frozen=True)
 class Store:
@@ -20,7 +27,7 @@ class Store:
 
     @classmethod
     def at(cls, location: "str | Store") -> "Store":
-        """The store at `mongodb://host/database.collection`, `json:<folder>` or a Parquet folder."""
+        """The store at `mongodb://host/db.collection`, `json:<folder>` or a Parquet folder."""
         if isinstance(location, Store):
             return location
         if location.startswith(MONGODB_SCHEMES):
@@ -40,11 +47,13 @@ class Store:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the stored rows and return them as stored, so that nothing is computed twice."""
+        if "path" in self.options:
+            check_replaceable(StoragePath(rows.sparkSession, self.options["path"]))
         rows.write.format(self.format).options(**self.options).mode("overwrite").save()
         return self.read(rows.sparkSession, rows.schema)
 
     def append(self, rows: DataFrame) -> None:
-        rows.write.format(self.format).options(**self.options).mode("append").save()
+        appending(rows).format(self.format).options(**self.options).save()
 
     def append_stream(
         self,
@@ -60,6 +69,22 @@ class Store:
         return start_checkpointed(writer, checkpoint, every)
 
 
+def check_replaceable(folder: StoragePath) -> None:
+    """Refuse a folder that holds anything but an earlier result, since replacing would empty it."""
+    if strangers := sorted(name for name in folder.names() if not _RESULT_ENTRY.fullmatch(name)):
+        raise FileExistsError(f"{folder} is not an earlier result: it holds {strangers[0]}")
+
+
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that appends these rows and nothing else.
+
+    By default all jobs stage their files in one place below the folder, so a job would also commit
+    what the tasks of a killed one left there. An attempt number of its own keeps it apart.
+    """
+    attempt = uuid.uuid4().int % 2**31
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def start_checkpointed(
     writer: DataStreamWriter, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:

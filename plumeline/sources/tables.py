@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from plumeline.operators.relational import join_null_safe, small_table
 from plumeline.sources.paths import StoragePath
+from plumeline.sources.stores import appending, check_replaceable
 
 Partition = date | int | None
 
@@ -24,7 +25,8 @@ class PartitionedTable:
     """Plain Parquet in folders `<partition>=<value>`, for one writer and any Parquet reader.
 
     `value` derives a row's partition from its columns. It must be a day, month, year or one of a
-    fixed number of buckets, because updates list the partitions that they touch.
+    fixed number of buckets, because updates list the partitions that they touch. With `regroup`,
+    rows are shuffled before a write, so that a small partition is one file and a large one several.
 
     Spark replaces a partition by removing it and moving the new one in, and a stop between the two
     would lose rows. So new content for existing partitions is first saved under `_pending`, and
@@ -38,11 +40,13 @@ class PartitionedTable:
         schema: StructType | str,
         partition: str,
         value: Column,
+        regroup: bool = True,
     ):
         self.spark = spark
         self.path = path
         self.partition = partition
         self._value = value
+        self._regroup = regroup
         self._empty = small_table(spark, [], schema)
         self._stored_schema = self._empty.withColumn(partition, value).schema
         self._root = StoragePath(spark, path)
@@ -74,10 +78,11 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(self._arranged(rows), self.path, "overwrite", "static")
+        check_replaceable(self._root)
+        self._overwrite(self._arranged(rows), "static")
 
     def append(self, rows: DataFrame) -> None:
-        self._write(self._arranged(rows), self.path, "append", "static")
+        appending(self._arranged(rows)).parquet(self.path, partitionBy=self.partition)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Replace each of `partitions` by those of `rows` that belong there, which may be none.
@@ -94,7 +99,7 @@ class PartitionedTable:
             return
 
         update = self._root / "_pending" / uuid.uuid4().hex
-        self._write(self._arranged(rows), str(update / "rows"), "errorifexists", "static")
+        self._arranged(rows).write.parquet(str(update / "rows"), partitionBy=self.partition)
         for folder in replaced - self._folders(update / "rows"):
             (update / "emptied" / folder).touch()
         (update / "ready").touch()
@@ -135,23 +140,24 @@ class PartitionedTable:
 
     def _apply(self, update: StoragePath) -> None:
         saved = self.spark.read.schema(self._stored_schema).parquet(str(update / "rows"))
-        self._write(saved, self.path, "overwrite", "dynamic")
+        self._overwrite(saved, "dynamic")
         for folder in self._folders(update / "emptied"):
             self._empty.write.mode("overwrite").parquet(f"{self.path}/{folder}")
         (update / "applied").touch()
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rows grouped for writing: a small partition makes one file, a large one is split.
+        """Rows as they are written.
 
         The union moves them to the table's session. That of a stateful stream has adaptive
         execution switched off, and would ignore the hint.
         """
         own = self._empty.unionByName(rows.select(*self._empty.columns))
-        return own.withColumn(self.partition, self._value).hint("rebalance", self.partition)
+        own = own.withColumn(self.partition, self._value)
+        return own.hint("rebalance", self.partition) if self._regroup else own
 
-    def _write(self, rows: DataFrame, path: str, mode: str, overwrite: str) -> None:
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite)
-        writer.partitionBy(self.partition).parquet(path)
+    def _overwrite(self, rows: DataFrame, extent: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", extent)
+        writer.parquet(self.path, partitionBy=self.partition)
 
     def _folder(self, value: Partition) -> str:
         return f"{self.partition}={_NULL_PARTITION if value is None else value}"

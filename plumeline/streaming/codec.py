@@ -66,7 +66,7 @@ def from_messages(
 
 def to_messages(records: DataFrame) -> DataFrame:
     """Feed records as messages for the clean topic. A record of ten nulls is `{}`."""
-    return records.select(*ENVELOPE, encode_json(FEED_RECORD.names, "timestamp").alias("payload"))
+    return records.select(*ENVELOPE, encode_json(FEED_RECORD).alias("payload"))
 
 
 def observations_from_messages(messages: DataFrame) -> DataFrame:

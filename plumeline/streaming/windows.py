@@ -183,4 +183,4 @@ def _keep_updated(
     every: str | None,
 ) -> StreamingQuery:
     """A batch holds the changed windows with their whole totals, so it can be applied twice."""
-    return for_each_batch(windows, lambda changed, _: table.upsert(changed, keys), checkpoint, every)
+    return for_each_batch(windows, lambda batch, _: table.upsert(batch, keys), checkpoint, every)

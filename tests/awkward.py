@@ -66,7 +66,8 @@ class Generator(random.Random):
     def daily_history(self) -> list[dict]:
         def measure(name: str) -> float | None:
             usual = self.randrange(24) if "hour" in name else self.randrange(640) / 8
-            return self.mostly(self.mostly(usual, [-1, 0, 0.5, 24, 100, 150, 400]), NOT_NUMBERS, 0.02)
+            number = self.mostly(usual, [-1, 0, 0.5, 24, 100, 150, 400])
+            return self.mostly(number, NOT_NUMBERS, 0.02)
 
         rows = [
             {**self.site(), "date_local": self.mostly(self.date(), [None])}
@@ -81,8 +82,8 @@ class Generator(random.Random):
             for day in (1, 2, 8, 15, 20, 21)
         ]
         one_day = [
-            {**lone, "state": "Brief", "city": city, "date_local": date(2012, 2, 29), "no2_aqi": aqi}
-            for city, aqi in [("Once", 3.0), ("Other", 4.0), ("Never", None)]
+            {**lone, "state": "Brief", "city": city, "date_local": date(2012, 2, 29), "no2_aqi": n}
+            for city, n in [("Once", 3.0), ("Other", 4.0), ("Never", None)]
         ]
         return self.with_copies(rows) + stuck + one_day + [{}]
 
@@ -106,7 +107,7 @@ class Generator(random.Random):
 
     def observations(self) -> list[dict]:
         def observation(number: int) -> dict:
-            observed = at(minutes=30 * self.randrange(-48, 144), micros=self.mostly(0, [-1, 1], 0.2))
+            observed = at(self.randrange(-48, 144) / 2, micros=self.mostly(0, [-1, 1], 0.2))
             delay = self.choice([0, 0, 10, 60, 10.01, -0.001, 1500])
             values = {
                 "observed_at": observed,
@@ -126,9 +127,11 @@ class Generator(random.Random):
 
     def feed_record(self, observation: dict) -> dict:
         """An observation's fields as JSON values, some of the wrong type."""
-        record = {k: v for k, v in observation.items() if k not in ("observation_id", "received_at")}
+        record = dict(observation)
+        del record["observation_id"], record["received_at"]
         if observed := record.pop("observed_at", None):
-            record["timestamp"] = observed.isoformat().replace("+00:00", self.choice(["Z", "-05:00"]))
+            zone = self.choice(["Z", "-05:00"])
+            record["timestamp"] = observed.isoformat().replace("+00:00", zone)
         if not math.isfinite(record.get("wind_speed") or 0):
             record["wind_speed"] = "NaN"
         mistyped = ["12", "true", "soon", "2025-07-01", "", 12.5, 40, True, [1], {"aqi": 99}, 2**40]

@@ -60,7 +60,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], Non
 
 @pytest.fixture
 def as_if_huge(configure: Callable) -> None:
-    """Lower every size limit, so that small tables take the routes that are meant for large ones."""
+    """Lower every size limit, so that small tables take the routes meant for large ones."""
     configure(
         {
             settings.SLICE_ROWS.key: 2,

@@ -112,5 +112,6 @@ def test_preview_prints_full_text_only_on_request(spark, capsys):
 
 def test_row_ids_are_unique_and_change_nothing_else(spark, data_dir):
     numbered = queries.assign_row_ids(spark, data_dir)
-    assert numbered.where(F.col("row_id") >= 0).select("row_id").distinct().count() == numbered.count()
+    valid_ids = numbered.where(F.col("row_id") >= 0).select("row_id")
+    assert valid_ids.distinct().count() == numbered.count()
     assert_same_table(numbered.drop("row_id"), read_history(spark, data_dir))

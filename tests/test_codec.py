@@ -91,6 +91,10 @@ def test_messages_are_compact_and_leave_out_nulls(spark, configure):
         ({"observed_at": at(9, 5, micros=1999)}, '{"timestamp":"2025-07-01T09:05:00.001Z"}'),
         ({"wind_speed": 3.0}, '{"wind_speed":3.0}'),
         ({"wind_speed": 0.1 + 0.2}, '{"wind_speed":0.30000000000000004}'),
+        ({"wind_speed": 0.0}, '{"wind_speed":0.0}'),
+        ({"wind_speed": -1.25e-4}, '{"wind_speed":-0.000125}'),
+        ({"wind_speed": 1e-5 / 3}, '{"wind_speed":0.0000033333333333333337}'),
+        ({"wind_speed": 1e7, "wind_direction": 1}, '{"wind_speed":10000000.0,"wind_direction":1}'),
         ({"wind_speed": math.nan}, '{"wind_speed":"NaN"}'),
         ({"wind_speed": -math.inf}, '{"wind_speed":"-Infinity"}'),
     ]

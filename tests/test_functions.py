@@ -22,14 +22,15 @@ def test_only_decimal_numerals_convert(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     readable = {"7": 7.0, " +.5 ": 0.5, "5.": 5.0, "-1.5E+2": -150.0, "\t8\n": 8.0, "007": 7.0}
     special = {"nan": math.nan, " NaN": math.nan, "-INF": -math.inf, "+Infinity": math.inf}
-    junk = [None, "", " ", "n/a", "<4", "3,5", "1d", "2f ", "0x1p3", "1e", ".", "-NaN", "1 2", "\x015"]
+    junk = [None, "", " ", "n/a", "<4", "3,5", "1e", ".", "1 2"]
+    junk += ["1d", "2f ", "0x1p3", "-NaN", "\x015"]
     cases = [*readable.items(), *special.items(), *((text, None) for text in junk)]
     check(spark, numbers.parse_number("v"), "string", cases)
 
 
 def test_only_exact_real_dates_convert(spark):
-    wrong = ["2015-02-29", "2016-2-9", "2016-02-09 ", "2016-02-09\n", "2016", "0000-01-01", "", None]
-    cases = [("2016-02-29", date(2016, 2, 29)), *((text, None) for text in wrong)]
+    wrong = ["2015-02-29", "2016-2-9", "2016-02-09 ", "2016-02-09\n", "2016", "0000-01-01", ""]
+    cases = [("2016-02-29", date(2016, 2, 29)), (None, None), *((text, None) for text in wrong)]
     check(spark, times.parse_date("v"), "string", cases)
 
 

@@ -69,7 +69,7 @@ def test_one_pair_among_thousands_of_points_decides(spark, distance, clusters):
 
 
 def test_a_station_spans_a_long_chain_of_renumberings(spark, as_if_huge):
-    moves = [{"site_num": str(n + step), "address": f"{n} Rd"} for n in range(99) for step in (1, 2)]
+    moves = [{"site_num": str(n + k), "address": f"{n} Rd"} for n in range(99) for k in (1, 2)]
     apart = [{"site_num": "x", "address": ""}, {"site_num": "y", "address": ""}]
     elsewhere = [{"county": "Other", "site_num": "5", "address": "1 Rd", "date_local": None}]
     groups = site_identity_groups(daily(spark, moves + apart + elsewhere))

@@ -36,8 +36,8 @@ def test_the_earliest_file_of_each_name_lands_unchanged(land, tmp_path):
     before = snapshot(drop)
 
     def landed(path):
-        content = before[path][0]
-        return path, path.split("/")[-1], "landed", len(content), hashlib.sha256(content).hexdigest()
+        name, content = path.split("/")[-1], before[path][0]
+        return path, name, "landed", len(content), hashlib.sha256(content).hexdigest()
 
     winners = ["z/a.csv", "b/t.csv", "_u.csv", "A.csv"]
     assert_same_rows(

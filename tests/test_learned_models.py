@@ -35,7 +35,8 @@ def test_forecasts_cover_every_held_out_site_day(spark, data_dir, tmp_path):
 
     rows = forecasts.toPandas()
     assert np.isfinite(rows.forecast).all()
-    errors = [np.mean((guess - rows.next_o3_aqi) ** 2) ** 0.5 for guess in (rows.forecast, rows.o3_aqi)]
+    guesses = (rows.forecast, rows.o3_aqi)
+    errors = [np.mean((guess - rows.next_o3_aqi) ** 2) ** 0.5 for guess in guesses]
     assert errors[0] <= 0.95 * errors[1]
     reported = spark.read.parquet(str(tmp_path / "quality"))
     assert_same_rows(reported, [(rows.next_o3_aqi.count(), *errors)])
@@ -134,12 +135,13 @@ def test_estimates_pool_violations_interpolate_and_stay_flat_outside(spark):
 
 def assert_good_clustering(sites: pd.DataFrame):
     means = sites[[f"avg_{aqi}" for aqi in AQI_COLUMNS]]
-    profile = ((means - means.mean()) / means.std(ddof=0)).where(means.nunique() > 1 + 0 * means, 0)
+    profile = (means - means.mean()) / means.std(ddof=0).where(means.nunique() > 1, math.inf)
     centres = profile.groupby(sites.cluster).mean()
     distances = np.linalg.norm(profile.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     assert list(centres.index) == list(range(len(centres)))
     assert len(centres) == min(4, len(profile.drop_duplicates()))
-    assert sites.distance.to_numpy() == pytest.approx(distances[sites.index, sites.cluster], abs=1e-9)
+    to_own_centre = distances[sites.index, sites.cluster]
+    assert sites.distance.to_numpy() == pytest.approx(to_own_centre, abs=1e-9)
     assert np.mean(sites.distance <= distances.min(axis=1) + 1e-9) >= 0.99
     if len(sites) >= 50:
         quarters = np.array_split(profile.sort_values("avg_no2_aqi").to_numpy(), 4)

@@ -1,4 +1,4 @@
-"""Stores, topics and the shared folder. No broker or database runs, so their options are checked."""
+"""Stores, topics and the shared folder. Of brokers and databases only the options are checked."""
 
 import math
 from types import SimpleNamespace
@@ -21,6 +21,21 @@ def test_a_stored_result_is_replaced_and_reads_back_equal(spark, tmp_path, prefi
     assert_same_table(store.replace(rows), rows)
 
 
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for location in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            Store.at(str(location)).replace(spark.range(1))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_an_append_does_not_commit_what_a_killed_job_staged(spark, tmp_path):
+    add_file(tmp_path / "_temporary/0/task_1_0000_m_000000", message_rows(["stale"]), MESSAGE)
+    store = Store.at(str(tmp_path))
+    store.append(table(spark, message_rows(["new"]), MESSAGE))
+    assert_same_rows(store.read(spark, MESSAGE).select("payload"), [(b"new",)])
+
+
 def test_mongodb_locations_address_collections_and_keep_credentials_out_of_sight():
     # A made-up user and password.
     store = Store.at("mongodb://reader:made-up@db.example/air").child("top_cities")
@@ -46,9 +61,10 @@ def test_kafka_locations_give_the_connector_its_options():
 
 
 def test_kafka_records_become_messages_with_unique_ids_and_go_back_keyless(spark):
+    record = {"offset": 7, "timestamp": at(), "key": b"k", "value": b"{}"}
     records = table(
         spark,
-        [{"partition": p, "offset": 7, "timestamp": at(), "key": b"k", "value": b"{}"} for p in (0, 1)],
+        [{**record, "partition": partition} for partition in (0, 1)],
         "key binary, value binary, partition int, offset bigint, timestamp timestamp",
     )
     messages = from_kafka(records)

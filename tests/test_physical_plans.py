@@ -50,7 +50,7 @@ SHUFFLES = {
 
 @pytest.fixture
 def plan_of(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": 10_000, "spark.sql.debug.maxToStringFields": 99})
+    configure({"spark.sql.maxMetadataStringLength": 9999, "spark.sql.debug.maxToStringFields": 99})
 
     def explain(rows):
         rows.explain()

@@ -12,7 +12,16 @@ from plumeline.reports.publishing import REPORTS, Report
 from plumeline.schemas import DAILY, MESSAGE, RAW_COLUMNS, TABLES
 from plumeline.sources.datasets import table_path
 from plumeline.sqltext import load_sql
-from tests.builders import add_file, at, csv_text, daily_rows, day, message_rows, raw_rows, write_files
+from tests.builders import (
+    add_file,
+    at,
+    csv_text,
+    daily_rows,
+    day,
+    message_rows,
+    raw_rows,
+    write_files,
+)
 from tests.compare import assert_same_rows, assert_same_table, run_sql
 
 NAMES = [report.name for report in REPORTS]
@@ -108,7 +117,8 @@ def test_one_live_route_can_be_restarted_while_the_others_run(spark, tmp_path):
     def stored_rows():
         for query in running.values():
             query.processAllAvailable()
-        return {row.route: row.row_count for row in live_path.route_totals(spark, locations[2]).collect()}
+        totals = live_path.route_totals(spark, locations[2])
+        return dict(totals.select("route", "row_count").collect())
 
     send(1)
     running = live_path.start_live_path(spark, *locations, every="100 milliseconds")

@@ -28,7 +28,8 @@ def test_every_file_is_read_by_its_own_header(spark, tmp_path):
 
 
 def test_only_the_file_name_decides_what_is_read(spark, tmp_path):
-    wanted = ["_a.csv", ".git/a.csv", "_tmp/a.csv", "a b+%20[1]:é*.csv", "state=X/a.csv", "d.csv/a.csv"]
+    wanted = ["_a.csv", ".git/a.csv", "_tmp/a.csv", "state=X/a.csv", "d.csv/a.csv"]
+    wanted += ["a b+%20[1]:é*.csv"]
     ignored = [".a.csv", "a.csv.tmp", "a.CSV", "notes.txt"]
     files = dict.fromkeys(wanted + ignored, "State\nS\n") | {"empty.csv": "", "head.csv": "State"}
     assert_same_rows(read(spark, tmp_path / "my drop%", files), [(p, "S", None) for p in wanted])

@@ -75,9 +75,9 @@ def test_tied_peak_hours_go_to_the_earliest_and_null_can_win(spark):
 
 def test_volatility_is_the_mean_of_the_defined_deviations(spark):
     values = [("X", 1), ("X", 3), ("X", 5), ("Y", 9), ("Z", None)]
-    ranked = history.city_volatility_rank(daily(spark, [{"city": c, "no2_aqi": v} for c, v in values]))
+    rows = daily(spark, [{"city": city, "no2_aqi": aqi} for city, aqi in values])
     assert_same_rows(
-        ranked.select("city", "avg_stddev_no2", "rank_no2"),
+        history.city_volatility_rank(rows).select("city", "avg_stddev_no2", "rank_no2"),
         [("X", (math.sqrt(2) + 2) / 2, 1), ("Y", None, 2)],
     )
 

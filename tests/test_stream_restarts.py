@@ -205,7 +205,8 @@ def test_the_subscriber_joins_an_empty_topic_and_outlives_expired_messages(spark
     unread.unlink()
     stream.deliver(message_rows(["last"], 9))
     stream.run()
-    assert_same_rows(spark.read.parquet(stream.output).select("message_text"), [("first",), ("last",)])
+    stored = spark.read.parquet(stream.output)
+    assert_same_rows(stored.select("message_text"), [("first",), ("last",)])
 
 
 def observed(hours, **values):

@@ -5,9 +5,11 @@ from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plumeline.operators.relational import small_table
 from plumeline.sources.tables import PartitionedTable
+from tests.builders import add_file
 from tests.compare import assert_same_rows
 
 SCHEMA = "on date, k string, v int"
@@ -77,6 +79,14 @@ def test_a_stop_between_removing_and_moving_in_loses_no_row(stored, monkeypatch)
     assert_same_rows(stored.read({2020}), [(A, "a", 10), (A, "later", 7), (A, None, 2)])
 
 
+def test_the_first_write_ignores_what_a_killed_one_staged(spark, tmp_path):
+    staged = tmp_path / "_temporary/0/task_1_0000_m_000000/year=2020"
+    add_file(staged, [{"on": A, "k": "a", "v": 0}], StructType.fromDDL(SCHEMA))
+    table = PartitionedTable(spark, str(tmp_path), SCHEMA, "year", F.year("on"))
+    upsert(table, *START)
+    assert_same_rows(table.read(), START)
+
+
 def test_replacing_the_table_ignores_the_session_overwrite_mode(stored, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     stored.replace(small_table(stored.spark, START[:1], SCHEMA))
