@@ -16,6 +16,7 @@ from plumeline.counters import grow_only
 from plumeline.models import aqi_imputation, ozone_forecast, site_types, trends, weather
 from plumeline.plans import batch_path, live_path, report_suite
 from plumeline.quality import coverage, drift, stations
+from plumeline.quality import feed as feed_quality
 from plumeline.quality import readings as quality
 from plumeline.reports import estimates, exceedances, history, patterns, places, smog
 from plumeline.reports.publishing import REPORTS, Report
@@ -86,6 +87,7 @@ ANALYSES = (
     places.place_rollup,
     places.county_aqi_category_days,
     patterns.peak_hour_profile,
+    patterns.weekend_effect,
     patterns.year_over_year_change,
     patterns.pollutant_correlations,
     patterns.site_slopes,
@@ -104,6 +106,9 @@ ANALYSES = (
     coverage.site_completeness,
     coverage.fill_short_gaps,
     coverage.location_coverage,
+    coverage.site_redundancy,
+    feed_quality.polling_efficiency,
+    feed_quality.late_message_losses,
     stations.site_identity_groups,
     drift.drifting_sensors,
     trends.robust_state_trend,

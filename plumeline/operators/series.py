@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.columns import all_present
+from plumeline.functions.numbers import finite
+from plumeline.schemas import POLLUTANTS
 
 
 def daily_maximum(daily: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
@@ -21,6 +23,15 @@ def daily_maximum(daily: DataFrame, keys: Sequence[str], value: Column, name: st
     )
 
 
+def daily_aqis(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and day, each pollutant's greatest finite AQI in a column named after it."""
+    return (
+        daily.where(all_present(*keys, "date_local"))
+        .groupBy(*keys, "date_local")
+        .agg(*(F.max(finite(f"{p}_aqi")).alias(p) for p in POLLUTANTS))
+    )
+
+
 def number_runs(
     series: DataFrame,
     keys: Sequence[str],

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.columns import all_present
 from plumeline.functions.numbers import finite
-from plumeline.operators.relational import join_all
+from plumeline.functions.statistics import correlation
+from plumeline.operators.relational import join_all, join_summary
 from plumeline.operators.series import daily_maximum
 from plumeline.schemas import CITY, SITE, SITE_DAY
 
@@ -80,6 +81,33 @@ def fill_short_gaps(daily: DataFrame, measure: str = "no2_aqi", max_gap_days: in
     )
 
 
+def site_redundancy(daily: DataFrame, pollutant: str = "no2", min_days: int = 30) -> DataFrame:
+    """How closely each site's AQI follows the mean of its county's other sites on the same days.
+
+    A site that the others predict well adds little to the network. Their mean is the county's sum
+    less the site's own value, so no two sites are ever paired.
+    """
+    aqi, county_day = F.col("aqi"), ["state", "county", "date_local"]
+    days = daily_maximum(daily, SITE, finite(f"{pollutant}_aqi"), "aqi")
+    counties = (
+        days.groupBy(*county_day)
+        .agg(F.sum(aqi).alias("total"), F.count("*").alias("sites"))
+        .where(F.col("sites") > 1)
+    )
+    others = (F.col("total") - aqi) / (F.col("sites") - 1)
+    return (
+        join_summary(days, counties, county_day)
+        .groupBy(*SITE)
+        .agg(
+            F.count("*").alias("shared_days"),
+            correlation(aqi, others).alias("correlation"),
+            F.avg(aqi - others).alias("bias"),
+            F.avg(F.abs(aqi - others)).alias("mean_difference"),
+        )
+        .where(F.col("shared_days") >= min_days)
+    )
+
+
 def location_coverage(locations: DataFrame, observations: DataFrame) -> DataFrame:
     """Every place that is polled or heard from, as `reporting`, `silent` or `unlisted`."""
     listed = (

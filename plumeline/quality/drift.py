@@ -37,6 +37,7 @@ def drifting_sensors(
     min_months: int = 12,
     min_score: float = 4.5,
     min_drift: float = 0.25,
+    min_drift_per_year: float = 0.1,
 ) -> DataFrame:
     """One row per site that drifts, with an estimate of when it began.
 
@@ -44,7 +45,8 @@ def drifting_sensors(
     site's last month. `drift_per_year` and `total_drift` are relative: 0.3 means reading 30 percent
     high against comparable sites, and -0.3 reading 30 percent low. `score` is the slope in standard
     errors. A site is listed if it was seen for `min_months`, scores at least `min_score`, and has
-    drifted by a factor of `1 + min_drift` in either direction.
+    drifted by a factor of `1 + min_drift` in either direction. It must also have done so at
+    `min_drift_per_year` or faster, since the air itself changes by a few percent a year.
     """
     fits = _fit_onsets(site_departures(daily, pollutant), min_months)
     best_jump = F.max("jump_explains").over(Window.partitionBy(*SITE))
@@ -57,6 +59,7 @@ def drifting_sensors(
     return best.where(
         (score >= min_score)
         & (F.abs(change) >= math.log1p(min_drift))
+        & (F.abs(12 * F.col("slope")) >= math.log1p(min_drift_per_year))
         & (F.col("slope_explains") >= SLOPE_AGAINST_JUMP * F.col("best_jump"))
     ).select(
         *SITE,

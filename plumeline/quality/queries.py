@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumeline.quality import coverage, drift, readings, stations
+from plumeline.quality import coverage, drift, feed, readings, stations
 from plumeline.scratch import scratch_folder
 from plumeline.sources.datasets import read_history, read_table, table_path
 
@@ -44,6 +44,21 @@ def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.location_coverage(locations, read_table(spark, data_dir, "observations"))
 
 
+def site_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the other sites of its county predict each site's NO2 AQI."""
+    return coverage.site_redundancy(read_history(spark, data_dir))
+
+
+def polling_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each city's messages brought anything new."""
+    return feed.polling_efficiency(read_table(spark, data_dir, "observations"))
+
+
+def late_message_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each state's messages the window job would drop, for several delays."""
+    return feed.late_message_losses(read_table(spark, data_dir, "observations"))
+
+
 def site_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses of each site with the periods in which they held."""
     source = table_path(data_dir, "daily_history")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.air import in_named_city, overall_aqi
 from plumeline.functions.arrays import nearest_rank
-from plumeline.functions.columns import all_present, any_of
+from plumeline.functions.columns import any_of
 from plumeline.functions.numbers import finite, is_finite
 from plumeline.operators.relational import by_pollutant
-from plumeline.operators.series import daily_maximum, number_runs
+from plumeline.operators.series import daily_aqis, daily_maximum, number_runs
 from plumeline.schemas import AQI_COLUMNS, CITY, POLLUTANTS, SITE, SITE_DAY, UNHEALTHY_AQI
 
 
@@ -103,9 +103,7 @@ def seasonal_anomalies(daily: DataFrame, fence: float = 3.0, min_days: int = 20)
     most 31 days for each year, so its days are handled as one array.
     """
     months = (
-        daily.where(all_present(*SITE_DAY))
-        .groupBy(*SITE_DAY)
-        .agg(*(F.max(finite(f"{p}_aqi")).alias(p) for p in POLLUTANTS))
+        daily_aqis(daily, SITE)
         .groupBy(*SITE, F.month("date_local"))
         .agg(F.collect_list(F.struct("date_local", *POLLUTANTS)).alias("days"))
     )

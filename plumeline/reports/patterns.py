@@ -1,4 +1,4 @@
-"""How pollution moves with the hour, the year, the other pollutants and the wind."""
+"""How pollution moves with the hour, the week, the year, the other pollutants and the wind."""
 
 from itertools import combinations
 
@@ -11,6 +11,7 @@ from plumeline.functions.numbers import finite, finite_mean, is_clock_hour, is_f
 from plumeline.functions.statistics import correlation, slope
 from plumeline.functions.times import season_of
 from plumeline.operators.relational import aggregate_by_pollutant, by_pollutant, one_per_key
+from plumeline.operators.series import daily_aqis
 from plumeline.schemas import CITY, CITY_READING, POLLUTANTS, SITE, SITE_DAY
 
 
@@ -40,6 +41,34 @@ def peak_hour_profile(daily: DataFrame) -> DataFrame:
     )
 
 
+def weekend_effect(daily: DataFrame) -> DataFrame:
+    """Per state and pollutant, the weekend's AQI against that of the working days before it.
+
+    A drop points to traffic as the source. Only weeks in which a site measured both are compared,
+    so neither the season nor the mix of sites can pose as an effect.
+    """
+    weekday = F.weekday("date_local")
+    weeks = aggregate_by_pollutant(
+        daily_aqis(daily, SITE),
+        [*SITE, F.date_sub("date_local", weekday).alias("monday")],
+        lambda p: {
+            "workdays": F.avg(F.when(weekday < 5, F.col(p))),
+            "weekend": F.avg(F.when(weekday >= 5, F.col(p))),
+        },
+    )
+    workdays, weekend = F.avg("workdays"), F.avg("weekend")
+    return (
+        weeks.where(all_present("workdays", "weekend"))
+        .groupBy("state", "pollutant")
+        .agg(
+            F.count("*").alias("site_weeks"),
+            workdays.alias("workday_aqi"),
+            weekend.alias("weekend_aqi"),
+            F.try_divide(100 * (weekend - workdays), workdays).alias("change_pct"),
+        )
+    )
+
+
 def year_over_year_change(daily: DataFrame) -> DataFrame:
     """Each state's monthly mean AQIs against those of the same month exactly one year before."""
     months = aggregate_by_pollutant(

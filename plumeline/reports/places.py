@@ -14,6 +14,7 @@ from plumeline.functions.numbers import finite, finite_mean, is_finite
 from plumeline.functions.times import in_annual_range
 from plumeline.operators.ordered import rank_descending
 from plumeline.operators.relational import aggregate_by_pollutant, one_per_key, top_per_group
+from plumeline.operators.series import daily_aqis
 from plumeline.schemas import AQI_COLUMNS, CITY, POLLUTANTS, SITE, SITE_DAY
 
 # The highest AQI of each category.
@@ -149,9 +150,7 @@ def county_aqi_category_days(daily: DataFrame) -> DataFrame:
     aqi = F.col("aqi")
     leader = F.coalesce(*(F.when(F.col(p) == aqi, p) for p in POLLUTANTS))
     days = (
-        daily.where(all_present("state", "county", "date_local"))
-        .groupBy("state", "county", "date_local")
-        .agg(*(F.max(finite(f"{p}_aqi")).alias(p) for p in POLLUTANTS))
+        daily_aqis(daily, ["state", "county"])
         .withColumn("aqi", F.greatest(*POLLUTANTS))
         .where(aqi.isNotNull())
         .withColumns({"category": aqi_category(aqi), "leader": leader})

@@ -102,6 +102,11 @@ def peak_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.peak_hour_profile(read_history(spark, data_dir))
 
 
+def weekend_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much cleaner or dirtier each state's air is at weekends, for every pollutant."""
+    return patterns.weekend_effect(read_history(spark, data_dir))
+
+
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's monthly AQIs against the same month a year before."""
     return patterns.year_over_year_change(read_history(spark, data_dir))

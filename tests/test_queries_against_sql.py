@@ -27,13 +27,16 @@ STATEMENTS = {
     "plans/report_sizes": plans.report_suite,
     "plans/route_totals": plans.live_fan_out,
     "quality/fill_short_gaps": quality.fill_short_gaps,
+    "quality/late_message_losses": quality.late_message_losses,
     "quality/location_coverage": quality.location_coverage,
     "quality/one_per_site_day": quality.one_per_site_day,
+    "quality/polling_efficiency": quality.polling_efficiency,
     "quality/raw_column_profile": quality.raw_column_profile,
     "quality/rule_counts": quality.measure_rule_checks,
     "quality/site_address_history": quality.site_address_history,
     "quality/site_completeness": quality.site_completeness,
     "quality/site_identity_groups": quality.site_identity_groups,
+    "quality/site_redundancy": quality.site_redundancy,
     "quality/stuck_sensor_runs": quality.stuck_sensor_runs,
     "reports/city_volatility_rank": reports.city_volatility_rank,
     "reports/county_aqi_category_days": reports.county_aqi_category_days,
@@ -61,6 +64,7 @@ STATEMENTS = {
     "reports/top_cities": reports.top_cities,
     "reports/top_cities_full_key": reports.top_cities_full_key,
     "reports/unhealthy_readings_by_county": reports.join_pollutant_reports,
+    "reports/weekend_effect": reports.weekend_effect,
     "reports/winter_city_rank": reports.winter_city_rank,
     "reports/winter_combined_aqi": reports.winter_combined_aqi,
     "reports/year_over_year_change": reports.year_over_year_change,

@@ -9,6 +9,7 @@ from plumeline.cleaning.deliveries import replace_site_days
 from plumeline.quality.stations import site_identity_groups
 from plumeline.reports.smog import smog_regions
 from plumeline.schemas import MEASURE_COLUMNS
+from plumeline.scratch import materialize
 from plumeline.settings import BROADCAST_ROWS
 from plumeline.streaming import alerts
 
@@ -42,9 +43,9 @@ def final_plan(rows, capsys) -> str:
 
 
 def numbered(spark, **columns):
-    return spark.range(ROWS, numPartitions=8).select(
-        *(F.expr(value).alias(name) for name, value in columns.items())
-    )
+    """Rows made from their `id`. They are stored, or Spark would fold the constant keys away."""
+    values = [F.expr(value).alias(name) for name, value in columns.items()]
+    return materialize(spark.range(ROWS, numPartitions=8).select(*values))
 
 
 def sites(spark, site_num):

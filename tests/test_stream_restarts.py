@@ -7,18 +7,20 @@ commit.
 import random
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from plumeline.quality.feed import late_message_losses
 from plumeline.schemas import FEED_RECORD, MESSAGE, OBSERVATION, TABLES
 from plumeline.sources.datasets import table_path
 from plumeline.sources.topics import FolderTopic, published_text
 from plumeline.sqltext import load_sql
 from plumeline.streaming import alerts, codec, feed, queries, readings, sessions, spikes, windows
 from plumeline.streaming.running import await_all
-from tests.builders import add_file, at, day, message_rows
+from tests.builders import add_file, at, day, message_rows, table
 from tests.compare import assert_same_rows, assert_same_table, run_sql
 
 
@@ -178,6 +180,21 @@ def test_a_window_is_emitted_once_and_only_a_closed_one_drops_messages(spark, tm
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_predicted_losses_are_what_the_window_job_drops(spark, tmp_path):
+    draw = random.Random(2)
+    runs = [
+        [{"received_at": at(h), "observed_at": at(h, -draw.randrange(120))} for _ in range(40)]
+        for h in range(3)
+    ]
+    stream = Stream(spark, tmp_path, windows.start_window_averages, MESSAGE)
+    for rows in [*runs, [{"observed_at": at(99)}]]:
+        texts = [f'{{"timestamp": "{row["observed_at"].isoformat()}"}}' for row in rows]
+        stream.deliver(message_rows(texts), delay="30 minutes")
+    counted = sum(row.messages for row in spark.read.parquet(stream.output).collect())
+    predicted = late_message_losses(table(spark, chain(*runs), OBSERVATION), [30]).first()
+    assert 0 < predicted.dropped == predicted.messages - counted
+
+
 def test_the_subscriber_skips_the_backlog_once_and_keeps_text_as_it_is(spark, tmp_path):
     stream = Stream(spark, tmp_path, feed.start_subscriber, MESSAGE)
     stream.deliver(message_rows(["backlog"]))
