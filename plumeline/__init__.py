@@ -6,6 +6,6 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The few functions that run in Python workers travel with their tasks, so executors need only
-# numpy and pyarrow and not this package.
+# The few functions that run in Python workers travel with their tasks, so executors need numpy,
+# pandas and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

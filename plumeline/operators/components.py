@@ -40,17 +40,6 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return labelled
 
 
-def least_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each node below `count`, the least node that the links `first[i]`-`second[i]` reach."""
-    root = np.arange(count)
-    while (apart := root[first] != root[second]).any():
-        first, second = root[first[apart]], root[second[apart]]
-        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
-        while not np.array_equal(above := root[root], root):
-            root = above
-    return root
-
-
 def _merge_passes(links: DataFrame) -> Iterator[DataFrame]:
     """For each pass, the table from `node` to the `root` that stands for it in the next."""
     capacity = MERGE_EDGES.get(links.sparkSession)
@@ -90,5 +79,16 @@ def _name_roots(links: pa.Table) -> pa.RecordBatch:
     nodes = pc.unique(pa.chunked_array(links["node"].chunks + links["other"].chunks)).sort()
     first, second = (pc.index_in(links[end], nodes).to_numpy() for end in ("node", "other"))
     return pa.record_batch(
-        {"node": nodes, "root": nodes.take(least_connected(len(nodes), first, second))}
+        {"node": nodes, "root": nodes.take(_least_connected(len(nodes), first, second))}
     )
+
+
+def _least_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each node below `count`, the least node that the links `first[i]`-`second[i]` reach."""
+    root = np.arange(count)
+    while (apart := root[first] != root[second]).any():
+        first, second = root[first[apart]], root[second[apart]]
+        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
+        while not np.array_equal(above := root[root], root):
+            root = above
+    return root

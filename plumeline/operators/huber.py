@@ -23,6 +23,8 @@ DAMPINGS = (1.0, 0.2, 0.04, 0.005, 1e-7)
 TOLERANCE = 1e-11
 MAX_PASSES = 200
 
+_TRIAL = ("damping", "centre", "level", "slope", "loss_before")
+
 
 def huber_lines(
     rows: DataFrame, keys: Sequence[str], x: Column, y: Column, delta: float
@@ -35,28 +37,32 @@ def huber_lines(
     points = materialize(
         rows.groupBy(*keys, x.cast("double").alias("x"), y.alias("y")).agg(F.count("*").alias("n"))
     )
-    trials = materialize(_flat_lines(points, keys))
-    finished = []
+    sums, is_settled = _trial_sums(delta), _is_settled()
+    next_lines = F.inline(F.array(*map(_moved_line, DAMPINGS)))
+
+    trials, settled = materialize(_flat_lines(points, keys)), []
     for _ in range(MAX_PASSES):
         trial_count = trials.count()
-        if finished and not trial_count:
-            return union_all(finished)
-        tried = points.join(broadcast_if_small(trials, trial_count), list(keys))
-        scored = materialize(_best_trial(tried, keys, delta))
-        finished.append(
-            scored.where(_is_settled()).select(
+        if settled and not trial_count:
+            return union_all(settled).select(
                 *keys,
                 "n_rows",
                 (F.col("level") - F.col("slope") * F.col("centre")).alias("intercept"),
                 "slope",
                 (F.col("loss") / F.col("n_rows")).alias("mean_loss"),
             )
+        best = materialize(
+            points.join(broadcast_if_small(trials, trial_count), list(keys))
+            .groupBy(*keys, *_TRIAL)
+            .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+            .groupBy(*keys)
+            .agg(F.min(F.struct(*sums, *_TRIAL)).alias("least_loss"))
+            .select(*keys, "least_loss.*")
+            .withColumn("is_settled", is_settled)
         )
-        trials = scored.where(~_is_settled()).select(
-            *keys,
-            "centre",
-            F.col("loss").alias("loss_before"),
-            F.inline(F.array(*map(_moved_line, DAMPINGS))),
+        settled.append(best.where("is_settled"))
+        trials = best.where(~F.col("is_settled")).select(
+            *keys, "centre", F.col("loss").alias("loss_before"), next_lines
         )
     raise NotConvergedError(f"the Huber fit did not settle in {MAX_PASSES} passes")
 
@@ -83,8 +89,8 @@ def _flat_lines(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _best_trial(tried: DataFrame, keys: Sequence[str], delta: float) -> DataFrame:
-    """Each group's trial line with the least loss, with the sums that give the next steps."""
+def _trial_sums(delta: float) -> dict[str, Column]:
+    """What a point adds to a trial line's loss, which comes first, its gradient and curvature."""
     n, offset = F.col("n"), F.col("x") - F.col("centre")
     residual = F.col("y") - F.col("level") - F.col("slope") * offset
     is_near = F.abs(residual) <= delta
@@ -92,21 +98,13 @@ def _best_trial(tried: DataFrame, keys: Sequence[str], delta: float) -> DataFram
     powers = (F.lit(1.0), offset, offset * offset)
     near = F.when(is_near, n).otherwise(0)
     far = F.when(is_near, 0.0).otherwise(n * F.try_divide(pull, residual))
-    sums = {
+    return {
         "loss": n * pull * (residual - pull / 2),
         "n_rows": n,
         **{f"pull{k}": n * pull * powers[k] for k in range(2)},
         **{f"near{k}": near * powers[k] for k in range(3)},
         **{f"far{k}": far * powers[k] for k in range(3)},
     }
-    line = ["damping", "centre", "level", "slope", "loss_before"]
-    return (
-        tried.groupBy(*keys, *line)
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-        .groupBy(*keys)
-        .agg(F.min(F.struct(*sums, *line)).alias("best"))
-        .select(*keys, "best.*")
-    )
 
 
 def _step(damping: float) -> tuple[Column, Column]:

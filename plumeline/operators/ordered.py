@@ -20,7 +20,7 @@ from plumeline.functions.arrays import count_at_most
 from plumeline.functions.columns import ascending, sort_key
 from plumeline.operators.relational import broadcast_if_small, join_null_safe
 from plumeline.scratch import materialize
-from plumeline.settings import SLICE_ROWS, shuffle_width
+from plumeline.settings import SLICE_ROWS
 
 PROBES_PER_SLICE = 256
 MAX_PROBES = 1 << 20
@@ -156,7 +156,7 @@ def _find_cuts(rows: DataFrame, order: Sequence[str], overlap: int = 0) -> _Cuts
     stride = PROBES_PER_SLICE + 16 * overlap
     slices = min(
         row_count // SLICE_ROWS.get(spark),
-        shuffle_width(spark),
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
         MAX_PROBES // stride,
     )
     if slices < 2:

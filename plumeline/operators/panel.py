@@ -1,23 +1,24 @@
 """Period effects in a panel whose units come and go: value = unit effect + period effect.
 
-A unit's effect is its mean once the period effects are known. Substituting that leaves normal
-equations in the periods alone, to which every unit adds a share. Tasks sum those shares, and only
-the periods-by-periods system is solved in one place, however many units there are.
+A unit's effect is its mean once the period effects are known. Substituting that leaves one equation
+per period, however many units there are, and conjugate gradients solve those. Their matrix says how
+far each two periods share units. Tasks sum it in one pass if the periods are few. Otherwise it is
+never formed, and every product with it is a pass over the cells.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumeline.operators.components import least_connected
-from plumeline.operators.relational import small_table
+from plumeline.errors import NotConvergedError
+from plumeline.operators.relational import broadcast_if_small, small_table
+from plumeline.settings import MATRIX_PERIODS
 
-# Two hundred years of months, for a system of 46 MB.
-MAX_PERIODS = 2400
+TOLERANCE = 1e-13
 
 _EFFECTS = "period int, units bigint, raw_mean double, effect double"
 
@@ -25,57 +26,83 @@ _EFFECTS = "period int, units bigint, raw_mean double, effect double"
 def period_effects(cells: DataFrame, unit: Sequence[str]) -> DataFrame:
     """For each `period`: its number of `units`, their `raw_mean` and its least-squares `effect`.
 
-    `cells` has one finite `value` per unit and whole-numbered `period`, and is read twice. Effects
-    are determined only up to a constant for each group of periods that units connect. It is chosen
-    so that the group's effects and raw means, weighted by units, have the same sum.
+    `cells` has one finite `value` per unit and `period`, a month or year by number, and is read
+    several times. Effects are determined only up to a constant for each group of periods that units
+    connect. It is such that the group's effects and raw means, weighted by units, have one sum.
     """
-    summary = (
-        cells.groupBy("period")
-        .agg(F.count("*"), F.avg("value"))
-        .orderBy("period")
-        .take(MAX_PERIODS + 1)
-    )
-    if len(summary) > MAX_PERIODS:
-        raise ValueError(f"the panel has more than {MAX_PERIODS} periods; check its dates")
+    spark, summary = cells.sparkSession, _by_period(cells, unit)
     if not summary:
-        return small_table(cells.sparkSession, [], _EFFECTS)
-    periods, units, raw_means = map(np.array, zip(*summary))
+        return small_table(spark, [], _EFFECTS)
+    periods, units, raw_means, departures = map(np.array, zip(*summary))
+
+    if len(periods) <= MATRIX_PERIODS.get(spark):
+        multiply = (np.diag(units) - _overlaps(cells, unit, periods)).dot
+    else:
+        multiply = partial(_multiply_over_cells, cells, unit, periods)
+    effects = _solve(multiply, departures, raw_means, units)
+    rows = [(*row[:3], effect) for row, effect in zip(summary, effects.tolist())]
+    return small_table(spark, rows, _EFFECTS)
+
+
+def _by_period(cells: DataFrame, unit: Sequence[str]) -> list[tuple]:
+    """Each period with its count, its mean, and the sum of its values less their units' means."""
+    departure = F.col("value") - F.avg("value").over(Window.partitionBy(*unit))
+    periods = cells.withColumn("departure", departure).groupBy("period")
+    return sorted(periods.agg(F.count("*"), F.avg("value"), F.sum("departure")).collect())
+
+
+def _multiply_over_cells(
+    cells: DataFrame, unit: Sequence[str], periods: np.ndarray, effects: np.ndarray
+) -> np.ndarray:
+    values = small_table(cells.sparkSession, [*zip(periods, effects)], "period int, value double")
+    implied = cells.drop("value").join(broadcast_if_small(values, len(periods)), "period")
+    return np.array([row[-1] for row in _by_period(implied, unit)])
 
-    shares = (
+
+def _overlaps(cells: DataFrame, unit: Sequence[str], periods: np.ndarray) -> np.ndarray:
+    """For each two periods, the sum of 1 / its number of periods over the units that have both."""
+    entries = (
         cells.groupBy(*unit)
-        .agg(F.collect_list(F.struct("period", "value")).alias("cells"))
-        .select("cells")
-        .mapInArrow(partial(_sum_shares, periods), "position bigint, share double")
+        .agg(F.collect_list("period").alias("periods"))
+        .select("periods")
+        .mapInArrow(partial(_sum_overlaps, periods), "position bigint, overlap double")
         .groupBy("position")
-        .agg(F.sum("share").alias("share"))
+        .agg(F.sum("overlap").alias("overlap"))
         .toArrow()
     )
-    sums = np.zeros((len(periods), len(periods) + 1))
-    sums.flat[shares["position"].to_numpy()] = shares["share"].to_numpy()
-    overlap, deviations = sums[:, :-1], sums[:, -1]
-
-    group = least_connected(len(periods), *overlap.nonzero())
-    weighted = (group[:, None] == group) * units
-    anchor = units[:, None] * weighted / weighted.sum(axis=1, keepdims=True)
-    effects = np.linalg.solve(np.diag(units) - overlap + anchor, deviations + anchor @ raw_means)
-    rows = [(*row, effect) for row, effect in zip(summary, effects.tolist())]
-    return small_table(cells.sparkSession, rows, _EFFECTS)
-
-
-def _sum_shares(periods: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The non-zero entries of one task's share: period overlaps, then the right-hand side."""
-    sums = np.zeros((len(periods), len(periods) + 1))
-    for batch in batches:
-        owner = batch["cells"].value_parent_indices().to_numpy()
-        cells = batch["cells"].flatten()
-        period = np.searchsorted(periods, cells.field("period").to_numpy())
-        value = cells.field("value").to_numpy()
-
-        sizes = np.bincount(owner)
-        present = np.zeros((batch.num_rows, len(periods)))
-        present[owner, period] = 1
-        deviation = value - (np.bincount(owner, value) / sizes)[owner]
-        sums[:, :-1] += present.T @ (present / sizes[:, None])
-        sums[:, -1] += np.bincount(period, deviation, len(periods))
-    positions = np.flatnonzero(sums)
-    yield pa.record_batch({"position": positions, "share": sums.flat[positions]})
+    matrix = np.zeros((len(periods), len(periods)))
+    matrix.flat[entries["position"].to_numpy()] = entries["overlap"].to_numpy()
+    return matrix
+
+
+def _sum_overlaps(
+    periods: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    matrix = np.zeros((len(periods), len(periods)))
+    for units in (batch["periods"] for batch in batches):
+        present = np.zeros((len(units), len(periods)))
+        present[units.value_parent_indices(), np.searchsorted(periods, units.flatten())] = 1
+        matrix += present.T @ (present / present.sum(axis=1, keepdims=True))
+    positions = np.flatnonzero(matrix)
+    yield pa.record_batch({"position": positions, "overlap": matrix.flat[positions]})
+
+
+def _solve(
+    multiply: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    start: np.ndarray,
+    units: np.ndarray,
+) -> np.ndarray:
+    """Conjugate gradients, preconditioned by `units`. No such step moves a group's weighted sum."""
+    solution, residual = start, target - multiply(start)
+    direction, error = residual / units, residual @ (residual / units)
+    negligible = TOLERANCE**2 * (start @ (units * start) + target @ (target / units))
+    for _ in range(100 + 10 * len(start)):
+        if error <= negligible:
+            return solution
+        change = multiply(direction)
+        step = error / (direction @ change)
+        solution, residual = solution + step * direction, residual - step * change
+        error, previous_error = residual @ (residual / units), error
+        direction = residual / units + error / previous_error * direction
+    raise NotConvergedError("the period effects did not settle")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from plumeline.functions.columns import all_present
 from plumeline.functions.numbers import is_finite
 from plumeline.functions.times import month_number, month_start
-from plumeline.operators.panel import MAX_PERIODS, period_effects
-from plumeline.operators.relational import broadcast_if_small, join_summary, one_per_key
+from plumeline.operators.panel import period_effects
+from plumeline.operators.relational import join_summary, one_per_key
 from plumeline.schemas import SITE, SITE_DAY
 from plumeline.scratch import materialize
 
@@ -89,7 +89,7 @@ def site_departures(daily: DataFrame, pollutant: str) -> DataFrame:
     above_network = F.col("value") - F.col("effect")
     unusual = F.col("unusual")
     peers = (F.col("state_sum") - unusual) / (F.col("state_sites") - 1 + PEER_PRIOR)
-    own = months.join(broadcast_if_small(network, MAX_PERIODS), "period").withColumn(
+    own = months.join(network, "period").withColumn(
         "unusual", above_network - F.avg(above_network).over(Window.partitionBy(*SITE))
     )
     states = own.groupBy("state", "period").agg(

@@ -19,6 +19,10 @@ SESSION_SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Every stream runs in a session of its own. Sharing one class loader and a larger cache lets
+    # the many short jobs of a local session reuse their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -28,7 +28,5 @@ BROADCAST_ROWS = Limit("spark.plumeline.maxBroadcastRows", 100_000)
 # A task merges at most this many graph edges at a time.
 MERGE_EDGES = Limit("spark.plumeline.maxMergeEdges", 1_000_000)
 
-
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that the session is set up to spread a stage over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+# A matrix of periods by periods is formed only for at most this many, which makes 11 MB.
+MATRIX_PERIODS = Limit("spark.plumeline.maxMatrixPeriods", 1200)

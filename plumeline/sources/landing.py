@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from plumeline.operators.ordered import running_total
 from plumeline.operators.relational import small_table
 from plumeline.scratch import materialize
-from plumeline.settings import shuffle_width
 from plumeline.sources.listing import file_name, files_below, is_visible_csv, list_files
 from plumeline.sources.paths import StoragePath
 from plumeline.sources.stores import Store
@@ -50,9 +49,10 @@ def land_files(
     raw_folder.make_folder()
     copy = partial(_copy_files, StoragePath(spark, drop).uri(), raw_folder.uri())
     pending = landing_log(spark, log).where(F.col("outcome") == "pending")
+    tasks = min(files_per_batch, spark.sparkContext.defaultParallelism)
     for batch in _batches(pending.select("file_path", "file_name"), files_per_batch):
-        spread = batch.repartition(min(files_per_batch, shuffle_width(spark)), "file_path")
-        Store.at(log).child("receipts").append(spread.mapInArrow(copy, _LOG_SCHEMAS["receipts"]))
+        receipts = batch.repartition(tasks, "file_path").mapInArrow(copy, _LOG_SCHEMAS["receipts"])
+        Store.at(log).child("receipts").append(receipts)
     return landing_log(spark, log)
 
 

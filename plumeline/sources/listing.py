@@ -13,7 +13,6 @@ from pyarrow.fs import FileSelector, FileSystem, FileType, SubTreeFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.settings import shuffle_width
 from plumeline.sources.paths import StoragePath
 
 _ENTRY = "file_path string, is_folder boolean, size_bytes bigint, modified_micros bigint"
@@ -29,14 +28,15 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         raise FileNotFoundError(folder)
     one_level = partial(_open_folders, root.uri(), False)
     all_levels = partial(_open_folders, root.uri(), True)
+    tasks = spark.sparkContext.defaultParallelism
     top = spark.range(1, numPartitions=1).select(
         F.lit("").alias("file_path"), F.lit(True).alias("is_folder")
     )
     return (
         top.mapInArrow(one_level, _ENTRY)
-        .repartition(shuffle_width(spark), "file_path")
+        .repartition(tasks, "file_path")
         .mapInArrow(one_level, _ENTRY)
-        .repartition(shuffle_width(spark), "file_path")
+        .repartition(tasks, "file_path")
         .mapInArrow(all_levels, _ENTRY)
         .where(~F.col("is_folder"))
         .select(

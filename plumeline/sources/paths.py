@@ -1,5 +1,7 @@
 """Marker files and folder names, on any file system that Spark itself can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -18,8 +20,8 @@ class StoragePath:
         return StoragePath(self._spark, f"{self}/{name}")
 
     def uri(self) -> str:
-        """The absolute, percent-encoded URI, which means the same on every machine."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        """The absolute, percent-encoded URI of an existing path, with Hadoop's mounts resolved."""
+        return self._files.resolvePath(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -40,6 +42,15 @@ class StoragePath:
         """Create an empty file, and the folders above it."""
         self._files.create(self._path, True).close()
 
-    def discard(self) -> None:
-        """Remove a working file or folder that the caller itself has just made."""
+
+class WorkFolder(StoragePath):
+    """A folder that is made here under a new name. No other kind of path can be removed."""
+
+    def __init__(self, parent: StoragePath):
+        super().__init__(parent._spark, f"{parent}/{uuid.uuid4().hex}")
+        self.make_folder()
+
+    def remove(self, marker: str) -> None:
+        """Remove the folder, and first the file `marker` that vouches for its content."""
+        self._files.delete((self / marker)._path, False)
         self._files.delete(self._path, True)

@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from plumeline.functions.columns import empty_to_null
 from plumeline.operators.records import decode_text
 from plumeline.schemas import RAW_COLUMNS
-from plumeline.settings import shuffle_width
+from plumeline.scratch import materialize
 from plumeline.sources.listing import files_below, is_visible_csv, list_files
 from plumeline.sources.paths import StoragePath
 
+# A task gets about this much to read, and opening a file counts as that much.
+_TASK_BYTES = 256 << 20
+_OPENING_BYTES = 256 << 10
+
 # A comma and the field after it, which is either wholly quoted or runs up to the next comma.
 _FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
@@ -30,19 +34,8 @@ def read_raw_csv(spark: SparkSession, folder: str, block_bytes: int = 4 << 20) -
     A header names its column in lower case with underscores for spaces. Columns that a file lacks,
     fields that a line lacks and empty fields are null; unknown columns and surplus fields are
     ignored. No field may span lines, which lets tasks share a large file, `block_bytes` at a time.
+    The folder is listed once, by this call.
     """
-    starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(block_bytes))
-    blocks = (
-        list_files(spark, folder)
-        .where(is_visible_csv() & (F.col("size_bytes") > 0))
-        .select("file_path", F.explode(starts).alias("start"))
-        .repartition(shuffle_width(spark), "file_path", "start")
-        .mapInArrow(
-            partial(_fetch_blocks, StoragePath(spark, folder).uri(), block_bytes),
-            "file_path string, header binary, block binary",
-        )
-    )
-
     header = F.regexp_replace(decode_text(F.col("header")), r"^\ufeff|\r?\n\z", "")
     positions = F.array(*(F.array_position("names", name).cast("int") - 1 for name in RAW_COLUMNS))
     lines = F.array_remove(F.split(decode_text(F.col("block")), r"\r?\n"), "")
@@ -53,7 +46,8 @@ def read_raw_csv(spark: SparkSession, folder: str, block_bytes: int = 4 << 20) -
 
     # As one generator, the splitting can't be repeated by filters that are later pushed towards it.
     return (
-        blocks.withColumn("names", split_fields(F.translate(F.lower(header), " ", "_")))
+        _blocks(spark, folder, block_bytes)
+        .withColumn("names", split_fields(F.translate(F.lower(header), " ", "_")))
         .withColumn("positions", positions)
         .select("file_path", F.inline(F.transform(F.transform(lines, split_fields), by_name)))
     )
@@ -72,6 +66,21 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def _blocks(spark: SparkSession, folder: str, block_bytes: int) -> DataFrame:
+    """`file_path`, `header` and `block`, spread over as many tasks as the files' sizes call for."""
+    size = F.col("size_bytes")
+    files = materialize(list_files(spark, folder).where(is_visible_csv() & (size > 0)))
+    work = files.agg(F.sum(size + _OPENING_BYTES)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, work // _TASK_BYTES)
+    fetch = partial(_fetch_blocks, StoragePath(spark, folder).uri(), block_bytes)
+    starts = F.sequence(F.lit(0), size - 1, F.lit(block_bytes))
+    return (
+        files.select("file_path", F.explode(starts).alias("start"))
+        .repartition(tasks, "file_path", "start")
+        .mapInArrow(fetch, "file_path string, header binary, block binary")
+    )
+
+
 def _fetch_blocks(
     uri: str, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,5 @@
 """A partitioned Parquet table that is updated one partition at a time."""
 
-import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumeline.operators.relational import join_null_safe, small_table
-from plumeline.sources.paths import StoragePath
+from plumeline.sources.paths import StoragePath, WorkFolder
 from plumeline.sources.stores import appending, check_replaceable
 
 Partition = date | int | None
@@ -98,14 +97,13 @@ class PartitionedTable:
             self.append(rows)
             return
 
-        update = self._root / "_pending" / uuid.uuid4().hex
+        update = WorkFolder(self._root / "_pending")
         self._arranged(rows).write.parquet(str(update / "rows"), partitionBy=self.partition)
         for folder in replaced - self._folders(update / "rows"):
             (update / "emptied" / folder).touch()
         (update / "ready").touch()
         self._apply(update)
-        (update / "ready").discard()
-        update.discard()
+        update.remove(marker="ready")
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]

@@ -83,12 +83,14 @@ class KafkaTopic:
         """The same topic, for a new stream that must not miss what was published before it."""
         return replace(self, settings={"startingOffsets": "earliest", **self.settings})
 
-    def read_options(self, start: str) -> dict[str, str]:
+    def read_options(self, spark: SparkSession, start: str) -> dict[str, str]:
+        """The reader's options. `minPartitions` lets several tasks share one busy partition."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": start,
             "failOnDataLoss": "false",
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
             **self.settings,
         }
 
@@ -97,10 +99,11 @@ class KafkaTopic:
         return Store("kafka", {**address, **self.settings})
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.read.load(format="kafka", **self.read_options("earliest")))
+        return from_kafka(spark.read.load(format="kafka", **self.read_options(spark, "earliest")))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.readStream.load(format="kafka", **self.read_options("latest")))
+        options = self.read_options(spark, "latest")
+        return from_kafka(spark.readStream.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame) -> None:
         self.store().append(to_kafka(messages))

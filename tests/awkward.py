@@ -85,7 +85,12 @@ class Generator(random.Random):
             {**lone, "state": "Brief", "city": city, "date_local": date(2012, 2, 29), "no2_aqi": n}
             for city, n in [("Once", 3.0), ("Other", 4.0), ("Never", None)]
         ]
-        return self.with_copies(rows) + stuck + one_day + [{}]
+        july = [
+            {**lone, "state": "Süd", "city": city, "date_local": date(2013, 7, n), "co_aqi": 32 + n}
+            for city in CITIES[:3]
+            for n in range(1, 21)
+        ]
+        return self.with_copies(rows) + stuck + one_day + july + [{}]
 
     def daily_raw(self) -> list[dict]:
         rows = [

@@ -66,6 +66,7 @@ def as_if_huge(configure: Callable) -> None:
             settings.SLICE_ROWS.key: 2,
             settings.BROADCAST_ROWS.key: 1,
             settings.MERGE_EDGES.key: 20,
+            settings.MATRIX_PERIODS.key: 1,
             "spark.sql.shuffle.partitions": 7,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": False,

@@ -45,16 +45,17 @@ def test_mongodb_locations_address_collections_and_keep_credentials_out_of_sight
     assert "made-up" not in repr(store)
 
 
-def test_kafka_locations_give_the_connector_its_options():
+def test_kafka_locations_give_the_connector_its_options(spark):
     topic = topic_at("kafka://a.example:9092,b.example:9092/raw?maxOffsetsPerTrigger=500")
-    assert topic.read_options("latest") == {
+    assert topic.read_options(spark, "latest") == {
         "kafka.bootstrap.servers": "a.example:9092,b.example:9092",
         "subscribe": "raw",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "maxOffsetsPerTrigger": "500",
     }
-    assert topic.from_beginning().read_options("latest")["startingOffsets"] == "earliest"
+    assert topic.from_beginning().read_options(spark, "latest")["startingOffsets"] == "earliest"
     assert (topic.store().format, topic.store().options["topic"]) == ("kafka", "raw")
     with pytest.raises(ValueError, match="kafka://host:port/topic"):
         topic_at("kafka://a.example:9092")

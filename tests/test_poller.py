@@ -63,6 +63,15 @@ def test_the_request_carries_the_place_and_the_configured_key(spark, configure,
     assert "made-up" not in repr(service)
 
 
+def test_the_configured_service_is_called_from_the_executors(spark, configure, tmp_path):
+    # A data URL answers with its own text, so no server is needed.
+    configure({**SETTINGS, poller.SERVICE_URL: "data:,"})
+    topic = str(tmp_path / "topic")
+    poller.poll_service(spark, add_file(tmp_path / "places", places(["A"]), LOCATION), topic)
+    answers = FolderTopic(topic).read(spark).select("payload")
+    assert_same_rows(answers, [(b"?city=A&state=S&country=X&key=made-up",)])
+
+
 def test_failed_calls_become_error_answers(monkeypatch):
     def answer_to(error):
         def fail(url, timeout):

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from plumeline.models import queries, trends
 from plumeline.operators.huber import huber_lines
+from plumeline.operators.panel import period_effects
 from plumeline.operators.regression import fit_least_squares
 from plumeline.operators.relational import small_table
 from plumeline.sqltext import load_sql
 from tests import brute_force
 from tests.builders import daily
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, assert_same_table, run_sql
 
 
 def finite_readings(data_dir):
@@ -106,6 +107,21 @@ def test_network_adjustment_equals_a_fit_with_a_dummy_per_site_and_month(spark,
     assert_same_rows(queries.network_adjusted_trend(spark, data_dir), expected)
 
 
+def test_network_adjustment_without_a_matrix_is_the_same(spark, awkward_dir, request):
+    with_matrix = queries.network_adjusted_trend(spark, awkward_dir)
+    request.getfixturevalue("as_if_huge")
+    assert_same_table(queries.network_adjusted_trend(spark, awkward_dir), with_matrix)
+
+
+def test_period_effects_along_a_chain_of_brief_units(spark):
+    cells = [(n, n + step, 50.0 * (n % 7) + (n + step) / 10) for n in range(600) for step in (0, 1)]
+    cells += [(f"crowd {n}", step, step / 10) for n in range(5000) for step in (0, 1)]
+    rows = [(str(unit), period, value) for unit, period, value in cells]
+    panel = small_table(spark, rows, "unit string, period int, value double")
+    effects = [row.effect for row in period_effects(panel, ["unit"]).collect()]
+    assert np.diff(effects) == pytest.approx(0.1, abs=1e-7)
+
+
 def test_a_clean_site_joining_is_no_improvement_and_unlinked_months_stand_alone(spark):
     cells = [("a", 1, 40), ("a", 2, 40), ("b", 2, 10), ("c", 5, 7), ("c", 6, 9), ("d", 9, 3)]
     rows = [
