@@ -17,7 +17,7 @@ from plumeline.sources.stores import Store
 def read_delivery(spark: SparkSession, source: str) -> DataFrame:
     """A raw delivery: a table of text if `source` ends in `.parquet`, else a folder of CSVs."""
     if source.rstrip("/").endswith(".parquet"):
-        return Store.at(source).read(spark, TABLES["daily_raw"])
+        return Store.at(source).read_input(spark, TABLES["daily_raw"])
     return read_raw_csv(spark, source)
 
 

@@ -9,6 +9,7 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from plumeline import catalog, schemas
 from plumeline.cleaning import jobs as cleaning
@@ -123,8 +124,8 @@ ANALYSES = (
 COMMANDS = {**JOBS, **{analysis.__name__.replace("_", "-"): analysis for analysis in ANALYSES}}
 
 
-def _stored(schema: Any) -> Callable[[SparkSession, str], DataFrame]:
-    return lambda spark, location: Store.at(location).read(spark, schema)
+def _stored(schema: StructType) -> Callable[[SparkSession, str], DataFrame]:
+    return lambda spark, location: Store.at(location).read_input(spark, schema)
 
 
 # How to read the table that an analysis takes under each parameter name.

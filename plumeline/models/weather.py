@@ -89,7 +89,8 @@ def classify_pollutant(spark: SparkSession, source: str, output: str, start: dat
 
     Stores `model`, `scores` and `quality` below `output`, and returns the scores.
     """
-    readings, store = particle_readings(Store.at(source).read(spark, OBSERVATION)), Store.at(output)
+    readings = particle_readings(Store.at(source).read_input(spark, OBSERVATION))
+    store = Store.at(output)
     learn_dust_odds(readings.where(F.col("observed_at") < start)).save(spark, store.child("model"))
     saved = LinearModel.load(spark, store.child("model"))
     later = readings.where(F.col("observed_at") >= start)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.schemas import DAILY, TABLES
+from plumeline.sources.stores import Store
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,12 +16,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_clean(spark, table_path(data_dir, "daily_history"))
+    return read_table(spark, data_dir, "daily_history")
 
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
     """The 22 columns of a clean daily table, whether or not it is stored in partitions."""
-    return spark.read.schema(DAILY).parquet(path).select(*DAILY.names)
+    return Store.at(path).read_input(spark, DAILY)
 
 
 def preview(rows: DataFrame, count: int = 20, show: bool = False) -> DataFrame:

@@ -1,6 +1,8 @@
 """Marker files and folder names, on any file system that Spark itself can reach."""
 
 import uuid
+from collections.abc import Iterable
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +37,14 @@ class StoragePath:
             return set()
         return {status.getPath().getName() for status in self._files.listStatus(self._path)}
 
+    def holds_any(self, uris: Iterable[str]) -> bool:
+        """Whether one of the files with these absolute URIs is below this folder."""
+        own = urlsplit(self._files.makeQualified(self._path).toUri().toString())
+        return any(
+            file[:2] == own[:2] and file.path.startswith(f"{own.path}/")
+            for file in map(urlsplit, uris)
+        )
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

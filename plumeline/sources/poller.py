@@ -92,7 +92,7 @@ def poll_service(
     service: Service | None = None,
 ) -> None:
     """Ask once about every stored location and publish each answer, errors included."""
-    listed = Store.at(locations).read(spark, LOCATION)
+    listed = Store.at(locations).read_input(spark, LOCATION)
     service = service or HttpService.configured(spark)
     topic_at(topic).publish(fetch_answers(listed, service, requests_per_minute, connections))
 

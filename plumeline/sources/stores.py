@@ -45,10 +45,22 @@ class Store:
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         return spark.read.format(self.format).options(**self.options).schema(schema).load()
 
+    def read_input(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The columns `schema` of a table that someone else wrote.
+
+        Spark fills a declared column that Parquet files lack with nulls, so the wrong table would
+        give an empty-looking result and no error. The columns are therefore checked first.
+        """
+        if self.format == "parquet":
+            found = {name.lower() for name in spark.read.options(**self.options).parquet().columns}
+            if lacking := [name for name in schema.names if name not in found]:
+                raise ValueError(f"{self.options['path']} lacks the columns {', '.join(lacking)}")
+        return self.read(spark, schema).select(*schema.names)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the stored rows and return them as stored, so that nothing is computed twice."""
         if "path" in self.options:
-            check_replaceable(StoragePath(rows.sparkSession, self.options["path"]))
+            check_replaceable(StoragePath(rows.sparkSession, self.options["path"]), rows)
         rows.write.format(self.format).options(**self.options).mode("overwrite").save()
         return self.read(rows.sparkSession, rows.schema)
 
@@ -69,10 +81,16 @@ class Store:
         return start_checkpointed(writer, checkpoint, every)
 
 
-def check_replaceable(folder: StoragePath) -> None:
-    """Refuse a folder that holds anything but an earlier result, since replacing would empty it."""
-    if strangers := sorted(name for name in folder.names() if not _RESULT_ENTRY.fullmatch(name)):
+def check_replaceable(folder: StoragePath, rows: DataFrame) -> None:
+    """Refuse a folder that holds the input of `rows`, or anything else but an earlier result.
+
+    Spark empties a folder before it computes the rows that replace it.
+    """
+    names = folder.names()
+    if strangers := sorted(name for name in names if not _RESULT_ENTRY.fullmatch(name)):
         raise FileExistsError(f"{folder} is not an earlier result: it holds {strangers[0]}")
+    if names and folder.holds_any(rows.inputFiles()):
+        raise FileExistsError(f"{folder} can't be replaced by rows that are read from it")
 
 
 def appending(rows: DataFrame) -> DataFrameWriter:

@@ -77,7 +77,7 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        check_replaceable(self._root)
+        check_replaceable(self._root, rows)
         self._overwrite(self._arranged(rows), "static")
 
     def append(self, rows: DataFrame) -> None:

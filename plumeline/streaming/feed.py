@@ -81,7 +81,7 @@ def start_archive(
 
 def replay_observations(spark: SparkSession, source: str, sink: str) -> None:
     """Publish a stored table of observations to the clean topic."""
-    observations = Store.at(source).read(spark, OBSERVATION)
+    observations = Store.at(source).read_input(spark, OBSERVATION)
     topic_at(sink).publish(codec.observations_to_messages(observations))
 
 

@@ -6,10 +6,12 @@ from types import SimpleNamespace
 import pytest
 
 from plumeline import scratch
-from plumeline.schemas import MESSAGE
+from plumeline.cleaning.jobs import store_by_year
+from plumeline.schemas import DAILY, MESSAGE
+from plumeline.sources.datasets import read_clean
 from plumeline.sources.stores import Store
 from plumeline.sources.topics import FolderTopic, from_kafka, to_kafka, topic_at
-from tests.builders import add_file, at, daily, message_rows, table
+from tests.builders import add_file, at, daily, daily_rows, message_rows, table
 from tests.compare import assert_same_rows, assert_same_table, rows_of
 
 
@@ -29,6 +31,22 @@ def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_table_is_never_replaced_by_rows_that_are_read_from_it(spark, tmp_path):
+    folder = str(tmp_path / "by year é")
+    store_by_year(spark, add_file(tmp_path / "by year é2", daily_rows([{}]), DAILY), folder)
+    with pytest.raises(FileExistsError, match="read from it"):
+        store_by_year(spark, f"{folder}/year=2020", f"file://{folder}/")
+    with pytest.raises(FileExistsError, match="read from it"):
+        Store.at(folder).replace(read_clean(spark, folder))
+    assert store_by_year(spark, f"{folder}2", folder).first().row_count == 1
+
+
+def test_the_wrong_table_is_refused_and_not_read_as_nulls(spark, tmp_path):
+    daily(spark, [{}]).withColumnRenamed("date_local", "date").write.parquet(str(tmp_path / "old"))
+    with pytest.raises(ValueError, match="lacks the columns date_local"):
+        read_clean(spark, str(tmp_path / "old"))
+
+
 def test_an_append_does_not_commit_what_a_killed_job_staged(spark, tmp_path):
     add_file(tmp_path / "_temporary/0/task_1_0000_m_000000", message_rows(["stale"]), MESSAGE)
     store = Store.at(str(tmp_path))
