@@ -64,6 +64,5 @@ def merge_reports(spark: SparkSession, source: str, state: str) -> DataFrame:
     No slot is ever lowered, so a piece can be merged again after a stop at any point.
     """
     table = PartitionedTable.bucketed(spark, state, SLOT_STATE, SLOT)
-    piece = merge_counters(Store.at(source).read_input(spark, COUNTER_REPORT))
-    table.merge(piece, lambda stored, new: merge_counters(stored.unionByName(new)))
+    table.absorb(Store.at(source).read_input(spark, COUNTER_REPORT), merge_counters)
     return table.read()

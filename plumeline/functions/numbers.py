@@ -38,6 +38,14 @@ def finite_mean(value: ColumnOrName) -> Column:
     return F.avg(finite(value))
 
 
+def for_ranking(value: ColumnOrName) -> Column:
+    """A computed double without the last digits, which depend on the order of summing.
+
+    Equal results then tie, and the tie is broken by rule and not by the layout of the input.
+    """
+    return F.round(value, 11)
+
+
 def has_exponent(value: ColumnOrName) -> Column:
     """Whether Spark writes a double in scientific notation."""
     size = F.abs(value)

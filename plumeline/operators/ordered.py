@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from plumeline.functions.arrays import count_at_most
 from plumeline.functions.columns import ascending, sort_key
+from plumeline.functions.numbers import for_ranking
 from plumeline.operators.relational import broadcast_if_small, join_null_safe
 from plumeline.scratch import materialize
 from plumeline.settings import SLICE_ROWS
@@ -138,7 +139,7 @@ def rank_descending(
 
     Ties go to the row that is smaller in `tiebreak`. Without keys the table is one group.
     """
-    value = F.col(measure)
+    value = for_ranking(measure)
     reversal = {"_is_number": ~F.isnan(value), "_negated": F.nanvl(-value, F.lit(-math.inf))}
     stored = materialize(rows.withColumns(reversal))
     ranked = running_total(stored, keys, [*reversal, *tiebreak], F.lit(1), name)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.air import WINTER_END, WINTER_START, combined_aqi, in_named_city
 from plumeline.functions.columns import all_present, any_present, ascending, sort_key
-from plumeline.functions.numbers import finite_mean, is_finite
+from plumeline.functions.numbers import finite_mean, for_ranking, is_finite
 from plumeline.functions.statistics import slope
 from plumeline.functions.times import in_annual_range, season_of
 from plumeline.operators.ordered import rank_descending, trailing_aggregates
@@ -62,7 +62,7 @@ def top_cities(
     site_day = [*site_key, "date_local"]
     readings = daily.where(in_named_city()).select(*merged_keys(site_day, by), aqi)
     cities = mean_of_means(one_per_key(readings, site_day), inner=site_key, outer=by, value=aqi)
-    return cities.orderBy(F.desc_nulls_last(aqi), *ascending(by)).limit(count)
+    return cities.orderBy(for_ranking(aqi).desc_nulls_last(), *ascending(by)).limit(count)
 
 
 def state_site_days(daily: DataFrame, site_key: Sequence[str] = SITE_NUMBER) -> DataFrame:
@@ -182,7 +182,7 @@ def seasonal_rank(daily: DataFrame) -> DataFrame:
     return seasons.withColumns(
         {
             f"rank_{p}": F.row_number().over(
-                years.orderBy(F.desc_nulls_last(f"avg_{p}_aqi"), F.asc_nulls_last("year"))
+                years.orderBy(for_ranking(f"avg_{p}_aqi").desc_nulls_last(), F.asc_nulls_last("year"))
             )
             for p in POLLUTANTS
         }

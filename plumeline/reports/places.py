@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.air import WINTER_END, WINTER_START, combined_aqi, in_named_city
 from plumeline.functions.columns import all_of, all_present, ascending
-from plumeline.functions.numbers import finite, finite_mean, is_finite
+from plumeline.functions.numbers import finite, finite_mean, for_ranking, is_finite
 from plumeline.functions.times import in_annual_range
 from plumeline.operators.ordered import rank_descending
 from plumeline.operators.relational import aggregate_by_pollutant, one_per_key, top_per_group
@@ -76,7 +76,8 @@ def top_cities_full_key(daily: DataFrame, count: int = 5) -> DataFrame:
     cities = aggregate_by_pollutant(
         sites, CITY, lambda p: {"sites": F.count(p), "avg_aqi": F.avg(p)}
     ).where(F.col("sites") > 0)
-    worst = top_per_group(cities, ["pollutant"], [F.desc("avg_aqi"), *ascending(CITY)], count)
+    worst_first = [for_ranking("avg_aqi").desc(), *ascending(CITY)]
+    worst = top_per_group(cities, ["pollutant"], worst_first, count)
     return worst.select("pollutant", "rank", *CITY, "sites", "avg_aqi")
 
 

@@ -4,9 +4,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plumeline.functions.columns import ascending
+from plumeline.functions.numbers import for_ranking
 from plumeline.reports import history
 from plumeline.sources.datasets import read_clean
 from plumeline.sources.stores import Store
@@ -40,7 +40,7 @@ def _sorted_by(*names: str) -> Callable[[DataFrame], DataFrame]:
 
 def _worst_first(rows: DataFrame) -> DataFrame:
     *place, aqi = rows.columns
-    return rows.orderBy(F.desc_nulls_last(aqi), *ascending(place))
+    return rows.orderBy(for_ranking(aqi).desc_nulls_last(), *ascending(place))
 
 
 SITES_PER_STATE = Report(history.sites_per_state, _sorted_by("state"))

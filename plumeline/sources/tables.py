@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from plumeline.operators.relational import join_null_safe, small_table
 from plumeline.sources.paths import StoragePath, WorkFolder
@@ -58,21 +58,25 @@ class PartitionedTable:
         bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
         return cls(spark, path, schema, "bucket", bucket)
 
-    def is_empty(self) -> bool:
-        return not self._folders(self._root)
-
-    def read(self, partitions: Collection[Partition] | Column | None = None) -> DataFrame:
-        """All rows, or those of the partitions that are listed or meet a condition."""
-        if self.is_empty():
+    def partitions(self) -> set[Partition]:
+        """The partitions that are stored."""
+        is_date = isinstance(self._stored_schema[self.partition].dataType, DateType)
+        parse = date.fromisoformat if is_date else int
+        values = (folder.partition("=")[2] for folder in self._folders(self._root))
+        return {None if value == _NULL_PARTITION else parse(value) for value in values}
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows of the given partitions, by default of all. No other folder is even listed."""
+        folders = self._folders(self._root)
+        if partitions is not None:
+            folders &= set(map(self._folder, partitions))
+        if not folders:
             return self._empty
-        rows = self.spark.read.schema(self._stored_schema).parquet(self.path)
-        if isinstance(partitions, Column):
-            rows = rows.where(partitions)
-        elif partitions is not None:
-            rows = rows.where(_is_among(F.col(self.partition), partitions))
-        return rows.drop(self.partition)
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
+        return self.spark.read.schema(self._empty.schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions in which `rows` belong."""
         return {row[0] for row in rows.select(self._value).distinct().collect()}
 
     def replace(self, rows: DataFrame) -> None:
@@ -86,13 +90,13 @@ class PartitionedTable:
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Replace each of `partitions` by those of `rows` that belong there, which may be none.
 
-        `rows` may be read from this very table.
+        `rows` may be read from this very table, after a call of `finish_pending`.
         """
         self.finish_pending()
         if not partitions:
             return
         rows = rows.where(_is_among(self._value, partitions))
-        replaced = {self._folder(value) for value in partitions} & self._folders(self._root)
+        replaced = set(map(self._folder, partitions)) & self._folders(self._root)
         if not replaced:
             self.append(rows)
             return
@@ -107,15 +111,23 @@ class PartitionedTable:
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Replace the partitions that `changes` touch by `combine(their stored rows, changes)`."""
+    ) -> set[Partition]:
+        """Replace the partitions that `changes` touch by `combine(their stored rows, changes)`.
+
+        Returns those partitions.
+        """
         self.finish_pending()
-        if self.is_empty():
+        if not self.partitions():
             self.append(combine(self._empty, changes))
-            return
+            return self.partitions()
         with cached(changes):
             touched = self.partitions_of(changes)
             self.replace_partitions(combine(self.read(touched), changes), touched)
+        return touched
+
+    def absorb(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> set[Partition]:
+        """Merge by a reduction such as the greatest value per key, which ignores repeats."""
+        return self.merge(reduce(rows), lambda stored, new: reduce(stored.unionByName(new)))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Let `changes` take the place of the stored rows with their keys.

@@ -13,7 +13,7 @@ from plumeline.functions.columns import all_present, ascending
 from plumeline.functions.times import utc_hour
 from plumeline.operators.relational import one_per_key, top_per_group
 from plumeline.schemas import CITY, CITY_READING, OBSERVATION
-from plumeline.sources.tables import PartitionedTable, cached
+from plumeline.sources.tables import PartitionedTable
 from plumeline.streaming.running import (
     DailyTable,
     for_each_batch,
@@ -75,9 +75,7 @@ def start_latest_conditions(
     current = conditions_table(spark, table)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        current.merge(
-            latest_conditions(batch), lambda stored, new: latest_conditions(stored.unionByName(new))
-        )
+        current.absorb(batch, latest_conditions)
 
     return for_each_batch(observation_stream(spark, source), apply_batch, checkpoint, every)
 
@@ -123,9 +121,7 @@ def start_leaderboards(
                 .withColumn("batch_id", F.lit(batch_id))
             )
 
-        with cached(city_hours(batch)) as hours:
-            sums.merge(hours, add)
-            changed = sums.partitions_of(hours)
+        changed = sums.merge(city_hours(batch), add)
         refresh_days(boards, sums, lambda rows: leaderboards(rows, count), changed)
 
     return for_each_batch(observation_stream(spark, source), apply_batch, checkpoint, every)

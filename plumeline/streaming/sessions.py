@@ -76,9 +76,9 @@ def start_hot_spells(
             since = new_spans.agg(utc_date(F.min("first_at") - SPELL_GAP)).first()[0]
             if since is None:
                 return
-            reachable = stored.read(F.col(stored.partition) >= since)
-            days = stored.partitions_of(reachable.unionByName(new_spans, allowMissingColumns=True))
-            stored.replace_partitions(extend_spells(reachable, new_spans, batch_id), days)
+            days = {day for day in stored.partitions() if day >= since}
+            days |= stored.partitions_of(new_spans)
+            stored.replace_partitions(extend_spells(stored.read(days), new_spans, batch_id), days)
 
     return for_each_batch(observation_stream(spark, source), apply_batch, checkpoint, every)
 
@@ -121,13 +121,13 @@ def start_silence_watch(
     silences = SILENCES.at(spark, table)
     last_signs = PartitionedTable.bucketed(spark, f"{checkpoint}/last-signs", _LAST_SIGNS, CITY)
 
-    def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy(*CITY).agg(F.max("last_at").alias("last_at"))
+    def newest(signs: DataFrame) -> DataFrame:
+        return signs.groupBy(*CITY).agg(F.max("last_at").alias("last_at"))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         last_signs.finish_pending()
         with cached(spans(batch, CITY, "received_at", SILENCE)) as new_spans:
             silences.upsert(find_silences(last_signs.read(), new_spans), [*CITY, "silent_from"])
-            last_signs.merge(new_spans.drop("first_at"), newest)
+            last_signs.absorb(new_spans, newest)
 
     return for_each_batch(observation_stream(spark, source), apply_batch, checkpoint, every)

@@ -15,7 +15,6 @@ from plumeline.functions.columns import all_present
 from plumeline.functions.numbers import is_finite
 from plumeline.operators.intervals import left_join_nearby, with_previous
 from plumeline.schemas import CITY, CITY_READING
-from plumeline.sources.tables import cached
 from plumeline.streaming.alerts import LOW_HUMIDITY, STRONG_WIND
 from plumeline.streaming.running import DailyTable, for_each_batch, observation_stream, refresh_days
 
@@ -67,9 +66,7 @@ def start_aqi_jumps(
     known, jumps = _AQI_READINGS.at(spark, f"{checkpoint}/readings"), AQI_JUMPS.at(spark, table)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        with cached(aqi_readings(batch)) as readings:
-            known.merge(readings, lambda stored, new: aqi_readings(stored.unionByName(new)))
-            changed = known.partitions_of(readings)
+        changed = known.absorb(batch, aqi_readings)
         refresh_days(jumps, known, lambda rows: aqi_jumps(rows, threshold), changed, JUMP_HORIZON)
 
     return for_each_batch(observation_stream(spark, source), apply_batch, checkpoint, every)
@@ -119,9 +116,7 @@ def start_fire_weather(
     known, pairs = _WIND_AND_DRY.at(spark, f"{checkpoint}/alerts"), FIRE_WEATHER.at(spark, table)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        with cached(worst_alerts(batch)) as alerts:
-            known.merge(alerts, lambda stored, new: worst_alerts(stored.unionByName(new)))
-            changed = known.partitions_of(alerts)
+        changed = known.absorb(batch, worst_alerts)
         refresh_days(pairs, known, fire_weather, changed, FIRE_WEATHER_REACH, FIRE_WEATHER_REACH)
 
     stream = wind_and_dry_alerts(

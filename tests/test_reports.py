@@ -97,6 +97,17 @@ def test_a_trend_needs_two_rows_and_a_slope_two_dates(spark):
     assert_same_rows(history.state_trend(rows), [("X", 2.0, 1), ("Z", None, 2)])
 
 
+def test_equal_trends_rank_by_state_however_their_rows_are_laid_out(spark):
+    states = [f"State {number:02}" for number in range(20)]
+    rows = [
+        {"state": state, "date_local": day(n), "no2_aqi": n * n % 17 / 3}
+        for state in states
+        for n in range(50)
+    ]
+    ranked = history.state_trend(daily(spark, rows).repartition(7)).orderBy("rank")
+    assert [row.state for row in ranked.collect()] == states
+
+
 def test_no_older_year_stands_in_for_a_missing_one(spark):
     values = [(2018, 0), (2019, 10), (2020, 15), (2022, 30)]
     rows = daily(spark, [{"date_local": date(year, 5, 1), "co_aqi": aqi} for year, aqi in values])
