@@ -9,7 +9,7 @@ Means skip nulls and are NaN if one of their values is.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.air import WINTER_END, WINTER_START, combined_aqi, in_named_city
@@ -178,15 +178,12 @@ def seasonal_rank(daily: DataFrame) -> DataFrame:
     seasons = daily.groupBy(
         F.year("date_local").alias("year"), season_of("date_local").alias("season")
     ).agg(*(F.avg(aqi).alias(f"avg_{aqi}") for aqi in AQI_COLUMNS))
-    years = Window.partitionBy("season")
-    return seasons.withColumns(
-        {
-            f"rank_{p}": F.row_number().over(
-                years.orderBy(for_ranking(f"avg_{p}_aqi").desc_nulls_last(), F.asc_nulls_last("year"))
-            )
-            for p in POLLUTANTS
-        }
-    )
+
+    def rank(pollutant: str) -> Column:
+        order = [for_ranking(f"avg_{pollutant}_aqi").desc_nulls_last(), F.asc_nulls_last("year")]
+        return F.row_number().over(Window.partitionBy("season").orderBy(*order))
+
+    return seasons.withColumns({f"rank_{p}": rank(p) for p in POLLUTANTS})
 
 
 def _with_deviations(daily: DataFrame, frame_rows: int, by: Sequence[str]) -> DataFrame:

@@ -95,7 +95,9 @@ class PartitionedTable:
         self.finish_pending()
         if not partitions:
             return
-        rows = rows.where(_is_among(self._value, partitions))
+        kind = self._stored_schema[self.partition].dataType
+        listed = self._value.isin([F.lit(str(p)).cast(kind) for p in partitions if p is not None])
+        rows = rows.where(listed | self._value.isNull() if None in partitions else listed)
         replaced = set(map(self._folder, partitions)) & self._folders(self._root)
         if not replaced:
             self.append(rows)
@@ -176,11 +178,6 @@ class PartitionedTable:
         return {name for name in parent.names() if name.startswith(f"{self.partition}=")}
 
 
-def _is_among(value: Column, partitions: Collection[Partition]) -> Column:
-    listed = value.isin([partition for partition in partitions if partition is not None])
-    return listed | value.isNull() if None in partitions else listed
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions read. Their lineage stays, to rebuild any lost block."""

@@ -17,6 +17,10 @@ from plumeline.sources.tables import PartitionedTable
 from plumeline.sources.topics import FolderTopic, topic_at
 from plumeline.streaming.codec import observations_from_messages
 
+# A broken clock can report any year. Such rows are kept in the partitions of these two days.
+_FIRST_DAY = date(1970, 1, 1)
+_LAST_DAY = date(2200, 1, 1)
+
 
 @dataclass(frozen=True)
 class DailyTable:
@@ -26,7 +30,8 @@ class DailyTable:
     instant: str
 
     def at(self, spark: SparkSession, path: str) -> PartitionedTable:
-        return PartitionedTable(spark, path, self.schema, "day", utc_date(self.instant))
+        day = F.least(F.greatest(utc_date(self.instant), F.lit(_FIRST_DAY)), F.lit(_LAST_DAY))
+        return PartitionedTable(spark, path, self.schema, "day", day)
 
 
 def observation_stream(spark: SparkSession, source: str) -> DataFrame:
@@ -91,5 +96,4 @@ def refresh_days(
 
 def _days_around(days: Iterable[date], before: timedelta, after: timedelta) -> set[date]:
     steps = range(-math.ceil(before / timedelta(days=1)), math.ceil(after / timedelta(days=1)) + 1)
-    ordinals = {day.toordinal() + step for day in days for step in steps}
-    return {date.fromordinal(n) for n in ordinals if 1 <= n <= date.max.toordinal()}
+    return {day + timedelta(days=step) for day in days for step in steps}

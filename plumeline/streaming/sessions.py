@@ -4,14 +4,14 @@ Each batch is first reduced to a few spans per city and day. Only those meet the
 the busiest city costs no more there than any other.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumeline.functions.columns import all_present
-from plumeline.functions.times import micros, micros_between, seconds_between, utc_date
+from plumeline.functions.times import micros, micros_between, seconds_between
 from plumeline.operators.intervals import number_sessions, spans
 from plumeline.schemas import CITY, CITY_READING
 from plumeline.sources.tables import PartitionedTable, cached
@@ -73,11 +73,10 @@ def start_hot_spells(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         stored.finish_pending()
         with cached(hot_spans(batch)) as new_spans:
-            since = new_spans.agg(utc_date(F.min("first_at") - SPELL_GAP)).first()[0]
-            if since is None:
-                return
-            days = {day for day in stored.partitions() if day >= since}
-            days |= stored.partitions_of(new_spans)
+            reach = F.explode(F.array(F.col("first_at") - SPELL_GAP, "last_at"))
+            days = stored.partitions_of(new_spans.select(reach.alias("last_at")))
+            earliest = min(days, default=date.max)
+            days |= {day for day in stored.partitions() if day >= earliest}
             stored.replace_partitions(extend_spells(stored.read(days), new_spans, batch_id), days)
 
     return for_each_batch(observation_stream(spark, source), apply_batch, checkpoint, every)

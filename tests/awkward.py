@@ -23,7 +23,10 @@ ODD_NUMERALS = [
     *(None, "", " ", "n/a", "<4", "3,5", "1d", "2F", "0x1p3", "1e", ".", "+NaN", "1_0", "\u0663"),
     *(" 7 ", "\t8\n", "+.5", "5.", "-1.5E+2", "nan", "NaN", "-inf", "+Infinity", "1e999"),
 ]
-ODD_DATES = [None, "", "2015-02-30", "2015-1-5", " 2015-01-05", "2015-01-05T00", "20150105"]
+ODD_DATES = [
+    *(None, "", "2015-02-30", "2015-1-5", " 2015-01-05", "2015-01-05T00", "20150105"),
+    *("0215-01-05", "1582-10-10", "9999-12-31"),
+]
 
 
 def write_tables(folder: Path, empty: bool = False, seed: int = 0) -> str:

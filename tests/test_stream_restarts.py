@@ -269,6 +269,16 @@ def test_a_late_row_joins_two_spells_of_different_days(spark, tmp_path):
     follow(spark, tmp_path, "hot_spells", steps)
 
 
+@pytest.mark.parametrize("year", [1, 999, 1582, 9999])
+def test_a_broken_clock_does_not_stop_a_stream(spark, tmp_path, year):
+    first, second = (at(hours).replace(year=year, month=10, day=10) for hours in (1, 2))
+    steps = [
+        ([observed(0, observed_at=first, temperature=31)], [(first, first, 1, 31)]),
+        ([observed(1, observed_at=second, temperature=31)], [(first, second, 2, 31)]),
+    ]
+    follow(spark, tmp_path, "hot_spells", steps)
+
+
 def test_a_silence_is_stored_when_noticed_and_closed_when_the_city_resumes(spark, tmp_path):
     steps = [
         ([observed(0), observed(3, city=None)], []),
