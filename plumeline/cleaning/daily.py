@@ -1,4 +1,4 @@
-"""Typing and judging the lines of a raw daily delivery. It is all row by row, with no shuffle."""
+"""Typing and checking the lines of a raw daily delivery. It is all row by row, with no shuffle."""
 
 from collections.abc import Sequence
 
@@ -26,13 +26,13 @@ def convert_daily(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def clean_daily(raw: DataFrame) -> DataFrame:
     """The typed lines that deliver all 16 measures.
 
-    Completeness is judged on the text, so a line with junk in a measure stays, with a null there.
+    Completeness is decided on the text, so a line with junk in a measure stays, with a null there.
     Repeated lines stay as well, and no range is checked.
     """
     return convert_daily(raw.where(_is_complete()))
 
 
-def judge_daily(raw: DataFrame) -> DataFrame:
+def with_verdicts(raw: DataFrame) -> DataFrame:
     """Raw lines with the first `verdict` to apply: incomplete, bad_date, bad_number or ok."""
     verdict = (
         F.when(~_is_complete().eqNullSafe(True), "incomplete")

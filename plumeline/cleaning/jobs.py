@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.cleaning.daily import OK, clean_daily, convert_daily, judge_daily
+from plumeline.cleaning.daily import OK, clean_daily, convert_daily, with_verdicts
 from plumeline.cleaning.deliveries import HistoryTable, yearly_table
 from plumeline.cleaning.long_table import pollutant_long_table
 from plumeline.errors import RowsLostError
@@ -35,10 +35,10 @@ def clean_delivery_strictly(
     rows of both, typed and with their verdict.
     """
     raw = read_delivery(spark, source)
-    judged = judge_daily(raw)
+    checked = with_verdicts(raw)
     is_ok = F.col("verdict") == OK
-    clean = Store.at(output).replace(convert_daily(judged.where(is_ok)))
-    refused = Store.at(quarantine).replace(judged.where(~is_ok))
+    clean = Store.at(output).replace(convert_daily(checked.where(is_ok)))
+    refused = Store.at(quarantine).replace(checked.where(~is_ok))
 
     stored = clean.withColumn("verdict", F.lit(OK)).unionByName(convert_daily(refused, ["verdict"]))
     delivered_rows, stored_rows = raw.count(), stored.count()

@@ -10,7 +10,7 @@ from plumeline.operators.relational import by_pollutant
 from plumeline.schemas import MEASURES, SITE_DAY
 
 # Among equally full readings the greatest wins, compared in this order.
-_PREFERENCE = ("aqi", "day_max", "mean", "hour_max")
+_TIE_ORDER = ("aqi", "day_max", "mean", "hour_max")
 
 
 def pollutant_long_table(raw: DataFrame) -> DataFrame:
@@ -27,6 +27,6 @@ def pollutant_long_table(raw: DataFrame) -> DataFrame:
     fullness = count_true(map(F.isnotnull, MEASURES))
     return (
         offered.groupBy(*SITE_DAY, "pollutant")
-        .agg(F.max(F.struct(fullness, *_PREFERENCE)).alias("best"), F.count("*").alias("readings"))
+        .agg(F.max(F.struct(fullness, *_TIE_ORDER)).alias("best"), F.count("*").alias("readings"))
         .select(*SITE_DAY, "pollutant", *(f"best.{name}" for name in MEASURES), "readings")
     )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumeline.cleaning import jobs, queries
-from plumeline.cleaning.daily import clean_daily, judge_daily
+from plumeline.cleaning.daily import clean_daily, with_verdicts
 from plumeline.cleaning.deliveries import yearly_table
 from plumeline.errors import RowsLostError
 from plumeline.schemas import DAILY, RAW_COLUMNS, TABLES
@@ -16,6 +16,7 @@ from plumeline.sources.datasets import preview, read_clean, read_history, table_
 from tests.builders import add_file, csv_text, daily, daily_rows, day, raw, raw_rows, write_files
 from tests.compare import assert_same_rows, assert_same_table, rows_of
 
+# One sound line, and three with faults that are made up for the tests.
 FAULTY = [{}, {"co_aqi": ""}, {"co_aqi": "abc"}, {"date_local": "2020-02-30", "co_aqi": " "}]
 
 
@@ -23,7 +24,7 @@ def delivery(folder, lines):
     return add_file(folder.with_suffix(".parquet"), raw_rows(lines), TABLES["daily_raw"])
 
 
-def test_completeness_is_judged_before_conversion(spark):
+def test_completeness_is_decided_before_conversion(spark):
     cleaned = clean_daily(raw(spark, FAULTY)).select("date_local", "co_aqi")
     assert_same_rows(cleaned, [(day(0), 1.0), (day(0), None), (None, None)])
 
@@ -49,7 +50,7 @@ def test_strict_cleaning_quarantines_faulty_lines_with_their_text(spark, tmp_pat
 
 
 def test_strict_cleaning_notices_lost_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(jobs, "judge_daily", lambda lines: judge_daily(lines.limit(3)))
+    monkeypatch.setattr(jobs, "with_verdicts", lambda lines: with_verdicts(lines.limit(3)))
     source = delivery(tmp_path / "in", FAULTY)
     with pytest.raises(RowsLostError, match="4 lines, but 3"):
         jobs.clean_delivery_strictly(spark, source, str(tmp_path / "a"), str(tmp_path / "b"))

@@ -21,13 +21,7 @@ def assert_estimates(estimated, exact, exact_columns):
 
 
 def test_site_days(spark, data_dir):
-    exact = run_sql(
-        data_dir,
-        """SELECT state, year(date_local) AS year, count(*),
-            count(DISTINCT (state, county, site_num, date_local))
-        FROM daily_history WHERE state || county || site_num || date_local IS NOT NULL
-        GROUP BY ROLLUP (state, year)""",
-    )
+    exact = run_sql(data_dir, load_sql("reports/exact_site_days"))
     assert_estimates(queries.approx_site_days(spark, data_dir), exact, 3)
 
 
@@ -41,22 +35,12 @@ def test_a_sketch_of_many_site_days_stays_small(spark):
 
 
 def test_active_cities(spark, data_dir):
-    exact = run_sql(
-        data_dir,
-        """SELECT date_trunc('hour', observed_at), count(*), count(DISTINCT (state, city)),
-            count(DISTINCT (state, city)) FILTER (aqi > 100)
-        FROM observations WHERE state || city || observed_at IS NOT NULL GROUP BY ALL""",
-    )
+    exact = run_sql(data_dir, load_sql("streaming/exact_active_cities"))
     assert_estimates(stream_approx_active_cities(spark, data_dir), exact, 2)
 
 
 def test_percentiles_are_own_values_near_the_right_rank(spark, data_dir):
-    groups = run_sql(
-        data_dir,
-        f"""SELECT state, year(date_local), pollutant, list(aqi)
-        FROM ({load_sql("reports/pollutant_readings")})
-        WHERE state IS NOT NULL AND date_local IS NOT NULL AND isfinite(aqi) GROUP BY ALL""",
-    )
+    groups = run_sql(data_dir, load_sql("reports/aqi_values_by_year"))
     groups = {row[:3]: np.array(row[3]) for row in rows_of(groups)}
     estimated = rows_of(queries.approx_aqi_percentiles(spark, data_dir))
     assert sorted(row[:3] for row in estimated) == sorted(groups)

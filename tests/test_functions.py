@@ -1,4 +1,4 @@
-"""Column expressions, on the values at which they could go wrong."""
+"""Column expressions, on the values at which they could go wrong. The junk text is made up."""
 
 import math
 from datetime import UTC, date, datetime

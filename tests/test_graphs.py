@@ -91,12 +91,7 @@ def brute_force_regions(cities):
 
 
 def test_smog_regions_equal_a_comparison_of_all_pairs(spark, data_dir):
-    polluted = run_sql(
-        data_dir,
-        f"""SELECT timestamp::DATE, state, city, aqi, decode(payload)
-        FROM ({load_sql("streaming/service_answers")}) JOIN api_messages USING (message_id)
-        WHERE aqi > 50 AND state || city || timestamp IS NOT NULL ORDER BY message_id""",
-    )
+    polluted = run_sql(data_dir, load_sql("reports/polluted_answers"))
     cities = {}
     for *key, aqi, text in rows_of(polluted):
         position = json.loads(text)["data"].get("location", {}).get("coordinates", [])

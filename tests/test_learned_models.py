@@ -1,4 +1,4 @@
-"""Models without one right answer, judged on held-out rows and by what they promise."""
+"""Models without one right answer, checked on held-out rows and by what they promise."""
 
 import math
 from datetime import date
@@ -20,17 +20,7 @@ from tests.compare import assert_same_rows, assert_same_table, run_sql
 def test_forecasts_cover_every_held_out_site_day(spark, data_dir, tmp_path):
     source = table_path(data_dir, "daily_history")
     forecasts = ozone_forecast.forecast_ozone(spark, source, str(tmp_path), date(2015, 1, 1))
-    expected = run_sql(
-        data_dir,
-        f"""WITH days AS (
-            SELECT state, county, site_num, date_local, max(aqi) AS o3_aqi
-            FROM ({load_sql("reports/pollutant_readings")})
-            WHERE has_site_day AND pollutant = 'o3' AND isfinite(aqi) AND year(date_local) >= 2015
-            GROUP BY ALL
-        ), eves AS (SELECT * REPLACE (date_local - 1 AS date_local) FROM days)
-        SELECT days.*, eves.o3_aqi AS next_o3_aqi
-        FROM days LEFT JOIN eves USING (state, county, site_num, date_local)""",
-    )
+    expected = run_sql(data_dir, load_sql("models/held_out_ozone_days"))
     assert_same_table(forecasts.drop("forecast"), expected)
 
     rows = forecasts.toPandas()
@@ -62,12 +52,7 @@ def test_without_enough_history_the_forecast_repeats_today(spark, tmp_path):
 def test_dust_is_told_from_fine_particles_on_held_out_days(spark, given_dir, tmp_path):
     source = table_path(given_dir, "observations")
     scores = weather.classify_pollutant(spark, source, str(tmp_path), queries.HELD_OUT_OBSERVATIONS)
-    held_out = run_sql(
-        given_dir,
-        """SELECT * FROM observations
-        WHERE observed_at >= '2025-07-02' AND pollutant IN ('p1', 'p2')
-            AND isfinite(temperature + air_pressure + humidity + wind_speed)""",
-    )
+    held_out = run_sql(given_dir, load_sql("models/held_out_particle_readings"))
     own = ["observation_id", "pollutant"]
     assert_same_table(scores.select(own), held_out.select(own))
     assert_same_table(scores, queries.classify_main_pollutant(spark, given_dir))
@@ -95,13 +80,7 @@ def test_classifier_without_both_outcomes_expects_what_it_saw(spark, seen, chanc
 
 
 def raw_readings(data_dir):
-    return run_sql(
-        data_dir,
-        f"""WITH daily_history AS ({load_sql("cleaning/typed_lines")})
-        SELECT state, county, site_num, date_local, pollutant, day_max,
-            CASE WHEN isfinite(aqi) THEN aqi END AS aqi
-        FROM ({load_sql("reports/pollutant_readings")}) WHERE isfinite(day_max)""",
-    )
+    return run_sql(data_dir, load_sql("models/raw_peaks"))
 
 
 def test_estimates_cover_the_lacking_lines_and_never_fall(spark, data_dir):
@@ -150,9 +129,8 @@ def assert_good_clustering(sites: pd.DataFrame):
 
 def test_sites_are_clustered_around_their_own_means(spark, data_dir):
     sites = queries.cluster_sites(spark, data_dir)
-    means = ", ".join(f"avg({aqi}) FILTER (isfinite({aqi})) AS avg_{aqi}" for aqi in AQI_COLUMNS)
-    profiles = f"SELECT state, county, site_num, {means} FROM daily_history GROUP BY ALL"
-    assert_same_table(sites.drop("cluster", "distance"), run_sql(data_dir, profiles).drop_null())
+    profiles = run_sql(data_dir, load_sql("models/site_profiles"))
+    assert_same_table(sites.drop("cluster", "distance"), profiles)
     assert_good_clustering(sites.toPandas())
 
 

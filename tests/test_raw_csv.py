@@ -1,4 +1,4 @@
-"""Reading CSV files by their own headers."""
+"""Reading CSV files by their own headers. The malformed lines are made up for the tests."""
 
 import csv
 import io

@@ -21,13 +21,7 @@ from tests.compare import assert_same_rows, assert_same_table, run_sql
 
 
 def finite_readings(data_dir):
-    return run_sql(
-        data_dir,
-        f"""SELECT *, date_local - DATE '2010-01-01' AS x, month(date_local) AS month,
-            date_trunc('month', date_local)::DATE AS month_start
-        FROM ({load_sql("reports/pollutant_readings")})
-        WHERE state IS NOT NULL AND date_local IS NOT NULL AND isfinite(aqi)""",
-    ).to_pandas()
+    return run_sql(data_dir, load_sql("models/trend_readings")).to_pandas()
 
 
 def test_weather_model_equals_a_dense_fit(spark, data_dir):
