@@ -14,13 +14,7 @@ from plumeline.functions.times import utc_hour
 from plumeline.operators.relational import one_per_key, top_per_group
 from plumeline.schemas import CITY, CITY_READING, OBSERVATION
 from plumeline.sources.tables import PartitionedTable
-from plumeline.streaming.running import (
-    DailyTable,
-    for_each_batch,
-    observation_stream,
-    refresh_days,
-    sum_once,
-)
+from plumeline.streaming.running import DailyTable, for_each_batch, observation_stream, sum_once
 
 UNIQUE_READINGS = DailyTable(OBSERVATION, "observed_at")
 LEADERBOARDS = DailyTable(
@@ -122,6 +116,6 @@ def start_leaderboards(
             )
 
         changed = sums.merge(city_hours(batch), add)
-        refresh_days(boards, sums, lambda rows: leaderboards(rows, count), changed)
+        boards.replace_partitions(leaderboards(sums.read(changed), count), changed)
 
     return for_each_batch(observation_stream(spark, source), apply_batch, checkpoint, every)

@@ -1,9 +1,8 @@
 """What the streaming jobs share: their input, their batch loop and their tables."""
 
-import math
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,26 +73,3 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
-
-
-def refresh_days(
-    view: PartitionedTable,
-    base: PartitionedTable,
-    derive: Callable[[DataFrame], DataFrame],
-    changed: Collection[date],
-    looks_back: timedelta = timedelta(),
-    looks_ahead: timedelta = timedelta(),
-) -> None:
-    """Bring `view`, which is `derive(base)`, up to date after some days of `base` have changed.
-
-    A row of the view depends on base rows at most `looks_back` before and `looks_ahead` after it.
-    Only the days that a change can reach are derived again, from the days that they depend on.
-    """
-    stale = _days_around(changed, before=looks_ahead, after=looks_back)
-    needed = _days_around(stale, before=looks_back, after=looks_ahead)
-    view.replace_partitions(derive(base.read(needed)), stale)
-
-
-def _days_around(days: Iterable[date], before: timedelta, after: timedelta) -> set[date]:
-    steps = range(-math.ceil(before / timedelta(days=1)), math.ceil(after / timedelta(days=1)) + 1)
-    return {day + timedelta(days=step) for day in days for step in steps}

@@ -1,11 +1,7 @@
-"""Warnings that take two readings of a city: AQI spikes and fire weather.
-
-A reading may arrive days late or revised, fall between two others, and so add, change or withdraw
-a warning. Each job therefore merges the readings into a table by day, kept with its checkpoint, and
-derives the warnings of the affected days again. Both steps give the same result when repeated.
-"""
+"""Warnings that take two readings of a city: AQI spikes and fire weather."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +12,11 @@ from plumeline.functions.numbers import is_finite
 from plumeline.operators.intervals import left_join_nearby, with_previous
 from plumeline.schemas import CITY, CITY_READING
 from plumeline.streaming.alerts import LOW_HUMIDITY, STRONG_WIND
-from plumeline.streaming.running import DailyTable, for_each_batch, observation_stream, refresh_days
+from plumeline.streaming.derived import DerivedTable
+from plumeline.streaming.running import DailyTable, observation_stream
 
 JUMP_HORIZON = timedelta(minutes=60)
-FIRE_WEATHER_REACH = timedelta(hours=3)
+PARTNER_REACH = timedelta(hours=3)
 
 AQI_JUMPS = DailyTable(
     "state string, city string, observed_at timestamp, aqi int, "
@@ -63,13 +60,9 @@ def start_aqi_jumps(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep a table of sudden AQI spikes, whatever the order in which readings arrive."""
-    known, jumps = _AQI_READINGS.at(spark, f"{checkpoint}/readings"), AQI_JUMPS.at(spark, table)
-
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        changed = known.absorb(batch, aqi_readings)
-        refresh_days(jumps, known, lambda rows: aqi_jumps(rows, threshold), changed, JUMP_HORIZON)
-
-    return for_each_batch(observation_stream(spark, source), apply_batch, checkpoint, every)
+    derive = partial(aqi_jumps, threshold=threshold)
+    jumps = DerivedTable(_AQI_READINGS, aqi_readings, AQI_JUMPS, derive, JUMP_HORIZON)
+    return jumps.start(observation_stream(spark, source), table, checkpoint, every)
 
 
 def wind_and_dry_alerts(wind_source: DataFrame, dry_source: DataFrame) -> DataFrame:
@@ -98,7 +91,7 @@ def fire_weather(alerts: DataFrame) -> DataFrame:
         return alerting.select(*CITY, F.col("observed_at").alias(time), measure)
 
     windy, dry = kind("wind_speed", "wind_at"), kind("humidity", "dry_at")
-    return left_join_nearby(windy, dry, CITY, "wind_at", "dry_at", FIRE_WEATHER_REACH)
+    return left_join_nearby(windy, dry, CITY, "wind_at", "dry_at", PARTNER_REACH)
 
 
 def start_fire_weather(
@@ -113,13 +106,8 @@ def start_fire_weather(
 
     A wind alert is stored at once, and its row without a partner gives way when one arrives.
     """
-    known, pairs = _WIND_AND_DRY.at(spark, f"{checkpoint}/alerts"), FIRE_WEATHER.at(spark, table)
-
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        changed = known.absorb(batch, worst_alerts)
-        refresh_days(pairs, known, fire_weather, changed, FIRE_WEATHER_REACH, FIRE_WEATHER_REACH)
-
     stream = wind_and_dry_alerts(
         observation_stream(spark, wind_source), observation_stream(spark, dry_source)
     )
-    return for_each_batch(stream, apply_batch, checkpoint, every)
+    pairs = DerivedTable(_WIND_AND_DRY, worst_alerts, FIRE_WEATHER, fire_weather, PARTNER_REACH)
+    return pairs.start(stream, table, checkpoint, every)

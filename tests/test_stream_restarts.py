@@ -16,6 +16,7 @@ import pytest
 from plumeline.quality.feed import late_message_losses
 from plumeline.schemas import FEED_RECORD, MESSAGE, OBSERVATION, TABLES
 from plumeline.sources.datasets import table_path
+from plumeline.sources.tables import PartitionedTable
 from plumeline.sources.topics import FolderTopic, published_text
 from plumeline.sqltext import load_sql
 from plumeline.streaming import alerts, codec, feed, queries, readings, sessions, spikes, windows
@@ -249,6 +250,14 @@ def test_a_late_reading_before_midnight_withdraws_a_spike_after_it(spark, tmp_pa
     follow(spark, tmp_path, "aqi_jumps", steps)
 
 
+def test_a_stop_between_logging_readings_and_storing_spikes(spark, tmp_path, monkeypatch):
+    stream = Stream(spark, tmp_path, spikes.start_aqi_jumps, OBSERVATION)
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="ZeroDivisionError"):
+        patched.setattr(PartitionedTable, "replace_partitions", lambda *_: 1 / 0)
+        stream.deliver([observed(1, aqi=1), observed(2, aqi=50)])
+    follow(spark, tmp_path, "aqi_jumps", [([], [(at(2), 50, at(1), 1, 49)])])
+
+
 def test_a_lone_wind_alert_gives_way_to_partners_from_other_days(spark, tmp_path):
     wind = (at(23), 20.0)
     steps = [
