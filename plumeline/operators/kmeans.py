@@ -48,29 +48,36 @@ def refine_clusters(
     At most a share `tolerance` of the points is nearer to another mean than to their own. All `k`
     clusters are used if there are that many different points. `points` is read once per pass.
     """
-    cluster, before = first_split, None
+    cluster = first_split
+    means, _ = _regroup(points, axes, cluster, cluster)
     for _ in range(MAX_PASSES):
-        moved = F.lit(True) if before is None else cluster != before[0]
-        groups = sorted(
-            points.groupBy(cluster.alias("cluster"))
-            .agg(
-                F.array(*(F.round(F.avg(axis), 12) for axis in axes)).alias("mean"),
-                F.count("*").alias("size"),
-                F.count_if(moved).alias("moved"),
-            )
-            .collect()
-        )
-        means = [group.mean for group in groups]
-        is_stable = before is not None and len(groups) == len(before[1].points)
-        if is_stable and sum(g.moved for g in groups) <= tolerance * sum(g.size for g in groups):
-            return before
-
-        centres = _filled_up(points, Centres(axes, means), k)
-        is_whole = [group.cluster for group in groups] == list(range(len(centres.points)))
-        cluster, before = centres.nearest(), (cluster, centres) if is_whole else None
+        centres = _filled_up(points, Centres(axes, list(means.values())), k)
+        nearest = centres.nearest()
+        next_means, moved_share = _regroup(points, axes, cluster, nearest)
+        all_in_use = list(means) == list(next_means) == list(range(len(centres.points)))
+        if all_in_use and moved_share <= tolerance:
+            return cluster, centres
+        cluster, means = nearest, next_means
     raise NotConvergedError(f"the clusters did not settle in {MAX_PASSES} passes")
 
 
+def _regroup(
+    points: DataFrame, axes: Sequence[str], old: Column, new: Column
+) -> tuple[dict[int, list[float]], float]:
+    """The mean of each `new` cluster in order of number, and the share of points that moved."""
+    groups = (
+        points.groupBy(new.alias("cluster"))
+        .agg(
+            F.array(*(F.round(F.avg(axis), 12) for axis in axes)).alias("mean"),
+            F.count("*").alias("size"),
+            F.count_if(new != old).alias("moved"),
+        )
+        .collect()
+    )
+    moved_share = sum(group.moved for group in groups) / sum(group.size for group in groups)
+    return {group.cluster: group.mean for group in sorted(groups)}, moved_share
+
+
 def _filled_up(points: DataFrame, centres: Centres, k: int) -> Centres:
     """Replace the centres of emptied clusters by the points farthest from all other centres."""
     while len(centres.points) < k:
