@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from types import UnionType
@@ -61,6 +62,7 @@ JOBS: dict[str, Callable | Report] = {
     "quarantine-feed": feed.start_quarantining_cleaner,
     "subscribe": feed.start_subscriber,
     "archive-feed": feed.start_archive,
+    "log-observations": feed.start_observation_log,
     "replay-stream": feed.start_replay,
     **{f"{rule.name.replace('_', '-')}-alerts": rule.start for rule in alerts.ALERTS},
     "above-history": alerts.start_above_history,
@@ -160,6 +162,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command: wait for a stream to end, or print the first rows of a result."""
     options = vars(build_parser().parse_args(arguments))
     name, rows_to_show = options.pop("command"), options.pop("show", 0)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("plumeline").setLevel(logging.INFO)
     result = _run(COMMANDS[name], get_session(f"plumeline {name}"), options)
     if isinstance(result, StreamingQuery):
         await_all([result])

@@ -6,6 +6,7 @@ of year. They look back a month and never ahead: forecasting reads little, and l
 change a forecast.
 """
 
+import logging
 import math
 from datetime import date, timedelta
 
@@ -27,6 +28,8 @@ LOOK_BACK_DAYS = 29
 # With fewer examples than this, the model is to repeat today's value.
 MIN_EXAMPLES = 100
 
+logger = logging.getLogger(__name__)
+
 
 def ozone_series(daily: DataFrame) -> DataFrame:
     """Each site-day's ozone AQI with the model's inputs, and the next day's AQI if there is one."""
@@ -84,5 +87,6 @@ def forecast_ozone(spark: SparkSession, source: str, output: str, start: date) -
     learn_daily_change(daily.where(F.col("date_local") < start)).save(spark, store.child("model"))
     saved = LinearModel.load(spark, store.child("model"))
     forecasts = store.child("forecasts").replace(forecast(daily, saved, start))
-    store.child("quality").replace(forecast_errors(forecasts))
+    quality = store.child("quality").replace(forecast_errors(forecasts))
+    logger.info("quality of the forecasts: %s", quality.first().asDict())
     return forecasts

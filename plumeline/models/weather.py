@@ -1,5 +1,6 @@
 """What the weather says about the live AQI, and about the pollutant that leads it."""
 
+import logging
 import math
 from datetime import datetime
 
@@ -19,6 +20,8 @@ from plumeline.sources.stores import Store
 COARSE_DUST = "p1"
 FINE_PARTICLES = "p2"
 
+logger = logging.getLogger(__name__)
+
 
 def aqi_on_weather(observations: DataFrame) -> DataFrame:
     """The terms of a linear model of AQI on the weather, each with the quality of the whole fit."""
@@ -47,8 +50,10 @@ def learn_dust_odds(readings: DataFrame) -> LinearModel:
         readings.groupBy(*WEATHER_COLUMNS, _is_dust().cast("double").alias("label")).count()
     )
     outcomes = {row.label for row in examples.select("label").distinct().collect()}
-    if len(outcomes) < 2:
-        return LinearModel(sum(math.inf if label else -math.inf for label in outcomes) + 0.0, {})
+    if not outcomes:
+        return LinearModel(0.0, {})
+    if len(outcomes) == 1:
+        return LinearModel(math.inf if outcomes == {1} else -math.inf, {})
     features = VectorAssembler(inputCols=list(WEATHER_COLUMNS), outputCol="features")
     fitted = LogisticRegression(weightCol="count", regParam=1e-4).fit(features.transform(examples))
     return LinearModel(fitted.intercept, dict(zip(WEATHER_COLUMNS, fitted.coefficients.tolist())))
@@ -95,7 +100,8 @@ def classify_pollutant(spark: SparkSession, source: str, output: str, start: dat
     saved = LinearModel.load(spark, store.child("model"))
     later = readings.where(F.col("observed_at") >= start)
     scores = store.child("scores").replace(score_dust(later, saved))
-    store.child("quality").replace(score_quality(scores))
+    quality = store.child("quality").replace(score_quality(scores))
+    logger.info("quality of the scores: %s", quality.first().asDict())
     return scores
 
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType, TimestampType
 
 from plumeline.functions.columns import all_present
 from plumeline.functions.numbers import has_exponent, plain_decimal
@@ -41,8 +41,8 @@ def flatten_json(
     """
     text = F.try_validate_utf8(F.col("payload").cast("string"))
     # `from_json` ignores whatever follows the object, so it is made to read on to a closing field.
-    framed = F.concat(F.lit('{"body":'), text, F.lit(',"_closed":true}'))
-    frame = StructType().add("body", _wire_type(schema, paths.values()))
+    framed = F.concat(F.lit('{"objects":['), text, F.lit('],"_closed":true}'))
+    frame = StructType().add("objects", ArrayType(_wire_type(schema, paths.values())))
     frame = frame.add("_closed", "boolean").add("_faulty", "string")
 
     def field(body: Column, path: str) -> Column:
@@ -61,10 +61,11 @@ def flatten_json(
         # `from_json` steps over some syntax errors as it does over mistyped fields. A second,
         # strict parse of the few faulty payloads tells the two apart.
         well_formed = parsed["_faulty"].isNull() | F.try_parse_json(framed).isNotNull()
-        fields = [field(parsed["body"], path).alias(name) for name, path in paths.items()]
+        body = F.get(parsed["objects"], 0)
+        is_one_object = all_present(parsed["_closed"], body) & (F.size(parsed["objects"]) == 1)
+        fields = [field(body, path).alias(name) for name, path in paths.items()]
         flag = [F.lit(True).alias(readable_flag)] if readable_flag else []
-        readable = all_present(parsed["_closed"], parsed["body"]) & well_formed
-        return F.when(readable, F.struct(*fields, *flag))
+        return F.when(is_one_object & well_formed, F.struct(*fields, *flag))
 
     # As one generator, the parse can't be repeated by filters that are later pushed towards it.
     once = F.array(F.from_json(framed, frame, _STANDARD_JSON))

@@ -1,5 +1,6 @@
 """All standing reports as one job that resumes at the first unfinished report."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from plumeline.sources.stores import Store
 
 _RUN_FINISHED = "all-finished"
 
+logger = logging.getLogger(__name__)
+
 
 def run_reports(
     spark: SparkSession, source: str, output: str, progress: str, names: Sequence[str] = ()
@@ -36,6 +39,7 @@ def run_reports(
             continue
         store = Store.at(output).child(report.name)
         if report.name in finished:
+            logger.info("%s is finished already", report.name)
             stored = store.read(spark, _result_schema(spark, report))
         else:
             try:
@@ -43,6 +47,7 @@ def run_reports(
             except Exception as error:
                 raise ReportFailedError(report.name) from error
             (run / report.name).touch()
+            logger.info("published %s", report.name)
         summaries.append(_summary(stored, report.name, number))
     (run / _RUN_FINISHED).touch()
     return union_all(summaries)

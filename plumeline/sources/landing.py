@@ -6,8 +6,10 @@ from the claims that have no receipt.
 """
 
 import hashlib
+import logging
 import uuid
 from collections.abc import Iterator
+from datetime import timedelta
 from functools import partial
 
 import pyarrow as pa
@@ -30,20 +32,32 @@ _LOG_SCHEMAS = {
 }
 _CHUNK_BYTES = 8 << 20
 
+logger = logging.getLogger(__name__)
+
 
 def land_files(
-    spark: SparkSession, drop: str, raw: str, log: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    drop: str,
+    raw: str,
+    log: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    min_age_seconds: int = 0,
 ) -> DataFrame:
     """Land the new CSV files below the drop folder in the raw folder, and return the whole log.
 
     Of the files that share a name, the one changed first is `landed` and the others are in
     `conflict`. Hidden files and other kinds are `skipped`. Source files are left as they are.
+    Where senders write in place, `min_age_seconds` leaves files that may still grow to a later run.
     """
     if files_per_batch < 1:
         raise ValueError(f"files_per_batch must be at least 1, got {files_per_batch}")
-    claims = _read_log(spark, log, "claims")
-    unseen = materialize(list_files(spark, drop).join(claims, "file_path", "left_anti"))
-    Store.at(log).child("claims").append(claim_names(unseen, claims))
+    files, claims = list_files(spark, drop), _read_log(spark, log, "claims")
+    if min_age_seconds:
+        settled_at = F.col("modified_at") + timedelta(seconds=min_age_seconds)
+        files = files.where(settled_at <= F.current_timestamp())
+    unseen = materialize(files.join(claims, "file_path", "left_anti"))
+    if not unseen.isEmpty():
+        Store.at(log).child("claims").append(claim_names(unseen, claims))
 
     raw_folder = StoragePath(spark, raw)
     raw_folder.make_folder()
@@ -105,6 +119,7 @@ def _read_log(spark: SparkSession, log: str, part: str) -> DataFrame:
 def _batches(files: DataFrame, size: int) -> Iterator[DataFrame]:
     files = materialize(files)
     count = files.count()
+    logger.info("%d files to land", count)
     if count > size:
         numbered = materialize(running_total(files, [], ["file_path"], F.lit(1), "number"))
         for first in range(1, count + 1, size):
@@ -131,9 +146,13 @@ def _copy_file(drop: FileSystem, path: str, raw: FileSystem, name: str) -> dict:
     """Copy under a hidden name, then rename. A repeated attempt finds the copy and keeps it."""
     if raw.get_file_info(name).type == FileType.NotFound:
         hidden = f".landing-{uuid.uuid4().hex}"
-        with raw.open_output_stream(hidden, compression=None) as target:
-            digest = _digest(drop, path, target)
-        raw.move(hidden, name)
+        try:
+            with raw.open_output_stream(hidden, compression=None) as target:
+                digest = _digest(drop, path, target)
+            raw.move(hidden, name)
+        finally:
+            if raw.get_file_info(hidden).is_file:
+                raw.delete_file(hidden)
         return {"file_path": path, "is_own_copy": True, **digest}
     digest = _digest(raw, name)
     return {"file_path": path, "is_own_copy": digest == _digest(drop, path), **digest}

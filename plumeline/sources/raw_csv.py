@@ -20,8 +20,10 @@ from plumeline.scratch import materialize
 from plumeline.sources.listing import files_below, is_visible_csv, list_files
 from plumeline.sources.paths import StoragePath
 
-# A task gets about this much to read, and opening a file counts as that much.
+# About how much a task gets to read.
 _TASK_BYTES = 256 << 20
+
+# What opening a file costs, in bytes that could be read meanwhile.
 _OPENING_BYTES = 256 << 10
 
 # A comma and the field after it, which is either wholly quoted or runs up to the next comma.

@@ -1,5 +1,6 @@
 """A partitioned Parquet table that is updated one partition at a time."""
 
+import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -19,6 +20,8 @@ KEY_BUCKETS = 16
 # The folder name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+logger = logging.getLogger(__name__)
+
 
 class PartitionedTable:
     """Plain Parquet in folders `<partition>=<value>`, for one writer and any Parquet reader.
@@ -148,6 +151,7 @@ class PartitionedTable:
         for name in (self._root / "_pending").names():
             update = self._root / "_pending" / name
             if (update / "ready").exists() and not (update / "applied").exists():
+                logger.warning("finishing the stopped update %s", update)
                 self._apply(update)
 
     def _apply(self, update: StoragePath) -> None:

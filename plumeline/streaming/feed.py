@@ -79,6 +79,14 @@ def start_archive(
     return Store.at(sink).append_stream(rows, checkpoint, every, partition_by=["observed_on"])
 
 
+def start_observation_log(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Store the clean topic as typed observations, which the other live jobs and models read."""
+    observations = codec.observations_from_messages(topic_at(source).stream(spark))
+    return Store.at(sink).append_stream(observations, checkpoint, every)
+
+
 def replay_observations(spark: SparkSession, source: str, sink: str) -> None:
     """Publish a stored table of observations to the clean topic."""
     observations = Store.at(source).read_input(spark, OBSERVATION)

@@ -2,14 +2,16 @@
 
 import inspect
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
 from plumeline import cli
+from plumeline.catalog import all_queries
 from plumeline.reports import history
 from plumeline.reports.publishing import Report
 from plumeline.schemas import SITE
-from plumeline.sources.datasets import read_history, table_path
+from plumeline.sources.datasets import read_history, read_table, table_path
 from plumeline.sqltext import load_sql
 from tests.compare import assert_same_table, run_sql
 
@@ -66,3 +68,20 @@ def test_streams_are_waited_for(spark, given_dir, tmp_path, run):
     run("live-path --source @api_messages --clean-topic +clean --output +all --checkpoint +each")
     assert spark.streams.active == []
     assert spark.read.parquet(str(tmp_path / "all" / "window")).count() > 0
+
+
+def test_replayed_observations_come_back_through_the_log(spark, given_dir, tmp_path, run):
+    run("replay --source @observations --sink +topic")
+    run("log-observations --source +topic --sink +log --checkpoint +first")
+    stored = read_table(spark, given_dir, "observations")
+    assert_same_table(spark.read.parquet(str(tmp_path / "log")), stored)
+
+    run("latest-conditions --source +log --table +latest --checkpoint +second")
+    expected = run_sql(given_dir, load_sql("streaming/latest_conditions"))
+    assert_same_table(spark.read.parquet(str(tmp_path / "latest")).drop("bucket"), expected)
+
+
+def test_every_query_and_command_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    names = {*all_queries(), *cli.COMMANDS} - {"query"}
+    assert [name for name in names if f"`{name}`" not in listing] == []

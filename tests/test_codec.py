@@ -60,6 +60,7 @@ def test_a_payload_is_unreadable_exactly_if_it_is_no_json_object(spark):
     damaged = [
         *(ANSWER[:end] for end in places),
         *(ANSWER[start:] for start in places),
+        *(ANSWER + rest for rest in (',"more":1', ",2", ",null", f",{ANSWER}", ANSWER, " \r\n")),
         *(ANSWER[:at] + ANSWER[at + 1 :] for at in places),
         *(ANSWER[:at] + extra + ANSWER[at:] for at in places for extra in '{}[],:"\\x\n0'),
     ]

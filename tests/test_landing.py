@@ -5,6 +5,7 @@ import hashlib
 import pytest
 
 from plumeline.sources import landing
+from plumeline.sources.listing import files_below
 from tests.builders import write_files
 from tests.compare import assert_same_rows, rows_of
 
@@ -88,3 +89,23 @@ def test_a_stopped_run_resumes_after_its_last_batch(spark, land, tmp_path, monke
         "4.csv": "pending",
     }
     assert before.items() < snapshot(tmp_path / "raw").items()
+
+
+def test_a_file_that_may_still_grow_is_left_for_a_later_run(land, tmp_path):
+    write_files(tmp_path / "drop", {"old.csv": "done"}, 100)
+    write_files(tmp_path / "drop", {"new.csv": "half"})
+    assert outcomes(land(min_age_seconds=3600)) == {"old.csv": "landed"}
+    assert outcomes(land()) == {"old.csv": "landed", "new.csv": "landed"}
+
+
+def test_a_copy_is_hidden_while_it_grows_and_gone_if_it_fails(tmp_path, monkeypatch):
+    def fail_halfway(files, path, copy_to):
+        copy_to.write(b"half")
+        assert [name[0] for name in snapshot(tmp_path)] == ["."]
+        raise Stopped
+
+    monkeypatch.setattr(landing, "_digest", fail_halfway)
+    files = files_below(tmp_path.as_uri())
+    with pytest.raises(Stopped):
+        landing._copy_file(files, "elsewhere/a.csv", files, "a.csv")
+    assert snapshot(tmp_path) == {}
