@@ -134,17 +134,19 @@ class PartitionedTable:
         """Merge by a reduction such as the greatest value per key, which ignores repeats."""
         return self.merge(reduce(rows), lambda stored, new: reduce(stored.unionByName(new)))
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str], valid: Column | None = None) -> None:
         """Let `changes` take the place of the stored rows with their keys.
 
-        Null is a key value like any other. The keys must determine the partition.
+        A change that isn't `valid` only withdraws the stored row. Null is a key value like any
+        other. The keys must determine the partition.
         """
-        self.merge(
-            changes,
-            lambda stored, new: join_null_safe(
-                stored, new.select(*keys), keys, "left_anti"
-            ).unionByName(new),
-        )
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            kept = join_null_safe(stored, new.select(*keys), keys, "left_anti")
+            added = new if valid is None else new.where(valid)
+            return kept.unionByName(added.select(*kept.columns))
+
+        self.merge(changes, combine)
 
     def finish_pending(self) -> None:
         """Complete the update that a stopped run left behind, if there is one."""

@@ -86,7 +86,8 @@ def find_silences(last_signs: DataFrame, new_spans: DataFrame) -> DataFrame:
     """The silences since each city's last known sign of life, given the spans that came after.
 
     The feed's own clock is its newest arrival. A city that has been quiet for too long by that
-    clock has an open silence, without `resumed_at`.
+    clock has an open silence, without `resumed_at`. A sign of life that was overtaken on its way
+    can disprove one, so such pauses are listed again, with `is_silence` false.
     """
     known = last_signs.withColumns({"first_at": F.col("last_at"), "known_until": F.col("last_at")})
     pieces = known.unionByName(new_spans, allowMissingColumns=True)
@@ -95,16 +96,22 @@ def find_silences(last_signs: DataFrame, new_spans: DataFrame) -> DataFrame:
     city = Window.partitionBy(*CITY)
     is_news = F.col("last_at") >= F.coalesce(F.max("known_until").over(city), "last_at")
     resumed_at = F.lead("first_at").over(city.orderBy("last_at"))
+
+    def is_long(until: Column) -> Column:
+        return micros_between("last_at", until) > micros(SILENCE)
+
+    is_silence, may_be_stored = is_long(F.col("until")), F.isnotnull("known_until") & is_long(now)
     return (
         pieces.where(all_present(*CITY))
         .withColumns({"is_news": is_news, "resumed_at": resumed_at})
         .withColumn("until", F.coalesce("resumed_at", now))
-        .where(F.col("is_news") & (micros_between("last_at", "until") > micros(SILENCE)))
+        .where(F.col("is_news") & (is_silence | may_be_stored))
         .select(
             *CITY,
             F.col("last_at").alias("silent_from"),
             "resumed_at",
             seconds_between("last_at", "until").alias("silent_seconds"),
+            is_silence.alias("is_silence"),
         )
     )
 
@@ -114,8 +121,8 @@ def start_silence_watch(
 ) -> StreamingQuery:
     """Store a city's silence once it passes three hours, and update it until the city resumes.
 
-    Batches must follow the order of arrival. Silences are stored before the signs of life move on,
-    so a batch that is repeated finds either the same silences again or none that are over.
+    Each city's messages must come in order of arrival. Silences are stored before the signs of life
+    move on, so a repeated batch finds either the same silences again or none that are over.
     """
     silences = SILENCES.at(spark, table)
     last_signs = PartitionedTable.bucketed(spark, f"{checkpoint}/last-signs", _LAST_SIGNS, CITY)
@@ -126,7 +133,8 @@ def start_silence_watch(
     def apply_batch(batch: DataFrame, _: int) -> None:
         last_signs.finish_pending()
         with cached(spans(batch, CITY, "received_at", SILENCE)) as new_spans:
-            silences.upsert(find_silences(last_signs.read(), new_spans), [*CITY, "silent_from"])
+            pauses = find_silences(last_signs.read(), new_spans)
+            silences.upsert(pauses, [*CITY, "silent_from"], valid=F.col("is_silence"))
             last_signs.absorb(new_spans, newest)
 
     return for_each_batch(observation_stream(spark, source), apply_batch, checkpoint, every)

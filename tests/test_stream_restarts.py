@@ -298,6 +298,14 @@ def test_a_silence_is_stored_when_noticed_and_closed_when_the_city_resumes(spark
     follow(spark, tmp_path, "silences", steps)
 
 
+def test_an_overtaken_sign_of_life_withdraws_a_silence(spark, tmp_path):
+    steps = [
+        ([observed(0), observed(3.25, city="Other")], [(at(0), None, 11_700)]),
+        ([observed(2.75)], []),
+    ]
+    follow(spark, tmp_path, "silences", steps)
+
+
 def test_a_lateness_releases_old_windows_and_drops_their_rows(spark, tmp_path):
     stream = Stream(spark, tmp_path, windows.start_sliding_aqi, OBSERVATION)
     for hours in (0, 48, 49, 0):
