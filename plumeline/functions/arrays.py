@@ -9,13 +9,16 @@ from plumeline.functions.columns import ColumnOrName
 def count_at_most(sorted_values: Column, length: int, probe: Column) -> Column:
     """How many elements of an ascending array of `length` are at most `probe`, by bisection."""
     steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(length, 1).bit_length()))))
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: F.when(
-            F.get(sorted_values, passed + step - 1) <= probe, passed + step
-        ).otherwise(passed),
-    )
+
+    def bisect(value: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            fits = F.get(sorted_values, passed + step - 1) <= value
+            return F.when(fits, passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    # As the argument of a lambda, the probe is evaluated once and not at every step.
+    return F.get(F.transform(F.array(probe), bisect), 0)
 
 
 def nearest_rank(sorted_values: ColumnOrName, numerator: int, denominator: int) -> Column:

@@ -32,13 +32,14 @@ _LOSSLESS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZon
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Where a sort order is cut, as array literals of sort keys.
+    """Where a sort order is cut, as array literals of values of a row's `key`.
 
     Slice `i + 1` begins at `starts[i]`. The rows from `lead_ins[i]` up to there are at least as
     many as the overlap that was asked for.
     """
 
     count: int
+    key: Column
     starts: Column
     lead_ins: Column
     has_oversized_tie: bool
@@ -83,7 +84,7 @@ def trailing_aggregates(
     leads_in = key >= F.get(cuts.lead_ins, home)
     slices = F.when(leads_in, F.array(home, home + 1)).otherwise(F.array(home))
     return (
-        rows.withColumn("_key", sort_key([*keys, *order]))
+        rows.withColumn("_key", cuts.key)
         .withColumn("_home", cuts.slice_of(key))
         .withColumn(_SLICE, F.explode(slices))
         .drop("_key")
@@ -116,7 +117,7 @@ def running_total(
         return rows.withColumn(name, summed(keys))
 
     pieces = [*keys, _SLICE]
-    sliced = rows.withColumn(_SLICE, cuts.slice_of(sort_key([*keys, *order])))
+    sliced = rows.withColumn(_SLICE, cuts.slice_of(cuts.key))
     earlier_pieces = _window(keys, [_SLICE]).rowsBetween(Window.unboundedPreceding, -1)
     # Only a group that spans a cut carries anything over, so there is at most one row per cut.
     carried = (
@@ -183,10 +184,11 @@ def _find_cuts(rows: DataFrame, order: Sequence[str], overlap: int = 0) -> _Cuts
         .first()
     )
 
-    key_array = ArrayType(distinct.schema["key"].dataType)
+    key_type = distinct.schema["key"].dataType.toNullable()
     return _Cuts(
         count=found.cuts,
-        starts=F.from_json(F.lit(found.starts), key_array, _LOSSLESS_JSON),
-        lead_ins=F.from_json(F.lit(found.lead_ins), key_array, _LOSSLESS_JSON),
+        key=sort_key(order).cast(key_type),
+        starts=F.from_json(F.lit(found.starts), ArrayType(key_type), _LOSSLESS_JSON),
+        lead_ins=F.from_json(F.lit(found.lead_ins), ArrayType(key_type), _LOSSLESS_JSON),
         has_oversized_tie=(found.tie or 0) > stride,
     )
