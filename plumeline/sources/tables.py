@@ -114,25 +114,9 @@ class PartitionedTable:
         self._apply(update)
         update.remove(marker="ready")
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> set[Partition]:
-        """Replace the partitions that `changes` touch by `combine(their stored rows, changes)`.
-
-        Returns those partitions.
-        """
-        self.finish_pending()
-        if not self.partitions():
-            self.append(combine(self._empty, changes))
-            return self.partitions()
-        with cached(changes):
-            touched = self.partitions_of(changes)
-            self.replace_partitions(combine(self.read(touched), changes), touched)
-        return touched
-
-    def absorb(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> set[Partition]:
+    def absorb(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
         """Merge by a reduction such as the greatest value per key, which ignores repeats."""
-        return self.merge(reduce(rows), lambda stored, new: reduce(stored.unionByName(new)))
+        self._merge(reduce(rows), lambda stored, new: reduce(stored.unionByName(new)))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], valid: Column | None = None) -> None:
         """Let `changes` take the place of the stored rows with their keys.
@@ -146,7 +130,7 @@ class PartitionedTable:
             added = new if valid is None else new.where(valid)
             return kept.unionByName(added.select(*kept.columns))
 
-        self.merge(changes, combine)
+        self._merge(changes, combine)
 
     def finish_pending(self) -> None:
         """Complete the update that a stopped run left behind, if there is one."""
@@ -156,6 +140,18 @@ class PartitionedTable:
                 logger.warning("finishing the stopped update %s", update)
                 self._apply(update)
 
+    def _merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Replace the partitions that `changes` touch by `combine(their stored rows, changes)`."""
+        self.finish_pending()
+        if not self.partitions():
+            self.append(combine(self._empty, changes))
+            return
+        with cached(changes):
+            touched = self.partitions_of(changes)
+            self.replace_partitions(combine(self.read(touched), changes), touched)
+
     def _apply(self, update: StoragePath) -> None:
         saved = self.spark.read.schema(self._stored_schema).parquet(str(update / "rows"))
         self._overwrite(saved, "dynamic")

@@ -16,7 +16,7 @@ from plumeline.operators.series import daily_maximum
 from plumeline.schemas import CITY, CITY_READING
 from plumeline.sources.datasets import read_clean
 from plumeline.sources.stores import Store
-from plumeline.sources.topics import topic_at
+from plumeline.sources.topics import Topic, topic_at
 from plumeline.streaming.codec import from_messages
 from plumeline.streaming.running import observation_stream
 
@@ -42,8 +42,8 @@ class AlertRule:
     def start(
         self,
         spark: SparkSession,
-        source: str,
-        sink: str,
+        source: str | Topic,
+        sink: str | Store,
         checkpoint: str,
         threshold: float | None = None,
         every: str | None = None,

@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plumeline.functions.columns import all_present, ascending
 from plumeline.functions.times import utc_hour
-from plumeline.operators.relational import one_per_key, top_per_group
+from plumeline.operators.relational import join_summary, one_per_key, top_per_group
 from plumeline.schemas import CITY, CITY_READING, OBSERVATION
-from plumeline.sources.tables import PartitionedTable
-from plumeline.streaming.running import DailyTable, for_each_batch, observation_stream, sum_once
+from plumeline.sources.tables import PartitionedTable, cached
+from plumeline.streaming.running import DailyTable, for_each_batch, observation_stream
 
 UNIQUE_READINGS = DailyTable(OBSERVATION, "observed_at")
 LEADERBOARDS = DailyTable(
@@ -92,6 +92,24 @@ def leaderboards(hours: DataFrame, count: int = 5) -> DataFrame:
     return worst.select("hour_start", "rank", *CITY, "messages", "avg_aqi")
 
 
+def contenders(logged: DataFrame, boards: DataFrame, changed: DataFrame) -> DataFrame:
+    """The totals of all city-hours that can be on a board now that some have `changed`.
+
+    Those are a board's cities and the changed ones. Only where a city on the board has changed, and
+    may have fallen, must all of that hour's cities be added up again.
+    """
+    keys = list(_CITY_HOUR)
+    named = boards.select(*keys).unionByName(changed.select(*keys))
+    reopened = boards.join(changed, keys, "left_semi").select("hour_start").distinct()
+    return (
+        logged.join(named, keys, "left_semi")
+        .unionByName(join_summary(logged, reopened, ["hour_start"], "left_semi"))
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.sum("messages").alias("messages"), F.sum("aqi_sum").alias("aqi_sum"))
+    )
+
+
 def start_leaderboards(
     spark: SparkSession,
     source: str,
@@ -102,20 +120,22 @@ def start_leaderboards(
 ) -> StreamingQuery:
     """Keep one board of the worst cities per hour.
 
-    A late row can lift any city onto a board, so the sums of all are kept with the checkpoint.
+    A late row can lift any city onto a board, so every batch's sums are appended to a log that is
+    kept with the checkpoint. They carry their batch's number, which makes a repeat a mere copy.
     """
-    sums, boards = _CITY_HOURS.at(spark, f"{checkpoint}/city-hours"), LEADERBOARDS.at(spark, table)
+    log, boards = _CITY_HOURS.at(spark, f"{checkpoint}/city-hours"), LEADERBOARDS.at(spark, table)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return (
-                stored.unionByName(new, allowMissingColumns=True)
-                .groupBy(*_CITY_HOUR)
-                .agg(sum_once("messages", batch_id), sum_once("aqi_sum", batch_id))
-                .withColumn("batch_id", F.lit(batch_id))
-            )
-
-        changed = sums.merge(city_hours(batch), add)
-        boards.replace_partitions(leaderboards(sums.read(changed), count), changed)
+        new = city_hours(batch).withColumn("batch_id", F.lit(batch_id))
+        if not log.partitions():
+            log.append(new)
+            boards.replace_partitions(leaderboards(log.read(), count), log.partitions())
+            return
+        with cached(new):
+            log.append(new)
+            boards.finish_pending()
+            days = log.partitions_of(new)
+            hours = contenders(log.read(days), boards.read(days), new)
+            boards.replace_partitions(leaderboards(hours, count), days)
 
     return for_each_batch(observation_stream(spark, source), apply_batch, checkpoint, every)

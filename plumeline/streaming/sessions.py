@@ -16,7 +16,7 @@ from plumeline.operators.intervals import number_sessions, spans
 from plumeline.schemas import CITY, CITY_READING
 from plumeline.sources.tables import PartitionedTable, cached
 from plumeline.streaming.alerts import HEAT
-from plumeline.streaming.running import DailyTable, for_each_batch, observation_stream, sum_once
+from plumeline.streaming.running import DailyTable, for_each_batch, observation_stream
 
 SPELL_GAP = timedelta(minutes=90)
 SILENCE = timedelta(hours=3)
@@ -48,7 +48,11 @@ def hot_spans(observations: DataFrame) -> DataFrame:
 
 
 def extend_spells(spells: DataFrame, new_spans: DataFrame, batch_id: int) -> DataFrame:
-    """Spells after the spans of a batch have lengthened them, joined them or started new ones."""
+    """Spells after the spans of a batch have lengthened them, joined them or started new ones.
+
+    A spell carries the `batch_id` that wrote it, so a repeated batch isn't counted twice.
+    """
+    already_counted = F.max(F.when(F.col("batch_id") == batch_id, F.col("messages")))
     pieces = spells.unionByName(new_spans, allowMissingColumns=True)
     return (
         number_sessions(pieces, CITY, SPELL_GAP)
@@ -56,7 +60,7 @@ def extend_spells(spells: DataFrame, new_spans: DataFrame, batch_id: int) -> Dat
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
-            sum_once("messages", batch_id),
+            F.coalesce(already_counted, F.sum("messages")).alias("messages"),
             F.max("max_temperature").alias("max_temperature"),
         )
         .withColumn("batch_id", F.lit(batch_id))

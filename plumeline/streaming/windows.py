@@ -18,7 +18,7 @@ from plumeline.functions.times import seconds_between, utc_date
 from plumeline.schemas import CITY, CITY_READING, OBSERVATION, UNHEALTHY_AQI
 from plumeline.sources.stores import Store
 from plumeline.sources.tables import PartitionedTable
-from plumeline.sources.topics import topic_at
+from plumeline.sources.topics import Topic, topic_at
 from plumeline.streaming.codec import from_messages
 from plumeline.streaming.running import DailyTable, for_each_batch, observation_stream
 
@@ -58,8 +58,8 @@ def window_averages(
 
 def start_window_averages(
     spark: SparkSession,
-    source: str,
-    sink: str,
+    source: str | Topic,
+    sink: str | Store,
     checkpoint: str,
     size: str = WINDOW_SIZE,
     delay: str = WINDOW_DELAY,

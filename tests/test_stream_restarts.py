@@ -7,6 +7,7 @@ commit.
 import random
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -306,6 +307,20 @@ def test_an_overtaken_sign_of_life_withdraws_a_silence(spark, tmp_path):
     follow(spark, tmp_path, "silences", steps)
 
 
+def test_late_rows_move_cities_off_and_onto_a_board(spark, tmp_path):
+    stream = Stream(spark, tmp_path, partial(readings.start_leaderboards, count=2), OBSERVATION)
+    steps = [
+        ({"A": 90, "B": 80, "C": 70, "D": 10}, [(1, "A", 90.0), (2, "B", 80.0)]),
+        ({"A": 0}, [(1, "B", 80.0), (2, "C", 70.0)]),
+        ({"D": 140}, [(1, "B", 80.0), (2, "D", 75.0)]),
+    ]
+    for arrivals, board in steps:
+        stream.deliver([observed(1, city=city, aqi=aqi) for city, aqi in arrivals.items()])
+        stream.repeat_last_batch()
+        stored = readings.LEADERBOARDS.at(spark, stream.output).read()
+        assert_same_rows(stored.select("rank", "city", "avg_aqi"), board)
+
+
 def test_a_lateness_releases_old_windows_and_drops_their_rows(spark, tmp_path):
     stream = Stream(spark, tmp_path, windows.start_sliding_aqi, OBSERVATION)
     for hours in (0, 48, 49, 0):
