@@ -3,8 +3,8 @@
 Each host's paths form a tree with a level per segment. Numbers and ids in a segment become
 placeholders. Level by level, branches that are rare, or whose labels don't differ significantly
 from those of their best-labelled sibling, merge into the wildcard `*`. A template's purity is its
-share of bad labels, smoothed towards that of its parent. A template that is pure enough is blocked,
-with its unlabelled pages.
+share of bad labels, smoothed towards that of the branches around it. A template that is pure enough
+is blocked, with its unlabelled pages.
 
 Only DataFrame functions are used. Pages are counted per host and shape before the first shuffle,
 and the tree is grown from those counts, so a huge host costs no more than its distinct shapes.
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.llm.batches import columns_except
-from plumeline.operators.relational import join_summary
+from plumeline.operators.relational import join_summary, union_all
 from plumeline.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -56,8 +56,8 @@ class TemplateTree:
     """How the tree is grown and judged.
 
     A branch with fewer than `min_pages` is rare. Two branches differ if their shares of bad labels
-    are over `max_deviation` standard errors apart. A parent weighs as `smoothing` labels in its
-    child's purity. Segments from number `max_depth` on form one level together.
+    are over `max_deviation` standard errors apart. Its surroundings weigh as `smoothing` labels
+    in a template's purity. Segments from number `max_depth` on form one level together.
     """
 
     min_pages: int = 5
@@ -137,47 +137,59 @@ def _grow(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     segments = F.split("shape", "/", tree.max_depth + 1)
     overall = F.try_divide(F.sum("bad"), F.sum("labelled") + tree.smoothing)
     levels, prior = shapes.agg(F.max(F.size(segments)), overall).first()
+    prior = F.lit(prior or 0.0)
 
-    hosts = shapes.groupBy("host").agg(_smoothed(F.lit(prior or 0.0), tree).alias("purity"))
-    leaves = join_summary(shapes, hosts, ["host"]).withColumn("template", F.lit(""))
-    leaves = materialize(leaves)
+    purity = _smoothed(F.sum("bad"), F.sum("labelled"), prior, tree)
+    leaves = join_summary(shapes, shapes.groupBy("host").agg(purity.alias("purity")), ["host"])
+    leaves = materialize(leaves.withColumns({"template": F.lit(""), "prior": prior}))
     ended = []
     for level in range(1, levels or 1):
         leaves = leaves.withColumn("segment", F.get(segments, level))
         ended.append(leaves.where(F.isnull("segment")).drop("segment"))
         leaves = materialize(_descend(leaves.where(F.isnotnull("segment")), tree))
-    for shorter in ended:
-        leaves = leaves.unionByName(shorter)
-    return leaves.select("host", "shape", "template", "purity")
+    return union_all([leaves, *ended]).select("host", "shape", "template", "purity")
 
 
 def _descend(leaves: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Extend each leaf's template by its `segment` or by the wildcard, and update its purity."""
+    """Extend each leaf's template by its `segment` or by the wildcard.
+
+    A node's `prior` comes from its siblings and its parent's prior. It leaves out the node's own
+    labels, which would otherwise count once more at every level.
+    """
     parent, branch = ["host", "template"], ["host", "template", "segment"]
     branches = leaves.groupBy(*branch).agg(
-        *(F.sum(name).alias(name) for name in COUNTS), F.max("purity").alias("inherited")
+        *(F.sum(name).alias(name) for name in COUNTS), F.max("prior").alias("inherited")
     )
     branches = materialize(branches)
-    best = branches.groupBy(*parent).agg(F.max(F.struct("labelled", "bad")).alias("best"))
+    parents = branches.groupBy(*parent).agg(
+        F.max(F.struct("labelled", "bad")).alias("best"),
+        F.sum("bad").alias("all_bad"),
+        F.sum("labelled").alias("all_labelled"),
+    )
     merges = (F.col("pages") < tree.min_pages) | (_deviation(F.col("best")) <= tree.max_deviation)
     # No segment is a slash alone, so it can stand for the merged branch.
     node = F.when(merges, "/").otherwise(F.col("segment"))
-    branches = materialize(join_summary(branches, best, parent).withColumn("node", node))
+    branches = materialize(join_summary(branches, parents, parent).withColumn("node", node))
 
+    bad, labelled = F.sum("bad"), F.sum("labelled")
+    beside = F.max("all_bad") - bad, F.max("all_labelled") - labelled
+    prior = _smoothed(*beside, F.max("inherited"), tree)
     nodes = branches.groupBy(*parent, "node").agg(
-        _smoothed(F.max("inherited"), tree).alias("purity"), F.count("*").alias("branches")
+        prior.alias("prior"),
+        _smoothed(bad, labelled, prior, tree).alias("purity"),
+        F.count("*").alias("branches"),
     )
     step = F.when(F.col("branches") > 1, "*").otherwise(F.col("segment")).alias("step")
-    steps = join_summary(branches, nodes, [*parent, "node"]).select(*branch, "purity", step)
-    extended = join_summary(leaves.drop("purity"), steps, branch)
+    steps = join_summary(branches, nodes, [*parent, "node"])
+    steps = steps.select(*branch, "prior", "purity", step)
+    extended = join_summary(leaves.drop("prior", "purity"), steps, branch)
     template = F.concat_ws("/", "template", "step")
     return extended.withColumn("template", template).drop("segment", "step")
 
 
-def _smoothed(prior: Column, tree: TemplateTree) -> Column:
-    """The aggregate share of bad labels, drawn towards `prior`."""
-    bad, labelled = F.sum("bad") + tree.smoothing * prior, F.sum("labelled") + tree.smoothing
-    return F.coalesce(F.try_divide(bad, labelled), prior)
+def _smoothed(bad: Column, labelled: Column, prior: Column, tree: TemplateTree) -> Column:
+    """The share of bad labels, drawn towards `prior`."""
+    return F.coalesce(F.try_divide(bad + tree.smoothing * prior, labelled + tree.smoothing), prior)
 
 
 def _deviation(other: Column) -> Column:
