@@ -10,13 +10,15 @@ the text in one go. A text that fits one chunk needs no stitching, and isn't shu
 from __future__ import annotations
 
 import base64
+import re
+import sys
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import groupby, pairwise, repeat
+from itertools import accumulate, groupby, pairwise, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -62,6 +64,34 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
 
+@dataclass(frozen=True)
+class Splitter:
+    """Splits text into pieces exactly as tiktoken does.
+
+    tiktoken may know an older Unicode version than the `regex` module, and then takes the letters
+    and digits that were added since for symbols. `too_new` finds those.
+    """
+
+    pattern: regex.Pattern
+    too_new: re.Pattern
+
+    @classmethod
+    def of(cls, pattern: str) -> Splitter:
+        added = _unknown_to_tiktoken()
+        # The range turns most characters away faster than the long list would.
+        too_new = f"[{added[0]}-{added[-1]}](?<=[{added}])" if added else "(?!)"
+        return cls(regex.compile(pattern), re.compile(too_new))
+
+    def pieces(self, text: str) -> list[str]:
+        masked, replaced = self.too_new.subn("\ufffd", text)
+        # Releasing the interpreter lock for every match would take longer than the match.
+        found = self.pattern.findall(masked, concurrent=False)
+        return _pieces(text, [0, *accumulate(map(len, found))]) if replaced else found
+
+    def lengths(self, text: str) -> np.ndarray:
+        return np.fromiter(map(len, self.pieces(text)), np.int32)
+
+
 def encode_texts(
     docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap: int = 256
 ) -> DataFrame:
@@ -71,19 +101,19 @@ def encode_texts(
     `chunk_chars` characters and the next `overlap`; neither changes the result.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
-    pattern = regex.compile(vocabulary.pattern)
+    splitter = Splitter.of(vocabulary.pattern)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     is_long = F.octet_length("text") > chunk_chars + overlap
-    short = texts.where(~is_long).mapInArrow(partial(_encode_whole, ranks, pattern), ENCODED)
+    short = texts.where(~is_long).mapInArrow(partial(_encode_whole, ranks, splitter), ENCODED)
 
     columns = "doc_id long, fingerprint binary, start long, text string"
     chunks = map_texts(texts.where(is_long), partial(_cut, chunk_chars, overlap), columns)
     # Counting spreads the chunks over the cluster, and sends those of a repeated row once.
     chunks = chunks.groupBy(*chunks.columns).count()
     columns += ", count long, lengths array<int>"
-    split = map_texts(chunks, partial(_split, pattern), columns)
+    split = map_texts(chunks, partial(_split, splitter), columns)
     in_order = split.repartition(*TEXT_KEY).sortWithinPartitions(*TEXT_KEY, "start")
-    return short.union(in_order.mapInArrow(partial(_encode_stitched, ranks, pattern), ENCODED))
+    return short.union(in_order.mapInArrow(partial(_encode_stitched, ranks, splitter), ENCODED))
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -98,7 +128,7 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def stitch(
-    chunks: Iterable[tuple[int, str, Sequence[int]]], pattern: regex.Pattern
+    chunks: Iterable[tuple[int, str, Sequence[int]]], splitter: Splitter
 ) -> Iterator[list[str]]:
     """The pieces of a text, run by run, from the start, text and piece lengths of its chunks."""
     origin, held, bounds = 0, "", [0]
@@ -111,7 +141,7 @@ def stitch(
             # A piece spans the whole overlap, so this chunk is split anew from a sure boundary.
             yield _pieces(held, sure)
             origin, held = origin + sure[-1], held[sure[-1] :] + text[len(held) - shift :]
-            bounds = offsets_of(_piece_lengths(pattern, held)).tolist()
+            bounds = offsets_of(splitter.lengths(held)).tolist()
         else:
             yield _pieces(held, sure[: bisect_left(sure, shared + shift) + 1])
             origin, held, bounds = start, text, own[bisect_left(own, shared) :]
@@ -145,16 +175,16 @@ class _PieceEncoder:
 
 
 def _encode_whole(
-    ranks: Broadcast, pattern: regex.Pattern, batches: Iterator[pa.RecordBatch]
+    ranks: Broadcast, splitter: Splitter, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     with closing(_PieceEncoder(ranks)) as encoder:
         for docs in text_slices(batches):
-            pieces = (_find_pieces(pattern, text) for text in docs["text"].to_pylist())
+            pieces = map(splitter.pieces, docs["text"].to_pylist())
             yield _encoded(docs["doc_id"], list(map(encoder.encode, pieces)))
 
 
 def _encode_stitched(
-    ranks: Broadcast, pattern: regex.Pattern, batches: Iterator[pa.RecordBatch]
+    ranks: Broadcast, splitter: Splitter, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple]:
         for batch in batches:
@@ -165,7 +195,7 @@ def _encode_stitched(
 
     with closing(_PieceEncoder(ranks)) as encoder:
         for (doc_id, _, copies), chunks in groupby(rows(), itemgetter(0)):
-            packed = b"".join(map(encoder.encode, stitch(map(itemgetter(1), chunks), pattern)))
+            packed = b"".join(map(encoder.encode, stitch(map(itemgetter(1), chunks), splitter)))
             yield from repeat(_encoded(pa.array([doc_id], pa.int64()), [packed]), copies)
 
 
@@ -184,18 +214,20 @@ def _cut(chunk_chars: int, overlap: int, docs: pa.RecordBatch) -> Columns:
     return dict(zip((*TEXT_KEY, "start", "text"), map(list, zip(*chunks))))
 
 
-def _split(pattern: regex.Pattern, chunks: pa.RecordBatch) -> Columns:
-    lengths = [_piece_lengths(pattern, text) for text in chunks["text"].to_pylist()]
+def _split(splitter: Splitter, chunks: pa.RecordBatch) -> Columns:
+    lengths = [splitter.lengths(text) for text in chunks["text"].to_pylist()]
     return dict(zip(chunks.schema.names, chunks.columns)) | {"lengths": lengths}
 
 
-def _find_pieces(pattern: regex.Pattern, text: str) -> list[str]:
-    # Releasing the interpreter lock for every match would take longer than the match.
-    return pattern.findall(text, concurrent=False)
-
-
-def _piece_lengths(pattern: regex.Pattern, text: str) -> np.ndarray:
-    return np.fromiter(map(len, _find_pieces(pattern, text)), np.int32)
+def _unknown_to_tiktoken() -> str:
+    """The letters and digits that tiktoken doesn't count as such, as character ranges."""
+    word = r"[\p{L}\p{N}]"
+    ours = regex.findall(word, "".join(map(chr, range(sys.maxunicode + 1))))
+    unmerged = {bytes([value]): value for value in range(256)}
+    sieve = tiktoken.Encoding("sieve", pat_str=word, mergeable_ranks=unmerged, special_tokens={})
+    added = set(map(ord, set(ours) - set(sieve.decode(sieve.encode_ordinary("".join(ours))))))
+    firsts, lasts = (sorted(each for each in added if each + step not in added) for step in (-1, 1))
+    return "".join(f"{chr(first)}-{chr(last)}" for first, last in zip(firsts, lasts))
 
 
 def _pieces(text: str, bounds: Sequence[int]) -> list[str]:
