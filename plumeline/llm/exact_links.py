@@ -5,11 +5,15 @@ settles a small family, and of a large one every document that links to the anch
 block. Only the others, the strays, are then compared with the whole family, tile by tile. So no
 link within a family is lost, a task holds a bounded number of shingles, and what comes out is a
 spanning forest and never all pairs.
+
+Pages of one template are all strays, and their tiles would grow with the square of their number.
+So where strays are many, those with too many shingles of their own to link at all are set aside.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -19,8 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.llm.batches import arrow_schema, in_batches, text_slices
-from plumeline.llm.words import Words
+from plumeline.llm.batches import Columns, arrow_schema, in_batches, map_texts, text_slices
+from plumeline.llm.words import Words, mix
 from plumeline.operators.components import least_connected
 from plumeline.operators.relational import broadcast_if_small, join_summary
 from plumeline.scratch import materialize
@@ -84,11 +88,15 @@ def confirmed_links(docs: DataFrame, members: DataFrame, rule: LinkRule) -> Data
 
     divided = members.where(F.col("blocks") > 1).join(settled, "node", "left")
     divided = divided.withColumn("label", F.coalesce("other", "node"))
-    is_stray = F.col("label") != F.col("anchor")
-    stripes = divided.where(is_stray).groupBy("family")
-    stripes = materialize(stripes.agg(_parts(per_block * TILE_BLOCKS).alias("stripes")))
-    if stripes.isEmpty():
+    divided = divided.withColumn("stray", F.col("label") != F.col("anchor"))
+    is_stray, stripes = F.col("stray"), _stripes(divided, per_block)
+    most = stripes.agg(F.max("stripes")).first()[0]
+    if not most:
         return settled
+    if most > 1:
+        crowded = materialize(divided.join(stripes.where(F.col("stripes") > 1), "family", "semi"))
+        divided = divided.join(_unlinkable(_with_texts(docs, crowded), rule), "node", "anti")
+        stripes = _stripes(divided, per_block)
 
     roles = F.when(is_stray, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
     tiles = (
@@ -101,6 +109,55 @@ def confirmed_links(docs: DataFrame, members: DataFrame, rule: LinkRule) -> Data
     return settled.union(_link_cells(tiles, rule))
 
 
+def _stripes(members: DataFrame, per_block: int) -> DataFrame:
+    """For each family with strays, the number of tile sides that they fill."""
+    strays = members.where("stray").groupBy("family")
+    return materialize(strays.agg(_parts(per_block * TILE_BLOCKS).alias("stripes")))
+
+
+def _unlinkable(texts: DataFrame, rule: LinkRule) -> DataFrame:
+    """The nodes that provably have no link within their family.
+
+    A shingle is private if no other text of the family has it. What two texts share excludes the
+    private shingles of both, and their union includes them.
+    """
+    owners = texts.select("family", "node", F.xxhash64("node", "text").alias("owner"), "text")
+    described = ("family", "node", "owner", "size")
+    schema = ", ".join(f"{name} long" for name in ("shingle", "holders", *described))
+    counted = materialize(
+        map_texts(owners, partial(_count_holders, rule), schema)
+        .groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"), *(F.max(name).alias(name) for name in described))
+        .where(F.col("holders") == 1)
+        .groupBy(*described)
+        .agg((F.count("*") - 1).alias("private"))
+    )
+    size, private = F.col("size"), F.col("private")
+    least = counted.groupBy("family").agg(
+        F.min(size).alias("least_size"), F.min(private).alias("least_private")
+    )
+    united = F.greatest(size + F.col("least_private"), private + F.col("least_size"))
+    too_far = (size - private) * rule.similarity.denominator < united * rule.similarity.numerator
+    nodes = join_summary(counted, least, ["family"]).groupBy("node")
+    return materialize(nodes.agg(F.bool_and(too_far).alias("far")).where("far").select("node"))
+
+
+def _count_holders(rule: LinkRule, texts: pa.RecordBatch) -> Columns:
+    """Per family and shingle, how many of the texts have it, and one that does.
+
+    Each text's `owner` counts as one more shingle, so that every text has a private one.
+    """
+    sets = rule.sets(texts["text"])
+    sizes, rows = np.array([len(members) for members in sets]), np.arange(len(sets))
+    rows = np.concatenate([np.repeat(rows, sizes), rows])
+    owners, families = (texts[name].to_numpy().view(np.uint64) for name in ("owner", "family"))
+    keyed = np.concatenate([*sets, owners]) + mix(families)[rows]
+    shingles, first, holders = np.unique(keyed, return_index=True, return_counts=True)
+    described = {name: texts[name].take(rows[first]) for name in ("family", "node", "owner")}
+    counts = {"shingle": shingles.view(np.int64), "holders": holders, "size": sizes[rows[first]]}
+    return described | counts
+
+
 def _parts(documents: int) -> Column:
     """The aggregate that says into how many parts of so many documents a group must be dealt."""
     load = F.sum(F.greatest("size", F.lit(SHINGLES_PER_DOCUMENT)))

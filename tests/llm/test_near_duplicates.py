@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from plumeline.llm import queries
+from plumeline.llm import exact_links, queries
 from plumeline.llm.exact_links import BLOCK_DOCUMENTS
 from plumeline.llm.lsh_forest import NEIGHBOURS, Forest, prefix_neighbours, sign
 from plumeline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -68,6 +68,20 @@ def test_a_crowd_on_the_threshold_loses_no_link_across_blocks_and_partitions(
     assert 20 < len(set(groups)) < 200
 
 
+def test_pages_of_one_template_are_not_all_compared_with_each_other(spark, configure, monkeypatch):
+    configure({BLOCK_DOCUMENTS.key: 2})
+    compared, link_cells = [], exact_links._link_cells
+
+    def counting(cells, rule):
+        compared.append(cells.count())
+        return link_cells(cells, rule)
+
+    monkeypatch.setattr(exact_links, "_link_cells", counting)
+    pages = [text(prose(7, 200), prose(100 + i, 20 + i % 9)) for i in range(400)]
+    groups = check(spark, [*pages, text(pages[5], "more"), text(pages[9], "more")])
+    assert groups[-2:] == [5, 9] and sum(compared) < 2 * len(pages)
+
+
 def test_pairs_are_found_when_partitions_hold_single_rows(spark, configure):
     configure(
         {"spark.sql.shuffle.partitions": 40, "spark.sql.adaptive.coalescePartitions.enabled": False}
