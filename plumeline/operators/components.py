@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.operators.relational import join_summary
-from plumeline.scratch import materialize
+from plumeline.scratch import materialize, materialize_counted
 from plumeline.settings import MERGE_EDGES
 
 
@@ -50,13 +50,12 @@ def _merge_passes(links: DataFrame) -> Iterator[DataFrame]:
         roots = named.groupBy("node").agg(F.min("root").alias("root"))
         yield roots
 
-        links = materialize(
+        links, remaining = materialize_counted(
             named.join(roots.withColumnRenamed("root", "other"), "node")
             .where(F.col("root") != F.col("other"))
             .select(F.col("root").alias("node"), "other")
             .distinct()
         )
-        remaining = links.count()
         if not remaining:
             return
         # Ranges keep the links of one root together, yet split those of a very popular one.

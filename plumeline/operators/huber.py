@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from plumeline.errors import NotConvergedError
 from plumeline.functions.numbers import varies
 from plumeline.operators.relational import broadcast_if_small, union_all
-from plumeline.scratch import materialize
+from plumeline.scratch import materialize, materialize_counted
 
 DAMPINGS = (1.0, 0.2, 0.04, 0.005, 1e-7)
 TOLERANCE = 1e-11
@@ -40,28 +40,30 @@ def huber_lines(
     sums, is_settled = _trial_sums(delta), _is_settled()
     next_lines = F.inline(F.array(*map(_moved_line, DAMPINGS)))
 
-    trials, settled = materialize(_flat_lines(points, keys)), []
+    trials, trial_count = materialize_counted(_flat_lines(points, keys))
+    settled = []
     for _ in range(MAX_PASSES):
-        trial_count = trials.count()
-        if settled and not trial_count:
-            return union_all(settled).select(
-                *keys,
-                "n_rows",
-                (F.col("level") - F.col("slope") * F.col("centre")).alias("intercept"),
-                "slope",
-                (F.col("loss") / F.col("n_rows")).alias("mean_loss"),
-            )
-        best = materialize(
+        best, unsettled = materialize_counted(
             points.join(broadcast_if_small(trials, trial_count), list(keys))
             .groupBy(*keys, *_TRIAL)
             .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
             .groupBy(*keys)
             .agg(F.min(F.struct(*sums, *_TRIAL)).alias("least_loss"))
             .select(*keys, "least_loss.*")
-            .withColumn("is_settled", is_settled)
+            .withColumn("goes_on", ~is_settled),
+            only="goes_on",
         )
-        settled.append(best.where("is_settled"))
-        trials = best.where(~F.col("is_settled")).select(
+        settled.append(best.where(~F.col("goes_on")))
+        if not unsettled:
+            return union_all(settled).select(
+                *keys,
+                "n_rows",
+                (F.col("level") - F.col("slope") * F.col("centre")).alias("intercept"),
+                "slope",
+                (F.col("loss") / F.col("n_rows")).alias("mean_loss"),
+            )
+        trial_count = unsettled * len(DAMPINGS)
+        trials = best.where("goes_on").select(
             *keys, "centre", F.col("loss").alias("loss_before"), next_lines
         )
     raise NotConvergedError(f"the Huber fit did not settle in {MAX_PASSES} passes")

@@ -1,11 +1,13 @@
 """Windows, running totals and ranks over groups too large for one task.
 
-A window sends a whole group to one task. These operators instead cut the sort order of the table
-into slices of about equal size, wherever the group boundaries fall, and hand each slice what it
-needs from its predecessors: a few rows for a trailing frame, one number for a running total.
-
-As in Spark's own sort, a bounded sample places the cuts. It affects the balance of the tasks and
-never the result. A table that is counted to be smaller than two slices isn't cut.
+A window sends a whole group to one task. These operators leave it at that for ordinary groups,
+which are dealt into slices by hash. The sort order of the hot groups is cut into further slices,
+wherever the group boundaries fall, and each gets what it needs from its predecessors: a few rows
+for a trailing frame, one number for a running total. Slices have a bounded size, so their number
+grows with the table.
+
+As in Spark's own sort, a sample places the cuts. It affects the balance of the tasks and never the
+result. A table that is counted to be smaller than two slices isn't cut.
 """
 
 import math
@@ -20,32 +22,53 @@ from plumeline.functions.arrays import count_at_most
 from plumeline.functions.columns import ascending, sort_key
 from plumeline.functions.numbers import for_ranking
 from plumeline.operators.relational import broadcast_if_small, join_null_safe
-from plumeline.scratch import materialize
-from plumeline.settings import SLICE_ROWS
+from plumeline.scratch import materialize, materialize_counted
+from plumeline.settings import MAX_SLICE_ROWS, SLICE_ROWS
 
 PROBES_PER_SLICE = 256
-MAX_PROBES = 1 << 20
+# A task that places cuts sorts about this many probes.
+PROBES_PER_TASK = 1 << 20
+# A group is hot if it would fill more than this share of a slice.
+HOT_SHARE = 1 / 8
 
 _SLICE = "_slice"
 _LOSSLESS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
+@dataclass(frozen=True)
+class _Census:
+    """Which groups are hot, and how many slices they and the ordinary ones need."""
+
+    group: Column
+    is_hot: Column
+    hot_rows: int
+    hot_slices: int
+    plain_slices: int
+
+
 @dataclass(frozen=True)
 class _Cuts:
-    """Where a sort order is cut, as array literals of values of a row's `key`.
+    """Where the sort order of the hot groups is cut, as array literals of values of a row's `key`.
 
     Slice `i + 1` begins at `starts[i]`. The rows from `lead_ins[i]` up to there are at least as
-    many as the overlap that was asked for.
+    many as the overlap that was asked for. The slices of the ordinary groups come after these.
     """
 
+    census: _Census
     count: int
     key: Column
     starts: Column
     lead_ins: Column
     has_oversized_tie: bool
 
-    def slice_of(self, key: Column) -> Column:
-        return count_at_most(self.starts, self.count, key)
+    @property
+    def slices(self) -> int:
+        return self.count + 1 + self.census.plain_slices
+
+    def home_slice(self) -> Column:
+        hot = count_at_most(self.starts, self.count, self.key)
+        plain = self.count + 1 + F.pmod(self.census.group, F.lit(self.census.plain_slices))
+        return F.when(self.census.is_hot, hot).otherwise(plain).cast("int")
 
 
 def trailing_aggregates(
@@ -57,7 +80,7 @@ def trailing_aggregates(
 ) -> DataFrame:
     """Add aggregates over each row and the up to `frame_rows - 1` rows before it in its group.
 
-    Groups are in ascending `order`, nulls last. The last rows of each slice also go to the next
+    Groups are in ascending `order`, nulls last. The last rows of each hot slice also go to the next
     one as its lead-in, so the table is shuffled once. `rows` must give the same rows whenever it
     is evaluated.
     """
@@ -66,29 +89,29 @@ def trailing_aggregates(
     overlap = frame_rows - 1
     output = [*rows.columns, *aggregates]
 
-    cuts = _find_cuts(rows, [*keys, *order], overlap)
-    if cuts and cuts.has_oversized_tie:
-        # No cut can part equal rows, so tell them apart by an id and store it to keep it stable.
-        rows = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
-        order = [*order, "_copy"]
-        cuts = _find_cuts(rows, [*keys, *order], overlap)
-
     def framed(groups: Sequence[str]) -> dict[str, Column]:
         frame = _window(groups, order).rowsBetween(-overlap, 0)
         return {name: aggregate.over(frame) for name, aggregate in aggregates.items()}
 
-    if cuts is None:
+    census = _take_census(rows, keys, rows.count())
+    if census is None:
         return rows.withColumns(framed(keys)).select(*output)
 
-    key, home = F.col("_key"), F.col("_home")
-    leads_in = key >= F.get(cuts.lead_ins, home)
+    cuts = _find_cuts(rows, census, [*keys, *order], overlap)
+    if cuts.has_oversized_tie:
+        # No cut can part equal rows, so tell them apart by an id and store it to keep it stable.
+        hot = rows.where(census.is_hot).withColumn("_copy", F.monotonically_increasing_id())
+        hot, order = materialize(hot), [*order, "_copy"]
+        cuts = _find_cuts(hot, census, [*keys, *order], overlap)
+        rows = hot.unionByName(rows.where(~census.is_hot), allowMissingColumns=True)
+
+    home = F.col("_home")
+    leads_in = (home < cuts.count) & (cuts.key >= F.get(cuts.lead_ins, home))
     slices = F.when(leads_in, F.array(home, home + 1)).otherwise(F.array(home))
     return (
-        rows.withColumn("_key", cuts.key)
-        .withColumn("_home", cuts.slice_of(key))
+        rows.withColumn("_home", cuts.home_slice())
         .withColumn(_SLICE, F.explode(slices))
-        .drop("_key")
-        .repartitionById(cuts.count + 1, _SLICE)
+        .repartitionById(cuts.slices, _SLICE)
         .withColumns(framed([*keys, _SLICE]))
         .where(F.col(_SLICE) == home)
         .select(*output)
@@ -102,31 +125,35 @@ def running_total(
     value: Column,
     name: str,
     guide: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add the sum of the never-null `value` over each row and all before it in its group.
 
     The cuts are placed by looking at `guide`, by default `rows` itself: any table whose keys are
-    spread alike and which is cheaper to read will do.
+    spread alike and which is cheaper to read will do. Its `row_count`, if known, saves a job.
     """
 
     def summed(groups: Sequence[str]) -> Column:
         return F.sum(value).over(_window(groups, order).rowsBetween(Window.unboundedPreceding, 0))
 
-    cuts = _find_cuts(rows if guide is None else guide, [*keys, *order])
-    if cuts is None:
+    guide = rows if guide is None else guide
+    census = _take_census(guide, keys, guide.count() if row_count is None else row_count)
+    if census is None:
         return rows.withColumn(name, summed(keys))
 
+    cuts = _find_cuts(guide, census, [*keys, *order])
     pieces = [*keys, _SLICE]
-    sliced = rows.withColumn(_SLICE, cuts.slice_of(cuts.key))
+    sliced = rows.withColumn(_SLICE, cuts.home_slice())
     earlier_pieces = _window(keys, [_SLICE]).rowsBetween(Window.unboundedPreceding, -1)
     # Only a group that spans a cut carries anything over, so there is at most one row per cut.
     carried = (
-        sliced.groupBy(*pieces)
+        sliced.where(census.is_hot)
+        .groupBy(*pieces)
         .agg(F.sum(value).alias("_piece"))
         .select(*pieces, F.sum("_piece").over(earlier_pieces).alias("_carried"))
         .where(F.isnotnull("_carried"))
     )
-    within = sliced.repartitionById(cuts.count + 1, _SLICE).withColumn("_within", summed(pieces))
+    within = sliced.repartitionById(cuts.slices, _SLICE).withColumn("_within", summed(pieces))
     total = F.col("_within") + F.coalesce("_carried", F.lit(0))
     return join_null_safe(within, broadcast_if_small(carried, cuts.count), pieces, "left").select(
         *rows.columns, total.alias(name)
@@ -142,8 +169,8 @@ def rank_descending(
     """
     value = for_ranking(measure)
     reversal = {"_is_number": ~F.isnan(value), "_negated": F.nanvl(-value, F.lit(-math.inf))}
-    stored = materialize(rows.withColumns(reversal))
-    ranked = running_total(stored, keys, [*reversal, *tiebreak], F.lit(1), name)
+    stored, count = materialize_counted(rows.withColumns(reversal))
+    ranked = running_total(stored, keys, [*reversal, *tiebreak], F.lit(1), name, row_count=count)
     return ranked.select(*rows.columns, F.col(name).cast("int"))
 
 
@@ -151,44 +178,63 @@ def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*ascending(order))
 
 
-def _find_cuts(rows: DataFrame, order: Sequence[str], overlap: int = 0) -> _Cuts | None:
-    """Cuts for up to one slice per shuffle partition, or None if the table needs none."""
+def _take_census(rows: DataFrame, keys: Sequence[str], row_count: int) -> _Census | None:
+    """None if the table needs no slices. There are at most `1 / HOT_SHARE` hot groups per slice."""
     spark = rows.sparkSession
-    row_count = rows.count()
-    stride = PROBES_PER_SLICE + 16 * overlap
-    slices = min(
-        row_count // SLICE_ROWS.get(spark),
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        MAX_PROBES // stride,
-    )
-    if slices < 2:
+    if row_count < 2 * SLICE_ROWS.get(spark):
         return None
+    share = math.ceil(row_count / int(spark.conf.get("spark.sql.shuffle.partitions")))
+    slice_rows = max(min(share, MAX_SLICE_ROWS.get(spark)), SLICE_ROWS.get(spark))
+
+    group = F.xxhash64(F.lit(0), *keys)
+    sizes = rows.groupBy(group.alias("group")).count()
+    hot = dict(sizes.where(F.col("count") > HOT_SHARE * slice_rows).collect())
+    hot_rows = sum(hot.values())
+    return _Census(
+        group=group,
+        is_hot=group.isin(list(hot)),
+        hot_rows=hot_rows,
+        hot_slices=max(math.ceil(hot_rows / slice_rows), 1),
+        plain_slices=max(math.ceil((row_count - hot_rows) / slice_rows), 1),
+    )
+
+
+def _find_cuts(rows: DataFrame, census: _Census, order: Sequence[str], overlap: int = 0) -> _Cuts:
+    """Cuts from a sample of the hot groups. Tasks sort it, and only the cuts are fetched."""
+    stride = PROBES_PER_SLICE + 16 * overlap
+    fraction = min(1.0, census.hot_slices * stride / max(census.hot_rows, 1))
+    sample = rows.where(census.is_hot).select(*order).sample(fraction, seed=0)
+    probes = materialize(sample.groupBy(sort_key(order).alias("key")).count())
+    probe_count, tie = probes.agg(F.count("*"), F.max("count")).first()
 
-    probes = rows.select(*order).sample(min(1.0, slices * stride / row_count), seed=0)
-    distinct = probes.groupBy(sort_key(order).alias("key")).count()
-    keys = F.col("keys")
     # Probes are real and different rows, so `overlap` probes span at least `overlap` rows.
-    step = F.greatest(F.ceil(F.size(keys) / slices), F.lit(overlap + 1))
-    starts = F.filter(keys, lambda _, i: (i > 0) & (i % step == 0))
-    lead_ins = F.filter(
-        keys, lambda _, i: (i + overlap).between(1, F.size(keys) - 1) & ((i + overlap) % step == 0)
-    )
+    step = max(math.ceil((probe_count + 1) / census.hot_slices), overlap + 1)
+    tasks = probe_count // max(PROBES_PER_TASK, 16 * step) + 1
+    in_order = probes.repartitionByRange(tasks, "key").sortWithinPartitions("key")
+    # The low 33 bits of these ids count the rows of a task.
+    numbered = in_order.withColumn("id", F.monotonically_increasing_id())
+    place = F.col("id") % (1 << 33) % step
+
+    def key_at(wanted: int) -> Column:
+        return F.max(F.when(place == wanted, F.to_json("key", _LOSSLESS_JSON)))
+
     found = (
-        distinct.agg(F.sort_array(F.collect_list("key")).alias("keys"), F.max("count").alias("tie"))
-        .select(
-            F.size(starts).alias("cuts"),
-            F.to_json(starts, _LOSSLESS_JSON).alias("starts"),
-            F.to_json(lead_ins, _LOSSLESS_JSON).alias("lead_ins"),
-            "tie",
-        )
-        .first()
+        numbered.groupBy((F.col("id") - place).alias("run"))
+        .agg(key_at(step - 1).alias("start"), key_at(step - 1 - overlap).alias("lead_in"))
+        .where(F.isnotnull("start"))
+        .collect()
     )
+    key_type = probes.schema["key"].dataType.toNullable()
+
+    def literal(name: str) -> Column:
+        keys = ",".join(cut[name] for cut in sorted(found))
+        return F.from_json(F.lit(f"[{keys}]"), ArrayType(key_type), _LOSSLESS_JSON)
 
-    key_type = distinct.schema["key"].dataType.toNullable()
     return _Cuts(
-        count=found.cuts,
+        census=census,
+        count=len(found),
         key=sort_key(order).cast(key_type),
-        starts=F.from_json(F.lit(found.starts), ArrayType(key_type), _LOSSLESS_JSON),
-        lead_ins=F.from_json(F.lit(found.lead_ins), ArrayType(key_type), _LOSSLESS_JSON),
-        has_oversized_tie=(found.tie or 0) > stride,
+        starts=literal("start"),
+        lead_ins=literal("lead_in"),
+        has_oversized_tie=(tie or 0) > stride,
     )

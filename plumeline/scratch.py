@@ -6,7 +6,8 @@ Whatever is kept there outlives the loss of any executor.
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -33,3 +34,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a reliable checkpoint, and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_counted(rows: DataFrame, only: str | None = None) -> tuple[DataFrame, int]:
+    """`materialize`, and count in the same job the rows, or those whose column `only` is true."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count_if(only or F.lit(True)).alias("rows")))
+    return stored, seen.get["rows"]

@@ -19,8 +19,9 @@ class Limit:
         return value
 
 
-# Ordered work is not cut into slices of fewer rows than this.
+# A slice of ordered work has one shuffle partition's share of the rows, within these bounds.
 SLICE_ROWS = Limit("spark.plumeline.minSliceRows", 131_072)
+MAX_SLICE_ROWS = Limit("spark.plumeline.maxSliceRows", 8_000_000)
 
 # A side of a join is broadcast only when it was counted and has at most this many rows.
 BROADCAST_ROWS = Limit("spark.plumeline.maxBroadcastRows", 100_000)
@@ -28,5 +29,8 @@ BROADCAST_ROWS = Limit("spark.plumeline.maxBroadcastRows", 100_000)
 # A task merges at most this many graph edges at a time.
 MERGE_EDGES = Limit("spark.plumeline.maxMergeEdges", 1_000_000)
 
+# A partition of a log is compacted when it holds the files of more writes than this.
+LOG_FAN_IN = Limit("spark.plumeline.logFanIn", 16)
+
 # A matrix of periods by periods is formed only for at most this many, which makes 11 MB.
 MATRIX_PERIODS = Limit("spark.plumeline.maxMatrixPeriods", 1200)

@@ -8,7 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.columns import ascending
+from plumeline.operators import ordered
 from plumeline.operators.ordered import rank_descending, running_total, trailing_aggregates
+from plumeline.scratch import materialize
+from plumeline.settings import MAX_SLICE_ROWS
 from tests.builders import at, table
 from tests.compare import assert_same_table
 
@@ -55,6 +58,32 @@ def test_no_task_gets_a_whole_hot_group_or_all_copies_of_a_row(spark, copies):
     assert largest_task_share(framed.checkpoint()) < 0.25
 
 
+@pytest.mark.parametrize("count", [4000, 40_000])
+def test_slices_keep_their_size_and_grow_in_number(spark, configure, monkeypatch, count):
+    configure({MAX_SLICE_ROWS.key: 500})
+    monkeypatch.setattr(ordered, "PROBES_PER_TASK", 1)
+    rows = skewed(spark, count)
+    framed = trailing_aggregates(rows, ["k"], ["n"], 3, {"total": F.sum("n")}).checkpoint()
+    frame = Window.partitionBy("k").orderBy("n").rowsBetween(-2, 0)
+    assert_same_table(framed, rows.withColumn("total", F.sum("n").over(frame)))
+    assert largest_task_share(framed) * count < 1200
+
+
+def test_only_hot_groups_are_sampled_and_stored(spark, monkeypatch):
+    stored = []
+
+    def noted(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(ordered, "materialize", noted)
+    rows = spark.range(9000).selectExpr("if(id < 3000, -1, id % 1000) AS k", "1 AS v")
+    framed = trailing_aggregates(rows, ["k"], ["v"], 5, {"total": F.sum("v")})
+    assert framed.where("total = 5").count() == (3000 - 4) + 1000 * (6 - 4)
+    keys = [each.select("k" if "k" in each.columns else "key.k").distinct() for each in stored]
+    assert [each.collect() for each in keys] == [[(-1,)]] * 3
+
+
 @pytest.mark.parametrize("keys", [["k"], []])
 @pytest.mark.parametrize("count", [1, 9, 5000])
 def test_running_totals_carry_over_slices(spark, keys, count):
