@@ -1,9 +1,9 @@
 """A forecast of each site's ozone AQI for the next day.
 
 One linear model for all sites predicts the change from today. Ozone falls back towards the site's
-recent level and follows the season, so the inputs are today's value, a trailing mean and the time
-of year. They look back a month and never ahead: forecasting reads little, and later rows never
-change a forecast.
+recent level and follows the season, so the inputs are a trailing mean, today's excess over it and
+the time of year. They look back a month and never ahead: forecasting reads little, and later rows
+never change a forecast.
 """
 
 import logging
@@ -14,19 +14,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.numbers import finite
-from plumeline.operators.regression import LinearModel, fit_least_squares
+from plumeline.operators.regression import INTERCEPT, LinearModel, fit_least_squares
 from plumeline.operators.series import daily_maximum
 from plumeline.schemas import SITE, SITE_DAY
 from plumeline.sources.datasets import read_clean
 from plumeline.sources.stores import Store
 
-INPUTS = ("o3_aqi", "recent_mean", "season_sin", "season_cos")
+INPUTS = ("excess", "recent_mean", "season_sin", "season_cos")
 
 # How many days before today the recent mean reaches back.
 LOOK_BACK_DAYS = 29
 
-# With fewer examples than this, the model is to repeat today's value.
-MIN_EXAMPLES = 100
+# The model before any example: a quarter of today's excess is gone by tomorrow.
+PRIOR = LinearModel(0.0, {"excess": -0.25})
+
+# The fit is drawn to the prior as if by a year of further days, times the usual variance of each
+# input. Level and season can be told apart only over a year, so a shorter history moves the model
+# little, and a long one outweighs the prior.
+PENALTIES = {
+    "excess": 365 * 10.0**2,
+    "recent_mean": 365 * 15.0**2,
+    "season_sin": 365 * 0.5,
+    "season_cos": 365 * 0.5,
+    INTERCEPT: 365.0,
+}
 
 logger = logging.getLogger(__name__)
 
@@ -46,14 +57,16 @@ def ozone_series(daily: DataFrame) -> DataFrame:
                 "season_cos": F.cos(angle),
             }
         )
+        .withColumn("excess", F.col("o3_aqi") - F.col("recent_mean"))
     )
 
 
 def learn_daily_change(daily: DataFrame) -> LinearModel:
-    """A model of how much the AQI changes from one day to the next."""
-    examples = ozone_series(daily).withColumn("change", F.col("next_o3_aqi") - F.col("o3_aqi"))
-    fit = fit_least_squares(examples, INPUTS, "change")
-    return fit.model if fit.n_rows >= MIN_EXAMPLES else LinearModel(0.0, {})
+    """A model of how much the AQI changes from one day to the next: the prior plus a ridge fit."""
+    surprise = F.col("next_o3_aqi") - F.col("o3_aqi") - PRIOR.predict()
+    examples = ozone_series(daily).withColumn("surprise", surprise)
+    learned = fit_least_squares(examples, INPUTS, "surprise", PENALTIES).model
+    return PRIOR + learned if learned else PRIOR
 
 
 def forecast(daily: DataFrame, change: LinearModel, start: date) -> DataFrame:

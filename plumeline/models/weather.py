@@ -5,11 +5,11 @@ import math
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumeline.operators.ordered import running_total
 from plumeline.operators.regression import INTERCEPT, LinearModel, fit_least_squares, usable_rows
 from plumeline.operators.relational import small_table
 from plumeline.schemas import OBSERVATION, WEATHER_COLUMNS
@@ -74,14 +74,7 @@ def score_quality(scores: DataFrame) -> DataFrame:
         F.count_if(_is_dust()),
         F.avg((F.col("predicted") == F.col("pollutant")).cast("int")),
     ).first()
-    area = None
-    if 0 < dusty < rows:
-        # The evaluator keeps a count per different score, so four decimals bound its work.
-        rounded = scores.select(
-            F.round("p1_probability", 4).alias("rawPrediction"),
-            _is_dust().cast("double").alias("label"),
-        )
-        area = BinaryClassificationEvaluator(numBins=0).evaluate(rounded)
+    area = _pairs_in_order(scores) / (dusty * (rows - dusty)) if 0 < dusty < rows else None
     return small_table(
         scores.sparkSession,
         [(rows, dusty, accuracy, area)],
@@ -105,5 +98,14 @@ def classify_pollutant(spark: SparkSession, source: str, output: str, start: dat
     return scores
 
 
+def _pairs_in_order(scores: DataFrame) -> float:
+    """The pairs of a dusty and another reading in which the dusty one leads. A tie is half."""
+    counts = scores.groupBy("p1_probability").agg(
+        F.count_if(_is_dust()).alias("dusty"), F.count_if(~_is_dust()).alias("others")
+    )
+    ordered = running_total(materialize(counts), [], ["p1_probability"], F.col("others"), "so_far")
+    return ordered.agg(F.sum(F.col("dusty") * (F.col("so_far") - F.col("others") / 2))).first()[0]
+
+
 def _is_dust() -> Column:
     return F.col("pollutant") == COARSE_DUST

@@ -24,6 +24,11 @@ class LinearModel:
     intercept: float
     weights: Mapping[str, float]
 
+    def __add__(self, other: "LinearModel") -> "LinearModel":
+        names = {**self.weights, **other.weights}
+        sums = {name: self.weights.get(name, 0) + other.weights.get(name, 0) for name in names}
+        return LinearModel(self.intercept + other.intercept, sums)
+
     def terms(self) -> dict[str, float]:
         return {INTERCEPT: self.intercept, **self.weights}
 
@@ -71,12 +76,18 @@ def assemble_features(
     )
 
 
-def fit_least_squares(rows: DataFrame, inputs: Sequence[str], label: str) -> LeastSquaresFit:
-    """Ordinary least squares with an intercept over the usable rows.
+def fit_least_squares(
+    rows: DataFrame, inputs: Sequence[str], label: str, penalties: Mapping[str, float] | None = None
+) -> LeastSquaresFit:
+    """Least squares with an intercept over the usable rows.
 
     One aggregation gives the means and covariances, from which both the fit and its error follow.
     A constant input gets the weight 0, and inputs that repeat each other share theirs.
+
+    `penalties` make it a ridge fit: each is added to the sum of squared errors, times the square of
+    its input's weight. That of `INTERCEPT` applies to the prediction at the mean of the inputs.
     """
+    penalties = penalties or {}
     names = [*inputs, label]
     upper = np.triu_indices(len(names))
     moments = (
@@ -98,13 +109,16 @@ def fit_least_squares(rows: DataFrame, inputs: Sequence[str], label: str) -> Lea
     among_inputs, with_label, total = covariance[:-1, :-1], covariance[:-1, -1], covariance[-1, -1]
 
     scale = np.sqrt(np.where(moments.varying[:-1], among_inputs.diagonal(), 1.0))
-    correlation = among_inputs / np.outer(scale, scale)
+    ridge = np.diag([penalties.get(name, 0.0) for name in inputs]) / moments.n_rows
+    correlation = (among_inputs + ridge) / np.outer(scale, scale)
     weights = np.linalg.lstsq(correlation, with_label / scale, rcond=1e-12)[0] / scale
+    level = moments.means[-1] / (1 + penalties.get(INTERCEPT, 0.0) / moments.n_rows)
 
-    unexplained = total - weights @ with_label
+    explained = weights @ with_label + weights @ ridge @ weights
+    unexplained = total - explained + (moments.means[-1] - level) ** 2
     if unexplained < 1e-12 * total:
         unexplained = 0.0
-    intercept = moments.means[-1] - weights @ moments.means[:-1]
+    intercept = level - weights @ moments.means[:-1]
     return LeastSquaresFit(
         n_rows=moments.n_rows,
         model=LinearModel(float(intercept), dict(zip(inputs, weights.tolist()))),

@@ -19,7 +19,6 @@ from plumeline.operators.relational import join_summary, one_per_key
 from plumeline.schemas import SITE, SITE_DAY
 from plumeline.scratch import materialize
 
-MIN_DAYS_PER_MONTH = 4
 MIN_DRIFT_MONTHS = 4
 
 # The state's other sites count as if this many more had shown nothing unusual. A single neighbour
@@ -82,7 +81,6 @@ def site_departures(daily: DataFrame, pollutant: str) -> DataFrame:
         .agg(F.log(F.min(mean)).alias("level"))
         .groupBy(*SITE, month_number("date_local").alias("period"))
         .agg(F.avg("level").alias("value"), F.count("*").alias("days"))
-        .where(F.col("days") >= MIN_DAYS_PER_MONTH)
     )
     network = period_effects(months, SITE).select("period", "effect")
 

@@ -20,6 +20,7 @@ def ramp(start, per_year):
 FAULTS = {
     "3": ramp(600, 0.4),
     "20": ramp(900, -0.35),
+    "30": ramp(500, 0.6),
     "7": (DAYS > 700) * 0.7,
     "8": (DAYS % 400 == 399) * 4.0,
 }
@@ -32,13 +33,14 @@ def found(spark):
     weather = {state: np.repeat(draw.normal(0, 0.3, 365), 4) for state in "AB"}
     common = 0.3 * np.cos(2 * np.pi * DAYS / 365) + ramp(500, -0.2)
     rows = []
-    for number in range(30):
+    for number in range(31):
         site, state = str(number), "AB"[number % 2]
         level = draw.normal(2.5, 0.5) + common + weather[state] + FAULTS.get(site, 0)
         values = np.exp(level + draw.normal(0, 0.3, len(DAYS)))
+        reported = DAYS[::11] if site == "30" else DAYS[800 * (number > 25) :: 1 + number % 3]
         rows += [
             {"state": state, "site_num": site, "date_local": day(int(d)), "no2_mean": values[d]}
-            for d in DAYS[800 * (number > 25) :: 1 + number % 3]
+            for d in reported
         ]
     odd = [{**rows[0], "no2_mean": value} for value in (None, math.nan, math.inf, 0.0, -1.0)]
     unplaced = [{**rows[0], "county": None}, {**rows[0], "date_local": None}]
@@ -47,7 +49,12 @@ def found(spark):
 
 
 def test_only_slow_drifts_are_listed(found):
-    assert {site: row.direction for site, row in found.items()} == {"3": "up", "20": "down"}
+    directions = {site: row.direction for site, row in found.items()}
+    assert directions == {"3": "up", "20": "down", "30": "up"}
+
+
+def test_a_site_with_three_days_a_month_is_examined_in_every_month(found):
+    assert found["30"].months_observed == 48
 
 
 @pytest.mark.parametrize("site, start, per_year", [("3", 600, 0.4), ("20", 900, -0.35)])

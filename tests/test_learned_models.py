@@ -1,15 +1,16 @@
 """Models without one right answer, checked on held-out rows and by what they promise."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from plumeline.functions.columns import all_of
 from plumeline.models import aqi_imputation, ozone_forecast, queries, site_types, weather
-from plumeline.schemas import AQI_COLUMNS, DAILY, OBSERVATION, WEATHER_COLUMNS
+from plumeline.schemas import AQI_COLUMNS, DAILY, OBSERVATION, SITE, WEATHER_COLUMNS
 from plumeline.sources.datasets import read_history, table_path
 from plumeline.sqltext import load_sql
 from tests import brute_force
@@ -43,10 +44,30 @@ def test_later_rows_and_layout_never_change_a_forecast(spark, given_dir, tmp_pat
     )
 
 
-def test_without_enough_history_the_forecast_repeats_today(spark, tmp_path):
-    source = add_file(tmp_path / "in", daily_rows({"o3_aqi": aqi} for aqi in (5, 50, 7, 9)), DAILY)
-    forecasts = ozone_forecast.forecast_ozone(spark, source, str(tmp_path / "out"), day(2))
-    assert_same_rows(forecasts.select("forecast", "next_o3_aqi"), [(7.0, 9.0), (9.0, None)])
+def test_without_any_history_the_forecast_is_that_of_the_prior(spark, tmp_path):
+    source = add_file(tmp_path / "in", daily_rows({"o3_aqi": aqi} for aqi in (7, 9)), DAILY)
+    forecasts = ozone_forecast.forecast_ozone(spark, source, str(tmp_path / "out"), day(0))
+    assert_same_rows(forecasts.select("forecast", "next_o3_aqi"), [(7.0, 9.0), (8.75, None)])
+
+
+def test_a_short_history_of_one_site_already_beats_repeating_today(spark, given_dir):
+    history, start = read_history(spark, given_dir), date(2015, 1, 1)
+    series = ozone_forecast.ozone_series(history.where(F.col("date_local") < start))
+    examples = series.where(F.isnotnull("next_o3_aqi")).toPandas().sort_values("date_local")
+    sites = [rows for _, rows in examples.groupby(list(SITE)) if len(rows) >= 100]
+
+    def error_ratio(site, count):
+        last = site.iloc[count - 1]
+        own = history.where(all_of(F.col(name) == last[name] for name in SITE))
+        known = own.where(F.col("date_local") <= last.date_local + timedelta(1))
+        model = ozone_forecast.learn_daily_change(known)
+        forecasts = ozone_forecast.forecast(history, model, start)
+        errors = ozone_forecast.forecast_errors(forecasts).first()
+        return errors.forecast_rmse / errors.persistence_rmse
+
+    for site in sites[:: len(sites) // 3]:
+        before, after = error_ratio(site, 99), error_ratio(site, 100)
+        assert max(before, after) <= 0.98 and abs(before - after) < 0.005
 
 
 def test_dust_is_told_from_fine_particles_on_held_out_days(spark, given_dir, tmp_path):
@@ -64,10 +85,16 @@ def test_dust_is_told_from_fine_particles_on_held_out_days(spark, given_dir, tmp
     area = brute_force.roc_auc(chance[is_dust], chance[~is_dust])
     assert area >= 0.8
     reported = spark.read.parquet(str(tmp_path / "quality")).first()
-    assert reported.roc_auc == pytest.approx(area, abs=1e-3)
+    assert reported.roc_auc == pytest.approx(area, abs=1e-12)
     assert reported.accuracy == pytest.approx((rows.predicted == rows.pollutant).mean())
 
 
+def test_the_area_under_the_curve_tells_the_closest_scores_apart(spark, as_if_huge):
+    rows = [{"pollutant": "p1" if n > 9 else "p2", "p1_probability": n * 1e-9} for n in range(30)]
+    scores = table(spark, rows, "pollutant string, p1_probability double, predicted string")
+    assert weather.score_quality(scores).first().roc_auc == 1
+
+
 @pytest.mark.parametrize("seen, chance", [([], 0.5), (["p1"], 1.0), (["p2", "p2"], 0.0)])
 def test_classifier_without_both_outcomes_expects_what_it_saw(spark, seen, chance):
     def readings(pollutants):
