@@ -10,9 +10,18 @@ from plumeline.functions.columns import ColumnOrName, as_column, label_ranges
 # The months of each season but winter.
 SEASONS = {"Spring": (3, 5), "Summer": (6, 8), "Fall": (9, 11)}
 
-# Parts of an ISO-8601 time in the extended format.
+# Parts of an ISO-8601 time.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_UP_TO_HOUR = r"^(?!0000)(\d{4})-?(\d\d)-?(\d\d)T(\d\d)"
+
+# Its basic, shortened and comma forms, each with its rewriting into the one that Spark reads.
+_OTHER_FORMS = {
+    rf"{_UP_TO_HOUR}:?(\d\d):?(\d\d)[.,](\d+)({_ZONE})\z": "$1-$2-$3T$4:$5:$6.$7$8",
+    rf"{_UP_TO_HOUR}:?(\d\d):?(\d\d)({_ZONE})\z": "$1-$2-$3T$4:$5:$6$7",
+    rf"{_UP_TO_HOUR}:?(\d\d)({_ZONE})\z": "$1-$2-$3T$4:$5:00$6",
+    rf"{_UP_TO_HOUR}({_ZONE})\z": "$1-$2-$3T$4:00:00$5",
+}
 
 
 def parse_date(text: ColumnOrName) -> Column:
@@ -21,16 +30,20 @@ def parse_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(rf"^{_DATE}\z"), text.try_cast("date"))
 
 
-def parse_instant(text: ColumnOrName) -> Column:
-    """ISO-8601 text with `Z` or an offset as a timestamp. Anything else is null."""
+def parse_instant(text: ColumnOrName, default_zone: str | None = None) -> Column:
+    """An ISO-8601 calendar date and time with `Z` or an offset as a timestamp, else null.
+
+    With a `default_zone` such as `America/Chicago`, a time without either is local time there.
+    """
     text = as_column(text)
-    with_seconds = rf"^{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}\z"
-    without_seconds = rf"^({_DATE}T\d\d:\d\d)({_ZONE})\z"
-    return (
-        F.when(text.rlike(with_seconds), text)
-        .when(text.rlike(without_seconds), F.regexp_replace(text, without_seconds, "$1:00$2"))
-        .try_cast("timestamp")
-    )
+    readable = F.when(text.rlike(rf"^{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}\z"), text)
+    for form, rewritten in _OTHER_FORMS.items():
+        readable = readable.when(text.rlike(form), F.regexp_replace(text, form, rewritten))
+    instant = readable.try_cast("timestamp")
+    if not default_zone:
+        return instant
+    as_if_utc = parse_instant(F.concat(text, F.lit("Z")))
+    return F.coalesce(instant, F.to_utc_timestamp(as_if_utc, default_zone))
 
 
 def season_of(date: ColumnOrName) -> Column:

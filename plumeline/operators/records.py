@@ -1,16 +1,24 @@
 """JSON payloads to columns and back. A bad payload gives nulls and never an error."""
 
+import secrets
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType, TimestampType
 
-from plumeline.functions.columns import all_present
 from plumeline.functions.numbers import has_exponent, plain_decimal
 from plumeline.functions.times import parse_instant
 
+# The Spark setting that names the zone of times that have none. Without it they are null.
+DEFAULT_ZONE = "spark.plumeline.defaultZone"
+
+# A payload is parsed inside a frame. No sender can guess this name, so none can close the frame.
+_FRAME = f"frame{secrets.token_hex(8)}"
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -19,6 +27,8 @@ _STANDARD_JSON = {
 
 # How `from_json` renders a number, boolean, array or object that stands where text is declared.
 _MAY_NOT_BE_TEXT = r"^(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*+)\z)"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
+_TEXT_MARK = "_"
 
 
 def decode_text(payload: Column) -> Column:
@@ -40,36 +50,32 @@ def flatten_json(
     so is the otherwise true column `readable_flag`. Fields that no path names are skipped unparsed.
     """
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    # `from_json` ignores whatever follows the object, so it is made to read on to a closing field.
-    framed = F.concat(F.lit('{"objects":['), text, F.lit('],"_closed":true}'))
-    frame = StructType().add("objects", ArrayType(_wire_type(schema, paths.values())))
-    frame = frame.add("_closed", "boolean").add("_faulty", "string")
-
-    def field(body: Column, path: str) -> Column:
-        value, declared = body, schema
+    default_zone = messages.sparkSession.conf.get(DEFAULT_ZONE, None)
+
+    # As a generator, the parse can't be repeated by filters that are later pushed towards it.
+    parse = _parse_framed(text, _wire_type(schema, paths.values()))
+    parsed = messages.select(*dict.fromkeys([*keep, "payload"]), F.inline(F.array(parse)))
+    objects = F.col(_FRAME)
+    is_one_object = (F.size(objects) == 2) & F.get(objects, 1)[_FRAME]
+    # `from_json` steps over some syntax errors as it does over mistyped fields. The few faulty
+    # payloads are parsed again without any field, which only a syntax error can fail.
+    well_formed = F.isnull("_faulty") | F.isnull(_parse_framed(text, StructType())["_faulty"])
+    body = F.when(is_one_object & well_formed, F.get(objects, 0)).alias("_body")
+
+    def field(path: str) -> Column:
+        value, declared = F.col("_body"), schema
         for name in path.split("."):
             value, declared = value[name], declared[name].dataType
         if isinstance(declared, TimestampType):
-            return parse_instant(value)
+            return parse_instant(value, default_zone)
         if isinstance(declared, StringType):
-            token = F.try_variant_get(F.try_parse_json(text), f"$.{path}", "variant")
-            is_text = ~value.rlike(_MAY_NOT_BE_TEXT) | (F.schema_of_variant(token) == "STRING")
-            return F.when(value.isNotNull() & is_text, value)
+            checked = F.when(_is_json_string(text, path), value)
+            return F.when(value.rlike(_MAY_NOT_BE_TEXT), checked).otherwise(value)
         return value
 
-    def record(parsed: Column) -> Column:
-        # `from_json` steps over some syntax errors as it does over mistyped fields. A second,
-        # strict parse of the few faulty payloads tells the two apart.
-        well_formed = parsed["_faulty"].isNull() | F.try_parse_json(framed).isNotNull()
-        body = F.get(parsed["objects"], 0)
-        is_one_object = all_present(parsed["_closed"], body) & (F.size(parsed["objects"]) == 1)
-        fields = [field(body, path).alias(name) for name, path in paths.items()]
-        flag = [F.lit(True).alias(readable_flag)] if readable_flag else []
-        return F.when(is_one_object & well_formed, F.struct(*fields, *flag))
-
-    # As one generator, the parse can't be repeated by filters that are later pushed towards it.
-    once = F.array(F.from_json(framed, frame, _STANDARD_JSON))
-    return messages.select(*keep, F.inline(F.transform(once, record)))
+    fields = [field(path).alias(name) for name, path in paths.items()]
+    flag = [F.when(F.isnotnull("_body"), True).alias(readable_flag)] if readable_flag else []
+    return parsed.select("*", body).select(*keep, *fields, *flag)
 
 
 def encode_json(schema: StructType) -> Column:
@@ -99,6 +105,26 @@ def encode_json(schema: StructType) -> Column:
     return text.cast("binary")
 
 
+def _parse_framed(text: Column, fields: StructType) -> Column:
+    """The JSON values in `text` and a closing object after them, as the array `_FRAME`.
+
+    `from_json` ignores whatever follows an object, so it is made to read on to the closing one.
+    """
+    framed = F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"{_FRAME}":true}}]}}'))
+    element = StructType(list(fields)).add(_FRAME, "boolean")
+    frame = StructType().add(_FRAME, ArrayType(element)).add("_faulty", "string")
+    return F.from_json(framed, frame, _STANDARD_JSON)
+
+
+def _is_json_string(text: Column, path: str) -> Column:
+    """Whether the value at `path` is in quotes. If so, it shows a mark put into every string."""
+    names, kind = [_TEXT_MARK + name for name in path.split(".")], StringType()
+    for name in reversed(names):
+        kind = StructType().add(name, kind)
+    marked = F.regexp_replace(text, _JSON_STRING, f'"{_TEXT_MARK}$1')
+    return reduce(getitem, names, F.from_json(marked, kind)).startswith(_TEXT_MARK)
+
+
 def _wire_type(declared: DataType, paths: Iterable[str]) -> DataType:
     """The part of `declared` that the paths reach, with times left as text."""
     if not isinstance(declared, StructType):

@@ -5,6 +5,7 @@ import math
 
 import pytest
 
+from plumeline.operators.records import DEFAULT_ZONE
 from plumeline.schemas import FEED_RECORD, MESSAGE, OBSERVATION
 from plumeline.streaming import codec
 from tests.builders import at, message_rows, table
@@ -69,6 +70,44 @@ def test_a_payload_is_unreadable_exactly_if_it_is_no_json_object(spark):
     assert unreadable == {text for text in damaged if not is_object(text)}
 
 
+def test_no_payload_can_close_the_frame_that_it_is_parsed_in(spark):
+    payloads = [
+        '{"aqi":50}],"x":[1',
+        '{"aqi":51}],"_closed":true} junk',
+        '{"aqi":52},{}]} junk',
+        '1],"objects":[{"aqi":53}',
+    ]
+    sent = messages(spark, payloads)
+    assert_same_rows(codec.from_messages(sent, fields=["aqi"]), [(None,)] * 4)
+    assert_same_rows(codec.failed_answers(sent).select("verdict"), [("unreadable",)] * 4)
+
+
+def test_repeated_keys_change_nothing_and_the_last_value_counts(spark):
+    records = {
+        '{"aqi":56,"humidity":"x","u":1,"u":2}': (None, 56),
+        '{"city":"29","u":1,"u":2}': ("29", None),
+        '{"u":"\\"","city":29,"u":2,"aqi":1}': (None, 1),
+        '{"city":29,"c\\u0069ty":"[30]"}': ("[30]", None),
+    }
+    decoded = codec.from_messages(messages(spark, records), fields=["city", "aqi"])
+    assert rows_of(decoded) == list(records.values())
+
+
+@pytest.mark.parametrize("zone, local", [(None, None), ("Europe/Berlin", at(8))])
+def test_all_forms_of_a_time_give_its_instant(spark, configure, zone, local):
+    configure({DEFAULT_ZONE: zone} if zone else {})
+    times = {
+        "20250701T100000Z": at(10),
+        "2025-07-01T10:00:00,5Z": at(10, micros=500_000),
+        "20250701T1230+0230": at(10),
+        "2025-07-01T09-01": at(10),
+        "2025-07-01T10:00:00": local,
+        "20250231T100000Z": None,
+    }
+    sent = messages(spark, [json.dumps({"timestamp": text}) for text in times])
+    assert rows_of(codec.from_messages(sent, fields=["timestamp"])) == [*zip(times.values())]
+
+
 def test_verdicts(spark):
     verdicts = {
         None: ("unreadable", None),

@@ -92,5 +92,6 @@ def test_a_sliced_frame_takes_one_scan_and_one_shuffle(spark, given_dir, plan_of
 def test_a_filtered_message_is_parsed_once(spark, given_dir, plan_of):
     records = codec.flatten_answers(read_table(spark, given_dir, "api_messages"))
     plan = plan_of(records.where(alerts.HEAT.fires() & F.isnotnull("city")))
-    assert plan.count("from_json") == 1
+    assert plan.count("StructField(tp,") == plan.count("Generate") == 1
+    assert "lambdafunction" not in plan
     assert "aqicn" not in plan
