@@ -41,12 +41,16 @@ def late_message_losses(
     delay_minutes: Sequence[int] = (10, 30, 60, 180, 1440),
     window_minutes: int = 10,
     run_minutes: int = 5,
+    keeps_running: bool = False,
 ) -> DataFrame:
     """Per state and candidate delay, the messages that the window job would drop as too late.
 
     The job is taken to run every `run_minutes`. A message is dropped if earlier runs saw an event
     time at least the delay past the end of its window. That running maximum is taken over one row
     per run, not over the messages.
+
+    A job that stops after each run has settled its watermark before the next. One that
+    `keeps_running` drops by the watermark of the batch before, which is one run behind.
     """
     window, run = timedelta(minutes=window_minutes), timedelta(minutes=run_minutes)
     arrivals = (
@@ -58,7 +62,8 @@ def late_message_losses(
         )
         .agg(F.count("*").alias("messages"), F.max(F.unix_micros("observed_at")).alias("newest"))
     )
-    earlier_runs = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    lag = 2 if keeps_running else 1
+    earlier_runs = Window.orderBy("run").rangeBetween(Window.unboundedPreceding, -lag)
     clock = arrivals.groupBy("run").agg(F.max(F.max("newest")).over(earlier_runs).alias("seen"))
 
     is_late = (F.col("seen") - F.col("window_end")) / _MINUTE >= F.col("delay_minutes")
