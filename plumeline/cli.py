@@ -26,7 +26,7 @@ from plumeline.session import get_session
 from plumeline.sources import datasets, landing, poller
 from plumeline.sources.stores import Store
 from plumeline.sources.topics import topic_at
-from plumeline.streaming import alerts, feed, readings, sessions, spikes, windows
+from plumeline.streaming import alerts, feed, readings, results, sessions, spikes, windows
 from plumeline.streaming.running import await_all
 
 # Jobs take the locations of their inputs and outputs.
@@ -77,6 +77,7 @@ JOBS: dict[str, Callable | Report] = {
     "fire-weather": spikes.start_fire_weather,
     "hot-spells": sessions.start_hot_spells,
     "silent-cities": sessions.start_silence_watch,
+    "current-rows": results.current_rows,
 }
 
 # Analyses take tables. Their commands read those from locations and can store the result.
@@ -198,11 +199,14 @@ def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter)
         kind = get_args(kind)[0]
     if get_origin(kind) in (Sequence, tuple):
         kind, count = get_args(kind)[0], len(get_args(kind)) if get_origin(kind) is tuple else "+"
+    flag = f"--{parameter.name.replace('_', '-')}"
+    if kind is bool:
+        options.add_argument(flag, action=argparse.BooleanOptionalAction, default=argparse.SUPPRESS)
     if kind not in _CONVERTERS:
         return
     required = parameter.default is parameter.empty
     options.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
+        flag,
         type=_CONVERTERS[kind],
         nargs=count,
         required=required,

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from plumeline.operators.ordered import running_total
 from plumeline.schemas import COUNTER_REPORT
+from plumeline.sources.logs import MergeLog
 from plumeline.sources.stores import Store
-from plumeline.sources.tables import PartitionedTable
 
 SLOT = ("counter_id", "replica_id")
 SLOT_STATE = "counter_id string, replica_id string, slot_value bigint"
@@ -58,11 +58,16 @@ def counters_converged(reports: DataFrame) -> DataFrame:
     )
 
 
+def slot_table(spark: SparkSession, path: str) -> MergeLog:
+    return MergeLog.unpartitioned(spark, path, SLOT_STATE, merge_counters)
+
+
 def merge_reports(spark: SparkSession, source: str, state: str) -> DataFrame:
     """Merge a piece of reports into the stored slots, and return all of those.
 
-    No slot is ever lowered, so a piece can be merged again after a stop at any point.
+    Only the piece's own slots are written. No slot is ever lowered, so a piece can be merged again
+    after a stop at any point.
     """
-    table = PartitionedTable.bucketed(spark, state, SLOT_STATE, SLOT)
-    table.absorb(Store.at(source).read_input(spark, COUNTER_REPORT), merge_counters)
+    table = slot_table(spark, state)
+    table.add(merge_counters(Store.at(source).read_input(spark, COUNTER_REPORT)))
     return table.read()

@@ -25,6 +25,15 @@ class StoragePath:
         """The absolute, percent-encoded URI of an existing path, with Hadoop's mounts resolved."""
         return self._files.resolvePath(self._path).toUri().toASCIIString()
 
+    def scanned_uri(self) -> str:
+        """The URI with which the `_metadata.file_path` of a file below this folder begins."""
+        qualified = self._files.makeQualified(self._path).toString()
+        return self._spark._jvm.org.apache.hadoop.fs.Path(qualified).toUri().toString()
+
+    def parent(self) -> "StoragePath":
+        above = self._files.makeQualified(self._path).getParent()
+        return StoragePath(self._spark, above.toString())
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -54,12 +63,18 @@ class StoragePath:
 
 
 class WorkFolder(StoragePath):
-    """A folder that is made here under a new name. No other kind of path can be removed."""
+    """A folder that is made here under a new name. No other path can be removed or moved."""
 
-    def __init__(self, parent: StoragePath):
-        super().__init__(parent._spark, f"{parent}/{uuid.uuid4().hex}")
+    def __init__(self, parent: StoragePath, prefix: str = ""):
+        super().__init__(parent._spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
         self.make_folder()
 
+    def move_into(self, target: StoragePath, marker: str) -> None:
+        """Move the content to `target`, and last the file `marker` that vouches for it."""
+        for name in sorted(self.names(), key=lambda name: name == marker):
+            if not self._files.rename((self / name)._path, (target / name)._path):
+                raise OSError(f"{self / name} could not be moved into {target}")
+
     def remove(self, marker: str) -> None:
         """Remove the folder, and first the file `marker` that vouches for its content."""
         self._files.delete((self / marker)._path, False)

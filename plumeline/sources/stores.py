@@ -6,17 +6,27 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from plumeline.sources.paths import StoragePath
+from plumeline.scratch import materialize
+from plumeline.sources.paths import StoragePath, WorkFolder
 
 MONGODB_SCHEMES = ("mongodb://", "mongodb+srv://")
 JSON_PREFIX = "json:"
 
+# The column by which a collection recognises a row that is written a second time.
+ROW_ID = "_id"
+
 # What a batch write leaves in its folder: data files, partitions, markers and staging folders.
 _RESULT_ENTRY = re.compile(r"part-.+|\w+=.*|_SUCCESS|_temporary|_pending|__magic.*|\.spark-.+")
 
+_EMPTYING = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 @dataclass(frozen=True)
 class Store:
@@ -58,10 +68,15 @@ class Store:
         return self.read(spark, schema).select(*schema.names)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the stored rows and return them as stored, so that nothing is computed twice."""
+        """Replace the stored rows and return them as stored, so that nothing is computed twice.
+
+        The earlier rows stay until all of the new ones have been computed.
+        """
         if "path" in self.options:
-            check_replaceable(StoragePath(rows.sparkSession, self.options["path"]), rows)
-        rows.write.format(self.format).options(**self.options).mode("overwrite").save()
+            replace_folder(self.options["path"], rows, self.format)
+        else:
+            writer = materialize(rows).write.format(self.format).options(**self.options)
+            writer.mode("overwrite").save()
         return self.read(rows.sparkSession, rows.schema)
 
     def append(self, rows: DataFrame) -> None:
@@ -74,24 +89,50 @@ class Store:
         every: str | None = None,
         partition_by: Sequence[str] = (),
     ) -> StreamingQuery:
-        """Append a stream: exactly once to a folder, at least once to a collection or topic."""
+        """Append a stream: exactly once to a folder, and at least once to a topic.
+
+        In a collection a repeated row replaces itself if it has a `ROW_ID`. Others don't keep that.
+        """
+        if self.format != "mongodb":
+            rows = rows.drop(ROW_ID)
         writer = rows.writeStream.format(self.format).options(**self.options).outputMode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         return start_checkpointed(writer, checkpoint, every)
 
 
-def check_replaceable(folder: StoragePath, rows: DataFrame) -> None:
-    """Refuse a folder that holds the input of `rows`, or anything else but an earlier result.
+def replace_folder(
+    path: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> None:
+    """Write `rows` in place of an earlier result, which a failure to compute them leaves as it is.
 
-    Spark empties a folder before it computes the rows that replace it.
+    They are written to a hidden folder beside it, and moved in when they are complete. A folder
+    that holds the input of `rows`, or anything else but an earlier result, is refused.
     """
+    spark = rows.sparkSession
+    folder = StoragePath(spark, path)
+    writer = appending(rows).format(file_format).partitionBy(*partition_by)
     names = folder.names()
+    if not names:
+        writer.save(path)
+        return
     if strangers := sorted(name for name in names if not _RESULT_ENTRY.fullmatch(name)):
         raise FileExistsError(f"{folder} is not an earlier result: it holds {strangers[0]}")
-    if names and folder.holds_any(rows.inputFiles()):
+    if folder.holds_any(rows.inputFiles()):
         raise FileExistsError(f"{folder} can't be replaced by rows that are read from it")
 
+    aside = WorkFolder(folder.parent(), prefix=".replacement-")
+    try:
+        writer.save(str(aside))
+    except Exception:
+        aside.remove(marker="_SUCCESS")
+        raise
+    # A partitioned write of no rows empties the folder and adds no file to it.
+    nothing = spark.range(0).withColumn("part", F.lit(0)).write.partitionBy("part")
+    nothing.options(**_EMPTYING).parquet(path, "overwrite")
+    aside.move_into(folder, marker="_SUCCESS")
+    aside.remove(marker="_SUCCESS")
+
 
 def appending(rows: DataFrame) -> DataFrameWriter:
     """A writer that appends these rows and nothing else.

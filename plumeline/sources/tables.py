@@ -1,7 +1,8 @@
 """A partitioned Parquet table that is updated one partition at a time."""
 
 import logging
-from collections.abc import Callable, Collection, Iterator, Sequence
+import re
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
@@ -11,24 +12,26 @@ from pyspark.sql.types import DateType, StructType
 
 from plumeline.operators.relational import join_null_safe, small_table
 from plumeline.sources.paths import StoragePath, WorkFolder
-from plumeline.sources.stores import appending, check_replaceable
+from plumeline.sources.stores import appending, replace_folder
 
 Partition = date | int | None
 
-KEY_BUCKETS = 16
-
 # The folder name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The start of the name that Spark gives to a data file: its task, and the id of its write.
+_DATA_FILE = re.compile(r"part-\d+-([0-9a-f-]{36})")
+
 logger = logging.getLogger(__name__)
 
 
 class PartitionedTable:
     """Plain Parquet in folders `<partition>=<value>`, for one writer and any Parquet reader.
 
-    `value` derives a row's partition from its columns. It must be a day, month, year or one of a
-    fixed number of buckets, because updates list the partitions that they touch. With `regroup`,
-    rows are shuffled before a write, so that a small partition is one file and a large one several.
+    `value` derives a row's partition from its columns. It must be a day, month, year or constant,
+    because updates list the partitions that they touch. With `regroup`, rows are shuffled before a
+    write, so that a small partition is one file and a large one several. Files are sorted by the
+    columns `order`, which lets a filter on those skip most of each.
 
     Spark replaces a partition by removing it and moving the new one in, and a stop between the two
     would lose rows. So new content for existing partitions is first saved under `_pending`, and
@@ -43,24 +46,18 @@ class PartitionedTable:
         partition: str,
         value: Column,
         regroup: bool = True,
+        order: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.partition = partition
         self._value = value
         self._regroup = regroup
+        self._order = order
         self._empty = small_table(spark, [], schema)
         self._stored_schema = self._empty.withColumn(partition, value).schema
         self._root = StoragePath(spark, path)
 
-    @classmethod
-    def bucketed(
-        cls, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
-    ) -> "PartitionedTable":
-        """A table without a time axis, split by a hash of its keys."""
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
-        return cls(spark, path, schema, "bucket", bucket)
-
     def partitions(self) -> set[Partition]:
         """The partitions that are stored."""
         is_date = isinstance(self._stored_schema[self.partition].dataType, DateType)
@@ -82,10 +79,18 @@ class PartitionedTable:
         """The partitions in which `rows` belong."""
         return {row[0] for row in rows.select(self._value).distinct().collect()}
 
+    def count_writes(self, partition: Partition) -> int:
+        """From how many writes the files of a partition come."""
+        files = map(_DATA_FILE.match, (self._root / self._folder(partition)).names())
+        return len({file[1] for file in files if file})
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        check_replaceable(self._root, rows)
-        self._overwrite(self._arranged(rows), "static")
+        replace_folder(self.path, self._arranged(rows), partition_by=[self.partition])
+
+    def clear(self, partitions: Collection[Partition]) -> None:
+        """Leave these partitions without rows."""
+        self._clear(map(self._folder, partitions))
 
     def append(self, rows: DataFrame) -> None:
         appending(self._arranged(rows)).parquet(self.path, partitionBy=self.partition)
@@ -114,23 +119,20 @@ class PartitionedTable:
         self._apply(update)
         update.remove(marker="ready")
 
-    def absorb(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge by a reduction such as the greatest value per key, which ignores repeats."""
-        self._merge(reduce(rows), lambda stored, new: reduce(stored.unionByName(new)))
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], valid: Column | None = None) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Let `changes` take the place of the stored rows with their keys.
 
-        A change that isn't `valid` only withdraws the stored row. Null is a key value like any
-        other. The keys must determine the partition.
+        Null is a key value like any other. The keys must determine the partition. The touched
+        partitions are rewritten, so this suits tables whose partitions have a bounded size.
         """
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            kept = join_null_safe(stored, new.select(*keys), keys, "left_anti")
-            added = new if valid is None else new.where(valid)
-            return kept.unionByName(added.select(*kept.columns))
-
-        self._merge(changes, combine)
+        self.finish_pending()
+        if not self.partitions():
+            self.append(changes)
+            return
+        with cached(changes):
+            touched = self.partitions_of(changes)
+            kept = join_null_safe(self.read(touched), changes.select(*keys), keys, "left_anti")
+            self.replace_partitions(kept.unionByName(changes.select(*kept.columns)), touched)
 
     def finish_pending(self) -> None:
         """Complete the update that a stopped run left behind, if there is one."""
@@ -140,25 +142,17 @@ class PartitionedTable:
                 logger.warning("finishing the stopped update %s", update)
                 self._apply(update)
 
-    def _merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Replace the partitions that `changes` touch by `combine(their stored rows, changes)`."""
-        self.finish_pending()
-        if not self.partitions():
-            self.append(combine(self._empty, changes))
-            return
-        with cached(changes):
-            touched = self.partitions_of(changes)
-            self.replace_partitions(combine(self.read(touched), changes), touched)
-
     def _apply(self, update: StoragePath) -> None:
         saved = self.spark.read.schema(self._stored_schema).parquet(str(update / "rows"))
-        self._overwrite(saved, "dynamic")
-        for folder in self._folders(update / "emptied"):
-            self._empty.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        writer = saved.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, partitionBy=self.partition)
+        self._clear(self._folders(update / "emptied"))
         (update / "applied").touch()
 
+    def _clear(self, folders: Iterable[str]) -> None:
+        for folder in folders:
+            self._empty.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rows as they are written.
 
@@ -167,11 +161,8 @@ class PartitionedTable:
         """
         own = self._empty.unionByName(rows.select(*self._empty.columns))
         own = own.withColumn(self.partition, self._value)
-        return own.hint("rebalance", self.partition) if self._regroup else own
-
-    def _overwrite(self, rows: DataFrame, extent: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", extent)
-        writer.parquet(self.path, partitionBy=self.partition)
+        own = own.hint("rebalance", self.partition) if self._regroup else own
+        return own.sortWithinPartitions(self.partition, *self._order) if self._order else own
 
     def _folder(self, value: Partition) -> str:
         return f"{self.partition}={_NULL_PARTITION if value is None else value}"

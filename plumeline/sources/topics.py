@@ -40,13 +40,17 @@ class FolderTopic:
         """A new stream on a folder reads all of it anyway."""
         return self
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGE).parquet(self.path)
+    def read(self, spark: SparkSession, schema: StructType = MESSAGE) -> DataFrame:
+        return spark.read.schema(schema).parquet(self.path)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The messages as a stream that carries on when unread files have expired."""
+        tolerant = replace(self, settings={"ignoreMissingFiles": "true", **self.settings})
+        return tolerant.stream_rows(spark, MESSAGE)
 
-    def stream(self, spark: SparkSession, schema: StructType = MESSAGE) -> DataFrame:
-        """The folder's rows as a stream that carries on when unread files have expired."""
-        options = {"ignoreMissingFiles": "true", **self.settings}
-        reader = spark.readStream.schema(schema).options(**options)
+    def stream_rows(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The folder as a stream of a table's rows. A lost file fails it unless settings allow."""
+        reader = spark.readStream.schema(schema).options(**self.settings)
         if StoragePath(spark, self.path).is_file():
             # A file stream wants a folder or a pattern, so give it a pattern with one match.
             return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", self.path))
@@ -64,7 +68,10 @@ class FolderTopic:
 
     @staticmethod
     def _records(messages: DataFrame) -> DataFrame:
-        return messages.withColumn("key", F.lit(None).cast("binary")).select(*MESSAGE.names)
+        """Keyless messages. Further columns are stored after theirs."""
+        further = messages.drop(*MESSAGE.names).columns
+        keyless = messages.withColumn("key", F.lit(None).cast("binary"))
+        return keyless.select(*MESSAGE.names, *further)
 
 
 @dataclass(frozen=True)
@@ -132,9 +139,12 @@ def topic_at(location: str | Topic) -> Topic:
 
 
 def published_text(messages: DataFrame, id_name: str) -> DataFrame:
-    """Messages for people to read: the id under `id_name`, and key and payload as text."""
+    """Messages for people to read: key and payload as text, after their column `id_name`.
+
+    If they have no such column, it is their own id.
+    """
     return messages.select(
-        F.col("message_id").alias(id_name),
+        F.col(id_name if id_name in messages.columns else "message_id").alias(id_name),
         decode_text(F.col("key")).alias("message_key"),
         decode_text(F.col("payload")).alias("message_value"),
     )

@@ -3,24 +3,22 @@
 A reading may arrive days late or revised, fall between two others, and so add, change or withdraw a
 row. So readings are appended to a log that is kept with the checkpoint, and each batch derives
 again just the cells that it can reach, a cell being one city and one block of time. Only the
-readings around those cells are shuffled, and repeating a batch gives the same table.
+readings around those cells are shuffled, only the rows that change are written, and repeating a
+batch gives the same table.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plumeline.functions.times import micros, time_block
-from plumeline.operators.relational import join_summary
+from plumeline.functions.times import time_block
 from plumeline.schemas import CITY
-from plumeline.sources.tables import PartitionedTable, cached
-from plumeline.streaming.running import DailyTable, for_each_batch
-
-_CELL = (*CITY, "block")
+from plumeline.sources.logs import MergeLog, RevisedTable, Transform
+from plumeline.sources.tables import cached
+from plumeline.streaming.running import Cells, DailyTable, LiveTable, for_each_batch
 
 
 @dataclass(frozen=True)
@@ -32,52 +30,36 @@ class DerivedTable:
     """
 
     readings: DailyTable
-    reduce: Callable[[DataFrame], DataFrame]
-    results: DailyTable
-    derive: Callable[[DataFrame], DataFrame]
+    reduce: Transform
+    results: LiveTable
+    derive: Transform
     reach: timedelta
 
     def start(
         self, stream: DataFrame, table: str, checkpoint: str, every: str | None
     ) -> StreamingQuery:
-        log = self.readings.at(stream.sparkSession, f"{checkpoint}/readings")
+        log = MergeLog(stream.sparkSession, f"{checkpoint}/readings", self.readings.at, self.reduce)
         stored = self.results.at(stream.sparkSession, table)
 
-        def apply_batch(batch: DataFrame, _: int) -> None:
+        def apply_batch(batch: DataFrame, batch_id: int) -> None:
             if not log.partitions():
-                log.append(self.reduce(batch))
-                stored.replace_partitions(self.derive(log.read()), log.partitions())
+                log.add(self.reduce(batch))
+                stored.put(self.derive(log.entries()), batch_id)
                 return
             with cached(self.reduce(batch)) as new:
-                self._revise(stored, log, new)
-                log.append(new)
+                self._revise(stored, log, new, batch_id)
+                log.add(new)
 
         return for_each_batch(stream, apply_batch, checkpoint, every)
 
-    def _revise(self, stored: PartitionedTable, log: PartitionedTable, new: DataFrame) -> None:
-        read_at, result_at = self.readings.instant, self.results.instant
-        touched = new.select(*CITY, time_block(read_at, self.reach).alias("block"))
-        with cached(_widened(touched)) as stale, cached(_widened(stale)) as needed:
-            earlier = log.read(self._days(log, read_at, needed))
-            readings = self._match(earlier, read_at, needed, "left_semi").unionByName(new)
-            fresh = self._match(self.derive(self.reduce(readings)), result_at, stale, "left_semi")
-
-            stored.finish_pending()
-            days = self._days(stored, result_at, stale)
-            kept = self._match(stored.read(days), result_at, stale, "left_anti")
-            stored.replace_partitions(kept.unionByName(fresh), days)
-
-    def _days(self, table: PartitionedTable, instant: str, cells: DataFrame) -> set[date]:
-        start = F.timestamp_micros(F.col("block") * micros(self.reach))
-        return table.partitions_of(cells.select(start.alias(instant)))
-
-    def _match(self, rows: DataFrame, instant: str, cells: DataFrame, how: str) -> DataFrame:
-        """The cells are in the cache by now, so Spark picks the join by their true size."""
-        placed = rows.withColumn("block", time_block(instant, self.reach))
-        return join_summary(placed, cells, _CELL, how).drop("block")
-
-
-def _widened(cells: DataFrame) -> DataFrame:
-    """The cells together with those just before and after them."""
-    block = F.col("block")
-    return cells.withColumn("block", F.explode(F.sequence(block - 1, block + 1))).distinct()
+    def _revise(self, stored: RevisedTable, log: MergeLog, new: DataFrame, batch_id: int) -> None:
+        stale, needed = self._cells_around(new, 1), self._cells_around(new, 2)
+        earlier = needed.picker(self.readings.instant)(log.entries(needed.days))
+        only_stale = stale.picker(self.results.instant)
+        fresh = only_stale(self.derive(self.reduce(earlier.unionByName(new))))
+        stored.revise(stored.read(stale.days, only_stale, before=batch_id), fresh, batch_id)
+
+    def _cells_around(self, readings: DataFrame, blocks: int) -> Cells:
+        own = time_block(self.readings.instant, self.reach)
+        near = F.explode(F.sequence(own - blocks, own + blocks)).alias("block")
+        return Cells.of(readings.select(*CITY, near), self.reach)

@@ -139,13 +139,13 @@ def stream_dry_wind_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_heat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's continuous hot spells."""
     table = _run(sessions.start_hot_spells, spark, data_dir)
-    return sessions.HOT_SPELLS.at(spark, table).read().drop("batch_id")
+    return sessions.HOT_SPELLS.at(spark, table).read()
 
 
 def stream_silent_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when a city's feed was silent for more than three hours."""
     table = _run(sessions.start_silence_watch, spark, data_dir)
-    return sessions.SILENCES.at(spark, table).read()
+    return sessions.SilenceTable(spark, table).read()
 
 
 def _alerts(rule: alerts.AlertRule, spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,32 +1,43 @@
 """Tables of live readings: each one once, every city's latest, and the worst cities of each hour.
 
 What these jobs must remember grows with the number of cities and never expires. So it is kept in
-partitioned tables and not in the executors' memory, and each batch is reduced to one row per key
-before it meets them.
+tables and not in the executors' memory. A batch is reduced to one row per key, takes from those
+tables only the rows with its own keys, and appends only what it changes.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumeline.functions.columns import all_present, ascending
 from plumeline.functions.times import utc_hour
-from plumeline.operators.relational import join_summary, one_per_key, top_per_group
+from plumeline.operators.relational import one_per_key, top_per_group
 from plumeline.schemas import CITY, CITY_READING, OBSERVATION
-from plumeline.sources.tables import PartitionedTable, cached
-from plumeline.streaming.running import DailyTable, for_each_batch, observation_stream
+from plumeline.sources.logs import MergeLog, RevisedTable
+from plumeline.sources.tables import cached
+from plumeline.streaming.running import (
+    Cells,
+    DailyTable,
+    LiveTable,
+    for_each_batch,
+    observation_stream,
+)
 
 UNIQUE_READINGS = DailyTable(OBSERVATION, "observed_at")
-LEADERBOARDS = DailyTable(
+LEADERBOARDS = LiveTable(
     "hour_start timestamp, rank int, state string, city string, messages bigint, avg_aqi double",
     "hour_start",
+    keys=("hour_start", "rank"),
 )
 
+_HOUR = timedelta(hours=1)
 _CITY_HOUR = ("hour_start", *CITY)
-_CITY_HOURS = DailyTable(
-    "hour_start timestamp, state string, city string, messages bigint, aqi_sum bigint, "
-    "batch_id bigint",
+_CITY_HOURS = LiveTable(
+    "hour_start timestamp, state string, city string, messages bigint, aqi_sum bigint",
     "hour_start",
+    keys=_CITY_HOUR,
 )
 
 
@@ -41,13 +52,16 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Append each reading once, however much later it is sent again.
 
-    The table is itself the memory of what was seen, so a repeated batch adds nothing either.
+    The table is itself the memory of what was seen, so a repeated batch adds nothing either. Its
+    files are never rewritten, so that other streams can follow it.
     """
     passed_on = UNIQUE_READINGS.at(spark, table)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        seen = passed_on.read(passed_on.partitions_of(batch))
-        passed_on.append(first_arrivals(batch).join(seen, list(CITY_READING), "left_anti"))
+        with cached(first_arrivals(batch)) as new:
+            same = Cells.holding(new, CITY, "observed_at", timedelta.resolution)
+            seen = same.picker("observed_at")(passed_on.read(same.days))
+            passed_on.append(new.join(seen, list(CITY_READING), "left_anti"))
 
     return for_each_batch(observation_stream(spark, source), apply_batch, checkpoint, every)
 
@@ -58,8 +72,8 @@ def latest_conditions(observations: DataFrame) -> DataFrame:
     return one_per_key(observations.where(all_present(*CITY_READING)), CITY, newest_first)
 
 
-def conditions_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable.bucketed(spark, path, OBSERVATION, CITY)
+def conditions_table(spark: SparkSession, path: str) -> MergeLog:
+    return MergeLog.unpartitioned(spark, path, OBSERVATION, latest_conditions)
 
 
 def start_latest_conditions(
@@ -69,7 +83,7 @@ def start_latest_conditions(
     current = conditions_table(spark, table)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        current.absorb(batch, latest_conditions)
+        current.add(latest_conditions(batch))
 
     return for_each_batch(observation_stream(spark, source), apply_batch, checkpoint, every)
 
@@ -92,24 +106,6 @@ def leaderboards(hours: DataFrame, count: int = 5) -> DataFrame:
     return worst.select("hour_start", "rank", *CITY, "messages", "avg_aqi")
 
 
-def contenders(logged: DataFrame, boards: DataFrame, changed: DataFrame) -> DataFrame:
-    """The totals of all city-hours that can be on a board now that some have `changed`.
-
-    Those are a board's cities and the changed ones. Only where a city on the board has changed, and
-    may have fallen, must all of that hour's cities be added up again.
-    """
-    keys = list(_CITY_HOUR)
-    named = boards.select(*keys).unionByName(changed.select(*keys))
-    reopened = boards.join(changed, keys, "left_semi").select("hour_start").distinct()
-    return (
-        logged.join(named, keys, "left_semi")
-        .unionByName(join_summary(logged, reopened, ["hour_start"], "left_semi"))
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.sum("messages").alias("messages"), F.sum("aqi_sum").alias("aqi_sum"))
-    )
-
-
 def start_leaderboards(
     spark: SparkSession,
     source: str,
@@ -120,22 +116,49 @@ def start_leaderboards(
 ) -> StreamingQuery:
     """Keep one board of the worst cities per hour.
 
-    A late row can lift any city onto a board, so every batch's sums are appended to a log that is
-    kept with the checkpoint. They carry their batch's number, which makes a repeat a mere copy.
+    A late row can lift any city onto a board, so the totals of all cities and hours are kept with
+    the checkpoint.
     """
-    log, boards = _CITY_HOURS.at(spark, f"{checkpoint}/city-hours"), LEADERBOARDS.at(spark, table)
+    totals = _CITY_HOURS.at(spark, f"{checkpoint}/city-hours")
+    boards = LEADERBOARDS.at(spark, table)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        new = city_hours(batch).withColumn("batch_id", F.lit(batch_id))
-        if not log.partitions():
-            log.append(new)
-            boards.replace_partitions(leaderboards(log.read(), count), log.partitions())
+        if not totals.partitions():
+            totals.put(city_hours(batch), batch_id)
+            boards.put(leaderboards(totals.read(), count), batch_id)
             return
-        with cached(new):
-            log.append(new)
-            boards.finish_pending()
-            days = log.partitions_of(new)
-            hours = contenders(log.read(days), boards.read(days), new)
-            boards.replace_partitions(leaderboards(hours, count), days)
+        with cached(city_hours(batch)) as new:
+            _add_to_totals(totals, new, batch_id)
+            _revise_boards(boards, totals, new, count, batch_id)
 
     return for_each_batch(observation_stream(spark, source), apply_batch, checkpoint, every)
+
+
+def _add_to_totals(totals: RevisedTable, new: DataFrame, batch_id: int) -> None:
+    so_far = _hours_of(totals, new, CITY, before=batch_id)
+    sums = [F.sum(name).alias(name) for name in ("messages", "aqi_sum")]
+    totals.put(so_far.unionByName(new).groupBy(*_CITY_HOUR).agg(*sums), batch_id)
+
+
+def _revise_boards(
+    boards: RevisedTable, totals: RevisedTable, changed: DataFrame, count: int, batch_id: int
+) -> None:
+    """Rank the cities on the boards of the changed hours against the changed cities.
+
+    Only where a city on a board has fallen can any other city of that hour move up.
+    """
+    old = _hours_of(boards, changed, (), before=batch_id)
+    named = old.select(*_CITY_HOUR).union(changed.select(*_CITY_HOUR))
+    with cached(_hours_of(totals, named, CITY)) as contenders:
+        now = contenders.join(old.select(*_CITY_HOUR, "avg_aqi"), list(_CITY_HOUR))
+        fallen = now.where(F.col("aqi_sum") / F.col("messages") < F.col("avg_aqi"))
+        everyone = contenders.unionByName(_hours_of(totals, fallen, ())).distinct()
+        boards.revise(old, leaderboards(everyone, count), batch_id)
+
+
+def _hours_of(
+    table: RevisedTable, rows: DataFrame, keys: tuple[str, ...], before: int | None = None
+) -> DataFrame:
+    """The rows of a table that have the hour and the `keys` of one of the given rows."""
+    cells = Cells.holding(rows, keys, "hour_start", _HOUR)
+    return table.read(cells.days, cells.picker("hour_start"), before)

@@ -1,16 +1,20 @@
 """What the streaming jobs share: their input, their batch loop and their tables."""
 
-from collections.abc import Callable, Iterable
+import logging
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from plumeline.functions.times import utc_date
+from plumeline.functions.columns import any_of
+from plumeline.functions.times import micros, time_block, utc_date
+from plumeline.operators.relational import broadcast_if_small
 from plumeline.schemas import OBSERVATION
+from plumeline.sources.logs import VERSION, RevisedTable, Transform
 from plumeline.sources.stores import start_checkpointed
 from plumeline.sources.tables import PartitionedTable
 from plumeline.sources.topics import FolderTopic, topic_at
@@ -20,6 +24,15 @@ from plumeline.streaming.codec import observations_from_messages
 _FIRST_DAY = date(1970, 1, 1)
 _LAST_DAY = date(2200, 1, 1)
 
+# A filter on time lists a range for each of this many days. Earlier days share one.
+_SEPARATE_DAYS = 16
+
+logger = logging.getLogger(__name__)
+
+
+def partition_day(instant: Column | str) -> Column:
+    return F.least(F.greatest(utc_date(instant), F.lit(_FIRST_DAY)), F.lit(_LAST_DAY))
+
 
 @dataclass(frozen=True)
 class DailyTable:
@@ -29,15 +42,79 @@ class DailyTable:
     instant: str
 
     def at(self, spark: SparkSession, path: str) -> PartitionedTable:
-        day = F.least(F.greatest(utc_date(self.instant), F.lit(_FIRST_DAY)), F.lit(_LAST_DAY))
-        return PartitionedTable(spark, path, self.schema, "day", day)
+        day = partition_day(self.instant)
+        return PartitionedTable(spark, path, self.schema, "day", day, order=[self.instant])
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """The layout of a daily table whose rows batches revise by their `keys`, such as `instant`."""
+
+    schema: str
+    instant: str
+    keys: Sequence[str]
+
+    def at(self, spark: SparkSession, path: str) -> RevisedTable:
+        versions = DailyTable(f"{self.schema}, {VERSION}", self.instant)
+        return RevisedTable(spark, path, versions.at, self.keys)
+
+
+@dataclass(frozen=True)
+class Cells:
+    """The keys and blocks of time that a batch concerns, by which to cut down a stored table."""
+
+    rows: DataFrame
+    length: timedelta
+    days: set[date]
+    block_ranges: list[tuple[int, int]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, length: timedelta) -> "Cells":
+        """From rows of key columns and `block`, the number of a `time_block` of this `length`."""
+        day = partition_day(F.timestamp_micros(F.col("block") * micros(length))).alias("day")
+        ends = F.min("block").alias("first"), F.max("block").alias("last")
+        days = sorted(rows.groupBy(day).agg(*ends, F.count("*").alias("cells")).collect())
+        early, late = days[:-_SEPARATE_DAYS], days[-_SEPARATE_DAYS:]
+        ranges = [(early[0].first, early[-1].last)] if early else []
+        ranges += [(each.first, each.last) for each in late]
+        sized = broadcast_if_small(rows, sum(each.cells for each in days))
+        return cls(sized, length, {each.day for each in days}, ranges)
+
+    @classmethod
+    def holding(
+        cls, rows: DataFrame, keys: Sequence[str], instant: str, length: timedelta
+    ) -> "Cells":
+        """The cells that the given rows are in."""
+        return cls.of(rows.select(*keys, time_block(instant, length).alias("block")), length)
+
+    def picker(self, instant: str) -> Transform:
+        """What keeps a table's rows in these cells. It shuffles only for very many cells."""
+
+        def start(block: int) -> Column:
+            return F.timestamp_micros(F.lit(block * micros(self.length)))
+
+        during = [
+            (F.col(instant) >= start(first)) & (F.col(instant) < start(last + 1))
+            for first, last in self.block_ranges
+        ]
+
+        def pick(rows: DataFrame) -> DataFrame:
+            near = rows.where(any_of([F.lit(False), *during]))
+            placed = near.withColumn("block", time_block(instant, self.length))
+            return placed.join(self.rows, self.rows.columns, "left_semi").select(*rows.columns)
+
+        return pick
 
 
 def observation_stream(spark: SparkSession, source: str) -> DataFrame:
-    """Typed observations, from a folder of their Parquet files or from the clean Kafka topic."""
+    """Typed observations, from a folder of their Parquet files or from the clean Kafka topic.
+
+    A file that vanishes while its batch runs stops the stream, unless the folder's location ends in
+    `?ignoreMissingFiles=true`.
+    """
     topic = topic_at(source)
     if isinstance(topic, FolderTopic):
-        return topic.stream(spark, OBSERVATION)
+        return topic.stream_rows(spark, OBSERVATION)
     return observations_from_messages(topic.stream(spark))
 
 
@@ -56,11 +133,32 @@ def for_each_batch(
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+    """Wait until all queries have ended. If one fails, stop the others and raise its error.
+
+    Meanwhile, warn of the rows that a watermark drops.
+    """
+    reported = dict.fromkeys(queries, -1)
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
+        while reported:
+            for query in list(reported):
+                has_ended = query.awaitTermination(timeout=1)
+                reported[query] = _warn_of_late_rows(query, reported[query])
+                if has_ended:
+                    del reported[query]
     finally:
-        for query in running:
+        for query in reported:
             query.stop()
+
+
+def _warn_of_late_rows(query: StreamingQuery, after_batch: int) -> int:
+    """Look at the batches after the given one, and return the last of them."""
+    latest = query.lastProgress
+    if not latest or not latest.stateOperators or latest.batchId <= after_batch:
+        return after_batch
+    for progress in query.recentProgress:
+        if progress.batchId > after_batch and progress.numInputRows:
+            after_batch = progress.batchId
+            if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                # Rows of one window are combined before they are dropped, so there may be more.
+                logger.warning("batch %d dropped at least %d late rows", after_batch, dropped)
+    return after_batch

@@ -1,10 +1,10 @@
 """Stretches of time in a city's feed: hot spells, and silences.
 
 Each batch is first reduced to a few spans per city and day. Only those meet the stored state, so
-the busiest city costs no more there than any other.
+the busiest city costs no more there than any other, and other cities' rows aren't written again.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,25 +13,29 @@ from pyspark.sql.streaming import StreamingQuery
 from plumeline.functions.columns import all_present
 from plumeline.functions.times import micros, micros_between, seconds_between
 from plumeline.operators.intervals import number_sessions, spans
+from plumeline.operators.relational import broadcast_if_small
 from plumeline.schemas import CITY, CITY_READING
-from plumeline.sources.tables import PartitionedTable, cached
+from plumeline.sources.logs import MergeLog, RevisedTable
+from plumeline.sources.tables import cached
 from plumeline.streaming.alerts import HEAT
-from plumeline.streaming.running import DailyTable, for_each_batch, observation_stream
+from plumeline.streaming.running import LiveTable, for_each_batch, observation_stream, partition_day
 
 SPELL_GAP = timedelta(minutes=90)
 SILENCE = timedelta(hours=3)
 
 # Split by their end, so that the spells which a new row can reach are in the newest partitions.
-HOT_SPELLS = DailyTable(
+HOT_SPELLS = LiveTable(
     "state string, city string, first_at timestamp, last_at timestamp, messages bigint, "
-    "max_temperature int, batch_id bigint",
+    "max_temperature int",
     "last_at",
+    keys=(*CITY, "first_at", "last_at"),
 )
-SILENCES = DailyTable(
-    "state string, city string, silent_from timestamp, resumed_at timestamp, silent_seconds bigint",
+
+_PAUSES = LiveTable(
+    "state string, city string, silent_from timestamp, resumed_at timestamp",
     "silent_from",
+    keys=(*CITY, "silent_from"),
 )
-
 _LAST_SIGNS = "state string, city string, last_at timestamp"
 
 
@@ -47,27 +51,38 @@ def hot_spans(observations: DataFrame) -> DataFrame:
     )
 
 
-def extend_spells(spells: DataFrame, new_spans: DataFrame, batch_id: int) -> DataFrame:
-    """Spells after the spans of a batch have lengthened them, joined them or started new ones.
-
-    A spell carries the `batch_id` that wrote it, so a repeated batch isn't counted twice.
-    """
-    already_counted = F.max(F.when(F.col("batch_id") == batch_id, F.col("messages")))
-    pieces = spells.unionByName(new_spans, allowMissingColumns=True)
+def extend_spells(spells: DataFrame, new_spans: DataFrame) -> DataFrame:
+    """Spells after the spans of a batch have lengthened them, joined them or started new ones."""
     return (
-        number_sessions(pieces, CITY, SPELL_GAP)
+        number_sessions(spells.unionByName(new_spans), CITY, SPELL_GAP)
         .groupBy(*CITY, "session")
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
-            F.coalesce(already_counted, F.sum("messages")).alias("messages"),
+            F.sum("messages").alias("messages"),
             F.max("max_temperature").alias("max_temperature"),
         )
-        .withColumn("batch_id", F.lit(batch_id))
         .drop("session")
     )
 
 
+def spells_within_reach(stored: RevisedTable, new_spans: DataFrame, batch_id: int) -> DataFrame:
+    """The spells from before a batch that are close enough to one of its spans to join it."""
+    reach = new_spans.select(
+        F.struct(*CITY).alias("place"),
+        (F.col("first_at") - SPELL_GAP).alias("since"),
+        (F.col("last_at") + SPELL_GAP).alias("until"),
+    )
+    count, first_day = reach.agg(F.count("*"), partition_day(F.min("since"))).first()
+    is_near = (F.col("last_at") >= F.col("since")) & (F.col("first_at") <= F.col("until"))
+    is_reached = (F.struct(*CITY) == F.col("place")) & is_near
+
+    def reached(spells: DataFrame) -> DataFrame:
+        return spells.join(broadcast_if_small(reach, count), is_reached, "left_semi")
+
+    return stored.read({day for day in stored.partitions() if day >= first_day}, reached, batch_id)
+
+
 def start_hot_spells(
     spark: SparkSession, source: str, table: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
@@ -75,27 +90,39 @@ def start_hot_spells(
     stored = HOT_SPELLS.at(spark, table)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        stored.finish_pending()
         with cached(hot_spans(batch)) as new_spans:
-            reach = F.explode(F.array(F.col("first_at") - SPELL_GAP, "last_at"))
-            days = stored.partitions_of(new_spans.select(reach.alias("last_at")))
-            earliest = min(days, default=date.max)
-            days |= {day for day in stored.partitions() if day >= earliest}
-            stored.replace_partitions(extend_spells(stored.read(days), new_spans, batch_id), days)
+            old = spells_within_reach(stored, new_spans, batch_id)
+            stored.revise(old, extend_spells(old, new_spans), batch_id)
 
     return for_each_batch(observation_stream(spark, source), apply_batch, checkpoint, every)
 
 
-def find_silences(last_signs: DataFrame, new_spans: DataFrame) -> DataFrame:
+class SilenceTable:
+    """The stored silences, and the feed's own clock: its newest arrival.
+
+    A silence is written when it is noticed and when it ends. While it is open, it lasts until the
+    clock's time, so it needn't be written again as that moves on.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.pauses = _PAUSES.at(spark, f"{path}/pauses")
+        self.clock = MergeLog.unpartitioned(spark, f"{path}/clock", "last_at timestamp", _latest)
+
+    def read(self) -> DataFrame:
+        until = F.coalesce("resumed_at", self.clock.read().scalar())
+        length = seconds_between("silent_from", until)
+        return self.pauses.read().withColumn("silent_seconds", length)
+
+
+def find_silences(last_signs: DataFrame, new_spans: DataFrame, now: Column) -> DataFrame:
     """The silences since each city's last known sign of life, given the spans that came after.
 
-    The feed's own clock is its newest arrival. A city that has been quiet for too long by that
-    clock has an open silence, without `resumed_at`. A sign of life that was overtaken on its way
-    can disprove one, so such pauses are listed again, with `is_silence` false.
+    A city that has been quiet for too long by `now` has an open silence, without `resumed_at`. A
+    sign of life that was overtaken on its way can disprove one, so such pauses are listed again,
+    with `is_silence` false.
     """
     known = last_signs.withColumns({"first_at": F.col("last_at"), "known_until": F.col("last_at")})
     pieces = known.unionByName(new_spans, allowMissingColumns=True)
-    now = pieces.agg(F.max("last_at")).scalar()
 
     city = Window.partitionBy(*CITY)
     is_news = F.col("last_at") >= F.coalesce(F.max("known_until").over(city), "last_at")
@@ -114,7 +141,6 @@ def find_silences(last_signs: DataFrame, new_spans: DataFrame) -> DataFrame:
             *CITY,
             F.col("last_at").alias("silent_from"),
             "resumed_at",
-            seconds_between("last_at", "until").alias("silent_seconds"),
             is_silence.alias("is_silence"),
         )
     )
@@ -123,22 +149,42 @@ def find_silences(last_signs: DataFrame, new_spans: DataFrame) -> DataFrame:
 def start_silence_watch(
     spark: SparkSession, source: str, table: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Store a city's silence once it passes three hours, and update it until the city resumes.
+    """Store a city's silence once it passes three hours, and update it when the city resumes.
 
-    Each city's messages must come in order of arrival. Silences are stored before the signs of life
-    move on, so a repeated batch finds either the same silences again or none that are over.
+    Each city's messages must come in order of arrival. A batch looks only at its own cities and at
+    those whose last sign of life it makes three hours old. Silences are stored before the signs and
+    the clock move on, so a repeated batch finds the same silences again or none that are over.
     """
-    silences = SILENCES.at(spark, table)
-    last_signs = PartitionedTable.bucketed(spark, f"{checkpoint}/last-signs", _LAST_SIGNS, CITY)
+    silences = SilenceTable(spark, table)
+    signs = MergeLog.unpartitioned(spark, f"{checkpoint}/last-signs", _LAST_SIGNS, _last_signs)
 
-    def newest(signs: DataFrame) -> DataFrame:
-        return signs.groupBy(*CITY).agg(F.max("last_at").alias("last_at"))
-
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        last_signs.finish_pending()
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(spans(batch, CITY, "received_at", SILENCE)) as new_spans:
-            pauses = find_silences(last_signs.read(), new_spans)
-            silences.upsert(pauses, [*CITY, "silent_from"], valid=F.col("is_silence"))
-            last_signs.absorb(new_spans, newest)
+            clock = silences.clock.entries()
+            before, now = _time_of(clock), _time_of(clock.union(new_spans.select("last_at")))
+            comes_of_age = F.col("last_at").between(before - SILENCE, now - SILENCE)
+            cities = signs.entries().where(comes_of_age).select(*CITY)
+            cities = cities.union(new_spans.select(*CITY))
+            cities = broadcast_if_small(cities, cities.count())
+            known = _last_signs(signs.entries().join(cities, list(CITY), "left_semi"))
+
+            pauses = find_silences(known, new_spans, now)
+            silences.pauses.put(pauses, batch_id, withdrawn=~F.col("is_silence"))
+            signs.add(_last_signs(new_spans))
+            silences.clock.add(_latest(new_spans))
 
     return for_each_batch(observation_stream(spark, source), apply_batch, checkpoint, every)
+
+
+def _last_signs(signs: DataFrame) -> DataFrame:
+    return signs.groupBy(*CITY).agg(F.max("last_at").alias("last_at"))
+
+
+def _latest(signs: DataFrame) -> DataFrame:
+    return signs.agg(F.max("last_at").alias("last_at"))
+
+
+def _time_of(signs: DataFrame) -> Column:
+    """The latest `last_at` as a literal."""
+    latest = _latest(signs).select(F.unix_micros("last_at")).first()[0]
+    return F.timestamp_micros(F.lit(latest).cast("long"))

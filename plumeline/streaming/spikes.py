@@ -13,20 +13,22 @@ from plumeline.operators.intervals import left_join_nearby, with_previous
 from plumeline.schemas import CITY, CITY_READING
 from plumeline.streaming.alerts import LOW_HUMIDITY, STRONG_WIND
 from plumeline.streaming.derived import DerivedTable
-from plumeline.streaming.running import DailyTable, observation_stream
+from plumeline.streaming.running import DailyTable, LiveTable, observation_stream
 
 JUMP_HORIZON = timedelta(minutes=60)
 PARTNER_REACH = timedelta(hours=3)
 
-AQI_JUMPS = DailyTable(
+AQI_JUMPS = LiveTable(
     "state string, city string, observed_at timestamp, aqi int, "
     "previous_at timestamp, previous_aqi int, rise int",
     "observed_at",
+    keys=CITY_READING,
 )
-FIRE_WEATHER = DailyTable(
+FIRE_WEATHER = LiveTable(
     "state string, city string, wind_at timestamp, wind_speed double, "
     "dry_at timestamp, humidity int",
     "wind_at",
+    keys=(*CITY, "wind_at", "dry_at"),
 )
 
 _READING = "state string, city string, observed_at timestamp"

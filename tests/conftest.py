@@ -19,6 +19,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def given_dir() -> str:
     """The medium-sized copy of the network's tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

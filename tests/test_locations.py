@@ -1,9 +1,11 @@
 """Stores, topics and the shared folder. Of brokers and databases only the options are checked."""
 
 import math
+import os
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from plumeline import scratch
 from plumeline.cleaning.jobs import store_by_year
@@ -23,6 +25,17 @@ def test_a_stored_result_is_replaced_and_reads_back_equal(spark, tmp_path, prefi
     assert_same_table(store.replace(rows), rows)
 
 
+@pytest.mark.parametrize("prefix", ["", "json:"])
+def test_a_failing_write_leaves_the_earlier_result(spark, tmp_path, prefix):
+    store, rows = Store.at(f"{prefix}{tmp_path}/report"), daily(spark, [{"no2_aqi": 1}])
+    for _ in range(2):
+        store.replace(rows)
+    with pytest.raises(Exception, match="lost executor"):
+        store.replace(rows.withColumn("city", F.raise_error(F.lit("lost executor")).cast("string")))
+    assert_same_table(store.read(spark, DAILY), rows)
+    assert os.listdir(tmp_path) == ["report"] and (tmp_path / "report/_SUCCESS").exists()
+
+
 def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for location in (tmp_path, tmp_path / "notes.txt"):

@@ -4,6 +4,7 @@ After some pieces the last batch is made to run again, as it does after a crash
 commit.
 """
 
+import os
 import random
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -16,13 +17,14 @@ import pytest
 
 from plumeline.quality.feed import late_message_losses
 from plumeline.schemas import FEED_RECORD, MESSAGE, OBSERVATION, TABLES
+from plumeline.settings import LOG_FAN_IN
 from plumeline.sources.datasets import table_path
-from plumeline.sources.tables import PartitionedTable
+from plumeline.sources.logs import RevisedTable
 from plumeline.sources.topics import FolderTopic, published_text
 from plumeline.sqltext import load_sql
 from plumeline.streaming import alerts, codec, feed, queries, readings, sessions, spikes, windows
-from plumeline.streaming.running import await_all
-from tests.builders import add_file, at, day, message_rows, table
+from plumeline.streaming.running import await_all, for_each_batch, observation_stream
+from tests.builders import add_file, arrow_table, at, day, message_rows, table
 from tests.compare import assert_same_rows, assert_same_table, run_sql
 
 
@@ -58,7 +60,7 @@ class Stream:
 
 
 def in_table(layout):
-    return lambda spark, path: layout.at(spark, path).read().drop("batch_id")
+    return lambda spark, path: layout.at(spark, path).read()
 
 
 def start_fire_weather(spark, source, *locations):
@@ -70,7 +72,11 @@ JOBS = {
     "aqi_jumps": (spikes.start_aqi_jumps, "observations", in_table(spikes.AQI_JUMPS)),
     "fire_weather": (start_fire_weather, "observations", in_table(spikes.FIRE_WEATHER)),
     "hot_spells": (sessions.start_hot_spells, "observations", in_table(sessions.HOT_SPELLS)),
-    "silences": (sessions.start_silence_watch, "observations", in_table(sessions.SILENCES)),
+    "silences": (
+        sessions.start_silence_watch,
+        "observations",
+        lambda spark, path: sessions.SilenceTable(spark, path).read(),
+    ),
     "sliding_aqi": (windows.start_sliding_aqi, "observations", in_table(windows.SLIDING_AQI)),
     "feed_health": (windows.start_feed_health, "observations", in_table(windows.FEED_HEALTH)),
     "leaderboards": (readings.start_leaderboards, "observations", in_table(readings.LEADERBOARDS)),
@@ -121,7 +127,10 @@ def deliver_with_crashes(stream, pieces):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_stops_and_repeated_batches_do_not_change_the_result(spark, awkward_dir, tmp_path, name):
+def test_stops_repeated_batches_and_compaction_do_not_change_the_result(
+    spark, awkward_dir, tmp_path, configure, name
+):
+    configure({LOG_FAN_IN.key: 2})
     start, source, read = JOBS[name]
     stream = Stream(spark, tmp_path, start, TABLES[source])
     deliver_with_crashes(stream, pieces_of(awkward_dir, source, name in IN_ORDER))
@@ -197,6 +206,48 @@ def test_predicted_losses_are_what_the_window_job_drops(spark, tmp_path):
     assert 0 < predicted.dropped == predicted.messages - counted
 
 
+def test_predicted_losses_are_what_a_job_drops_that_keeps_running(spark, tmp_path):
+    draw = random.Random(3)
+    runs = [
+        [{"received_at": at(h), "observed_at": at(h, -draw.randrange(240))} for _ in range(40)]
+        for h in range(5)
+    ]
+    for number, rows in enumerate([*runs, [{"observed_at": at(99)}]]):
+        texts = [f'{{"timestamp": "{row["observed_at"].isoformat()}"}}' for row in rows]
+        pq.write_table(arrow_table(message_rows(texts), MESSAGE), tmp_path / f"{number}.parquet")
+        os.utime(tmp_path / f"{number}.parquet", (number, number))
+    source, sink = f"{tmp_path}/*.parquet?maxFilesPerTrigger=1", str(tmp_path / "sink")
+    query = windows.start_window_averages(spark, source, sink, f"{sink}-state", delay="30 minutes")
+    await_all([query])
+    counted = sum(row.messages for row in spark.read.parquet(sink).collect())
+
+    predict = partial(late_message_losses, table(spark, chain(*runs), OBSERVATION), [30], 10, 60)
+    stopping, running = predict().first(), predict(keeps_running=True).first()
+    assert 0 < running.messages - counted == running.dropped < stopping.dropped
+
+
+def test_rows_that_a_watermark_drops_are_reported(spark, tmp_path, caplog):
+    texts = ['{"timestamp": "1969-01-01T00:00:00Z"}', '{"timestamp": "2025-01-01T00:00:00Z"}']
+    stream = Stream(spark, tmp_path, windows.start_window_averages, MESSAGE)
+    await_all([stream.deliver(message_rows(texts))])
+    assert "batch 0 dropped at least 1 late rows" in caplog.text
+
+
+def test_a_lost_file_of_observations_is_an_error_unless_that_is_allowed(spark, tmp_path):
+    def run(name, options):
+        def lose_the_file_and_read(batch, _):
+            next((tmp_path / name).iterdir()).unlink()
+            batch.count()
+
+        source = add_file(tmp_path / name, [observed(1)], OBSERVATION)
+        stream = observation_stream(spark, source + options)
+        await_all([for_each_batch(stream, lose_the_file_and_read, f"{source}-checkpoint", None)])
+
+    run("tolerant", "?ignoreMissingFiles=true")
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        run("strict", "")
+
+
 def test_the_subscriber_skips_the_backlog_once_and_keeps_text_as_it_is(spark, tmp_path):
     stream = Stream(spark, tmp_path, feed.start_subscriber, MESSAGE)
     stream.deliver(message_rows(["backlog"]))
@@ -254,7 +305,7 @@ def test_a_late_reading_before_midnight_withdraws_a_spike_after_it(spark, tmp_pa
 def test_a_stop_between_logging_readings_and_storing_spikes(spark, tmp_path, monkeypatch):
     stream = Stream(spark, tmp_path, spikes.start_aqi_jumps, OBSERVATION)
     with monkeypatch.context() as patched, pytest.raises(Exception, match="ZeroDivisionError"):
-        patched.setattr(PartitionedTable, "replace_partitions", lambda *_: 1 / 0)
+        patched.setattr(RevisedTable, "put", lambda *_: 1 / 0)
         stream.deliver([observed(1, aqi=1), observed(2, aqi=50)])
     follow(spark, tmp_path, "aqi_jumps", [([], [(at(2), 50, at(1), 1, 49)])])
 
