@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from plumeline.schemas import LOCATION
+from plumeline.schemas import LOCATION, MESSAGE
 from plumeline.sources.stores import Store
 from plumeline.sources.topics import topic_at
 
@@ -28,6 +29,9 @@ SERVICE_ACCESS_KEY = "spark.plumeline.service.access.key"
 
 REQUESTS_PER_MINUTE = 4.0
 
+# What a folder topic holds after a poll. Kafka keeps only the payloads.
+ANSWER_MESSAGE = StructType(list(MESSAGE)).add("location_id", "long")
+
 # Answers are handed on at least this often, so that a slow poll doesn't publish stale readings.
 _FLUSH_SECONDS = 1.0
 
@@ -67,10 +71,11 @@ def fetch_answers(
     requests_per_minute: float = REQUESTS_PER_MINUTE,
     connections: int = 1,
 ) -> DataFrame:
-    """One message per location, with its `location_id` as id and the raw answer as payload.
+    """One message per location, with its `location_id` and the raw answer as payload.
 
     `connections` tasks share the list and, in equal parts, the request rate. Every evaluation of
-    the result asks again, so publish or store it once.
+    the result asks again, so publish or store it once. A message's id is the nanosecond of its
+    arrival, rounded to one that only its connection uses, so no later poll repeats it.
     """
     if requests_per_minute <= 0 or connections < 1:
         raise ValueError("the request rate and the number of connections must be positive")
@@ -78,8 +83,8 @@ def fetch_answers(
     return (
         locations.select(*LOCATION.names)
         .repartition(connections, "location_id")
-        .mapInArrow(ask, "message_id bigint, received_micros bigint, payload binary")
-        .select("message_id", F.timestamp_micros("received_micros").alias("received_at"), "payload")
+        .mapInArrow(ask, "message_id bigint, payload binary, location_id bigint")
+        .withColumn("received_at", F.timestamp_micros(F.expr("message_id div 1000")))
     )
 
 
@@ -102,21 +107,17 @@ def _ask_in_turn(
 ) -> Iterator[pa.RecordBatch]:
     """Take every `connections`-th of the request slots, which are `spacing` seconds apart."""
     schema = pa.schema(
-        {"message_id": pa.int64(), "received_micros": pa.int64(), "payload": pa.binary()}
+        {"message_id": pa.int64(), "payload": pa.binary(), "location_id": pa.int64()}
     )
-    next_slot = time.monotonic() + spacing * TaskContext.get().partitionId()
+    message_id = connection = TaskContext.get().partitionId()
+    next_slot = time.monotonic() + spacing * connection
     answers, flushed = [], next_slot
     for location in (row for batch in batches for row in batch.to_pylist()):
         time.sleep(max(next_slot - time.monotonic(), 0))
         next_slot = time.monotonic() + spacing * connections
         payload = service(location["city"], location["state"], location["country"])
-        answers.append(
-            {
-                "message_id": location["location_id"],
-                "received_micros": time.time_ns() // 1000,
-                "payload": payload,
-            }
-        )
+        message_id += max((time.time_ns() - message_id) // connections, 1) * connections
+        answers.append({**location, "message_id": message_id, "payload": payload})
         if next_slot - flushed >= _FLUSH_SECONDS:
             yield pa.RecordBatch.from_pylist(answers, schema)
             answers, flushed = [], next_slot

@@ -15,7 +15,7 @@ from plumeline.operators.relational import broadcast_if_small
 from plumeline.operators.series import daily_maximum
 from plumeline.schemas import CITY, CITY_READING
 from plumeline.sources.datasets import read_clean
-from plumeline.sources.stores import Store
+from plumeline.sources.stores import ROW_ID, Store
 from plumeline.sources.topics import Topic, topic_at
 from plumeline.streaming.codec import from_messages
 from plumeline.streaming.running import observation_stream
@@ -49,8 +49,9 @@ class AlertRule:
         every: str | None = None,
     ) -> StreamingQuery:
         """Append every record on the clean topic that passes the threshold to the sink."""
-        records = from_messages(topic_at(source).stream(spark))
-        return Store.at(sink).append_stream(records.where(self.fires(threshold)), checkpoint, every)
+        records = from_messages(topic_at(source).stream(spark), keep=["message_id"])
+        alerts = records.where(self.fires(threshold)).withColumnRenamed("message_id", ROW_ID)
+        return Store.at(sink).append_stream(alerts, checkpoint, every)
 
 
 # The thresholds are in AQI points, degrees Celsius, percent and metres per second.
@@ -108,5 +109,5 @@ def start_above_history(
     stored = Store.at(baselines).read(spark, BASELINES)
     flagged = above_history(
         observation_stream(spark, source), broadcast_if_small(stored, stored.count())
-    )
+    ).withColumn(ROW_ID, F.col("observation_id"))
     return Store.at(sink).append_stream(flagged, checkpoint, every)

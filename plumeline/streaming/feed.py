@@ -8,7 +8,7 @@ from plumeline.functions.times import utc_date
 from plumeline.operators.records import decode_text
 from plumeline.schemas import OBSERVATION
 from plumeline.sources.paths import StoragePath
-from plumeline.sources.stores import Store
+from plumeline.sources.stores import ROW_ID, Store
 from plumeline.sources.topics import FolderTopic, topic_at
 from plumeline.streaming import codec
 from plumeline.streaming.running import observation_stream
@@ -37,7 +37,7 @@ def start_quarantining_cleaner(
     """
     messages = topic_at(source).stream(spark)
     usable = codec.to_messages(codec.usable_answers(messages))
-    failed = codec.failed_answers(messages)
+    failed = codec.failed_answers(messages).withColumn(ROW_ID, F.col("message_id"))
     return {
         "clean": topic_at(sink).publish_stream(usable, f"{checkpoint}/clean", every),
         "quarantine": Store.at(quarantine).append_stream(failed, f"{checkpoint}/quarantine", every),
@@ -57,7 +57,7 @@ def start_subscriber(
     filter that passes nothing, which enters the files present in the checkpoint as read.
     """
     topic, store = topic_at(source), Store.at(sink)
-    texts = message_texts(topic.stream(spark))
+    texts = message_texts(topic.stream(spark)).withColumn(ROW_ID, F.col("message_id"))
     joined = StoragePath(spark, checkpoint) / "joined"
     if isinstance(topic, FolderTopic) and not joined.exists():
         store.append_stream(texts.where(F.lit(False)), checkpoint).awaitTermination()
@@ -84,7 +84,8 @@ def start_observation_log(
 ) -> StreamingQuery:
     """Store the clean topic as typed observations, which the other live jobs and models read."""
     observations = codec.observations_from_messages(topic_at(source).stream(spark))
-    return Store.at(sink).append_stream(observations, checkpoint, every)
+    identified = observations.withColumn(ROW_ID, F.col("observation_id"))
+    return Store.at(sink).append_stream(identified, checkpoint, every)
 
 
 def replay_observations(spark: SparkSession, source: str, sink: str) -> None:

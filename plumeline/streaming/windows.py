@@ -16,7 +16,7 @@ from plumeline.functions.columns import all_present, any_present
 from plumeline.functions.sketches import distinct_sketch
 from plumeline.functions.times import seconds_between, utc_date
 from plumeline.schemas import CITY, CITY_READING, OBSERVATION, UNHEALTHY_AQI
-from plumeline.sources.stores import Store
+from plumeline.sources.stores import ROW_ID, Store
 from plumeline.sources.tables import PartitionedTable
 from plumeline.sources.topics import Topic, topic_at
 from plumeline.streaming.codec import from_messages
@@ -72,9 +72,8 @@ def start_window_averages(
     """
     emitted_on = F.lit(run_date) if run_date else utc_date(F.current_timestamp())
     averages = window_averages(topic_at(source).stream(spark), size, delay)
-    return Store.at(sink).append_stream(
-        averages.withColumn("emitted_on", emitted_on), checkpoint, every
-    )
+    added = {"emitted_on": emitted_on, ROW_ID: F.struct("window_start", "state")}
+    return Store.at(sink).append_stream(averages.withColumns(added), checkpoint, every)
 
 
 def sliding_aqi(

@@ -62,7 +62,8 @@ def filled_topic(spark, tmp_path):
 
 def test_alerts_go_from_a_topic_to_a_collection(spark, tmp_path, asked, filled_topic):
     alerts.HEAT.start(spark, TOPIC, COLLECTION, str(tmp_path / "checkpoint")).awaitTermination()
-    assert_same_rows(spark.read.parquet(str(tmp_path / "mongodb")).select("city"), [("A",)])
+    stored = spark.read.parquet(str(tmp_path / "mongodb"))
+    assert_same_rows(stored.select("_id", "city"), [(1, "A")])
     assert (asked["kafka"]["subscribe"], asked["kafka"]["startingOffsets"]) == ("feed", "latest")
     assert asked["mongodb"] == {"connection.uri": COLLECTION}
 

@@ -11,6 +11,8 @@ import pytest
 from plumeline.schemas import LOCATION
 from plumeline.sources import poller
 from plumeline.sources.topics import FolderTopic, published_text
+from plumeline.streaming.feed import start_quarantining_cleaner
+from plumeline.streaming.running import await_all
 from tests.builders import add_file, table
 from tests.compare import assert_same_rows
 
@@ -33,11 +35,25 @@ def test_every_listed_place_is_asked_and_every_answer_published(spark, tmp_path)
     topic = str(tmp_path / "topic")
     poller.poll_service(spark, listed, topic, 60_000, connections=4, service=service)
     assert_same_rows(
-        published_text(FolderTopic(topic).read(spark), "location_id"),
+        published_text(FolderTopic(topic).read(spark, poller.ANSWER_MESSAGE), "location_id"),
         [(0, None, "Peña|S|X"), (1, None, "<html>busy"), (2, None, "Peña|S|X")],
     )
 
 
+def test_no_id_comes_twice_over_several_polls(spark, tmp_path):
+    def service(city, state, country):
+        answer = {"data": {"current": {"pollution": {"ts": "2025-07-01T10:00:00Z"}}}}
+        return json.dumps(answer).encode() if city < "5" else b"<html>busy"
+
+    listed = add_file(tmp_path / "places", places(map(str, range(10))), LOCATION)
+    topic, clean, failed, checkpoint = (str(tmp_path / name) for name in "abcd")
+    for connections in (3, 4):
+        poller.poll_service(spark, listed, topic, 600_000, connections, service)
+    await_all(start_quarantining_cleaner(spark, topic, clean, failed, checkpoint).values())
+    ids = [row.message_id for at in (clean, failed) for row in spark.read.parquet(at).collect()]
+    assert len(ids) == len(set(ids)) == 20
+
+
 @pytest.mark.parametrize("connections", [1, 3])
 def test_all_connections_together_keep_to_the_rate(spark, connections):
     listed = table(spark, places(map(str, range(30))), LOCATION)
