@@ -7,6 +7,7 @@ from the claims that have no receipt.
 
 import hashlib
 import logging
+import math
 import uuid
 from collections.abc import Iterator
 from datetime import timedelta
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from plumeline.operators.ordered import running_total
 from plumeline.operators.relational import small_table
-from plumeline.scratch import materialize
+from plumeline.scratch import materialize_counted, scratch_folder
 from plumeline.sources.listing import file_name, files_below, is_visible_csv, list_files
 from plumeline.sources.paths import StoragePath
 from plumeline.sources.stores import Store
@@ -55,8 +56,8 @@ def land_files(
     if min_age_seconds:
         settled_at = F.col("modified_at") + timedelta(seconds=min_age_seconds)
         files = files.where(settled_at <= F.current_timestamp())
-    unseen = materialize(files.join(claims, "file_path", "left_anti"))
-    if not unseen.isEmpty():
+    unseen, unseen_count = materialize_counted(files.join(claims, "file_path", "left_anti"))
+    if unseen_count:
         Store.at(log).child("claims").append(claim_names(unseen, claims))
 
     raw_folder = StoragePath(spark, raw)
@@ -117,13 +118,17 @@ def _read_log(spark: SparkSession, log: str, part: str) -> DataFrame:
 
 
 def _batches(files: DataFrame, size: int) -> Iterator[DataFrame]:
-    files = materialize(files)
-    count = files.count()
+    """The files in order of path, `size` at a time. Each batch's list is stored and read apart."""
+    spark = files.sparkSession
+    files, count = materialize_counted(files)
     logger.info("%d files to land", count)
     if count > size:
-        numbered = materialize(running_total(files, [], ["file_path"], F.lit(1), "number"))
-        for first in range(1, count + 1, size):
-            yield numbered.where(F.col("number").between(first, first + size - 1))
+        numbered = running_total(files, [], ["file_path"], F.lit(1), "batch", row_count=count)
+        lists = scratch_folder(spark, "landing")
+        placed = numbered.withColumn("batch", F.floor((F.col("batch") - 1) / size))
+        placed.write.parquet(lists, partitionBy="batch")
+        for number in range(math.ceil(count / size)):
+            yield spark.read.schema(files.schema).parquet(f"{lists}/batch={number}")
     elif count:
         yield files
 

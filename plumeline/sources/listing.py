@@ -4,12 +4,16 @@ Spark's file sources leave out empty files and every name that starts with `_` o
 has to account for all of its files, so tasks list and open them with `pyarrow.fs` instead.
 """
 
+import os
+import posixpath
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
+from itertools import chain, islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType, SubTreeFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, SubTreeFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,9 @@ from plumeline.sources.paths import StoragePath
 
 _ENTRY = "file_path string, is_folder boolean, size_bytes bigint, modified_micros bigint"
 
+# A task holds this many entries of a listing at a time.
+LISTING_BATCH = 8192
+
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """`file_path` relative to `folder`, `size_bytes` and `modified_at` of every file below it.
@@ -54,7 +61,7 @@ def is_visible_csv() -> Column:
     return file_name().endswith(".csv") & ~file_name().startswith(".")
 
 
-def files_below(uri: str) -> FileSystem:
+def files_below(uri: str) -> SubTreeFileSystem:
     """The file system through which a task reaches paths relative to the folder `uri`."""
     system, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
     return SubTreeFileSystem(path, system)
@@ -69,17 +76,32 @@ def _open_folders(
         is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
         if not is_folder.all():
             yield batch.filter(~is_folder)
-        for folder in batch["file_path"].filter(is_folder).to_pylist():
-            selector = FileSelector(folder, allow_not_found=True, recursive=recursive)
-            entries = [
-                {
-                    "file_path": info.path,
-                    "is_folder": info.type == FileType.Directory,
-                    "size_bytes": info.size or 0,
-                    "modified_micros": (info.mtime_ns or 0) // 1000,
-                }
-                for info in files.get_file_info(selector)
-                if info.type in (FileType.File, FileType.Directory)
-            ]
-            if entries:
-                yield pa.RecordBatch.from_pylist(entries)
+        folders = batch["file_path"].filter(is_folder).to_pylist()
+        entries = (
+            {
+                "file_path": info.path,
+                "is_folder": info.type == FileType.Directory,
+                "size_bytes": info.size or 0,
+                "modified_micros": (info.mtime_ns or 0) // 1000,
+            }
+            for info in chain.from_iterable(_walk(files, folder, recursive) for folder in folders)
+        )
+        while some := list(islice(entries, LISTING_BATCH)):
+            yield pa.RecordBatch.from_pylist(some)
+
+
+def _walk(files: SubTreeFileSystem, folder: str, recursive: bool) -> Iterator[FileInfo]:
+    for info in _entries(files, folder):
+        if recursive and info.type == FileType.Directory:
+            yield from _walk(files, info.path, recursive)
+        elif info.type in (FileType.File, FileType.Directory):
+            yield info
+
+
+def _entries(files: SubTreeFileSystem, folder: str) -> Iterator[FileInfo]:
+    """A mounted folder is read entry by entry. pyarrow can list the others only in one call."""
+    if files.base_fs.type_name != "local":
+        yield from files.get_file_info(FileSelector(folder, allow_not_found=True))
+        return
+    with suppress(FileNotFoundError), os.scandir(files.base_path + folder) as found:
+        yield from (files.get_file_info(posixpath.join(folder, entry.name)) for entry in found)

@@ -1,101 +1,155 @@
 """Daily CSV files as one all-text table, each file read under its own header.
 
 Spark's CSV source takes one file's header for all files and then goes by position, which silently
-swaps the columns of a file that orders them differently. Here tasks fetch blocks of whole lines
-together with their file's header, and built-in functions split them and pick the fields by name.
+swaps the columns of a file that orders them differently. It also drops lines of spaces. So only the
+first line of each file is fetched beforehand. Spark's text source then scans the files, and each
+line meets its file's header in a broadcast join, which picks the fields by name.
 """
 
+import csv
 import io
+import math
+import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeline.functions.columns import empty_to_null
-from plumeline.operators.records import decode_text
+from plumeline.operators.relational import small_table, union_all
 from plumeline.schemas import RAW_COLUMNS
 from plumeline.scratch import materialize
-from plumeline.sources.listing import files_below, is_visible_csv, list_files
+from plumeline.settings import BROADCAST_ROWS
+from plumeline.sources.listing import file_name, files_below, is_visible_csv, list_files
 from plumeline.sources.paths import StoragePath
 
-# About how much a task gets to read.
-_TASK_BYTES = 256 << 20
+# The paths that Spark's file sources skip or can't open.
+_HIDDEN_FROM_SPARK = r"(?:^|/)[_.]|:|\._COPYING_/"
 
-# What opening a file costs, in bytes that could be read meanwhile.
-_OPENING_BYTES = 256 << 10
+# A line in which every field that opens with a quote also closes with one.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
+_WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
-# A comma and the field after it, which is either wholly quoted or runs up to the next comma.
-_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+_HEADERS = "file_path string, header string, width int, positions array<int>"
+_LINES_PER_BATCH = 10_000
 
 
-def read_raw_csv(spark: SparkSession, folder: str, block_bytes: int = 4 << 20) -> DataFrame:
+def read_raw_csv(spark: SparkSession, folder: str, expect_csv: bool = False) -> DataFrame:
     """`file_path` and the raw columns of every non-empty data line below `folder`.
 
     A header names its column in lower case with underscores for spaces. Columns that a file lacks,
     fields that a line lacks and empty fields are null; unknown columns and surplus fields are
-    ignored. No field may span lines, which lets tasks share a large file, `block_bytes` at a time.
-    The folder is listed once, by this call.
+    ignored. No field may span lines, which lets tasks share a large file, and in a line with an
+    unclosed quote all quotes are plain text. Files that arrive after this call aren't read.
+
+    With `expect_csv`, a folder that has files of other kinds only is an error.
     """
-    header = F.regexp_replace(decode_text(F.col("header")), r"^\ufeff|\r?\n\z", "")
-    positions = F.array(*(F.array_position("names", name).cast("int") - 1 for name in RAW_COLUMNS))
-    lines = F.array_remove(F.split(decode_text(F.col("block")), r"\r?\n"), "")
-
-    def by_name(fields: Column) -> Column:
-        picked = (F.get(fields, F.get("positions", index)) for index in range(len(RAW_COLUMNS)))
-        return F.struct(*(empty_to_null(text).alias(n) for text, n in zip(picked, RAW_COLUMNS)))
-
-    # As one generator, the splitting can't be repeated by filters that are later pushed towards it.
-    return (
-        _blocks(spark, folder, block_bytes)
-        .withColumn("names", split_fields(F.translate(F.lower(header), " ", "_")))
-        .withColumn("positions", positions)
-        .select("file_path", F.inline(F.transform(F.transform(lines, split_fields), by_name)))
+    root = StoragePath(spark, folder)
+    listed = list_files(spark, folder).where((F.col("size_bytes") > 0) & ~file_name().like(".%"))
+    listed = listed.select("file_path", is_visible_csv().alias("is_csv"))
+    files = materialize(listed.mapInArrow(partial(_read_headers, root.uri()), _HEADERS))
+    is_csv, is_hidden = F.isnotnull("header"), F.col("file_path").rlike(_HIDDEN_FROM_SPARK)
+    counts = F.count("*"), F.count_if(is_csv & ~is_hidden), F.count_if(is_csv & is_hidden)
+    total, scanned, hidden, width = files.agg(*counts, F.max("width")).first()
+    if not scanned and not hidden:
+        if total and expect_csv:
+            raise ValueError(f"{folder} has {total} files but no CSV file")
+        return small_table(spark, [], ", ".join(f"{n} string" for n in ("file_path", *RAW_COLUMNS)))
+
+    parts = _scanned_lines(root, files.where(is_csv & ~is_hidden), scanned)
+    if hidden:
+        fetch = partial(_fetch_lines, root.uri())
+        parts.append(files.where(is_csv & is_hidden).mapInArrow(fetch, f"{_HEADERS}, line string"))
+
+    # As a generator, the splitting can't be repeated by filters that are later pushed towards it.
+    fields = F.explode(F.array(_fields(F.col("line"), max(width, 1)))).alias("fields")
+    lines = union_all(parts).where(F.col("line") != "").select("file_path", "positions", fields)
+    picked = (F.get("fields", F.get("positions", index)) for index in range(len(RAW_COLUMNS)))
+    return lines.select("file_path", *map(empty_to_null, picked)).toDF("file_path", *RAW_COLUMNS)
+
+
+def _fields(line: Column, width: int) -> Column:
+    """The first `width` fields or more. Only a line with quotes needs the CSV parser."""
+    names = [f"field{index}" for index in range(width)]
+    padded = F.concat(line, F.repeat(F.lit(","), width - F.col("width")))
+    parsed = F.from_csv(padded, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    as_array = F.transform(F.array(parsed), lambda row: F.array(*(row[name] for name in names)))[0]
+    return F.when(line.contains('"') & line.rlike(_WELL_QUOTED), as_array).otherwise(
+        F.split(line, ",")
     )
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a CSV line. Quotes may enclose commas, and a doubled quote stands for one."""
-
-    def unquoted(field: Column) -> Column:
-        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), inside).otherwise(field)
+def _scanned_lines(root: StoragePath, headers: DataFrame, file_count: int) -> list[DataFrame]:
+    """The data lines of the files that Spark can scan, each with its file's row of `headers`.
 
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
-    return F.when(line.contains('"'), F.transform(quoted_fields, unquoted)).otherwise(
-        F.split(line, ",")
+    Files are taken in groups whose headers are few enough to be broadcast. A scan doesn't tell
+    which line is a file's first, so those that equal the header are counted, and one is left out.
+    """
+    spark = headers.sparkSession
+    groups = math.ceil(file_count / BROADCAST_ROWS.get(spark))
+    if not groups:
+        return []
+    literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(root))
+    scan = spark.read.text(literal_path, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    encoded = F.substr("_metadata.file_path", F.lit(len(root.scanned_uri().rstrip("/")) + 2))
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    path = F.when(encoded.contains("%"), decoded).otherwise(encoded)
+
+    parts = []
+    for group in range(groups):
+        own = F.broadcast(headers.where(F.pmod(F.hash("file_path"), groups) == group))
+        lines = (
+            scan.where(~path.rlike(_HIDDEN_FROM_SPARK) & (F.pmod(F.hash(path), groups) == group))
+            .select(path.alias("file_path"), F.make_valid_utf8("value").alias("line"))
+            .join(own, "file_path")
+        )
+        is_header = F.col("line") == F.col("header")
+        repeats = lines.where(is_header).groupBy(*lines.columns).count()
+        all_but_one = F.explode(F.array_repeat("line", F.col("count").cast("int") - 1))
+        parts += [lines.where(~is_header), repeats.withColumn("line", all_but_one).drop("count")]
+    return parts
+
+
+def _read_headers(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each CSV file's first line, its number of fields, and the position of each raw column."""
+    files = files_below(uri)
+    schema = pa.schema(
+        {
+            "file_path": pa.string(),
+            "header": pa.string(),
+            "width": pa.int32(),
+            "positions": pa.list_(pa.int32()),
+        }
     )
 
+    def described(file_path: str, is_csv: bool) -> dict:
+        if not is_csv:
+            return {"file_path": file_path}
+        with _open_text(files, file_path) as file:
+            header = file.readline().removesuffix("\n")
+        names = next(csv.reader([header.lower().replace(" ", "_")]))
+        positions = [names.index(name) if name in names else None for name in RAW_COLUMNS]
+        return dict(zip(schema.names, (file_path, header, len(names), positions)))
 
-def _blocks(spark: SparkSession, folder: str, block_bytes: int) -> DataFrame:
-    """`file_path`, `header` and `block`, spread over as many tasks as the files' sizes call for."""
-    size = F.col("size_bytes")
-    files = materialize(list_files(spark, folder).where(is_visible_csv() & (size > 0)))
-    work = files.agg(F.sum(size + _OPENING_BYTES)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, work // _TASK_BYTES)
-    fetch = partial(_fetch_blocks, StoragePath(spark, folder).uri(), block_bytes)
-    starts = F.sequence(F.lit(0), size - 1, F.lit(block_bytes))
-    return (
-        files.select("file_path", F.explode(starts).alias("start"))
-        .repartition(tasks, "file_path", "start")
-        .mapInArrow(fetch, "file_path string, header binary, block binary")
-    )
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist([described(**file) for file in batch.to_pylist()], schema)
 
 
-def _fetch_blocks(
-    uri: str, block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """For each byte range, the file's first line and the other lines that begin in the range."""
+def _fetch_lines(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The data lines of the files that Spark can't scan, each with its file's row."""
     files = files_below(uri)
     for batch in batches:
-        for path, start in zip(batch["file_path"].to_pylist(), batch["start"].to_pylist()):
-            with io.BufferedReader(files.open_input_file(path)) as file:
-                header = file.readline()
-                if start > len(header):
-                    file.seek(start - 1)
-                    file.readline()
-                block = file.read(max(start + block_bytes - file.tell(), 0))
-                if block and not block.endswith(b"\n"):
-                    block += file.readline()
-            yield pa.record_batch({"file_path": [path], "header": [header], "block": [block]})
+        for row, path in enumerate(batch["file_path"].to_pylist()):
+            with _open_text(files, path) as file:
+                file.readline()
+                while lines := [line.removesuffix("\n") for line in islice(file, _LINES_PER_BATCH)]:
+                    yield batch.take([row] * len(lines)).append_column("line", lines)
+
+
+def _open_text(files: FileSystem, path: str) -> io.TextIOWrapper:
+    stream = io.BufferedReader(files.open_input_stream(path, compression=None))
+    return io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace")

@@ -2,17 +2,21 @@
 
 import csv
 import io
+import re
 
+import pyarrow as pa
 import pytest
 
 from plumeline.schemas import RAW_COLUMNS
+from plumeline.settings import BROADCAST_ROWS
+from plumeline.sources import listing
 from plumeline.sources.raw_csv import read_raw_csv
 from tests.builders import write_files
 from tests.compare import assert_same_rows
 
 
-def read(spark, folder, files, **options):
-    lines = read_raw_csv(spark, write_files(folder, files), **options)
+def read(spark, folder, files):
+    lines = read_raw_csv(spark, write_files(folder, files))
     assert lines.columns == ["file_path", *RAW_COLUMNS]
     return lines.select("file_path", "state", "no2_1st_max_value")
 
@@ -55,14 +59,34 @@ def test_odd_lines(spark, tmp_path):
 
 
 @pytest.mark.parametrize("block_bytes", [1, 7, 24, 25, 26, 1000])
-def test_every_line_is_read_once_wherever_blocks_begin(spark, tmp_path, block_bytes):
+def test_every_line_is_read_once_wherever_blocks_begin(spark, tmp_path, configure, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+    configure({"spark.sql.files.maxPartitionNum": 16})
     rows = [("ñ," * (number % 9) + "x", str(number)) for number in range(60)]
     text = io.StringIO()
     csv.writer(text).writerows([("State", "NO2 1st Max Value"), *rows])
-    lines = read(spark, tmp_path, {"f.csv": text.getvalue()}, block_bytes=block_bytes)
+    lines = read(spark, tmp_path, {"f.csv": text.getvalue()})
     assert_same_rows(lines, [("f.csv", *row) for row in rows])
 
 
+def test_ordinary_files_are_scanned_by_spark_and_their_lines_never_shuffled(
+    spark, tmp_path, configure, capsys
+):
+    configure({BROADCAST_ROWS.key: 2, "spark.sql.autoBroadcastJoinThreshold": -1})
+    names = ["a.csv", "a b+%20[1]é*.csv", "x/y=1/a.csv", "#?;.csv", "😀.csv"]
+    lines = read(spark, tmp_path / "{my} drop%é", {name: f"State\n{name}" for name in names})
+    lines.explain()
+    assert not re.search("Arrow|Python|SortMergeJoin", capsys.readouterr().out)
+    assert_same_rows(lines, [(name, name, None) for name in names])
+
+
+def test_a_large_folder_is_listed_in_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "LISTING_BATCH", 4)
+    write_files(tmp_path, {f"{number}.csv": "" for number in range(10)})
+    top = pa.record_batch({"file_path": [""], "is_folder": [True]})
+    assert list(map(len, listing._open_folders(tmp_path.as_uri(), True, [top]))) == [4, 4, 2]
+
+
 def test_a_missing_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path):
     assert read_raw_csv(spark, str(tmp_path)).collect() == []
     with pytest.raises(FileNotFoundError):
