@@ -1,5 +1,6 @@
 """The stored clean table, and merging deliveries of corrections and new days into it."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,14 @@ def yearly_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, DAILY, "year", F.year("date_local"), regroup=False)
 
 
+@dataclass(frozen=True)
+class Merge:
+    """The id under which a delivery was merged, and the first days of the months it touched."""
+
+    delivery: str
+    months: set[date]
+
+
 class HistoryTable:
     """The clean table that deliveries are merged into.
 
@@ -48,13 +57,15 @@ class HistoryTable:
         change = F.when(F.col("delivery") == delivery, F.col("change")).otherwise("kept")
         return self._table.read().select(*DAILY.names, change.alias("change"))
 
-    def merge(self, delivered: DataFrame, delivery: str, quarantine: Store) -> set[date]:
-        """Replace all stored rows of each delivered site-day, and return the months touched.
+    def merge(self, delivered: DataFrame, quarantine: Store, delivery: str | None = None) -> Merge:
+        """Replace all stored rows of each delivered site-day.
 
         Rows that lack part of their site or their date replace the content of `quarantine`.
         Merging a delivery again, whether or not the first attempt finished, gives the same table.
+        Without an id as `delivery`, deliveries are the same if their rows are.
         """
         with cached(delivered):
+            delivery = delivery or fingerprint(delivered)
             has_key = all_present(*SITE_DAY)
             quarantine.replace(delivered.where(~has_key))
             accepted = delivered.where(has_key)
@@ -62,7 +73,14 @@ class HistoryTable:
             self._table.finish_pending()
             merged = replace_site_days(self._table.read(months), accepted, delivery)
             self._table.replace_partitions(merged, months)
-        return months
+        return Merge(delivery, months)
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A name for a table's content, whatever the order of its rows and the files that hold them."""
+    row_hash = F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(38, 0)")
+    count, total = rows.agg(F.count("*"), F.sum(row_hash)).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
 
 
 def replace_site_days(stored: DataFrame, delivered: DataFrame, delivery: str) -> DataFrame:

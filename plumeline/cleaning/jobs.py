@@ -15,10 +15,17 @@ from plumeline.sources.stores import Store
 
 
 def read_delivery(spark: SparkSession, source: str) -> DataFrame:
-    """A raw delivery: a table of text if `source` ends in `.parquet`, else a folder of CSVs."""
-    if source.rstrip("/").endswith(".parquet"):
-        return Store.at(source).read_input(spark, TABLES["daily_raw"])
-    return read_raw_csv(spark, source)
+    """The raw delivery at `csv:<folder>`, or the table of text at `parquet:<path>`.
+
+    A bare path is Parquet if it ends in `.parquet`, and else CSV. A source that has files, but none
+    of its format, is refused, because an empty delivery would empty the tables built from it.
+    """
+    named, _, path = source.partition(":")
+    if named not in ("csv", "parquet"):
+        named, path = "parquet" if source.rstrip("/").endswith(".parquet") else "csv", source
+    if named == "parquet":
+        return Store.at(path).read_input(spark, TABLES["daily_raw"])
+    return read_raw_csv(spark, path, expect_csv=True)
 
 
 def clean_delivery(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -81,11 +88,14 @@ def load_history(spark: SparkSession, source: str, history: str) -> None:
     HistoryTable(spark, history).load(read_clean(spark, source))
 
 
-def merge_delivery(spark: SparkSession, source: str, history: str, quarantine: str) -> DataFrame:
+def merge_delivery(
+    spark: SparkSession, source: str, history: str, quarantine: str, delivery_id: str | None = None
+) -> DataFrame:
     """Clean a raw delivery and merge it into the history, site-day by site-day.
 
-    Returns the whole history, with what the delivery did to each row.
+    Returns the whole history, with what the delivery did to each row. A delivery is known by its
+    `delivery_id`, by default a fingerprint of its rows, so one path can serve for all of them.
     """
     table = HistoryTable(spark, history)
-    table.merge(clean_daily(read_delivery(spark, source)), source, Store.at(quarantine))
-    return table.read_changes(source)
+    delivered = clean_daily(read_delivery(spark, source))
+    return table.read_changes(table.merge(delivered, Store.at(quarantine), delivery_id).delivery)

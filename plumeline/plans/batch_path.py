@@ -38,17 +38,24 @@ def store_monthly_peaks(spark: SparkSession, source: str, report: str) -> None:
 
 
 def refresh_monthly_peaks(
-    spark: SparkSession, source: str, history: str, quarantine: str, report: str
+    spark: SparkSession,
+    source: str,
+    history: str,
+    quarantine: str,
+    report: str,
+    delivery_id: str | None = None,
 ) -> DataFrame:
     """Merge a raw delivery into the history, and redo only the report's months that it touches.
 
-    Returns the whole stored report, with whether this delivery `refreshed` each month.
+    Returns the whole stored report, with whether this delivery `refreshed` each month. A delivery
+    is known by its `delivery_id`, by default a fingerprint of its rows.
     """
     stored, peaks = HistoryTable(spark, history), _peaks_table(spark, report)
-    months = stored.merge(clean_daily(read_delivery(spark, source)), source, Store.at(quarantine))
-    redone = monthly_peak_trend(stored.read(months))
-    peaks.upsert(redone.withColumn("delivery", F.lit(source)), ["year", "month"])
-    refreshed = F.col("delivery").eqNullSafe(source)
+    delivered = clean_daily(read_delivery(spark, source))
+    merge = stored.merge(delivered, Store.at(quarantine), delivery_id)
+    redone = monthly_peak_trend(stored.read(merge.months))
+    peaks.upsert(redone.withColumn("delivery", F.lit(merge.delivery)), ["year", "month"])
+    refreshed = F.col("delivery").eqNullSafe(merge.delivery)
     return peaks.read().withColumn("refreshed", refreshed).drop("delivery")
 
 

@@ -11,6 +11,7 @@ from plumeline.cleaning import jobs, queries
 from plumeline.cleaning.daily import clean_daily, with_verdicts
 from plumeline.cleaning.deliveries import yearly_table
 from plumeline.errors import RowsLostError
+from plumeline.plans import batch_path
 from plumeline.schemas import DAILY, RAW_COLUMNS, TABLES
 from plumeline.sources.datasets import preview, read_clean, read_history, table_path
 from tests.builders import add_file, csv_text, daily, daily_rows, day, raw, raw_rows, write_files
@@ -97,6 +98,30 @@ def test_deliveries_replace_whole_site_days_and_can_be_repeated(spark, tmp_path)
     assert april and all(path.exists() for path in april)
 
 
+def test_deliveries_at_one_path_are_told_apart_by_their_rows(spark, tmp_path):
+    history, quarantine, report = (str(tmp_path / name) for name in ("history", "bad", "report"))
+    clean = add_file(tmp_path / "clean", daily_rows([{}]), DAILY)
+    jobs.load_history(spark, clean, history)
+    batch_path.store_monthly_peaks(spark, clean, report)
+
+    source = str(tmp_path / "incoming.parquet")
+    for on in (day(40), day(40), day(70), day(70)):
+        raw(spark, [{"date_local": str(on)}]).write.parquet(source, "overwrite")
+        merged = jobs.merge_delivery(spark, source, history, quarantine).where("change != 'kept'")
+        assert_same_rows(merged.select("date_local", "change"), [(on, "inserted")])
+        peaks = batch_path.refresh_monthly_peaks(spark, source, history, quarantine, report)
+        assert_same_rows(peaks.where("refreshed").select("month"), [(on.month,)])
+
+
+def test_a_delivery_of_another_format_is_refused_and_not_read_as_empty(spark, tmp_path):
+    source = add_file(tmp_path / "repaired", raw_rows([{}]), TABLES["daily_raw"])
+    output = str(tmp_path / "clean")
+    assert jobs.clean_delivery(spark, f"parquet:{source}", output).count() == 1
+    with pytest.raises(ValueError, match="no CSV file"):
+        jobs.clean_delivery(spark, source, output)
+    assert read_clean(spark, output).count() == 1
+
+
 def test_preview_gives_twenty_whole_rows_of_the_table(spark, given_dir):
     shown = Counter(map(repr, rows_of(queries.preview_rows(spark, given_dir))))
     assert shown.total() == 20
