@@ -62,14 +62,14 @@ def learn_insults(examples: DataFrame, known: Sequence[str], max_candidates: int
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") > 1) & (toxic >= MIN_LIFT * clean))
-        .orderBy(F.desc(toxic * F.log(toxic / clean)), "term")
+        .orderBy(F.desc(toxic * F.log(toxic / clean)), F.desc(F.length("term")), "term")
     )
     terms = leaning.limit(max_candidates).toArrow()["term"].combine_chunks()
     if not len(terms):
         return []
     count_hits = partial(_count_hits, terms, pa.array(known, pa.string()))
     hits = map_texts(examples, count_hits, "label int, known long, terms array<int>")
-    return terms.take(_cover(hits.toArrow(), len(terms))).to_pylist()
+    return _cover(hits.toArrow(), terms)
 
 
 def _different_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -106,8 +106,8 @@ def _count_hits(terms: pa.Array, known: pa.Array, examples: pa.RecordBatch) -> C
     }
 
 
-def _cover(examples: pa.Table, candidates: int) -> pa.Array:
-    """Greedy set cover: take the candidate that gains most, while the gain is worth having."""
+def _cover(examples: pa.Table, candidates: pa.Array) -> list[str]:
+    """Greedy set cover: take the first candidate that gains most, while that is worth having."""
     fits = examples["terms"].combine_chunks()
     pairs = fits.value_parent_indices().to_numpy() << 32 | fits.flatten().to_numpy()
     pairs, hits = np.unique(pairs, return_counts=True)
@@ -118,12 +118,15 @@ def _cover(examples: pa.Table, candidates: int) -> pa.Array:
     chosen = []
     while len(terms):
         worth = np.minimum(hits, missing[texts]) * np.where(toxic[texts], 1, -1)
-        gains = np.bincount(terms, worth, candidates)
-        if gains.max() < MIN_GAIN:
+        gains = np.bincount(terms, worth, len(candidates))
+        best = gains.argmax()
+        if gains[best] < MIN_GAIN:
             break
-        chosen.append(gains.argmax())
-        explained = (terms == chosen[-1]) & toxic[texts]
+        chosen.append(candidates[best].as_py())
+        explained = (terms == best) & toxic[texts]
         missing[texts[explained]] -= worth[explained]
-        still_open = (terms != chosen[-1]) & (gains[terms] >= MIN_GAIN)
+        # Gains only fall, and the words under a chosen stem have nothing more to explain.
+        covered = pc.match_like(candidates, chosen[-1].replace("*", "%"))
+        still_open = (~np.asarray(covered) & (gains >= MIN_GAIN))[terms]
         texts, terms, hits = texts[still_open], terms[still_open], hits[still_open]
-    return pa.array(chosen, pa.int64())
+    return chosen

@@ -34,7 +34,7 @@ class ToxicityModel:
     """The insults beyond the built-in ones, and the coefficients of `_features`."""
 
     insults: tuple[str, ...] = ()
-    coefficients: tuple[float, ...] = (-4.0, 1.0, 0.5, 0.8)
+    coefficients: tuple[float, ...] = (-4.0, 1.0, 0.5, 2.5)
 
 
 def fit_toxicity(
@@ -76,6 +76,9 @@ def drop_toxic(
 def _score(grammar: Transducer, model: ToxicityModel, texts: pa.Array) -> Columns:
     words = clause_words(texts)
     symbols = _classify(words.vocabulary, model)[words.ids]
+    # A word that is said again and again is still one word.
+    echoes = 1 + np.flatnonzero(words.ids[1:] == words.ids[:-1])
+    symbols[np.setdiff1d(echoes, words.offsets)] = Symbol.FILLER
     borders = distinct(np.concatenate([words.offsets, np.flatnonzero(symbols == Symbol.STOP) + 1]))
     # Without one of these words a clause has no attack, so the grammar needn't read it.
     triggers = np.flatnonzero(np.isin(symbols, [*INSULT_WEIGHTS, Symbol.HARM]))
@@ -119,12 +122,16 @@ def _classify(vocabulary: pa.Array, model: ToxicityModel) -> np.ndarray:
 
 
 def _features(evidence: Columns | pa.Table) -> np.ndarray:
-    """A constant, the amount of abuse, its amount per 100 words, and its worst clause."""
+    """A constant, the amount of abuse, its amount per 100 words, and how pointed it gets.
+
+    The last is 0 for a bare insult, so examples without targets or threats don't unlearn those.
+    """
     words, total, worst = (
         np.asarray(evidence[name]) for name in ("n_words", "total_weight", "worst_weight")
     )
     amount, density = np.log1p(total), np.log1p(100 * total / np.maximum(words, 50))
-    return np.column_stack([np.ones(len(words)), amount, density, worst.clip(0, 5)])
+    pointedness = np.clip(worst - max(INSULT_WEIGHTS.values()), 0, 3)
+    return np.column_stack([np.ones(len(words)), amount, density, pointedness])
 
 
 def _fit_curve(features: np.ndarray, toxic: np.ndarray, prior: tuple) -> tuple[float, ...]:

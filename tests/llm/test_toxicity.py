@@ -32,6 +32,7 @@ HARMLESS = [
     'The witness said, "you are an idiot".',
     "This will kill the process.",
     "Please take out the trash.",
+    "trash " * 50,
     "Thank you. Garbage is collected on Mondays.",
 ]
 
@@ -66,8 +67,9 @@ def test_unknown_insults_are_learned_but_not_the_words_of_a_much_copied_text(spa
     assert model.insults and all(term.startswith("zork") for term in model.insults)
 
     unseen = [text(prose(500, 80), slurs(500)), text(prose(501, 80)), text(prose(0, 80))]
+    unseen.append(text(prose(502, 2000), ". I will hurt you."))
     scores = by_id(score_toxicity(documents(spark, unseen), model), "score")
-    assert [scores[i] >= 0.5 for i in range(3)] == [True, False, False]
+    assert [scores[i] >= 0.5 for i in range(4)] == [True, False, False, True]
 
 
 def test_held_out_accuracy_without_sight_of_the_held_out_labels(spark, given_dir, tmp_path):
