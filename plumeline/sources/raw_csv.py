@@ -65,22 +65,29 @@ def read_raw_csv(spark: SparkSession, folder: str, expect_csv: bool = False) ->
         fetch = partial(_fetch_lines, root.uri())
         parts.append(files.where(is_csv & is_hidden).mapInArrow(fetch, f"{_HEADERS}, line string"))
 
-    # As a generator, the splitting can't be repeated by filters that are later pushed towards it.
-    fields = F.explode(F.array(_fields(F.col("line"), max(width, 1)))).alias("fields")
-    lines = union_all(parts).where(F.col("line") != "").select("file_path", "positions", fields)
-    picked = (F.get("fields", F.get("positions", index)) for index in range(len(RAW_COLUMNS)))
-    return lines.select("file_path", *map(empty_to_null, picked)).toDF("file_path", *RAW_COLUMNS)
-
-
-def _fields(line: Column, width: int) -> Column:
-    """The first `width` fields or more. Only a line with quotes needs the CSV parser."""
-    names = [f"field{index}" for index in range(width)]
+    lines = _with_fields(union_all(parts).where(F.col("line") != ""), max(width, 1))
+    # Picking and nulling are separate generators. Together they would make a method too long for
+    # the JVM to compile, which doubles the time.
+    picked = (F.get("fields", F.get("positions", i)).alias(n) for i, n in enumerate(RAW_COLUMNS))
+    nulled = (empty_to_null(name).alias(name) for name in RAW_COLUMNS)
+    for columns in (picked, nulled):
+        lines = lines.select("file_path", F.inline(F.array(F.struct(*columns))))
+    return lines
+
+
+def _with_fields(lines: DataFrame, width: int) -> DataFrame:
+    """Add each line's first `width` `fields`, or more. Only a line with quotes needs the parser."""
+    line, names = F.col("line"), [f"field{index}" for index in range(width)]
     padded = F.concat(line, F.repeat(F.lit(","), width - F.col("width")))
     parsed = F.from_csv(padded, ", ".join(f"{name} string" for name in names), {"escape": '"'})
-    as_array = F.transform(F.array(parsed), lambda row: F.array(*(row[name] for name in names)))[0]
-    return F.when(line.contains('"') & line.rlike(_WELL_QUOTED), as_array).otherwise(
-        F.split(line, ",")
+    quoted = F.col("quoted")
+    fields = F.when(quoted.isNull(), F.split(line, ",")).otherwise(
+        F.array(*(quoted[name] for name in names))
     )
+    is_quoted = line.contains('"') & line.rlike(_WELL_QUOTED)
+    lines = lines.withColumn("quoted", F.when(is_quoted, parsed))
+    # As a generator, the splitting can't be repeated by filters that are later pushed towards it.
+    return lines.withColumn("fields", F.explode(F.array(fields)))
 
 
 def _scanned_lines(root: StoragePath, headers: DataFrame, file_count: int) -> list[DataFrame]:
@@ -99,11 +106,14 @@ def _scanned_lines(root: StoragePath, headers: DataFrame, file_count: int) -> li
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     path = F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
+    def is_in(group: int, file_path: Column) -> Column:
+        return F.pmod(F.hash(file_path), groups) == group if groups > 1 else F.lit(True)
+
     parts = []
     for group in range(groups):
-        own = F.broadcast(headers.where(F.pmod(F.hash("file_path"), groups) == group))
+        own = F.broadcast(headers.where(is_in(group, F.col("file_path"))))
         lines = (
-            scan.where(~path.rlike(_HIDDEN_FROM_SPARK) & (F.pmod(F.hash(path), groups) == group))
+            scan.where(~encoded.contains(":") & is_in(group, path))
             .select(path.alias("file_path"), F.make_valid_utf8("value").alias("line"))
             .join(own, "file_path")
         )
