@@ -14,7 +14,7 @@ import re
 import sys
 from array import array
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cache, partial
@@ -28,7 +28,7 @@ import regex
 import tiktoken
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeline.llm.batches import Columns, map_texts, text_slices, with_computed
@@ -43,6 +43,7 @@ UNSURE_BOUNDARIES = 2
 CACHE_BYTES, ENTRY_BYTES = 64 << 20, 128
 
 ENCODED = "doc_id long, token_ids array<int>"
+DECODED = "decoded binary"
 TEXT_KEY = ("doc_id", "fingerprint")
 
 
@@ -93,18 +94,34 @@ class Splitter:
 
 
 def encode_texts(
-    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap: int = 256
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    chunk_chars: int = 32_768,
+    overlap: int = 256,
+    decode: bool = False,
 ) -> DataFrame:
     """`doc_id` and `token_ids` for every row, repeated ones and those with a null id included.
 
     A null or empty text has no tokens. No string is taken for a special token. A chunk has
-    `chunk_chars` characters and the next `overlap`; neither changes the result.
+    `chunk_chars` characters and the next `overlap`; neither changes the result. `decode` adds what
+    `decode_tokens` would, without a second Python process per task.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
+    tokens = _token_table(docs.sparkSession, vocabulary) if decode else None
     splitter = Splitter.of(vocabulary.pattern)
+
+    def encoded(rows: DataFrame, encode: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in encode(ranks, splitter, batches):
+                if decode:
+                    batch = batch.append_column("decoded", _decode(tokens, batch["token_ids"]))
+                yield batch
+
+        return rows.mapInArrow(run, f"{ENCODED}, {DECODED}" if decode else ENCODED)
+
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     is_long = F.octet_length("text") > chunk_chars + overlap
-    short = texts.where(~is_long).mapInArrow(partial(_encode_whole, ranks, splitter), ENCODED)
+    short = encoded(texts.where(~is_long), _encode_whole)
 
     columns = "doc_id long, fingerprint binary, start long, text string"
     chunks = map_texts(texts.where(is_long), partial(_cut, chunk_chars, overlap), columns)
@@ -113,7 +130,7 @@ def encode_texts(
     columns += ", count long, lengths array<int>"
     split = map_texts(chunks, partial(_split, splitter), columns)
     in_order = split.repartition(*TEXT_KEY).sortWithinPartitions(*TEXT_KEY, "start")
-    return short.union(in_order.mapInArrow(partial(_encode_stitched, ranks, splitter), ENCODED))
+    return short.union(encoded(in_order, _encode_stitched))
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -121,10 +138,8 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     They needn't be valid UTF-8. They are null if the list is null or has an id that is no token.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
-    shared = rows.sparkSession.sparkContext.broadcast(tokens)
-    return with_computed(rows, "token_ids", partial(_decode, shared), "decoded binary")
+    tokens = _token_table(rows.sparkSession, vocabulary)
+    return with_computed(rows, "token_ids", lambda ids: {"decoded": _decode(tokens, ids)}, DECODED)
 
 
 def stitch(
@@ -234,10 +249,16 @@ def _pieces(text: str, bounds: Sequence[int]) -> list[str]:
     return [text[start:end] for start, end in pairwise(bounds)]
 
 
-def _decode(shared: Broadcast, lists: pa.Array) -> Columns:
-    """The last entry of the token table is null, and stands for every id that is out of range."""
+def _token_table(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
+    """The bytes of each id. The last entry is null, and stands for all ids out of range."""
+    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+    tokens = pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
+    return spark.sparkContext.broadcast(tokens)
+
+
+def _decode(shared: Broadcast, lists: pa.Array) -> pa.Array:
     tokens, ids = shared.value, lists.flatten().fill_null(-1).to_numpy()
     parts = tokens.take(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1))
     offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
     joined = pc.binary_join(pa.ListArray.from_arrays(offsets, parts), pa.scalar(b""))
-    return {"decoded": pc.if_else(lists.is_valid(), joined, None)}
+    return pc.if_else(lists.is_valid(), joined, None)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.llm.bpe import decode_tokens, encode_texts
+from plumeline.llm.bpe import encode_texts
 from plumeline.llm.chat import format_conversations
 from plumeline.llm.corpus import QUALITY, TOXIC, LabelSplit, read_corpus_table, standard_vocabulary
 from plumeline.llm.decontamination import find_leaks
@@ -117,9 +117,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokens_with_checksums(docs: DataFrame) -> DataFrame:
     """Encode with the standard vocabulary and decode again, keeping the ids and two checksums."""
-    vocabulary = standard_vocabulary()
     spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return decode_tokens(encode_texts(docs, vocabulary), vocabulary).select(
+    return encode_texts(docs, standard_vocabulary(), decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(spelled, 256).alias("ids_sha256"),
