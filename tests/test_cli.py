@@ -78,7 +78,8 @@ def test_replayed_observations_come_back_through_the_log(spark, given_dir, tmp_p
 
     run("latest-conditions --source +log --table +latest --checkpoint +second")
     expected = run_sql(given_dir, load_sql("streaming/latest_conditions"))
-    assert_same_table(spark.read.parquet(str(tmp_path / "latest")).drop("bucket"), expected)
+    run("current-rows --job latest-conditions --table +latest --output +now")
+    assert_same_table(spark.read.parquet(str(tmp_path / "now")), expected)
 
 
 def test_every_query_and_command_is_documented():
