@@ -25,12 +25,16 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
         .orderBy("draw")
         .limit(max_examples)
     )
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = with_computed(examples, "text", _extreme_shingles, "least long, greatest long")
-    for keys in (["label", "least"], ["label", "greatest"], ["draw"]):
-        examples = one_per_key(examples, keys, [F.col("draw"), F.col("text")])
-    text = F.coalesce("text", F.lit("")).alias("text")
-    return materialize(examples.select("draw", "label", text))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    examples = one_per_key(texts.join(F.broadcast(chosen), "doc_id"), ["draw"], [F.col("text")])
+    keyed = with_computed(examples, "text", _extreme_shingles, "least long, greatest long")
+    examples = materialize(keyed)
+
+    def firsts(key: str) -> DataFrame:
+        return examples.groupBy("label", key).agg(F.min("draw").alias("draw")).select("draw")
+
+    originals = F.broadcast(materialize(firsts("least").intersect(firsts("greatest"))))
+    return examples.join(originals, "draw").select("draw", "label", "text")
 
 
 def _extreme_shingles(texts: pa.Array) -> Columns:
