@@ -85,7 +85,7 @@ def _phone(text: str, floor: int, start: int, end: int) -> Reading:
 
 
 def _street_address(text: str, floor: int, start: int, end: int) -> Reading:
-    if text[end : end + 1].isalnum():
+    if text[start + 1].islower() or text[end : end + 1].isalnum():
         return None
     found = HOUSE_AND_NAME.search(text, max(floor, start - 112), start + 1)
     return found and (found.start(), end, True)
