@@ -6,7 +6,7 @@ from itertools import islice, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +14,10 @@ from pyspark.sql.types import StructType
 # Working arrays take some tens of bytes for each byte of text, so batches are cut to this size.
 SLICE_SIZE = 1 << 20
 
+# Spark sends Python up to 64 MB at a time, and both sides then hold several buffers of that size
+# outside the heap. A session that doesn't choose a size gets this one.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2_000_000
+
 Columns = Mapping[str, pa.Array | np.ndarray | Sequence]
 
 
@@ -40,6 +44,7 @@ def map_texts(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """The rows of `schema` that `compute` makes from slices of a table with a `text` column."""
+    _limit_batches(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,6 +60,7 @@ def with_computed(
 
     Only that column goes to Python, and it does so once, however often the results are used.
     """
+    _limit_batches(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -79,3 +85,8 @@ def columns_except(rows: DataFrame, names: Sequence[str]) -> list[Column]:
 
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
