@@ -20,7 +20,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from plumeline.llm.ragged import offsets_of, ranges
@@ -210,9 +210,10 @@ class _Grid:
         def each(parts: int) -> Column:
             return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
-        def cells(rows: DataFrame, shard: Column, block: Column):
+        def cells(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
             placed = one_per_key(rows, ["vec_id"]).withColumns({"shard": shard, "block": block})
-            return placed.repartition(shards * blocks, "shard", "block").groupBy("shard", "block")
+            placed = placed.withColumn("cell", F.col("shard") * blocks + F.col("block"))
+            return placed.repartitionById(shards * blocks, "cell").groupBy("cell")
 
         def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
             return _rerank(shard, block, count, find)
