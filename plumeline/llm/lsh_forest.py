@@ -15,14 +15,15 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.llm.batches import Columns, arrow_schema
 from plumeline.llm.ragged import bytes_of, offsets_of
 from plumeline.llm.words import mix
 from plumeline.operators.components import least_connected
-from plumeline.scratch import materialize
+from plumeline.operators.relational import broadcast_if_small, join_summary
+from plumeline.scratch import materialize, materialize_counted
 
 # A signature has one byte for each hash function. A sketch keeps two bits of each.
 HASH_FUNCTIONS = 192
@@ -81,6 +82,19 @@ class Forest:
         differences = sum(probability < 1 - miss_rate for probability in at_most)
         return cls(*next(shapes, (HASH_FUNCTIONS, 1)), differences)
 
+    def with_company(self, signed: DataFrame) -> DataFrame:
+        """The rows that share `min_depth` bytes with another row in some tree, stored.
+
+        No other row can have a candidate. Most rows are alone in every tree, and finding that out
+        takes only the hashes of their prefixes.
+        """
+        hashes = F.array(*map(F.xxhash64, self._keys(self.min_depth)))
+        prefixes = signed.select("node", F.explode(hashes).alias("prefix"))
+        shared = prefixes.groupBy("prefix").count().where(F.col("count") > 1)
+        nodes = join_summary(prefixes, shared, ["prefix"], "semi").select("node").distinct()
+        nodes = broadcast_if_small(*materialize_counted(nodes))
+        return materialize(signed.join(nodes, "node", "semi"))
+
     def candidate_links(self, signed: DataFrame) -> DataFrame:
         """Links from `node` to `other` that connect the same rows as all candidate pairs would.
 
@@ -88,12 +102,8 @@ class Forest:
         `node` of some links, with its `size`. Their `depth` adds up to the most for the row at the
         centre of a crowd.
         """
-        wrapped = F.concat("signature", F.substring("signature", 1, MAX_DEPTH))
-        keys = [
-            F.concat(F.lit(bytes([tree])), wrapped.substr(tree * self.min_depth + 1, MAX_DEPTH))
-            for tree in range(self.trees)
-        ]
-        rows = signed.select("node", "size", F.explode(F.array(*keys)).alias("key"), "sketch")
+        keys = F.explode(F.array(*self._keys(MAX_DEPTH))).alias("key")
+        rows = signed.select("node", "size", keys, "sketch")
         walked = self._walk(rows.repartitionByRange("key", "node"))
         # The few rows at the ends of the partitions meet their neighbours in a second walk.
         ends = walked.where(F.isnull("other")).select(*rows.columns)
@@ -101,6 +111,14 @@ class Forest:
         links = walked.union(stitched).where(F.isnotnull("other"))
         return links.select("node", "other", "size", "depth")
 
+    def _keys(self, depth: int) -> list[Column]:
+        """For each tree, its number and the first `depth` bytes of its stretch of the signature."""
+        wrapped = F.concat("signature", F.substring("signature", 1, MAX_DEPTH))
+        return [
+            F.concat(F.lit(bytes([tree])), wrapped.substr(tree * self.min_depth + 1, depth))
+            for tree in range(self.trees)
+        ]
+
     def _walk(self, rows: DataFrame) -> DataFrame:
         """The links within each sorted partition, and the rows at its ends with no `other`."""
         schema = arrow_schema(WALKED)

@@ -1,7 +1,7 @@
 """Grouping documents that are copies or near copies of each other.
 
 1. One pass turns every text into a fingerprint and a MinHash signature of its shingle set.
-2. Equal sets collapse to one representative, before any shuffle where they share a partition.
+2. Texts that share no prefix of their signature are set aside. Equal sets get one representative.
 3. `lsh_forest` finds candidates among the representatives. Those that hang together are a family.
 4. `exact_links` compares the whole sets within each family.
 5. The groups are the connected components of the copies and the confirmed links.
@@ -47,7 +47,7 @@ def near_duplicate_groups(
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     signed = materialize(map_texts(texts, partial(_sign, rule), SIGNED))
 
-    linkable = signed.where(F.isnotnull("node") & (F.col("size") > 0))
+    linkable = forest.with_company(signed.where(F.isnotnull("node") & (F.col("size") > 0)))
     representatives = linkable.groupBy("fingerprint", "size", "signature", "sketch")
     candidates = forest.candidate_links(representatives.agg(F.min("node").alias("node")))
     members = candidates.groupBy("node").agg(
