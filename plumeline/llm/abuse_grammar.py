@@ -1,4 +1,4 @@
-"""The grammar of abusive clauses: five small transducers over word classes, composed into one.
+"""The grammar of abusive clauses: small transducers over word classes, composed into one.
 
 The insult and threat transducers may rewrite a word as an `ATTACK`. The target, negation and
 reported-speech transducers then add to or take from the weight of each attack in their scope. An
@@ -7,58 +7,72 @@ attack that would weigh less than nothing isn't on the best path, so a harmless
 
 from collections.abc import Iterator
 from enum import IntEnum
-from functools import reduce
+from functools import cache, reduce
 
 from plumeline.llm.transducers import Arc, Transducer
 
 Symbol = IntEnum(
     "Symbol",
-    "WORD FILLER PAUSE STOP SLIGHT INSULT INTENT HARM YOU YOURSELF THEM NEGATION REPORT ATTACK",
+    """WORD FILLER PAUSE STOP METAPHOR SLIGHT INSULT INTENT URGE CHANCE HARM SPEAKER YOU YOUR
+    YOURSELF THEM THING NEGATION REPORT COMPARISON ATTACK""",
     start=0,
 )
 
 # The built-in words of each class, mostly English, with a few German, French and Spanish ones.
-# A slight also has a harmless meaning. Fillers don't count towards the length of a scope.
+# A metaphor is an everyday noun, and a slight is also said of things. Fillers don't count towards
+# the length of a scope.
 WORD_CLASSES = {
-    Symbol.FILLER: """a absolute all am an are be being bunch complete completely damn ever is just
-        quite re really s so such total totally truly utter utterly very was were
-        bist ein eine ist seid sind es est un une êtes eres una""",
+    Symbol.FILLER: """a absolute all am an are be being big bloody bunch complete completely damn
+        ever fucking is just little quite re really s so such total totally truly utter utterly very
+        was were bist ein eine ist seid sind es est un une êtes eres una""",
     Symbol.PAUSE: ", : but",
     Symbol.STOP: ". ! ? ;",
-    Symbol.SLIGHT: """clown clowns coward creep disgusting dumb filth filthy fool fools freak
-        garbage ignorant liar parasite pathetic pig repulsive stupid trash ugly useless vermin vile
-        worthless dumm stupide tonto""",
+    Symbol.METAPHOR: "clown clowns filth garbage parasite pig trash vermin",
+    Symbol.SLIGHT: """coward creep disgusting dumb filthy fool fools freak ignorant liar pathetic
+        repulsive stupid ugly useless vile worthless dumm stupide tonto""",
     Symbol.INSULT: """asshole assholes bastard bastards bitch cretin dimwit dumbass idiot idiots
         imbecile jackass loser losers moron morons scum scumbag
         arschloch trottel abruti connard crétin imbécile estúpido gilipollas idiota imbécil""",
-    Symbol.INTENT: "going gonna ll must shall should wanna want will would",
+    Symbol.INTENT: "going gonna ll shall wanna want will would",
+    Symbol.URGE: "go must should",
+    Symbol.CHANCE: "can could may might",
     Symbol.HARM: "burn choke destroy hang hurt kill murder punch shoot stab strangle torture",
-    Symbol.YOU: "u you your dich toi tu vous",
+    Symbol.SPEAKER: "i we",
+    Symbol.YOU: "u you dich toi tu vous",
+    Symbol.YOUR: "your",
     Symbol.YOURSELF: "yourself yourselves",
     Symbol.THEM: "he her him she them they",
+    Symbol.THING: "it that this which",
     Symbol.NEGATION: "hardly never no nobody nor not kein keine nicht jamais pas nunca",
     Symbol.REPORT: """alleged called calling claimed claims quoted reported said saying says shouted
         told wrote yelled sagte dit dijo""",
 }
 
-INSULT_WEIGHTS = {Symbol.SLIGHT: 1.0, Symbol.INSULT: 1.5}
-THREAT_WEIGHTS = {Symbol.YOU: 4.0, Symbol.YOURSELF: 4.0, Symbol.THEM: 3.0}
-TARGET_WEIGHTS = {Symbol.YOU: 2.5, Symbol.YOURSELF: 2.5, Symbol.THEM: 1.5}
+INSULT_WEIGHTS = {Symbol.METAPHOR: 1.0, Symbol.SLIGHT: 1.0, Symbol.INSULT: 1.5}
+THREAT_WEIGHTS = {Symbol.YOU: 4.0, Symbol.YOUR: 4.0, Symbol.YOURSELF: 4.0, Symbol.THEM: 3.0}
+TARGET_WEIGHTS = {Symbol.YOU: 2.5, Symbol.YOUR: 2.5, Symbol.YOURSELF: 2.5, Symbol.THEM: 1.5}
 NEGATION_WEIGHT = -7.0
 REPORT_WEIGHT = -3.0
 
-# An intent, a target and a negation reach this many words ahead.
+# A mood, a target and a negation reach this many words ahead.
 SCOPE = 2
+# An attribution after a quotation takes weight from this many of its attacks.
+ATTRIBUTED_ATTACKS = 2
 
+MOODS = (Symbol.INTENT, Symbol.URGE, Symbol.CHANCE)
 
+
+@cache
 def abuse_grammar() -> Transducer:
-    """The transducer whose best weight for a clause says how abusive the clause is."""
+    """The transducer whose best weight for a clause and its `STOP` says how abusive it is."""
     layers = [
         (None, _insult),
-        ((0, False), _threat),
+        (False, _impersonal),
+        ((None, 0, False), _threat),
         ((0, 0.0), _target),
         (0, _negation),
-        (False, _reported_speech),
+        (None, _reported_speech),
+        ((0, None), _attribution),
     ]
     return reduce(Transducer.compose, (Transducer.unfold(len(Symbol), *layer) for layer in layers))
 
@@ -67,30 +81,41 @@ def _insult(state: None, symbol: int) -> Iterator[Arc]:
     """'idiot'"""
     yield symbol, 0.0, state
     if symbol in INSULT_WEIGHTS:
-        yield Symbol.ATTACK, INSULT_WEIGHTS[symbol], state
+        reading = Symbol.COMPARISON if symbol == Symbol.METAPHOR else Symbol.ATTACK
+        yield reading, INSULT_WEIGHTS[symbol], state
+
+
+def _impersonal(after_thing: bool, symbol: int) -> Iterator[Arc]:
+    """'this will ...' foretells and doesn't intend."""
+    output = Symbol.CHANCE if after_thing and symbol == Symbol.INTENT else symbol
+    yield output, 0.0, symbol == Symbol.THING or (after_thing and symbol == Symbol.FILLER)
 
 
-def _threat(state: tuple[int, bool], symbol: int) -> Iterator[Arc]:
-    """'going to hurt you', 'kill yourself'"""
-    intent, after_harm = state
-    if after_harm and symbol in THREAT_WEIGHTS and (intent or symbol == Symbol.YOURSELF):
-        yield Symbol.ATTACK, THREAT_WEIGHTS[symbol], (0, False)
-    if symbol == Symbol.INTENT:
-        yield Symbol.FILLER, 0.0, (SCOPE, False)
+def _threat(state: tuple[int | None, int, bool], symbol: int) -> Iterator[Arc]:
+    """'going to hurt you' and 'kill yourself', but not the warning 'you will hurt yourself'"""
+    mood, scope, after_harm = state
+    menacing = (None, Symbol.URGE) if symbol == Symbol.YOURSELF else (Symbol.INTENT, Symbol.URGE)
+    if after_harm and symbol in THREAT_WEIGHTS and mood in menacing:
+        yield Symbol.ATTACK, THREAT_WEIGHTS[symbol], (None, 0, False)
+    if symbol in MOODS:
+        yield Symbol.FILLER, 0.0, (symbol, SCOPE, False)
     elif symbol == Symbol.HARM:
-        yield Symbol.FILLER, 0.0, (intent, True)
+        yield Symbol.FILLER, 0.0, (mood, scope, True)
     else:
-        yield symbol, 0.0, (_scope_after(intent, symbol), False)
+        scope = _scope_after(scope, symbol)
+        yield symbol, 0.0, (mood if scope else None, scope, False)
 
 
 def _target(state: tuple[int, float], symbol: int) -> Iterator[Arc]:
-    """'you are such an ...'"""
+    """'you are such an ...'. A comparison must be with the person: 'you pig', not 'your pig'."""
     scope, weight = state
     if symbol in TARGET_WEIGHTS:
-        yield symbol, 0.0, (SCOPE, TARGET_WEIGHTS[symbol])
-    else:
-        scope = _scope_after(scope, symbol)
-        yield symbol, weight * (symbol == Symbol.ATTACK), (scope, weight if scope else 0.0)
+        yield symbol, 0.0, (SCOPE - (symbol == Symbol.YOUR), TARGET_WEIGHTS[symbol])
+        return
+    aimed = symbol == Symbol.ATTACK or (symbol == Symbol.COMPARISON and scope == SCOPE)
+    output = Symbol.ATTACK if symbol == Symbol.COMPARISON else symbol
+    scope = _scope_after(scope, symbol)
+    yield output, weight * aimed, (scope, weight if scope else 0.0)
 
 
 def _negation(scope: int, symbol: int) -> Iterator[Arc]:
@@ -103,10 +128,27 @@ def _negation(scope: int, symbol: int) -> Iterator[Arc]:
     yield symbol, weight, scope
 
 
-def _reported_speech(reported: bool, symbol: int) -> Iterator[Arc]:
-    """'she said, ...', to the end of the clause"""
-    weight = REPORT_WEIGHT if reported and symbol == Symbol.ATTACK else 0.0
-    yield symbol, weight, reported or symbol == Symbol.REPORT
+def _reported_speech(voice: int | None, symbol: int) -> Iterator[Arc]:
+    """'she said, ...', to the end of the clause. After 'I said' the words are still one's own."""
+    if voice == Symbol.REPORT:
+        yield symbol, REPORT_WEIGHT * (symbol == Symbol.ATTACK), voice
+    elif symbol == Symbol.SPEAKER or (symbol == Symbol.REPORT and voice is None):
+        yield symbol, 0.0, symbol
+    else:
+        yield symbol, 0.0, None
+
+
+def _attribution(state: tuple[int, int | None], symbol: int) -> Iterator[Arc]:
+    """'..., she said.' reports the attacks before it."""
+    attacks, stage = state
+    weight = attacks * REPORT_WEIGHT if (stage, symbol) == (Symbol.REPORT, Symbol.STOP) else 0.0
+    if symbol == Symbol.PAUSE and attacks:
+        stage = Symbol.PAUSE
+    elif stage in (Symbol.PAUSE, Symbol.THEM) and symbol in (Symbol.THEM, Symbol.WORD):
+        stage = Symbol.THEM
+    else:
+        stage = Symbol.REPORT if (stage, symbol) == (Symbol.THEM, Symbol.REPORT) else None
+    yield symbol, weight, (min(attacks + (symbol == Symbol.ATTACK), ATTRIBUTED_ATTACKS), stage)
 
 
 def _scope_after(scope: int, symbol: int) -> int:

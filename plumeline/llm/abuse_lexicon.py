@@ -7,6 +7,7 @@ terms before them don't, so a word that only stands beside insults isn't taken f
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +28,42 @@ EXPLAINED_AT = 3
 # A term must supply this many missing insults more than it has hits in clean examples.
 MIN_GAIN = 4
 
+# The digits that are written for letters, and how far the full-width forms are from ASCII.
+DIGIT_FOR = {"a": "4", "e": "3", "i": "1", "l": "1", "o": "0", "s": "5", "t": "7"}
+FULL_WIDTH = 0xFEE0
+
 
 def clause_words(texts: pa.Array) -> Words:
-    """Lower-case words and the punctuation that divides clauses. A line break is a full stop."""
+    """Lower-case words and the punctuation that divides clauses. A line break is a full stop.
+
+    Invisible characters, such as a soft hyphen or a zero-width space, don't divide a word.
+    """
 
     def normalise(words: pa.Array) -> pa.Array:
-        words = pc.replace_substring_regex(pc.utf8_lower(words), "n['’]t", " not")
+        words = pc.replace_substring_regex(pc.utf8_lower(words), r"\p{Cf}", "")
+        words = pc.replace_substring_regex(words, "n['’]t", " not")
         return pc.replace_substring_regex(words, r"([.!?;,:])|[^\pL\pM\pN]", r" \1 ")
 
     return Words.of(pc.replace_substring(texts, "\n", " . ")).rewritten(normalise)
 
 
+def disguises(words: Sequence[str]) -> str:
+    """The pattern of these words with digits, full-width forms or drawn-out letters in them.
+
+    A letter is drawn out from three times on, because doubling makes other words: 'looser'.
+    """
+
+    def run_of(letter: str, length: int) -> str:
+        wide = chr(ord(letter) + FULL_WIDTH) if letter.isascii() else ""
+        forms = f"[{letter}{DIGIT_FOR.get(letter, '')}{wide}]"
+        return f"(?:{forms}{{{length}}}|{forms}{{3,}})"
+
+    def spelled(word: str) -> str:
+        return "".join(run_of(letter, len(list(run))) for letter, run in groupby(word))
+
+    return f"^(?:{'|'.join(map(spelled, words))})$"
+
+
 def terms_of(vocabulary: pa.Array) -> list[pa.Array]:
     """The words, and their stems of each length; a word that is too short has a null stem."""
     lengths = pc.utf8_length(vocabulary)

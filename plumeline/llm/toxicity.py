@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.llm.abuse_grammar import INSULT_WEIGHTS, WORD_CLASSES, Symbol, abuse_grammar
-from plumeline.llm.abuse_lexicon import clause_words, learn_insults, terms_of
+from plumeline.llm.abuse_lexicon import clause_words, disguises, learn_insults, terms_of
 from plumeline.llm.batches import Columns, with_computed
 from plumeline.llm.examples import labelled_examples
 from plumeline.llm.transducers import Transducer
@@ -25,6 +25,9 @@ CLAUSE_COLUMNS = (
     "n_words long, n_clauses long, total_weight double, worst_weight double, worst_clause string"
 )
 
+# Without one of these words a clause has no attack, so the grammar needn't read it.
+TRIGGERS = (*INSULT_WEIGHTS, Symbol.HARM)
+
 # How strongly the fitted curve is drawn to the built-in one, in examples' worth.
 PRIOR_STRENGTH = 0.3
 
@@ -80,15 +83,14 @@ def _score(grammar: Transducer, model: ToxicityModel, texts: pa.Array) -> Column
     echoes = 1 + np.flatnonzero(words.ids[1:] == words.ids[:-1])
     symbols[np.setdiff1d(echoes, words.offsets)] = Symbol.FILLER
     borders = distinct(np.concatenate([words.offsets, np.flatnonzero(symbols == Symbol.STOP) + 1]))
-    # Without one of these words a clause has no attack, so the grammar needn't read it.
-    triggers = np.flatnonzero(np.isin(symbols, [*INSULT_WEIGHTS, Symbol.HARM]))
+    triggers = np.flatnonzero(np.isin(symbols, TRIGGERS))
     clauses = distinct(np.searchsorted(borders, triggers, "right") - 1)
     rows = np.searchsorted(words.offsets, borders[clauses], "right") - 1
 
     matches, worst_spans = np.zeros(len(texts), np.int64), {}
     total, worst = np.zeros((2, len(texts)))
     for row, span in zip(rows.tolist(), map(slice, borders[clauses], borders[clauses + 1])):
-        weight = grammar.best_weight(symbols[span].tolist())
+        weight = grammar.best_weight([*symbols[span].tolist(), Symbol.STOP])
         matches[row] += weight > 0
         total[row] += weight
         if weight > worst[row]:
@@ -108,7 +110,7 @@ def _score(grammar: Transducer, model: ToxicityModel, texts: pa.Array) -> Column
 
 
 def _classify(vocabulary: pa.Array, model: ToxicityModel) -> np.ndarray:
-    """The symbol of each word. Built-in words keep their class."""
+    """The symbol of each word. Built-in words keep their class, abusive ones in disguise too."""
 
     def among(values: pa.Array, terms: list[str]) -> np.ndarray:
         return pc.is_in(values, pa.array(terms, values.type)).to_numpy(zero_copy_only=False)
@@ -116,6 +118,9 @@ def _classify(vocabulary: pa.Array, model: ToxicityModel) -> np.ndarray:
     symbols = np.full(len(vocabulary), Symbol.WORD, np.int8)
     for form in terms_of(vocabulary):
         symbols[among(form, model.insults)] = Symbol.INSULT
+    for symbol in TRIGGERS:
+        disguised = pc.match_substring_regex(vocabulary, disguises(WORD_CLASSES[symbol].split()))
+        symbols[disguised.to_numpy(zero_copy_only=False)] = symbol
     for symbol, members in WORD_CLASSES.items():
         symbols[among(vocabulary, members.split())] = symbol
     return symbols

@@ -22,6 +22,18 @@ ABUSIVE = [
     "go hang yourself",
     "She said no. You are an idiot.",
     "That is not fair\nyou loser",
+    "You are trash.",
+    "Shut your stupid mouth",
+    "You should kill yourself",
+    "You can go hang yourself",
+    "For that I will kill your family",
+    "I said you are an idiot",
+    "You idiot, she said no.",
+    "you are an 1d10t",
+    "you are an idiooooot",
+    "you ｉｄｉｏｔ",
+    "you id\u200biot",
+    "I will k1ll you",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -34,6 +46,15 @@ HARMLESS = [
     "Please take out the trash.",
     "trash " * 50,
     "Thank you. Garbage is collected on Mondays.",
+    "Take out your trash.",
+    "Do you recycle garbage?",
+    "You will hurt yourself.",
+    "Careful, you could burn yourself",
+    "This will hurt you a little.",
+    "It is going to hurt you",
+    '"You are an idiot," she said.',
+    '"I will kill you," the robber shouted',
+    "Stretching makes you looser.",
 ]
 
 
