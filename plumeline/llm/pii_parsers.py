@@ -5,6 +5,7 @@ its anchor. It returns the stretch that it read and whether that is valid, or No
 its kind stands there.
 """
 
+import ipaddress
 import re
 import string
 from collections.abc import Callable, Sequence
@@ -12,6 +13,7 @@ from dataclasses import dataclass
 from functools import partial
 
 Reading = tuple[int, int, bool] | None
+Reader = Callable[[str, int, int, int], Reading]
 
 DIGITS = frozenset(string.digits)
 MAILBOX = frozenset(string.ascii_letters + string.digits + "._%+-")
@@ -28,14 +30,29 @@ CARD_LAYOUT = re.compile(
 )
 INTERNATIONAL_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 HOUSE_AND_NAME = re.compile(r"(?<!\w)[0-9]{1,5}[A-Za-z]? (?:[A-Z0-9][\w'.-]{0,24} ){1,4}\Z")
+IBAN_LAYOUT = r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"
+BARE_IBAN = re.compile(rf"\b{IBAN_LAYOUT}")
+PRIVATE_KEY = re.compile(
+    r"-----BEGIN ((?:[A-Z]+ )?PRIVATE KEY-----)[A-Za-z0-9+/=\s]++-----END \1"
+)
+
+# Formats that have their anchor inside. None is as long as `REACH`.
+REACH = 48
+IPV6 = re.compile(r"(?<![\w:])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])")
+HARDWARE_ADDRESS = re.compile(r"(?<![\w:])[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}(?![\w:])")
+NORTH_AMERICAN_NUMBER = re.compile(
+    r"(?<![\w-])(?:\+?1[ -])?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}-)[2-9][0-9]{2}-[0-9]{4}(?!-?\w)"
+)
+SOCIAL_SECURITY_LAYOUT = re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?\w)")
 
 # What follows a cue word. The group is the value.
 AFTER_CUE = r"(?i:[ _-]?(?:number|no\b\.?|id))?(?: is)?[ :#=]{1,4}"
 LOCAL_NUMBER = re.compile(AFTER_CUE + r"(\(?[0-9][ ().0-9-]{5,18}[0-9])(?![0-9])")
-IBAN = re.compile(AFTER_CUE + r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b")
+IBAN = re.compile(AFTER_CUE + IBAN_LAYOUT)
 ACCOUNT_NUMBER = re.compile(AFTER_CUE + r"([0-9](?:[ -]?[0-9]){5,19})(?![0-9])")
 SOCIAL_SECURITY = re.compile(AFTER_CUE + r"([0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4})(?![0-9])")
 ASSIGNED_SECRET = re.compile(r"""["']? {0,2}[:=] {0,2}["']?([^\s"']{6,}+)""")
+BEARER_TOKEN = re.compile(r" ([A-Za-z0-9._~+/-]{15,}[A-Za-z0-9_~+/-]=*)")
 USER_AND_PASSWORD = re.compile(r"([^\s/:@]++:[^\s/@]++)@")
 ACCESS_KEY = re.compile(r"(?<![0-9A-Za-z])(?:A[KS]IA[0-9A-Z]{16}|ghp_[0-9A-Za-z]{36})\b")
 
@@ -44,7 +61,7 @@ ACCESS_KEY = re.compile(r"(?<![0-9A-Za-z])(?:A[KS]IA[0-9A-Z]{16}|ghp_[0-9A-Za-z]
 class Parser:
     kind: str
     anchors: Sequence[str]
-    read: Callable[[str, int, int, int], Reading]
+    read: Reader
 
 
 def _email(text: str, floor: int, start: int, end: int) -> Reading:
@@ -91,17 +108,33 @@ def _street_address(text: str, floor: int, start: int, end: int) -> Reading:
     return found and (found.start(), end, True)
 
 
-def _access_key(text: str, floor: int, start: int, end: int) -> Reading:
-    found = ACCESS_KEY.match(text, start)
-    return found and (*found.span(), True)
-
-
 def _url_credentials(text: str, floor: int, start: int, end: int) -> Reading:
     found = USER_AND_PASSWORD.match(text, end)
     return found and (*found.span(1), True)
 
 
-def _after_cue(value: re.Pattern, is_valid: Callable[[str], bool]) -> Callable[..., Reading]:
+def _from_anchor(value: re.Pattern, is_valid: Callable[[str], bool] = bool) -> Reader:
+    """The parser of a value that begins with its anchor."""
+
+    def read(text: str, floor: int, start: int, end: int) -> Reading:
+        found = value.match(text, start)
+        return found and (*found.span(), is_valid(found[0]))
+
+    return read
+
+
+def _around_anchor(value: re.Pattern, is_valid: Callable[[str], bool] = bool) -> Reader:
+    """The parser of a short value that extends to both sides of its anchor."""
+
+    def read(text: str, floor: int, start: int, end: int) -> Reading:
+        nearby = value.finditer(text, max(floor, start - REACH), end + REACH)
+        found = next((each for each in nearby if each.start() <= start < each.end()), None)
+        return found and (*found.span(), is_valid(found[0]))
+
+    return read
+
+
+def _after_cue(value: re.Pattern, is_valid: Callable[[str], bool]) -> Reader:
     """The parser of a value that follows a cue word."""
 
     def read(text: str, floor: int, start: int, end: int) -> Reading:
@@ -122,6 +155,15 @@ def _passes_mod_97(iban: str) -> bool:
     return int("".join(str(int(sign, 36)) for sign in compact[4:] + compact[:4])) % 97 == 1
 
 
+def _is_ipv6_host(value: str) -> bool:
+    """With fewer than three groups it is a loopback, a whole network or code such as `a::b`."""
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return False
+    return sum(map(bool, value.split(":"))) >= 3
+
+
 def _can_be_issued(number: str) -> bool:
     digits = "".join(filter(DIGITS.__contains__, number))
     area, group, serial = int(digits[:3]), int(digits[3:5]), int(digits[5:])
@@ -143,6 +185,11 @@ def _run_start(text: str, allowed: frozenset[str], floor: int, end: int) -> int:
     return end
 
 
+# The countries whose IBANs are recognised without a cue word.
+IBAN_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR HU IE IT LU NL NO PL PT RO SE".split()
+IBAN_STARTS = [country + digit for country in IBAN_COUNTRIES for digit in string.digits]
+DIGIT_AND_HYPHEN = [f"{digit}-" for digit in string.digits]
+
 PARSERS = (
     Parser("email", ["@"], _email),
     Parser("ip", [f"{digit}." for digit in string.digits], _ip),
@@ -155,21 +202,28 @@ PARSERS = (
         ["tel", "telephone", "phone", "mobile", "fax"],
         _after_cue(LOCAL_NUMBER, partial(_has_digits, 7, 15)),
     ),
+    Parser("local_phone", DIGIT_AND_HYPHEN, _around_anchor(NORTH_AMERICAN_NUMBER)),
     Parser(
         "address",
         [" Avenue", " Ave", " Boulevard", " Blvd", " Drive", " Lane", " Road", " Rd", " Street"],
         _street_address,
     ),
     Parser("account", ["iban"], _after_cue(IBAN, _passes_mod_97)),
+    Parser("account", IBAN_STARTS, _from_anchor(BARE_IBAN, _passes_mod_97)),
     Parser("account", ["account", "acct"], _after_cue(ACCOUNT_NUMBER, partial(_has_digits, 6, 17))),
     Parser("ssn", ["ssn", "social security"], _after_cue(SOCIAL_SECURITY, _can_be_issued)),
+    Parser("ssn", DIGIT_AND_HYPHEN, _around_anchor(SOCIAL_SECURITY_LAYOUT, _can_be_issued)),
     Parser(
         "secret",
         ["password", "passwd", "secret", "token", "api_key", "apikey", "access_key", "secret_key"],
         _after_cue(ASSIGNED_SECRET, _is_no_plain_word),
     ),
-    Parser("secret", ["AKIA", "ASIA", "ghp_"], _access_key),
+    Parser("secret", ["bearer"], _after_cue(BEARER_TOKEN, _is_no_plain_word)),
+    Parser("secret", ["AKIA", "ASIA", "ghp_"], _from_anchor(ACCESS_KEY)),
+    Parser("secret", ["-----BEGIN"], _from_anchor(PRIVATE_KEY)),
     Parser("secret", ["://"], _url_credentials),
+    Parser("ipv6", [":"], _around_anchor(IPV6, _is_ipv6_host)),
+    Parser("mac", [":"], _around_anchor(HARDWARE_ADDRESS)),
 )
 
 KINDS = tuple(dict.fromkeys(parser.kind for parser in PARSERS))
