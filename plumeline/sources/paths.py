@@ -63,18 +63,12 @@ class StoragePath:
 
 
 class WorkFolder(StoragePath):
-    """A folder that is made here under a new name. No other path can be removed or moved."""
+    """A folder that is made here under a new name. No other path can be removed."""
 
     def __init__(self, parent: StoragePath, prefix: str = ""):
         super().__init__(parent._spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
         self.make_folder()
 
-    def move_into(self, target: StoragePath, marker: str) -> None:
-        """Move the content to `target`, and last the file `marker` that vouches for it."""
-        for name in sorted(self.names(), key=lambda name: name == marker):
-            if not self._files.rename((self / name)._path, (target / name)._path):
-                raise OSError(f"{self / name} could not be moved into {target}")
-
     def remove(self, marker: str) -> None:
         """Remove the folder, and first the file `marker` that vouches for its content."""
         self._files.delete((self / marker)._path, False)

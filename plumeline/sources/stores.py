@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -22,11 +21,6 @@ ROW_ID = "_id"
 # What a batch write leaves in its folder: data files, partitions, markers and staging folders.
 _RESULT_ENTRY = re.compile(r"part-.+|\w+=.*|_SUCCESS|_temporary|_pending|__magic.*|\.spark-.+")
 
-_EMPTYING = {
-    "partitionOverwriteMode": "static",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-}
-
 
 @dataclass(frozen=True)
 class Store:
@@ -106,15 +100,15 @@ def replace_folder(
 ) -> None:
     """Write `rows` in place of an earlier result, which a failure to compute them leaves as it is.
 
-    They are written to a hidden folder beside it, and moved in when they are complete. A folder
-    that holds the input of `rows`, or anything else but an earlier result, is refused.
+    They are saved in a hidden folder beside it first, and Spark overwrites the result from that
+    copy, which stays if this last step fails. A folder that holds the input of `rows`, or anything
+    else but an earlier result, is refused.
     """
     spark = rows.sparkSession
     folder = StoragePath(spark, path)
-    writer = appending(rows).format(file_format).partitionBy(*partition_by)
     names = folder.names()
     if not names:
-        writer.save(path)
+        appending(rows).save(path, file_format, partitionBy=list(partition_by))
         return
     if strangers := sorted(name for name in names if not _RESULT_ENTRY.fullmatch(name)):
         raise FileExistsError(f"{folder} is not an earlier result: it holds {strangers[0]}")
@@ -123,15 +117,14 @@ def replace_folder(
 
     aside = WorkFolder(folder.parent(), prefix=".replacement-")
     try:
-        writer.save(str(aside))
+        appending(rows).parquet(str(aside / "rows"))
     except Exception:
-        aside.remove(marker="_SUCCESS")
+        aside.remove(marker="rows/_SUCCESS")
         raise
-    # A partitioned write of no rows empties the folder and adds no file to it.
-    nothing = spark.range(0).withColumn("part", F.lit(0)).write.partitionBy("part")
-    nothing.options(**_EMPTYING).parquet(path, "overwrite")
-    aside.move_into(folder, marker="_SUCCESS")
-    aside.remove(marker="_SUCCESS")
+    saved = spark.read.schema(rows.schema).parquet(str(aside / "rows"))
+    writer = saved.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.save(path, file_format, partitionBy=list(partition_by))
+    aside.remove(marker="rows/_SUCCESS")
 
 
 def appending(rows: DataFrame) -> DataFrameWriter:
