@@ -3,8 +3,12 @@
 A tree is the table sorted by one stretch of the signatures, so that rows with a long common prefix
 are neighbours. Each row descends to the deepest prefix that it shares with `NEIGHBOURS` others:
 shallow where rows are sparse, deep where they crowd. Its candidates are its nearest rows under that
-prefix whose whole signatures agree well enough. The work per row is constant, and the range
-partitions of the sort cut the most crowded region like any other.
+prefix whose whole signatures agree well enough.
+
+The rows that share the shortest prefix are a bucket. In a bucket of more than `NEIGHBOURS` rows not
+all pairs meet, so none can be ruled out, and all its rows are chained together as candidates. The
+work per row is constant, and the range partitions of the sort cut the most crowded region like any
+other.
 """
 
 import math
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 
 from plumeline.llm.batches import Columns, arrow_schema
 from plumeline.llm.ragged import bytes_of, offsets_of
-from plumeline.llm.words import mix
+from plumeline.llm.words import distinct, mix
 from plumeline.operators.components import least_connected
 from plumeline.operators.relational import broadcast_if_small, join_summary
 from plumeline.scratch import materialize, materialize_counted
@@ -51,7 +55,10 @@ def sign(sets: Sequence[np.ndarray]) -> Columns:
 
 @dataclass(frozen=True)
 class Forest:
-    """Candidates share `min_depth` bytes in one of `trees`; their sketches differ in few places."""
+    """Candidates share `min_depth` bytes in one of `trees`.
+
+    Unless that bucket is crowded, their sketches also differ in `max_differences` places at most.
+    """
 
     trees: int
     min_depth: int
@@ -147,6 +154,7 @@ class Forest:
         unequal = sketches[first] ^ sketches[second]
         differences = np.bitwise_count((unequal | unequal >> 1) & 0b01010101).sum(axis=1)
         ends = np.stack([first, second])[:, differences <= self.max_differences]
+        ends = np.hstack([ends, crowd_chains(keys, 1 + self.min_depth)])
 
         ids = run["node"].to_numpy()
         linked = np.unique(ends)
@@ -178,3 +186,15 @@ def prefix_neighbours(keys: np.ndarray, min_depth: int) -> tuple[np.ndarray, ...
     second = first + gaps + 1
     shared = common[first, gaps] >= np.minimum(depths[first], depths[second])
     return first[shared], second[shared], depths
+
+
+def crowd_chains(keys: np.ndarray, min_depth: int) -> np.ndarray:
+    """For sorted rows of bytes, both ends of the links from row to row of each crowded bucket.
+
+    Every run of `NEIGHBOURS + 1` rows is judged alone, so the chains of pieces that overlap by
+    `NEIGHBOURS` rows join up to those of the whole.
+    """
+    prefixes = keys[:, :min_depth]
+    starts = np.flatnonzero((prefixes[NEIGHBOURS:] == prefixes[:-NEIGHBOURS]).all(axis=1))
+    first = distinct((starts[:, None] + np.arange(NEIGHBOURS)).ravel())
+    return np.stack([first, first + 1])

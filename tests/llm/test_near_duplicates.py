@@ -82,6 +82,16 @@ def test_pages_of_one_template_are_not_all_compared_with_each_other(spark, confi
     assert groups[-2:] == [5, 9] and sum(compared) < 2 * len(pages)
 
 
+@pytest.mark.parametrize(("width", "similarity", "edits"), [(3, 0.85, 25), (5, 0.8, 21)])
+def test_two_versions_stay_linked_when_each_has_many_near_copies(spark, width, similarity, edits):
+    texts = []
+    for seed in range(30):
+        words = prose(1000 + seed, 1000)
+        for version in (words, edited(words, range(20, 20 + 30 * edits, 30), "e")):
+            texts += [text(version, f"copy{len(texts) + i}") for i in range(12)]
+    assert len(set(check(spark, texts, width, similarity))) == 30
+
+
 def test_pairs_are_found_when_partitions_hold_single_rows(spark, configure):
     configure(
         {"spark.sql.shuffle.partitions": 40, "spark.sql.adaptive.coalescePartitions.enabled": False}
