@@ -8,6 +8,8 @@ spanning forest and never all pairs.
 
 Pages of one template are all strays, and their tiles would grow with the square of their number.
 So where strays are many, those with too many shingles of their own to link at all are set aside.
+The rest are split into smaller families by their rarest shingles, which parts no linked pair, and
+each of those is settled around an anchor of its own.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,12 +22,12 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.llm.batches import Columns, arrow_schema, in_batches, map_texts, text_slices
 from plumeline.llm.words import Words, mix
-from plumeline.operators.components import least_connected
+from plumeline.operators.components import least_connected, with_stored_components
 from plumeline.operators.relational import broadcast_if_small, join_summary
 from plumeline.scratch import materialize
 from plumeline.settings import Limit
@@ -62,10 +64,13 @@ class LinkRule:
         )
 
 
-def confirmed_links(docs: DataFrame, members: DataFrame, rule: LinkRule) -> DataFrame:
+def confirmed_links(
+    docs: DataFrame, members: DataFrame, rule: LinkRule, split: bool = True
+) -> DataFrame:
     """Links from `node` to `other` that connect the same documents as all true links in families.
 
     `members` has a row per document: `node` (its `doc_id`), `family`, `size` and `centrality`.
+    With `split`, families with many strays are split once. That saves work and changes no group.
     """
     per_block = BLOCK_DOCUMENTS.get(docs.sparkSession)
     families = members.groupBy("family").agg(
@@ -93,10 +98,11 @@ def confirmed_links(docs: DataFrame, members: DataFrame, rule: LinkRule) -> Data
     most = stripes.agg(F.max("stripes")).first()[0]
     if not most:
         return settled
-    if most > 1:
+    if split and most > 1:
         crowded = materialize(divided.join(stripes.where(F.col("stripes") > 1), "family", "semi"))
-        divided = divided.join(_unlinkable(_with_texts(docs, crowded), rule), "node", "anti")
-        stripes = _stripes(divided, per_block)
+        smaller = _split_families(docs, crowded, rule)
+        settled = settled.union(confirmed_links(docs, smaller, rule, split=False))
+        stripes = stripes.where(F.col("stripes") == 1)
 
     roles = F.when(is_stray, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
     tiles = (
@@ -115,6 +121,49 @@ def _stripes(members: DataFrame, per_block: int) -> DataFrame:
     return materialize(strays.agg(_parts(per_block * TILE_BLOCKS).alias("stripes")))
 
 
+def _split_families(docs: DataFrame, members: DataFrame, rule: LinkRule) -> DataFrame:
+    """The members that may have a link, in smaller families that no link runs between."""
+    unlinkable = _unlinkable(_with_texts(docs, members), rule)
+    members = materialize(members.join(unlinkable, "node", "anti"))
+    links = _rare_shingle_links(_with_texts(docs, members), rule)
+    labelled = with_stored_components(members.select("node", "size", "centrality"), links)
+    return materialize(labelled.withColumnRenamed("component", "family"))
+
+
+def _rare_shingle_links(texts: DataFrame, rule: LinkRule) -> DataFrame:
+    """Stored links that connect every linked pair of a family, by a prefix filter.
+
+    Take the rarest shingle that two texts share. All that they share lies in the `rest` of each,
+    from that shingle to its commonest. So both rests must be long enough for a link with some text,
+    and that of the smaller text for a link with one of its own size. The texts that qualify at a
+    shingle are all tied to one of them, so no pairs are formed.
+    """
+    owners = texts.select("family", "node", F.xxhash64("node", "text").alias("owner"), "text")
+    schema = "shingle long, node long, owner long, size long"
+    held = map_texts(owners, partial(_list_shingles, rule), schema)
+    shared = held.groupBy("shingle").count().where(F.col("count") > 1)
+    commonest = Window.partitionBy("node", "owner").orderBy(F.desc("count"), "shingle")
+    ranked = join_summary(held, shared, ["shingle"]).withColumn(
+        "rest", F.row_number().over(commonest).cast("long")
+    )
+    rest, size = F.col("rest"), F.col("size")
+    numerator, denominator = rule.similarity.as_integer_ratio()
+    rare = materialize(ranked.where(rest * denominator >= size * numerator).drop("owner"))
+    smaller = rare.where(rest * denominator >= (2 * size - rest) * numerator)
+    hubs = smaller.groupBy("shingle").agg(F.min("node").alias("other"))
+    return materialize(join_summary(rare, hubs, ["shingle"]).select("node", "other").distinct())
+
+
+def _list_shingles(rule: LinkRule, texts: pa.RecordBatch) -> Columns:
+    """A row for each shingle of each text. Different families have different shingles."""
+    sets = rule.sets(texts["text"])
+    sizes = np.array([len(members) for members in sets])
+    rows = np.repeat(np.arange(len(sets)), sizes)
+    keyed = np.concatenate(sets) + mix(texts["family"].to_numpy().view(np.uint64))[rows]
+    described = {name: texts[name].take(rows) for name in ("node", "owner")}
+    return described | {"shingle": keyed.view(np.int64), "size": sizes[rows]}
+
+
 def _unlinkable(texts: DataFrame, rule: LinkRule) -> DataFrame:
     """The nodes that provably have no link within their family.
 

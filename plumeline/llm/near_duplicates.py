@@ -12,7 +12,6 @@ words has an empty set and is linked with nothing, as is a row with a null id. R
 id are one document, which has the links of all its texts.
 """
 
-import math
 from fractions import Fraction
 from functools import partial
 
@@ -24,10 +23,9 @@ from pyspark.sql import functions as F
 from plumeline.llm.batches import Columns, map_texts
 from plumeline.llm.exact_links import LinkRule, confirmed_links
 from plumeline.llm.lsh_forest import Forest, sign
-from plumeline.operators.components import with_components
+from plumeline.operators.components import with_stored_components
 from plumeline.operators.relational import broadcast_if_small, join_summary, one_per_key
 from plumeline.scratch import materialize
-from plumeline.settings import MERGE_EDGES
 
 SIGNED = "node long, size long, fingerprint binary, signature binary, sketch binary"
 
@@ -39,8 +37,9 @@ def near_duplicate_groups(
 
     Documents are linked if their sets of `width`-word shingles have at least this Jaccard
     `similarity`. `component_id` is the least id that links lead to, and that document is `kept`.
-    No link is false. `miss_rate` is the chance that the forest may take of overlooking a pair
-    that is just similar enough.
+    No link is false. A pair that is just similar enough is overlooked only if it shares no bucket
+    or its sketches differ too much. `miss_rate` is the chance that the forest may take of each,
+    however many other documents resemble the two.
     """
     rule = LinkRule(width, Fraction(similarity).limit_denominator(1_000_000))
     forest = Forest.for_similarity(similarity, miss_rate)
@@ -53,11 +52,12 @@ def near_duplicate_groups(
     members = candidates.groupBy("node").agg(
         F.max("size").alias("size"), F.sum("depth").alias("centrality")
     )
-    members = materialize(_components(members, candidates).withColumnRenamed("component", "family"))
+    members = with_stored_components(members, candidates)
+    members = materialize(members.withColumnRenamed("component", "family"))
 
     links = confirmed_links(docs, members, rule).union(_copy_links(linkable))
     documents = signed.groupBy("node").agg(F.count("*").alias("rows"), F.max("size").alias("size"))
-    return _components(documents, links).select(
+    return with_stored_components(documents, links).select(
         F.col("node").alias("doc_id"),
         F.col("rows").alias("n_rows"),
         F.col("size").alias("n_shingles"),
@@ -103,9 +103,3 @@ def _copy_links(signed: DataFrame) -> DataFrame:
     )
     links = join_summary(signed, copied, ["fingerprint"]).where(F.col("node") != F.col("other"))
     return materialize(links.select("node", "other"))
-
-
-def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """`with_components` for stored links, in full tasks, which leave less to later passes."""
-    tasks = math.ceil((links.count() + 1) / MERGE_EDGES.get(links.sparkSession))
-    return with_components(nodes, links.coalesce(tasks))

@@ -40,6 +40,12 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return labelled
 
 
+def with_stored_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """`with_components` for stored links, in full tasks, which leave less to later passes."""
+    tasks = math.ceil((links.count() + 1) / MERGE_EDGES.get(links.sparkSession))
+    return with_components(nodes, links.coalesce(tasks))
+
+
 def _merge_passes(links: DataFrame) -> Iterator[DataFrame]:
     """For each pass, the table from `node` to the `root` that stands for it in the next."""
     capacity = MERGE_EDGES.get(links.sparkSession)

@@ -11,12 +11,13 @@ import pytest
 
 from plumeline.llm import exact_links, queries
 from plumeline.llm.exact_links import BLOCK_DOCUMENTS
-from plumeline.llm.lsh_forest import NEIGHBOURS, Forest, prefix_neighbours, sign
+from plumeline.llm.lsh_forest import HASH_FUNCTIONS, NEIGHBOURS, Forest, prefix_neighbours, sign
 from plumeline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from plumeline.operators.components import with_components
 from plumeline.operators.relational import small_table
 from plumeline.sqltext import load_sql
 from tests.compare import assert_same_rows, assert_same_table, run_sql
-from tests.llm.builders import DOCS, ODD_TEXTS, documents, edited, prose, text, with_clashes
+from tests.llm.builders import DOCS, ODD_TEXTS, by_id, documents, edited, prose, text, with_clashes
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -92,6 +93,43 @@ def test_two_versions_stay_linked_when_each_has_many_near_copies(spark, width, s
     assert len(set(check(spark, texts, width, similarity))) == 30
 
 
+@pytest.mark.parametrize(("between", "partitions"), [(NEIGHBOURS, 1), (60, 1), (60, 23)])
+def test_a_pair_is_found_however_many_rows_sort_between(spark, configure, between, partitions):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": partitions,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": 5,
+        }
+    )
+    # Made-up signatures: all share one bucket, and only the outermost two have similar sketches.
+    forest, chance, last = Forest.for_similarity(0.85, 1e-5), random.Random(8), between + 1
+    rows = []
+    for node in range(last + 1):
+        signature = bytes(forest.min_depth) + bytes([node]) + chance.randbytes(HASH_FUNCTIONS)
+        sketch = random.Random(node % last).randbytes(HASH_FUNCTIONS // 4)
+        rows.append((node, 200, signature[:HASH_FUNCTIONS], sketch))
+    signed = small_table(spark, rows, "node long, size long, signature binary, sketch binary")
+    families = by_id(with_components(signed, forest.candidate_links(signed)), "component", "node")
+    assert families[last] == families[0]
+
+
+def test_template_pages_with_twins_are_split_by_rare_shingles(spark, configure, monkeypatch):
+    configure({BLOCK_DOCUMENTS.key: 2})
+    compared, link_cells = [], exact_links._link_cells
+
+    def counting(cells, rule):
+        compared.append(cells.count())
+        return link_cells(cells, rule)
+
+    monkeypatch.setattr(exact_links, "_link_cells", counting)
+    pages = [[*prose(7, 152), *prose(100 + i, 50)] for i in range(200)]
+    twins = [page[: 172 - i % 2] for i, page in enumerate(pages)]
+    groups = check(spark, list(map(text, [*pages, *twins])))
+    assert groups[200::2] == list(range(0, 200, 2)) and len(set(groups)) == 300
+    assert sum(compared) < 3 * len(groups)
+
+
 def test_pairs_are_found_when_partitions_hold_single_rows(spark, configure):
     configure(
         {"spark.sql.shuffle.partitions": 40, "spark.sql.adaptive.coalescePartitions.enabled": False}
