@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.columns import all_of, all_present, any_of, is_missing, sort_key
@@ -106,7 +106,8 @@ def check_measures(spark: SparkSession, source: str, review: str) -> DataFrame:
 def stuck_sensor_runs(daily: DataFrame, pollutant: str = "no2", min_days: int = 5) -> DataFrame:
     """Runs of reporting days on which a site gave the very same mean and peak.
 
-    Days without a reading don't break a run.
+    Days without a reading don't break a run. A working monitor starts a new run nearly every day,
+    so short runs are dropped while the days are still in order, and only long ones form groups.
     """
     reading = [f"{pollutant}_mean", f"{pollutant}_day_max"]
     usable = daily.where(all_present(*SITE_DAY) & all_of(map(is_finite, reading)))
@@ -115,15 +116,20 @@ def stuck_sensor_runs(daily: DataFrame, pollutant: str = "no2", min_days: int =
         SITE,
         lambda previous: all_of(F.col(name) == previous(name) for name in reading),
     )
+    # A day that has `lead_in` days of its run before it stays, with the date of the first of them.
+    lead_in = max(min_days - 1, 0)
+    days = Window.partitionBy(*SITE).orderBy("date_local")
+    is_long = F.lag("run", lead_in).over(days) == F.col("run")
     return (
-        runs.groupBy(*SITE, "run")
+        runs.withColumn("since", F.when(is_long, F.lag("date_local", lead_in).over(days)))
+        .where(all_present("since"))
+        .groupBy(*SITE, "run")
         .agg(
-            F.min("date_local").alias("first_date"),
+            F.min("since").alias("first_date"),
             F.max("date_local").alias("last_date"),
-            F.count("*").cast("int").alias("run_days"),
+            (F.count("*") + lead_in).cast("int").alias("run_days"),
             *(F.min(name).alias(name) for name in reading),
         )
-        .where(F.col("run_days") >= min_days)
         .drop("run")
     )
 
