@@ -48,9 +48,13 @@ def weekend_effect(daily: DataFrame) -> DataFrame:
     so neither the season nor the mix of sites can pose as an effect.
     """
     weekday = F.weekday("date_local")
+    site_week = [*SITE, "monday"]
+    days = daily_aqis(daily, SITE).withColumn("monday", F.date_sub("date_local", weekday))
+    # The days of a week lie in different tasks. Averaging before they meet would combine next to
+    # nothing, and make each task hold a week's sums and counts for nearly every one of its days.
     weeks = aggregate_by_pollutant(
-        daily_aqis(daily, SITE),
-        [*SITE, F.date_sub("date_local", weekday).alias("monday")],
+        days.repartition(*site_week),
+        site_week,
         lambda p: {
             "workdays": F.avg(F.when(weekday < 5, F.col(p))),
             "weekend": F.avg(F.when(weekday >= 5, F.col(p))),
