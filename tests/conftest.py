@@ -13,7 +13,10 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    return local_session(4, {"spark.driver.memory": "4g", "spark.log.level": "FATAL"})
+    # Some tests read the metrics of their stages. Once a session has run 1,000 stages, Spark would
+    # forget the skipped ones first, however recent they are.
+    history = {"spark.ui.retainedStages": "100000"}
+    return local_session(4, {"spark.driver.memory": "4g", "spark.log.level": "FATAL", **history})
 
 
 @pytest.fixture(scope="session")
