Shuffle ordinary sites once in one_per_site_day

Symptom: one_per_site_day shuffled 441 MB for a table of 0.04 GB with 2.5 million rows.
Evidence: It grouped by all columns (181 MB) and then by site-day (260 MB). Most site-days have one row, so both shuffles carried 2.4 million whole rows.
Fix: Count the rows of each site, then shuffle ordinary sites once and take the kept row, copies and versions from one sort. Hot sites, and tables smaller than two slices, keep the two aggregations, so no task gets a whole hot site-day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 812 -> 395 s, shuffle 6.38 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 36 -> 7 s, peak JVM execution memory of a task 805 -> 75 MB; at 6 GB of input CPU 3711 -> 1350 s, shuffle 38.65 -> 9.89 GB, spill 9.74 -> 0.00 GB, read 2.30 -> 2.35 GB, longest task 47 -> 11 s, peak JVM execution memory of a task 1192 -> 268 MB; with hot keys, at 1 GB of input CPU 752 -> 442 s, shuffle 6.44 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.82 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 805 -> 71 MB.

@@ -174,6 +174,19 @@ def rank_descending(
     return ranked.select(*rows.columns, F.col(name).cast("int"))
 
 
+def split_off_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The groups that are counted to fit a task, dealt into slices, and all the other rows.
+
+    The groups of a table that is smaller than two slices aren't counted, so it is all in the
+    second part. `rows` must give the same rows whenever it is evaluated.
+    """
+    census = _take_census(rows, keys, rows.count())
+    if census is None:
+        return rows.limit(0), rows
+    ordinary = rows.where(~census.is_hot).repartition(census.plain_slices, *keys)
+    return ordinary, rows.where(census.is_hot)
+
+
 def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*ascending(order))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.columns import all_of, all_present, any_of, is_missing, sort_key
 from plumeline.functions.numbers import count_true, finite, is_clock_hour, is_finite, parse_number
+from plumeline.operators.ordered import split_off_hot_groups
 from plumeline.operators.relational import by_pollutant, one_per_key, small_table
 from plumeline.operators.series import number_runs
 from plumeline.schemas import MEASURE_COLUMNS, MEASURES, SITE, SITE_DAY
@@ -48,23 +49,14 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
 
 
 def one_per_site_day(daily: DataFrame) -> DataFrame:
-    """Each site-day's smallest whole row, with its number of `copies` and distinct `versions`."""
+    """Each site-day's smallest whole row, with its number of `copies` and distinct `versions`.
+
+    Most site-days have a single row, so combining rows saves little and costs a second shuffle.
+    It is kept for the sites that may be too large for a task. The others are shuffled once.
+    """
     values = [name for name in daily.columns if name not in SITE_DAY]
-    return (
-        daily.groupBy(*daily.columns)
-        .count()
-        .groupBy(*SITE_DAY)
-        .agg(
-            F.min(sort_key(values)).alias("kept"),
-            F.sum("count").alias("copies"),
-            F.count("*").alias("versions"),
-        )
-        .select(
-            *(name if name in SITE_DAY else f"kept.{name}" for name in daily.columns),
-            "copies",
-            "versions",
-        )
-    )
+    ordinary, hot = split_off_hot_groups(daily, SITE)
+    return _reduce_by_sorting(ordinary, values).unionByName(_reduce_by_combining(hot, values))
 
 
 def broken_rules() -> dict[str, Column]:
@@ -136,3 +128,35 @@ def stuck_sensor_runs(daily: DataFrame, pollutant: str = "no2", min_days: int =
 
 def _readings(daily: DataFrame, keep: Sequence[str]) -> DataFrame:
     return by_pollutant(daily, keep, lambda p: {name: f"{p}_{name}" for name in MEASURES})
+
+
+def _reduce_by_sorting(daily: DataFrame, values: Sequence[str]) -> DataFrame:
+    """In descending order a site-day ends on its smallest row, with all its rows counted."""
+    descending = Window.partitionBy(*SITE_DAY).orderBy(*map(F.desc_nulls_first, values))
+    tallies = {
+        "copies": F.row_number().over(descending).cast("bigint"),
+        "versions": F.dense_rank().over(descending).cast("bigint"),
+        "_is_last": F.lead(F.lit(False), default=True).over(descending),
+    }
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    numbers = {name: F.col(name) + 0.0 for name, kind in daily.dtypes if kind == "double"}
+    return daily.withColumns(tallies).where("_is_last").drop("_is_last").withColumns(numbers)
+
+
+def _reduce_by_combining(daily: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Copies and then versions are combined before a shuffle, so no task gets all of either."""
+    return (
+        daily.groupBy(*daily.columns)
+        .count()
+        .groupBy(*SITE_DAY)
+        .agg(
+            F.min(sort_key(values)).alias("kept"),
+            F.sum("count").alias("copies"),
+            F.count("*").alias("versions"),
+        )
+        .select(
+            *(name if name in SITE_DAY else f"kept.{name}" for name in daily.columns),
+            "copies",
+            "versions",
+        )
+    )

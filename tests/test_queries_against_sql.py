@@ -92,6 +92,7 @@ STATEMENTS = {
 # The queries that choose their plan by the size of a table.
 SIZE_DEPENDENT = [
     "counters/counter_snapshots",
+    "quality/one_per_site_day",
     "quality/site_identity_groups",
     "reports/city_volatility_rank",
     "reports/rolling_stddev",
