Take the deviations of rolling_stddev from running totals

Symptom: rolling_stddev took 917 CPU seconds per GB on 2.5 million rows.
Evidence: The window stage took 27 s of JVM CPU, and no other stage more than 4 s. Spark recomputes stddev_samp from all 30 rows of the frame, for every row and pollutant.
Fix: Get each frame's count, sum and sum of squares as differences of exact integer running totals. The pass that counts the rows checks that a column's finite values are small whole numbers, as AQIs are; any other column keeps stddev_samp. Hot slices are half as large, since the window buffers wider rows. city_volatility_rank shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 624 -> 566 s, shuffle 0.48 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.27 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 69 -> 436 MB; at 6 GB of input CPU 2568 -> 1980 s, shuffle 2.88 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.59 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 726 -> 633 s, shuffle 0.56 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.30 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 70 -> 436 MB.

@@ -12,7 +12,7 @@ result. A table that is counted to be smaller than two slices isn't cut.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType
 
 from plumeline.functions.arrays import count_at_most
 from plumeline.functions.columns import ascending, sort_key
-from plumeline.functions.numbers import for_ranking
+from plumeline.functions.numbers import for_ranking, is_finite
 from plumeline.operators.relational import broadcast_if_small, join_null_safe
 from plumeline.scratch import materialize, materialize_counted
 from plumeline.settings import MAX_SLICE_ROWS, SLICE_ROWS
@@ -77,25 +77,41 @@ def trailing_aggregates(
     order: Sequence[str],
     frame_rows: int,
     aggregates: Mapping[str, Column],
+    totals: Mapping[str, Column] | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add aggregates over each row and the up to `frame_rows - 1` rows before it in its group.
 
     Groups are in ascending `order`, nulls last. The last rows of each hot slice also go to the next
     one as its lead-in, so the table is shuffled once. `rows` must give the same rows whenever it
-    is evaluated.
+    is evaluated. Its `row_count`, if known, saves a job.
+
+    Spark computes `aggregates` afresh from the whole frame for every row. Counts and sums of
+    integers are cheaper as `totals`, each of which is the difference of two running totals.
     """
     if frame_rows < 1:
         raise ValueError(f"a frame needs at least one row, got {frame_rows}")
     overlap = frame_rows - 1
-    output = [*rows.columns, *aggregates]
-
-    def framed(groups: Sequence[str]) -> dict[str, Column]:
-        frame = _window(groups, order).rowsBetween(-overlap, 0)
-        return {name: aggregate.over(frame) for name, aggregate in aggregates.items()}
-
-    census = _take_census(rows, keys, rows.count())
+    totals = totals or {}
+    output = [*rows.columns, *aggregates, *totals]
+
+    def framed(dealt: DataFrame, groups: Sequence[str]) -> DataFrame:
+        window = _window(groups, order)
+        frame = window.rowsBetween(-overlap, 0)
+        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+        before = window.rowsBetween(Window.unboundedPreceding, -frame_rows)
+        added = {name: aggregate.over(frame) for name, aggregate in aggregates.items()}
+        for name, total in totals.items():
+            added[name] = total.over(so_far) - F.coalesce(total.over(before), F.lit(0))
+        # Left to the window, the sort would also hold the computed arguments of the aggregates.
+        return dealt.sortWithinPartitions(*groups, *ascending(order)).withColumns(added)
+
+    census = _take_census(rows, keys, rows.count() if row_count is None else row_count)
     if census is None:
-        return rows.withColumns(framed(keys)).select(*output)
+        return framed(rows.repartition(*keys) if keys else rows, keys).select(*output)
+    if totals:
+        # A window buffers its whole group with the totals' arguments, and a hot slice is one group.
+        census = replace(census, hot_slices=2 * census.hot_slices)
 
     cuts = _find_cuts(rows, census, [*keys, *order], overlap)
     if cuts.has_oversized_tie:
@@ -108,14 +124,53 @@ def trailing_aggregates(
     home = F.col("_home")
     leads_in = (home < cuts.count) & (cuts.key >= F.get(cuts.lead_ins, home))
     slices = F.when(leads_in, F.array(home, home + 1)).otherwise(F.array(home))
-    return (
+    sliced = (
         rows.withColumn("_home", cuts.home_slice())
         .withColumn(_SLICE, F.explode(slices))
         .repartitionById(cuts.slices, _SLICE)
-        .withColumns(framed([*keys, _SLICE]))
-        .where(F.col(_SLICE) == home)
-        .select(*output)
     )
+    return framed(sliced, [*keys, _SLICE]).where(F.col(_SLICE) == home).select(*output)
+
+
+def trailing_deviations(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    frame_rows: int,
+    measures: Mapping[str, str],
+) -> DataFrame:
+    """Add under each name the sample deviation of a column over the trailing frame.
+
+    A column whose finite values are all small integers, like those of an index, gets it from exact
+    totals. Any other takes `stddev_samp`, since rounded totals would keep traces of the values
+    that have left the frame.
+    """
+    # Up to this size, a bigint holds both the sum of 2**32 squares and the square of a frame's sum.
+    largest = 2**31 // max(frame_rows, 2**16)
+
+    def integer(measure: str) -> Column:
+        return F.when(F.abs(measure) <= largest, F.col(measure).cast("bigint"))
+
+    def misfits(measure: str) -> Column:
+        return F.count_if(is_finite(measure) & ~F.col(measure).eqNullSafe(integer(measure)))
+
+    row_count, *misfit_counts = rows.agg(F.count("*"), *map(misfits, measures.values())).first()
+    aggregates, totals, deviations = {}, {}, {}
+    for (name, measure), misfit_count in zip(measures.items(), misfit_counts):
+        if misfit_count:
+            aggregates[name] = F.stddev_samp(measure)
+            continue
+        value = integer(measure)
+        parts = {
+            f"_{name}_count": F.count(measure),
+            f"_{name}_finite": F.count(value),
+            f"_{name}_total": F.sum(value),
+            f"_{name}_squares": F.sum(value * value),
+        }
+        totals |= parts
+        deviations[name] = _deviation(*map(F.col, parts))
+    framed = trailing_aggregates(rows, keys, order, frame_rows, aggregates, totals, row_count)
+    return framed.withColumns(deviations).select(*rows.columns, *measures)
 
 
 def running_total(
@@ -191,6 +246,12 @@ def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*ascending(order))
 
 
+def _deviation(count: Column, finite: Column, total: Column, squares: Column) -> Column:
+    """As `stddev_samp`: null for fewer than two values, else NaN unless all of them are finite."""
+    variance = (count * squares - total * total) / (count * (count - 1))
+    return F.when(count >= 2, F.when(finite == count, F.sqrt(variance)).otherwise(math.nan))
+
+
 def _take_census(rows: DataFrame, keys: Sequence[str], row_count: int) -> _Census | None:
     """None if the table needs no slices. There are at most `1 / HOT_SHARE` hot groups per slice."""
     spark = rows.sparkSession

@@ -17,7 +17,7 @@ from plumeline.functions.columns import all_present, any_present, ascending, sor
 from plumeline.functions.numbers import finite_mean, for_ranking, is_finite
 from plumeline.functions.statistics import slope
 from plumeline.functions.times import in_annual_range, season_of
-from plumeline.operators.ordered import rank_descending, trailing_aggregates
+from plumeline.operators.ordered import rank_descending, trailing_deviations
 from plumeline.operators.relational import (
     aggregate_by_pollutant,
     by_pollutant,
@@ -189,5 +189,5 @@ def seasonal_rank(daily: DataFrame) -> DataFrame:
 def _with_deviations(daily: DataFrame, frame_rows: int, by: Sequence[str]) -> DataFrame:
     """Readings of one day are ordered by site and value, so that the frames are repeatable."""
     order = [name for name in ("date_local", *SITE, *AQI_COLUMNS) if name not in by]
-    deviations = {f"stddev_{p}": F.stddev_samp(f"{p}_aqi") for p in POLLUTANTS}
-    return trailing_aggregates(daily.select(*by, *order), by, order, frame_rows, deviations)
+    measures = {f"stddev_{p}": f"{p}_aqi" for p in POLLUTANTS}
+    return trailing_deviations(daily.select(*by, *order), by, order, frame_rows, measures)
