@@ -71,8 +71,13 @@ class HistoryTable:
             accepted = delivered.where(has_key)
             months = self._table.partitions_of(accepted)
             self._table.finish_pending()
-            merged = replace_site_days(self._table.read(months), accepted, delivery)
-            self._table.replace_partitions(merged, months)
+            # New months have no rows to match or to lose. Taken apart from the stored ones, they
+            # need no join and no saved copy, and are written once.
+            stored = self._table.stored_among(months)
+            for part in (stored, months - stored):
+                incoming = accepted.where(self._table.belongs_in(part))
+                merged = replace_site_days(self._table.read(part), incoming, delivery)
+                self._table.replace_partitions(merged, part)
         return Merge(delivery, months)
 
 

@@ -79,6 +79,17 @@ class PartitionedTable:
         """The partitions in which `rows` belong."""
         return {row[0] for row in rows.select(self._value).distinct().collect()}
 
+    def stored_among(self, partitions: Collection[Partition]) -> set[Partition]:
+        """Those of `partitions` that are stored."""
+        folders = self._folders(self._root)
+        return {partition for partition in partitions if self._folder(partition) in folders}
+
+    def belongs_in(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row belongs in one of `partitions`."""
+        kind = self._stored_schema[self.partition].dataType
+        listed = self._value.isin([F.lit(str(p)).cast(kind) for p in partitions if p is not None])
+        return listed | self._value.isNull() if None in partitions else listed
+
     def count_writes(self, partition: Partition) -> int:
         """From how many writes the files of a partition come."""
         files = map(_DATA_FILE.match, (self._root / self._folder(partition)).names())
@@ -103,9 +114,7 @@ class PartitionedTable:
         self.finish_pending()
         if not partitions:
             return
-        kind = self._stored_schema[self.partition].dataType
-        listed = self._value.isin([F.lit(str(p)).cast(kind) for p in partitions if p is not None])
-        rows = rows.where(listed | self._value.isNull() if None in partitions else listed)
+        rows = rows.where(self.belongs_in(partitions))
         replaced = set(map(self._folder, partitions)) & self._folders(self._root)
         if not replaced:
             self.append(rows)
